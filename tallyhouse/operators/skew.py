@@ -1,0 +1,50 @@
+"""Joins in which a few keys hold a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SALT = 200_000
+MAX_SALTED_KEYS = 10_000
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sized_like: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """`rows.join(lookup, keys, how)`, with each hot key of `rows` split over many tasks.
+
+    Adaptive execution cannot split a skewed join whose other side has just been aggregated by the
+    same keys, as lookups usually are. Here a key gets one salt per `rows_per_salt` rows, chosen by
+    a hash of the `spread_by` columns, and its few lookup rows are repeated for each salt. Keys are
+    counted in `sized_like` if given: rows with about the same keys that are cheaper to compute.
+
+    Only the salt counts of the `MAX_SALTED_KEYS` largest keys are broadcast. Every other key holds
+    less than a ten-thousandth of the rows, and is joined in full without salt.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A salted join repeats lookup rows, so it cannot be a {how} join")
+    hot_keys = F.broadcast(
+        (rows if sized_like is None else sized_like)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), *keys)
+        .limit(MAX_SALTED_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = rows.join(hot_keys, list(keys), "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*spread_by), salts)
+    )
+    repeated = lookup.join(hot_keys, list(keys), "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
