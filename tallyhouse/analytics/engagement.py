@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.questions import FREQUENT_DEPOSITS
 from tallyhouse.functions.measures import LOGIN_EVENTS, is_event, is_kind
-from tallyhouse.functions.times import month_of, seconds_between
-from tallyhouse.operators.frames import top_rows
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.functions.times import midnight, month_of, seconds_between
+from tallyhouse.operators.frames import top_rows, union_all
 
 
 def rolling_active_users(snapshot: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
@@ -87,15 +86,24 @@ def login_to_deposit_funnel(
 def _next_step(
     users: DataFrame, previous: str, fact: DataFrame, step: str, within: timedelta
 ) -> DataFrame:
-    """Add `step`: each user's earliest time in `fact` from `previous` to `within` later."""
-    candidates = salted_join(
-        fact.select("user_id", "id", "event_timestamp"), users, ["user_id"], spread_by=["id"]
-    )
-    waited = seconds_between(F.col(previous), F.col("event_timestamp"))
-    reached = candidates.groupBy("user_id").agg(
-        F.min(F.when(waited.between(0, within.total_seconds()), F.col("event_timestamp"))).alias(step)
+    """Add `step`: each user's earliest time in `fact` from `previous` to `within` later.
+
+    Time is cut into periods as long as `within`, of which a user's window touches two. Joining on
+    user and period spreads a busy user's rows, and leaves adaptive execution free to split more.
+    """
+    limit = int(within.total_seconds())
+
+    def period(time: str) -> Column:
+        return F.floor(seconds_between(midnight(date.min), F.col(time)) / max(limit, 1))
+
+    windows = users.withColumn("period", F.explode(F.array(period(previous), period(previous) + 1)))
+    times = fact.select("user_id", F.col("event_timestamp").alias(step))
+    candidates = (
+        windows.join(times.withColumn("period", period(step)), ["user_id", "period"])
+        .where(seconds_between(F.col(previous), F.col(step)).between(0, limit))
+        .drop("period")
     )
-    return users.join(reached, "user_id", "left")
+    return union_all([users, candidates]).groupBy(*users.columns).agg(F.min(step).alias(step))
 
 
 def frequent_depositor_since(deposits: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -86,34 +87,41 @@ def currencies_from_fact(fact: DataFrame, day: date) -> DataFrame:
     )
 
 
-def standard_answers(
-    table: Callable[[str], DataFrame],
-    day: date,
-    login_range: tuple[date, date],
-    deposit_threshold: int = FREQUENT_DEPOSITS,
-) -> dict[str, DataFrame]:
-    """Every question's answer by name. `table` looks up a curated table, as `spark.table` does."""
-    users, levels, deposits, withdrawals, _, snapshot, stats = (
-        table(declared.name) for declared in tables.STAR_SCHEMA
-    )
-    return {
-        "active_users_on_day": active_users_on_day(snapshot, day),
-        "active_users_by_day": active_users_by_day(snapshot),
-        "users_without_deposit": users_without_deposit(users, deposits),
-        "current_user_levels": current_user_levels(levels),
-        "frequent_depositors_to_date": frequent_depositors_to_date(
-            deposits, day, deposit_threshold
-        ),
-        "frequent_depositors_single_day": frequent_depositors_single_day(
-            snapshot, deposit_threshold
-        ),
-        "user_last_login": user_last_login(users),
-        "logins_between_dates": logins_between_dates(snapshot, *login_range),
-        "deposit_currencies_from_stats": currencies_from_stats(stats, "deposit", day),
-        "deposit_currencies_from_fact": currencies_from_fact(deposits, day),
-        "withdrawal_currencies_from_stats": currencies_from_stats(stats, "withdrawal", day),
-        "withdrawal_currencies_from_fact": currencies_from_fact(withdrawals, day),
-    }
+@dataclass(frozen=True)
+class Parameters:
+    """What the standard questions ask about."""
+
+    day: date
+    login_range: tuple[date, date]
+    deposit_threshold: int = FREQUENT_DEPOSITS
+    user_id: str | None = None
+
+
+# Each question, as a function of a lookup of tables by name (such as `spark.table`) and parameters.
+QUESTIONS: dict[str, Callable[[Callable[[str], DataFrame], Parameters], DataFrame]] = {
+    "active_users_on_day": lambda t, p: active_users_on_day(t("user_daily_snapshot"), p.day),
+    "active_users_by_day": lambda t, p: active_users_by_day(t("user_daily_snapshot")),
+    "users_without_deposit": lambda t, p: users_without_deposit(t("dim_user"), t("deposit")),
+    "current_user_levels": lambda t, p: current_user_levels(t("dim_user_jurisdiction")),
+    "frequent_depositors_to_date": lambda t, p: frequent_depositors_to_date(
+        t("deposit"), p.day, p.deposit_threshold
+    ),
+    "frequent_depositors_single_day": lambda t, p: frequent_depositors_single_day(
+        t("user_daily_snapshot"), p.deposit_threshold
+    ),
+    "user_last_login": lambda t, p: user_last_login(t("dim_user"), p.user_id),
+    "logins_between_dates": lambda t, p: logins_between_dates(
+        t("user_daily_snapshot"), *p.login_range
+    ),
+    "deposit_currencies_from_stats": lambda t, p: currencies_from_stats(
+        t("daily_stats"), "deposit", p.day
+    ),
+    "deposit_currencies_from_fact": lambda t, p: currencies_from_fact(t("deposit"), p.day),
+    "withdrawal_currencies_from_stats": lambda t, p: currencies_from_stats(
+        t("daily_stats"), "withdrawal", p.day
+    ),
+    "withdrawal_currencies_from_fact": lambda t, p: currencies_from_fact(t("withdrawal"), p.day),
+}
 
 
 def summarize_answers(answers: Mapping[str, DataFrame]) -> DataFrame:

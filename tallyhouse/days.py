@@ -77,6 +77,10 @@ class Days:
         """The latest day; `date.min` if there is none."""
         return self.spans[-1][1] if self.spans else date.min
 
+    def from_month_starts(self) -> Days:
+        """These days, with every span drawn back to the first of its month."""
+        return self._joined((first.replace(day=1), last) for first, last in self.spans)
+
     def covers(self, column: str) -> Column:
         """A filter on a date column, in a form that prunes partitions and reaches the scan."""
         terms = []

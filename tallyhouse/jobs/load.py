@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.days import ALL_DAYS, Days
+from tallyhouse.operators.cleaning import has_key
 from tallyhouse.operators.dimensions import dim_user, dim_user_increment
 from tallyhouse.operators.facts import transaction_fact
+from tallyhouse.operators.joins import rows_with_ids
 from tallyhouse.operators.levels import current_levels, level_history
-from tallyhouse.operators.merges import merge_last_logins
+from tallyhouse.operators.merges import merge_last_logins, replace_keys
 from tallyhouse.session import run_together
 from tallyhouse.sources.lake import DailyTable, Lake
 from tallyhouse.tables import (
@@ -21,9 +25,12 @@ from tallyhouse.tables import (
     FACT_USER_LEVEL,
     FACT_WITHDRAWAL,
     ROSTER,
+    STAR_SCHEMA,
+    TRANSACTION_FACTS,
     USER_DAILY_SNAPSHOT,
     USER_LEVEL,
     WITHDRAWAL,
+    Table,
     TableSource,
 )
 from tallyhouse.views import build_daily_stats, build_snapshot
@@ -32,10 +39,25 @@ from tallyhouse.views import build_daily_stats, build_snapshot
 def load_star_schema(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
     """Load `days` into all seven tables. Without a roster, this fails before it writes anything."""
     trusted.read(ROSTER)
-    independent = (load_dim_user, load_deposits, load_withdrawals, load_snapshot, _load_segments)
+    independent = (load_dim_user, load_deposits, load_withdrawals, load_snapshot, load_segments)
     run_together(lake.spark, (partial(load, lake, trusted, days) for load in independent))
 
 
+def import_star_schema(lake: Lake, curated: TableSource) -> None:
+    """Adopt a warehouse that was built elsewhere, such as `CsvTables`, so that loads can go on.
+
+    `dim_user_jurisdiction` need not be there: it follows from the level history.
+    """
+
+    def adopt(table: Table) -> None:
+        stored = lake.curated.daily(table) if table.day_column else lake.curated.whole(table)
+        stored.replace(curated.read(table))
+
+    given = (table for table in STAR_SCHEMA if table != DIM_USER_JURISDICTION)
+    steps = [*(partial(adopt, table) for table in given), partial(load_current_levels, lake, curated)]
+    run_together(lake.spark, steps)
+
+
 def load_dim_user(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
     """Upsert the last logins of `days`: a day's increment, or the whole roster for a range."""
     build = dim_user_increment if days.first == days.last else dim_user
@@ -57,6 +79,21 @@ def load_withdrawals(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) ->
     _evict_moved_ids(fact, days)
 
 
+def refresh_transactions(lake: Lake, trusted: TableSource, source: Table, arrived: DataFrame) -> None:
+    """Work the ids of newly `arrived` raw rows out again, in the fact of `source`.
+
+    Unlike reloading their days, this always leaves an id on its latest trusted day: it can move to
+    a later day, or fall back to an earlier one. Only days on which the ids occur are rewritten.
+    """
+    touched = arrived.where(has_key(source)).select("id", "event_date")
+    ids = touched.select("id").distinct()
+    occurrences = rows_with_ids(trusted.read(source), ids).select("id", "event_date")
+    days = Days.found_in(touched.union(occurrences), "event_date")
+    rows = transaction_fact(trusted.read(source, days).join(ids, "id", "left_semi"))
+    fact = lake.curated.daily(TRANSACTION_FACTS[source])
+    fact.rewrite(days, lambda stored: replace_keys(stored, ids, rows))
+
+
 def load_snapshot(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
     """Replace `days` of the daily user snapshot."""
     snapshot = build_snapshot(trusted, trusted.read(ROSTER), days)
@@ -83,12 +120,12 @@ def load_daily_stats(
     lake.curated.daily(DAILY_STATS).replace(build_daily_stats(trusted, history, days), days)
 
 
-def _load_segments(lake: Lake, trusted: TableSource, days: Days) -> None:
-    """Load the level history, and then the two tables that are built on it."""
+def load_segments(lake: Lake, trusted: TableSource, days: Days, restated: Days = Days()) -> None:
+    """Load the level history and then the two tables built on it, the stats also for `restated`."""
     load_level_history(lake, trusted, days)
     dependants = [
         partial(load_current_levels, lake, lake.curated),
-        partial(load_daily_stats, lake, trusted, lake.curated, days),
+        partial(load_daily_stats, lake, trusted, lake.curated, days | restated),
     ]
     run_together(lake.spark, dependants)
 
@@ -102,5 +139,5 @@ def _evict_moved_ids(fact: DailyTable, days: Days) -> None:
     if not other_days:
         return
     loaded = fact.read(days).select("id")
-    stale_days = Days.found_in(fact.read(other_days).join(loaded, "id", "left_semi"), "event_date")
+    stale_days = Days.found_in(rows_with_ids(fact.read(other_days), loaded), "event_date")
     fact.rewrite(stale_days, lambda rows: rows.join(loaded, "id", "left_anti"))

@@ -43,6 +43,20 @@ def export_csv(curated: TableSource, target: CsvTables) -> None:
     run_together(target.spark, (partial(export, table) for table in STAR_SCHEMA))
 
 
+def publish_reporting_tables(lake: Lake, days: Days = ALL_DAYS) -> None:
+    """Rebuild the further dimensions and the user profile, and replace `days` of the sketches."""
+    trusted, curated = lake.trusted, lake.curated
+    steps = [
+        partial(publish_dim_currency, lake, curated),
+        partial(publish_dim_jurisdiction, lake, trusted),
+        partial(publish_dim_date, lake, curated),
+        partial(publish_user_profile, lake, trusted, curated),
+        partial(publish_active_user_sketches, lake, curated, days),
+        partial(publish_segment_user_sketches, lake, trusted, curated, days),
+    ]
+    run_together(lake.spark, steps)
+
+
 def publish_dense_snapshot(
     lake: Lake, trusted: TableSource, curated: TableSource, first: date, last: date
 ) -> None:
@@ -65,6 +79,11 @@ def publish_dim_jurisdiction(lake: Lake, trusted: TableSource) -> None:
     lake.curated.whole(tables.DIM_JURISDICTION).replace(rows)
 
 
+def publish_dim_date(lake: Lake, curated: TableSource) -> None:
+    """Rebuild the date dimension from the transaction facts."""
+    lake.curated.whole(tables.DIM_DATE).replace(dimensions.dim_date(fact_transactions(curated)))
+
+
 def publish_user_profile(lake: Lake, trusted: TableSource, curated: TableSource) -> None:
     """Rebuild the table with one wide row per user."""
     rows = dimensions.user_profile(

@@ -1,21 +1,45 @@
-"""Correct stored daily stats after a batch has brought rows for past days."""
+"""Correct stored tables after a batch has brought rows for past days."""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.days import Days
+from tallyhouse.jobs import load
+from tallyhouse.jobs.clean import clean_tables
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.levels import days_under_new_levels
 from tallyhouse.operators.merges import changed_rows
+from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.tables import DAILY_STATS, USER_LEVEL
+from tallyhouse.tables import DAILY_STATS, DATED_SOURCES, TRANSACTION_FACTS, USER_LEVEL
 from tallyhouse.views import CuratedView, TrustedView, transaction_days
 
 
+def apply_batch(lake: Lake, extracts: Extracts, batch_date: date) -> None:
+    """Bring the trusted layer and all seven tables up to date with one batch.
+
+    The daily load takes one event day. This takes one delivery, whatever days its rows belong to,
+    and leaves what a bulk load of all deliveries so far would, except that no last login moves back.
+    """
+    batch, trusted = extracts.delivered(Days.on(batch_date)), lake.trusted
+    days = Days.found_in(union_all(batch.read(table) for table in DATED_SOURCES), "event_date")
+    clean_tables(lake, extracts.delivered(Days.through(batch_date)), days)
+    steps = [
+        partial(load.load_dim_user, lake, trusted, days),
+        partial(load.load_snapshot, lake, trusted, days),
+        lambda: load.load_segments(lake, trusted, days, affected_days(extracts, batch_date)),
+    ]
+    for source in TRANSACTION_FACTS:
+        steps.append(partial(load.refresh_transactions, lake, trusted, source, batch.read(source)))
+    run_together(lake.spark, steps)
+
+
 def restate_daily_stats(lake: Lake, extracts: Extracts, batch_date: date) -> DataFrame:
     """Apply one batch to the stored daily stats, and return every row that it changes.
 

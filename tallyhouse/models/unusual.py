@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.frames import latest
+from tallyhouse.operators.joins import group_for_join, salted_join
 from tallyhouse.operators.levels import with_levels
 from tallyhouse.operators.logins import with_last_login
-from tallyhouse.operators.skew import salted_join
 from tallyhouse.sources.scratch import materialize
 
 PRIOR_WEIGHT = 3.0
@@ -50,8 +50,7 @@ def score_withdrawals(
     )
     compared = rows
     for owner in ("user_id", "segment"):
-        keys = [owner, *_TRAITS]
-        compared = salted_join(compared, _habits(rows, owner), keys, ["id"], sized_like=rows)
+        compared = _with_habits(compared, rows, owner)
 
     amount = F.greatest(F.col("amount").cast("double"), F.lit(0.0))
     uncovered_share = 1 - F.try_divide(F.greatest(F.col("deposited"), F.lit(0)), amount)
@@ -85,32 +84,35 @@ def _with_day_context(withdrawals: DataFrame, deposits: DataFrame, intervals: Da
         deposits.select(*keys, "amount"), allowMissingColumns=True
     )
     so_far = Window.partitionBy("user_id", "currency").orderBy("event_date")
-    days = (
-        flows.groupBy(*keys)
-        .agg(total("amount").alias("amount"), F.max("withdrew").alias("withdrew"))
-        .repartition("user_id")
+    days = group_for_join(flows, keys).agg(
+        total("amount").alias("amount"), F.count("withdrew").alias("count")
+    )
+    funded = (
+        days.repartition("user_id")
         .withColumn("deposited", F.sum("amount").over(so_far))
-        .where("withdrew")
-        .select(*keys, "deposited", F.col("event_date").alias("date"))
+        .where(F.col("count") > 0)
+        .select(*keys, "count", "deposited", F.col("event_date").alias("date"))
     )
-    context = latest(with_levels(days, intervals, "left"), keys, "level", "jurisdiction")
-    return salted_join(withdrawals.drop("tx_status"), context.drop("date"), keys, ["id"])
+    context = latest(with_levels(funded, intervals, "left"), keys, "level", "jurisdiction")
+    return salted_join(withdrawals.drop("tx_status"), context.drop("date"), keys, "id", sizes=days)
 
 
-def _habits(rows: DataFrame, owner: str) -> DataFrame:
-    """Per owner and combination of traits, a struct of the owner's counts and sums that apply."""
-    sums = {"rows": F.count("*")}
-    scopes = {"rows": ("rows", ()), **{trait: ("rows", (trait,)) for trait in _TRAITS}}
+def _with_habits(rows: DataFrame, population: DataFrame, owner: str) -> DataFrame:
+    """Add `of_<owner>`: the owner's counts and sums in `population` that bear on a row's traits."""
+    keys = [owner, *_TRAITS]
+    sums = {"count": F.count("*")}
+    scopes = {"rows": ("count", ()), **{trait: ("count", (trait,)) for trait in _TRAITS}}
     for quantity, traits in _QUANTITIES.items():
         for power in range(3):
             sums[f"{quantity}{power}"] = total(F.pow(quantity, power))
             scopes[f"{quantity}{power}"] = (f"{quantity}{power}", traits)
-    cells = rows.groupBy(owner, *_TRAITS).agg(*(value.alias(n) for n, value in sums.items()))
+    cells = group_for_join(population, keys).agg(*(sums[name].alias(name) for name in sums))
     habits = [
         F.sum(source).over(Window.partitionBy(owner, *traits)).alias(name)
         for name, (source, traits) in scopes.items()
     ]
-    return cells.repartition(owner).select(owner, *_TRAITS, F.struct(*habits).alias(f"of_{owner}"))
+    lookup = cells.repartition(owner).select(*keys, "count", F.struct(*habits).alias(f"of_{owner}"))
+    return salted_join(rows, lookup, keys, "id", sizes=cells)
 
 
 def _rarity(trait: str) -> Column:

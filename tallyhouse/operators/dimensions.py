@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import LAST_LOGIN_EVENTS, LOGIN_EVENTS, is_event, is_kind
+from tallyhouse.functions.measures import LAST_LOGIN_EVENTS, LOGIN_EVENTS, is_event, is_kind, total
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.levels import HOLDER
 from tallyhouse.tables import USER_PROFILE
 
@@ -69,6 +70,26 @@ def dim_jurisdiction(levels: DataFrame) -> DataFrame:
     )
 
 
+def dim_date(transactions: DataFrame) -> DataFrame:
+    """An unbroken calendar from the first transaction to the last, with each day's counts."""
+    counts = transactions.groupBy("date").agg(
+        F.count_if(is_kind("deposit")).alias("deposit_count"),
+        F.count_if(is_kind("withdrawal")).alias("withdrawal_count"),
+    )
+    busy = counts.where(F.greatest("deposit_count", "withdrawal_count") > 0)
+    calendar = busy.agg(F.sequence(F.min("date"), F.max("date")).alias("days"))
+    return (
+        union_all([counts, calendar.select(F.explode("days").alias("date"))])
+        .groupBy("date")
+        .agg(
+            *(F.trunc("date", unit).alias(f"{unit}_start") for unit in ("week", "month", "quarter")),
+            (F.weekday("date") + 1).alias("iso_weekday"),
+            (F.last_day("date") == F.col("date")).alias("is_month_end"),
+            *(total(name).alias(name) for name in ("deposit_count", "withdrawal_count")),
+        )
+    )
+
+
 def user_profile(
     roster: DataFrame, events: DataFrame, transactions: DataFrame, current_levels: DataFrame
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.days import Days
 from tallyhouse.operators.frames import latest
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.joins import group_for_join, salted_join
 from tallyhouse.tables import FACT_USER_LEVEL
 
 HOLDER = ("user_id", "jurisdiction")
@@ -74,8 +74,9 @@ def with_levels(user_days: DataFrame, intervals: DataFrame, how: str = "inner")
 
 def transactions_with_levels(transactions: DataFrame, intervals: DataFrame) -> DataFrame:
     """`with_levels` for single transactions. Levels are looked up once per user and day."""
-    segments = with_levels(transactions.select("user_id", "date").distinct(), intervals)
-    return salted_join(transactions, segments, ["user_id", "date"], spread_by=["id"])
+    user_days = group_for_join(transactions, ["user_id", "date"]).count()
+    segments = with_levels(user_days, intervals)
+    return salted_join(transactions, segments, ["user_id", "date"], "id", sizes=user_days)
 
 
 def days_under_new_levels(user_days: DataFrame, new_levels: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An as-of join from any timed rows to the login that preceded them."""
+"""An as-of join from timed rows to the login that preceded them."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import LOGIN_EVENTS, is_event
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.joins import group_for_join, salted_join
 
-_INSTANT = ("user_id", "event_timestamp")
+_INSTANT = ("user_id", "event_date", "event_timestamp")
 
 
 def with_last_login(
@@ -23,43 +23,51 @@ def with_last_login(
     A login counts if it lies at or before the row's time, however long ago; within one second the
     later delivery wins. Rows are never paired with all of a user's logins. Both are reduced to one
     timeline of seconds, which is scanned a day at a time, and each day starts from the last login
-    of earlier days. No task sees more than 86,400 seconds or one calendar of days for a user.
+    of earlier days. No window holds more than the seconds of a day or the days of the calendar.
     """
-    login = F.struct(F.col("event_timestamp").alias("time"), "seq", "event_name").alias("login")
-    summary = [F.max("login").alias("login"), F.max("asked").alias("asked")]
-    seconds = (
-        union_all(
-            [
-                events.where(is_event(login_events)).select(*_INSTANT, login),
-                rows.select(*_INSTANT, F.lit(True).alias("asked")),
-            ]
-        )
-        .groupBy(*_INSTANT)
-        .agg(*summary)
-        .withColumn("day", F.col("event_timestamp").cast("date"))
+    names = F.lit(list(login_events))
+    # Names travel as numbers, which lets Spark aggregate by hash instead of by sorting.
+    logins = events.where(is_event(login_events)).select(
+        *_INSTANT, "seq", F.array_position(names, F.col("event_name")).cast("int").alias("name")
     )
-    earlier_days = (
-        Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = group_for_join(union_all([logins, rows.select(*_INSTANT)]), _INSTANT).agg(
+        F.max_by("name", "seq").alias("name"), F.count_if(F.isnull("name")).alias("count")
     )
-    before_day = (
-        seconds.groupBy("user_id", "day")
-        .agg(*summary)
-        .withColumn("before_day", F.max("login").over(earlier_days))
-        .where("asked")
-        .select("user_id", "day", "before_day")
+    found = F.col("found")
+    answers = _last_logins(seconds).select(
+        *_INSTANT,
+        "count",
+        found["event_timestamp"].alias("login_time"),
+        F.get(names, found["name"] - 1).alias("login_name"),
     )
-    day_so_far = (
-        Window.partitionBy("user_id", "day")
-        .orderBy("event_timestamp")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return salted_join(rows, answers, _INSTANT, "id", sizes=seconds).withColumn(
+        "seconds_since_login", seconds_between(F.col("login_time"), F.col("event_timestamp"))
     )
-    found = F.coalesce("same_day", "before_day")
-    answers = (
-        seconds.withColumn("same_day", F.max("login").over(day_so_far))
-        .where("asked")
-        .join(before_day, ["user_id", "day"])
-        .select(*_INSTANT, found["time"].alias("login_time"), found["event_name"].alias("login_name"))
+
+
+def _last_logins(seconds: DataFrame) -> DataFrame:
+    """The seconds that have rows to answer, each with the latest login so far as `found`."""
+    user_day = ["user_id", "event_date"]
+    login_time = F.when(F.isnotnull("name"), F.col("event_timestamp"))
+    login = F.when(F.isnotnull("name"), F.struct("event_timestamp", "name"))
+    latest_login = F.last(login, ignorenulls=True)
+    by_day = Window.partitionBy("user_id").orderBy("event_date")
+    by_second = Window.partitionBy(*user_day).orderBy("event_timestamp")
+    before_day = (
+        seconds.groupBy(*user_day)
+        .agg(
+            F.max(login_time).alias("event_timestamp"),
+            F.max_by("name", login_time).alias("name"),
+            F.sum("count").alias("count"),
+        )
+        .withColumn("before", latest_login.over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("count") > 0)
+        .select(*user_day, "before")
     )
-    return salted_join(rows, answers, _INSTANT, spread_by=["id"], how="left").withColumn(
-        "seconds_since_login", seconds_between(F.col("login_time"), F.col("event_timestamp"))
+    today = latest_login.over(by_second.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        seconds.withColumn("today", today)
+        .where(F.col("count") > 0)
+        .join(before_day, user_day)
+        .withColumn("found", F.coalesce("today", "before"))
     )

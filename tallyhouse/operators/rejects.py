@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import has_key, typed_rows
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.tables import Table
 
 
@@ -54,12 +54,11 @@ def _dropped(typed: DataFrame, table: Table) -> DataFrame:
     keyed = typed.where(has_key(table))
     repeated_keys = (
         keyed.groupBy(*table.key)
-        .agg(F.max("seq").alias("last_seq"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
+        .agg(F.max("seq").alias("last_seq"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
     )
     losers = (
-        salted_join(keyed, repeated_keys, table.key, ["seq"], "left")
+        salted_join(keyed, repeated_keys, table.key, "seq", "left")
         .withColumn("superseded_by", F.nullif("last_seq", "seq"))
         .where(F.col("superseded_by").isNotNull() | F.col("bad_field").isNotNull())
         .drop("last_seq")

@@ -127,5 +127,6 @@ def answer_questions_from_warehouse(
     lake = scratch_lake(spark)
     load_star_schema(lake, trusted_view(spark, source_dir))
     register_views(spark, lake.curated)
-    answers = questions.standard_answers(spark.table, day, login_range, deposit_threshold)
+    parameters = questions.Parameters(day, login_range, deposit_threshold)
+    answers = {name: ask(spark.table, parameters) for name, ask in questions.QUESTIONS.items()}
     return questions.summarize_answers(answers)

@@ -7,9 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import tables
-from tallyhouse.days import Days
+from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.jobs import load, publish, runs
-from tallyhouse.jobs.restate import restate_daily_stats
+from tallyhouse.jobs.restate import apply_batch, restate_daily_stats
 from tallyhouse.operators.dimensions import dim_user_increment
 from tallyhouse.plans.inputs import (
     FIRST_DAY,
@@ -115,6 +115,16 @@ def restate_late_batch(
     return as_report(restate_daily_stats(lake, extracts, batch_date))
 
 
+def apply_late_batch(
+    spark: SparkSession, source_dir: str, batch_date: date = date(2023, 1, 3)
+) -> DataFrame:
+    """Bulk-load all earlier batches, apply one more to every table, and return control totals."""
+    lake, extracts = scratch_lake(spark), Extracts(spark, source_dir)
+    runs.load_days(lake, extracts.delivered(Days.through(batch_date - timedelta(days=1))), ALL_DAYS)
+    apply_batch(lake, extracts, batch_date)
+    return control_report(lake)
+
+
 def export_curated_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the star schema as CSV, and return the withdrawals as read back from their files."""
     files = CsvTables(spark, scratch_folder(spark, "export"))
@@ -145,6 +155,13 @@ def build_dim_jurisdiction(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored_report(lake, tables.DIM_JURISDICTION)
 
 
+def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored date dimension."""
+    lake = scratch_lake(spark)
+    publish.publish_dim_date(lake, curated_view(spark, source_dir))
+    return stored_report(lake, tables.DIM_DATE)
+
+
 def user_profile_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored table of one wide row per user, for self-service reporting."""
     lake, curated = scratch_lake(spark), curated_view(spark, source_dir)

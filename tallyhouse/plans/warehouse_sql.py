@@ -69,6 +69,19 @@ RESTATE_LATE_BATCH = f"""
     FULL JOIN (FROM later EXCEPT FROM earlier) come USING (date, currency, level, jurisdiction)
 """
 
+APPLY_LATE_BATCH = f"""
+    WITH logged_in AS (
+        FROM ({over_extracts("FROM dim_user", "batch_date <= DATE '2023-01-02'")})
+        UNION ALL FROM ({over_extracts("FROM dim_user", "batch_date <= DATE '2023-01-03'")}))
+    SELECT * REPLACE (
+        CASE table_name
+            WHEN 'dim_user'
+            THEN (SELECT count(DISTINCT user_id) FROM logged_in WHERE last_login IS NOT NULL)
+            ELSE total
+        END AS total)
+    FROM ({over_extracts(CONTROL_TOTALS, "batch_date <= DATE '2023-01-03'")})
+"""
+
 EXPORT_CURATED_CSV = LOAD_FACT_WITHDRAWAL
 
 DENSE_USER_DAILY_SNAPSHOT = over_extracts("""
@@ -99,6 +112,19 @@ BUILD_DIM_JURISDICTION = over_extracts("""
     GROUP BY jurisdiction
 """)
 
+BUILD_DIM_DATE = over_extracts("""
+    SELECT date, date_trunc('week', date)::DATE AS week_start,
+        date_trunc('month', date)::DATE AS month_start,
+        date_trunc('quarter', date)::DATE AS quarter_start, isodow(date)::INT AS iso_weekday,
+        day(date + 1) = 1 AS is_month_end, count(*) FILTER (kind = 'deposit') AS deposit_count,
+        count(*) FILTER (kind = 'withdrawal') AS withdrawal_count
+    FROM (
+        SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE date
+        FROM facts)
+    LEFT JOIN facts ON event_date = date
+    GROUP BY date
+""")
+
 USER_PROFILE_WIDE = over_extracts("""
     SELECT user_id, last_login,
         (SELECT count(*) FROM logins WHERE user_id = u.user_id) AS qty_logins,

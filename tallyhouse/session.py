@@ -20,6 +20,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A daily load compiles more than the 100 classes that Spark keeps for reuse by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several round trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,6 +39,7 @@ def create_session(
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
+            .config("spark.sql.artifact.isolation.enabled", "false")
             .config("spark.driver.memory", "8g")
             .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms2g")
         )

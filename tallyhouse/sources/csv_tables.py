@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, Days
+from tallyhouse.functions.parsing import parse_as
 from tallyhouse.sources.landing import CSV_DIALECT
-from tallyhouse.tables import AMOUNT, TOTAL, Table, ddl
+from tallyhouse.tables import AMOUNT, TEXT, TOTAL, Table
 
 _FORMAT = {
     **CSV_DIALECT,
@@ -36,10 +37,18 @@ class CsvTables:
         writer.mode("overwrite").csv(self._path(table))
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
-        """Read a table by its schema. A wrong header or an unreadable value fails the read."""
-        reader = self.spark.read.schema(ddl(table.columns)).options(**_FORMAT)
-        rows = reader.csv(self._path(table), multiLine=True, enforceSchema=False, mode="FAILFAST")
-        return table.dated(rows).where(days.covers(table.day_column)) if table.day_column else rows
+        """Read a table by its schema. A missing column or an unreadable value fails the read.
+
+        Files from other tools may be single files, order their columns freely, and write whole
+        numbers as `3.0` or booleans as `True`.
+        """
+        reader = self.spark.read.options(**_FORMAT)
+        texts = reader.csv(self._path(table), multiLine=True, enforceSchema=False, mode="FAILFAST")
+        table.require_columns(texts.columns)
+        rows = texts.select(*(_value(name, kind) for name, kind in table.columns.items()))
+        if table.day_column is None or days == ALL_DAYS:
+            return table.dated(rows)
+        return table.dated(rows).where(days.covers(table.day_column))
 
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.csv"
@@ -50,3 +59,13 @@ def _field(name: str, kind: str) -> Column:
         # Left to the writer, small decimals would come out as `1E-8`.
         return F.expr(f"format_number(`{name}`, '0.00000000')").alias(name)
     return F.col(name)
+
+
+def _value(name: str, kind: str) -> Column:
+    text = F.col(name)
+    if kind == TEXT:
+        return text
+    whole = kind in ("int", "bigint")
+    parsed = parse_as(F.regexp_replace(text, r"\.0*\z", "") if whole else text, kind)
+    failure = F.raise_error(F.concat(F.lit(f"Cannot read {name} as {kind}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(parsed, failure)).alias(name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -27,20 +27,21 @@ def extract_columns(table: Table) -> dict[str, str]:
 
 @dataclass(frozen=True, eq=False)
 class Extracts:
-    """A folder with one Parquet file or folder per source table, such as `raw_deposits.parquet`."""
+    """A folder with one Parquet file or folder per source table, such as `raw_deposits.parquet`.
+
+    A table's files are listed on first use, so all steps of a run see the same delivery.
+    """
 
     spark: SparkSession
     folder: str
     conditions: tuple[Column, ...] = ()
+    _opened: dict[Table, DataFrame] = field(default_factory=dict, repr=False)
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The rows of `days`. Rows without a time have no day, and come only with all days."""
-        # The schema comes from the files: a declared one would read a missing column as null.
-        rows = self.spark.read.parquet(f"{self.folder}/{EXTRACT_NAMES[table]}.parquet")
-        table.require_columns(rows.columns)
+        rows = self._open(table)
         if table.day_column is None:
             return rows
-        rows = table.dated(rows)
         for condition in self.conditions:
             rows = rows.where(condition)
         return rows if days == ALL_DAYS else rows.where(days.covers(table.day_column))
@@ -52,3 +53,11 @@ class Extracts:
     def delivered(self, batch_days: Days) -> Extracts:
         """The rows that arrived in the batches of the given days."""
         return self.where(batch_days.covers("batch_date"))
+
+    def _open(self, table: Table) -> DataFrame:
+        if table not in self._opened:
+            # The schema comes from the files: a declared one would read a missing column as null.
+            rows = self.spark.read.parquet(f"{self.folder}/{EXTRACT_NAMES[table]}.parquet")
+            table.require_columns(rows.columns)
+            self._opened.setdefault(table, table.dated(rows))
+        return self._opened[table]

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.analytics.questions import FREQUENT_DEPOSITS
+from tallyhouse.days import Days
 from tallyhouse.operators.cleaning import typed_rows
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import Lake
-from tallyhouse.streaming.arrivals import ArrivalLog
-from tallyhouse.streaming.feed import Feed
-from tallyhouse.tables import DEPOSIT, DEPOSIT_ALERTS, ROSTER, TableSource, ddl
+from tallyhouse.streaming.arrivals import DatedLog
+from tallyhouse.streaming.feed import Feed, stream_folder
+from tallyhouse.tables import DEPOSIT, DEPOSIT_ALERTS, ROSTER, TEXT, Table, TableSource, ddl
+
+_SEEN = Table(
+    "deposits_seen",
+    {"user_id": TEXT, "event_date": "date", "id": "bigint", "batch_id": "bigint"},
+    key=("user_id", "event_date", "id"),
+    day_column="event_date",
+)
 
 
 def stream_deposit_alerts(
@@ -23,11 +31,11 @@ def stream_deposit_alerts(
     An alert cannot be taken back, so a valid row counts even if a later copy corrects it. Every
     batch writes its alerts to a folder of its own, which a replay fills with the same rows.
     """
-    log = ArrivalLog(lake, DEPOSIT_ALERTS.name)
+    seen = DatedLog(stream_folder(lake, DEPOSIT_ALERTS.name), _SEEN)
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        days = log.record(batch, batch_id, [DEPOSIT])
-        reached = _reaching(log.read(DEPOSIT, days), batch_id, at_least)
+        seen.append(batch.select(*_SEEN.key).distinct().withColumn("batch_id", F.lit(batch_id)))
+        reached = _reaching(seen.read(Days.found_in(batch, "event_date")), batch_id, at_least)
         alerts = reached.join(users.read(ROSTER).select("user_id"), "user_id", "left_semi")
         alerts.write.mode("overwrite").parquet((_folder(lake) / f"batch_id={batch_id}").path)
 
@@ -42,10 +50,10 @@ def read_deposit_alerts(lake: Lake) -> DataFrame:
     return lake.spark.read.schema(ddl(DEPOSIT_ALERTS.columns)).parquet(_folder(lake).path)
 
 
-def _reaching(logged: DataFrame, batch_id: int, at_least: int) -> DataFrame:
+def _reaching(seen: DataFrame, batch_id: int, at_least: int) -> DataFrame:
     """The users and days that had too few distinct ids before a batch, and enough with it."""
     return (
-        logged.groupBy("user_id", "event_date", "id")
+        seen.groupBy(*_SEEN.key)
         .agg(F.min("batch_id").alias("first_batch"))
         .groupBy("user_id", F.col("event_date").alias("date"))
         .agg(F.count_if(F.col("first_batch") < batch_id).alias("before"), F.count("*").alias("now"))

@@ -16,10 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse import tables
 from tallyhouse.days import Days
 from tallyhouse.functions.times import cut_to_seconds
+from tallyhouse.jobs.load import refresh_transactions
 from tallyhouse.operators.cleaning import clean
 from tallyhouse.operators.dimensions import dim_user
-from tallyhouse.operators.facts import transaction_fact
-from tallyhouse.operators.levels import HOLDER, current_levels, days_under_new_levels
+from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.levels import current_levels, days_under_new_levels
 from tallyhouse.operators.merges import merge_last_logins, replace_keys
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming.arrivals import ArrivalLog, keyed_rows
@@ -46,37 +47,35 @@ def stream_dim_user(lake: Lake, feed: Feed, users: TableSource) -> StreamingQuer
 def stream_current_levels(lake: Lake, feed: Feed) -> StreamingQuery:
     """Keep `dim_user_jurisdiction` current.
 
-    The users and jurisdictions of a batch are worked out again from all of their records, since a
-    bad copy withdraws its record and brings the one before it back.
+    The users of a batch are worked out again from all of their records, since a bad copy withdraws
+    its record and brings the one before it back. A batch with too many users to broadcast is a
+    bulk load, and rebuilds the dimension.
     """
     target = tables.DIM_USER_JURISDICTION
-    log = ArrivalLog(lake, target.name)
+    log, dimension = ArrivalLog(lake, target.name), lake.curated.whole(target)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        log.record(batch, batch_id, [USER_LEVEL])
-        holders = keyed_rows(batch, USER_LEVEL).select(*HOLDER).distinct()
-        records = log.read(USER_LEVEL).join(holders, list(HOLDER), "left_semi")
-        levels = current_levels(clean(records, USER_LEVEL))
-        lake.curated.whole(target).merge(levels, lambda old, new: replace_keys(old, holders, new))
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        log.record(batch, [USER_LEVEL])
+        records = log.read(USER_LEVEL)
+        users = keyed_rows(batch, USER_LEVEL).select("user_id").distinct()
+        if dimension.exists() and fits_broadcast(users):
+            records = records.join(F.broadcast(users), "user_id", "left_semi")
+            levels = current_levels(clean(records, USER_LEVEL))
+            dimension.replace(replace_keys(dimension.read(), F.broadcast(users), levels))
+        else:
+            dimension.replace(current_levels(clean(records, USER_LEVEL)))
 
     return _start(lake, feed, [USER_LEVEL], target, update)
 
 
 def stream_transaction_fact(lake: Lake, feed: Feed, source: Table) -> StreamingQuery:
-    """Keep the fact of `DEPOSIT` or `WITHDRAWAL` current.
-
-    The ids of a batch are worked out again from all of their copies, since an id can move to a
-    later day or fall back to an earlier one. Only the days on which they occur are rewritten.
-    """
+    """Keep the fact of `DEPOSIT` or `WITHDRAWAL` current from new, repeated and corrected rows."""
     target = tables.TRANSACTION_FACTS[source]
     log = ArrivalLog(lake, target.name)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        log.record(batch, batch_id, [source])
-        ids = keyed_rows(batch, source).select("id").distinct()
-        days = Days.found_in(log.read(source).join(ids, "id", "left_semi"), "event_date")
-        rows = transaction_fact(clean(log.read(source, days).join(ids, "id", "left_semi"), source))
-        lake.curated.daily(target).rewrite(days, lambda stored: replace_keys(stored, ids, rows))
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        log.record(batch, [source])
+        refresh_transactions(lake, TrustedView(log), source, batch)
 
     return _start(lake, feed, [source], target, update)
 
@@ -86,8 +85,8 @@ def stream_snapshot(lake: Lake, feed: Feed, users: TableSource) -> StreamingQuer
     sources, target = [EVENT, DEPOSIT, WITHDRAWAL], tables.USER_DAILY_SNAPSHOT
     log = ArrivalLog(lake, target.name)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        days = log.record(batch, batch_id, sources)
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        days = log.record(batch, sources)
         snapshot = build_snapshot(TrustedView(log), users.read(ROSTER), days)
         lake.curated.daily(target).replace(snapshot, days)
 
@@ -99,8 +98,8 @@ def stream_daily_stats(lake: Lake, feed: Feed) -> StreamingQuery:
     sources, target = [DEPOSIT, WITHDRAWAL, USER_LEVEL], tables.DAILY_STATS
     log = ArrivalLog(lake, target.name)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        days = log.record(batch, batch_id, sources)
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        days = log.record(batch, sources)
         later_days = transaction_days(log, Days.since(days.first) - days)
         relevelled = days_under_new_levels(later_days, keyed_rows(batch, USER_LEVEL))
         days |= Days.found_in(relevelled, "event_date")

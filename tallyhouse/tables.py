@@ -143,7 +143,12 @@ SOURCE_TABLES = (ROSTER, *DATED_SOURCES)
 
 # The star schema.
 
-DIM_USER = Table("dim_user", {"user_id": TEXT, "last_login": TIME}, key=("user_id",))
+DIM_USER = Table(
+    "dim_user",
+    {"user_id": TEXT, "last_login": TIME},
+    key=("user_id",),
+    optional=("last_login",),
+)
 
 DIM_USER_JURISDICTION = Table(
     "dim_user_jurisdiction",
@@ -228,6 +233,21 @@ DIM_JURISDICTION = Table(
     key=("jurisdiction",),
 )
 
+DIM_DATE = Table(
+    "dim_date",
+    {
+        "date": "date",
+        "week_start": "date",
+        "month_start": "date",
+        "quarter_start": "date",
+        "iso_weekday": "int",
+        "is_month_end": "boolean",
+        "deposit_count": "bigint",
+        "withdrawal_count": "bigint",
+    },
+    key=("date",),
+)
+
 USER_PROFILE = Table(
     "user_profile",
     {
