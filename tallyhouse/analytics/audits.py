@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse import tables
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.cleaning import has_key
-from tallyhouse.operators.frames import union_all, union_tagged
+from tallyhouse.operators.frames import union_all, union_tables
 from tallyhouse.operators.levels import HOLDER, with_levels
+from tallyhouse.operators.merges import changed_rows
 from tallyhouse.tables import TEXT, TOTAL, USER_LEVEL, Table
 
 # What each row of a curated table adds to its control total. Two sums of 38 digits are narrowed
@@ -33,31 +34,51 @@ _CONTROL_VALUES = {
 def control_totals(curated: Mapping[Table, DataFrame]) -> DataFrame:
     """A row count and an exact total per curated table and day, to compare two loads by."""
     values = {
-        table.name: rows.selectExpr(_day(table), f"CAST({_CONTROL_VALUES[table]} AS {TOTAL}) value")
+        table: rows.selectExpr(_day(table), f"CAST({_CONTROL_VALUES[table]} AS {TOTAL}) AS value")
         for table, rows in curated.items()
     }
     totals = (
-        union_tagged("table_name", values)
+        union_tables(values)
         .groupBy("table_name", "day")
         .agg(F.count("*").alias("row_count"), total("value").alias("total"))
     )
     return _with_day_label(totals)
 
 
+def differences(before: Mapping[Table, DataFrame], after: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table and day that differs, the inserts, updates and deletes from `before` to `after`.
+
+    Rows are matched by key and day, so an id that has moved is deleted on one day and inserted on
+    another.
+    """
+    changes = {}
+    for table, rows in before.items():
+        key = [name for name in table.stored_columns if name in (*table.key, table.day_column)]
+        changed = changed_rows(table.conform(rows), table.conform(after[table]), key)
+        changes[table] = changed.selectExpr(_day(table), "change")
+    kinds = ("insert", "update", "delete")
+    counts = (F.expr(f"count_if(change = '{kind}') AS {kind}s") for kind in kinds)
+    return _with_day_label(union_tables(changes).groupBy("table_name", "day").agg(*counts))
+
+
 def cleaning_yield(raw: Mapping[Table, DataFrame], trusted: Mapping[Table, DataFrame]) -> DataFrame:
-    """How many raw and trusted rows each source table has per day."""
-    layers = {
-        layer: union_tagged("table_name", {t.name: rows.selectExpr(_day(t)) for t, rows in frames})
-        for layer, frames in (("raw", raw.items()), ("trusted", trusted.items()))
-    }
+    """How many raw and trusted rows each source table has per day, or in all if it has no days."""
     counts = (
-        union_tagged("layer", layers)
+        union_all([_daily_counts(raw, "raw_rows"), _daily_counts(trusted, "trusted_rows")])
         .groupBy("table_name", "day")
-        .agg(*(F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in layers))
+        .agg(*(total(name).alias(name) for name in ("raw_rows", "trusted_rows")))
     )
     return _with_day_label(counts)
 
 
+def _daily_counts(frames: Mapping[Table, DataFrame], name: str) -> DataFrame:
+    counts = {}
+    for table, rows in frames.items():
+        day = [F.expr(_day(table))] if table.day_column else []
+        counts[table] = rows.groupBy(*day).agg(F.count("*").alias(name))
+    return union_tables(counts)
+
+
 def raw_inventory(raw: Mapping[Table, DataFrame]) -> DataFrame:
     """The size and the range of `seq` of every daily raw increment."""
     return (
@@ -87,7 +108,7 @@ def late_arrival_profile(raw: Mapping[Table, DataFrame]) -> DataFrame:
 
 def profile_columns(raw: Mapping[Table, DataFrame]) -> DataFrame:
     """Missing values, exact distinct values and the longest text of every declared column."""
-    return union_tagged("table_name", {t.name: _profile(rows, t) for t, rows in raw.items()})
+    return union_tables({table: _profile(rows, table) for table, rows in raw.items()})
 
 
 def _profile(rows: DataFrame, table: Table) -> DataFrame:
@@ -188,7 +209,7 @@ def reconcile_layers(roster: DataFrame, transactions: DataFrame, levels: DataFra
 
 
 def _by_table(frames: Mapping[Table, DataFrame], *columns: str) -> DataFrame:
-    return union_tagged("table_name", {t.name: rows.select(*columns) for t, rows in frames.items()})
+    return union_tables({table: rows.select(*columns) for table, rows in frames.items()})
 
 
 def _day(table: Table) -> str:

@@ -115,7 +115,7 @@ def frequent_depositor_since(deposits: DataFrame) -> DataFrame:
     )
     so_far = F.sum("count").over(Window.partitionBy("user_id").orderBy("event_timestamp"))
     passed = (
-        top_rows(instants, ["user_id"], [F.asc("event_timestamp")], sixth, "position")
+        top_rows(instants, ["user_id"], "event_timestamp", sixth, "position")
         .withColumn("so_far", so_far)
         .where(F.col("so_far") >= sixth)
         .groupBy("user_id")

@@ -40,7 +40,7 @@ def top_depositors(deposits: DataFrame, limit: int = 10) -> DataFrame:
     totals = deposits.groupBy(month_of("event_date").alias("month"), "currency", "user_id").agg(
         total("amount").alias("total_amount"), F.count("*").alias("qty_deposits")
     )
-    order = [F.desc("total_amount"), F.asc("user_id")]
+    order = "total_amount DESC, user_id"
     return top_rows(totals, ["month", "currency"], order, limit, "position").select(
         "month", "currency", "position", "user_id", "total_amount", "qty_deposits"
     )

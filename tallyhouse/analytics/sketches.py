@@ -35,9 +35,8 @@ def active_users_by_period(daily_sketches: DataFrame) -> DataFrame:
 def segment_user_sketches(transactions: DataFrame, intervals: DataFrame) -> DataFrame:
     """One sketch of the transacting users per day, level and jurisdiction."""
     user_days = transactions.select("user_id", "date").distinct()
-    return (
-        with_levels(user_days, intervals).groupBy("date", "level", "jurisdiction").agg(_user_sketch())
-    )
+    segments = with_levels(user_days, intervals).groupBy("date", "level", "jurisdiction")
+    return segments.agg(_user_sketch())
 
 
 def segment_users_by_month(daily_sketches: DataFrame) -> DataFrame:

@@ -4,48 +4,45 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallyhouse import tables
-from tallyhouse.analytics import questions
+from tallyhouse.analytics import audits, integrity, questions
 from tallyhouse.days import Days
 from tallyhouse.jobs import clean, ingest, load, publish, restate, runs
+from tallyhouse.plans import catalog
 from tallyhouse.plans.inputs import control_report
 from tallyhouse.session import create_session
 from tallyhouse.sources.csv_tables import CsvTables
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import Exports
-from tallyhouse.streaming import alerts, curated
+from tallyhouse.streaming.alerts import stream_deposit_alerts
+from tallyhouse.streaming.curated import stream_tables
 from tallyhouse.streaming.feed import Feed, await_all
 from tallyhouse.streaming.ingest import stream_ingest
+from tallyhouse.views import CuratedView, read_tables
 
-_STREAMS = {
-    "ingest": stream_ingest,
-    "dim_user": lambda lake, feed: [curated.stream_dim_user(lake, feed, lake.trusted)],
-    "levels": lambda lake, feed: [curated.stream_current_levels(lake, feed)],
-    "deposit": lambda lake, feed: [curated.stream_transaction_fact(lake, feed, tables.DEPOSIT)],
-    "withdrawal": lambda lake, feed: [
-        curated.stream_transaction_fact(lake, feed, tables.WITHDRAWAL)
-    ],
-    "snapshot": lambda lake, feed: [curated.stream_snapshot(lake, feed, lake.trusted)],
-    "stats": lambda lake, feed: [curated.stream_daily_stats(lake, feed)],
-    "alerts": lambda lake, feed: [alerts.stream_deposit_alerts(lake, feed, lake.trusted)],
-}
+Command = Callable[[Lake, Namespace], DataFrame | None]
 
+_STAR_TABLES = {table.name: table for table in tables.STAR_SCHEMA}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_ONE_OF = {"metavar": "NAME", "help": "one of: %(choices)s"}
 _ARGUMENTS = {
     "landing": {"help": "folder with one folder of CSV files per source table"},
     "extracts": {"help": "folder of typed Parquet extracts"},
     "folder": {"help": "folder of CSV tables"},
     "inbox": {"help": "folder in which Parquet files arrive, in one folder per source table"},
-    "streams": {"nargs": "+", "choices": list(_STREAMS), "help": "what to keep current"},
     "statement": {"help": "a Spark SQL query"},
-    "question": {"choices": list(questions.QUESTIONS), "metavar": "question", "help": "%(choices)s"},
-    "--extracts": {"help": "read raw rows from these Parquet extracts instead of the raw layer"},
+    "question": {**_ONE_OF, "choices": list(questions.QUESTIONS)},
+    "report": {**_ONE_OF, "choices": list(catalog.REPORTS)},
+    "dates": {**_DAY, "nargs": "*", "help": "the report's day or range, if it has one"},
+    "--extracts": {"help": "read these Parquet extracts instead of the lake"},
+    "--csv": {"metavar": "FOLDER", "help": "compare with these CSV tables instead"},
+    "--tables": {**_ONE_OF, "nargs": "+", "choices": _STAR_TABLES, "default": list(_STAR_TABLES)},
     "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
     "--first": {**_DAY, "required": True, "help": "first day"},
     "--last": {**_DAY, "required": True, "help": "last day, included"},
@@ -55,111 +52,170 @@ _ARGUMENTS = {
     "--user": {"help": "a single user id"},
     "--every": {"help": "keep running at an interval such as '10 minutes'"},
     "--rows": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},
+    "--output": {"metavar": "FOLDER", "help": "write all rows to this new folder as Parquet"},
 }
+_RESULT = ("--rows", "--output")
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    """Offer a function as a command. Its docstring is the help, and what it returns is printed."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = (run, arguments)
+        return run
 
+    return register
 
+
+@_command("etl", "landing", "--multiline", "--first", "--last")
 def _etl(lake: Lake, args: Namespace) -> None:
     """Take the CSV exports through all layers."""
     runs.run_etl(lake, _exports(lake, args), args.first, args.last)
 
 
+@_command("ingest", "landing", "--multiline")
 def _ingest(lake: Lake, args: Namespace) -> None:
     """Split the CSV exports into the raw layer."""
     ingest.ingest_exports(lake, _exports(lake, args))
 
 
+@_command("clean", "--extracts", "--first", "--last")
 def _clean(lake: Lake, args: Namespace) -> None:
     """Clean a range of days into the trusted layer."""
     clean.clean_tables(lake, _raw(lake, args), Days.between(args.first, args.last))
 
 
+@_command("backfill", "--extracts", "--first", "--last")
 def _backfill(lake: Lake, args: Namespace) -> None:
     """Clean and load a range of days in one pass."""
     runs.backfill(lake, _raw(lake, args), args.first, args.last)
 
 
+@_command("load-day", "--extracts", "--day")
 def _load_day(lake: Lake, args: Namespace) -> None:
     """Clean and load one event day."""
     runs.load_day(lake, _raw(lake, args), args.day)
 
 
+@_command("catch-up", "--extracts", "--first", "--last")
 def _catch_up(lake: Lake, args: Namespace) -> None:
     """Load a range day by day, resuming at its first unfinished day."""
     runs.run_daily_loads(lake, _raw(lake, args), args.first, args.last)
 
 
+@_command("apply-batch", "extracts", "--day")
 def _apply_batch(lake: Lake, args: Namespace) -> None:
     """Apply the rows delivered on one day, late ones included."""
     restate.apply_batch(lake, Extracts(lake.spark, args.extracts), args.day)
 
 
-def _quarantine_lines(lake: Lake, args: Namespace) -> None:
-    """Store the export lines that cleaning drops."""
+@_command("quarantine-lines", "landing", "--multiline", *_RESULT)
+def _quarantine_lines(lake: Lake, args: Namespace) -> DataFrame:
+    """Store the export lines that cleaning drops, and count them by reason."""
     clean.quarantine_exports(lake, _exports(lake, args))
+    return _reasons(lake, tables.REJECTED_LINES)
 
 
-def _quarantine_rows(lake: Lake, args: Namespace) -> None:
-    """Store the extract rows that cleaning drops."""
+@_command("quarantine-rows", "extracts", *_RESULT)
+def _quarantine_rows(lake: Lake, args: Namespace) -> DataFrame:
+    """Store the extract rows that cleaning drops, and count them by reason."""
     clean.quarantine_rows(lake, Extracts(lake.spark, args.extracts))
+    return _reasons(lake, tables.REJECTED_ROWS)
 
 
+@_command("publish", "--since")
 def _publish(lake: Lake, args: Namespace) -> None:
-    """Refresh the reporting tables."""
+    """Refresh the further dimensions, the user profile and the sketches of users."""
     publish.publish_reporting_tables(lake, Days.since(args.since))
 
 
+@_command("publish-dense", "--first", "--last")
+def _publish_dense(lake: Lake, args: Namespace) -> None:
+    """Store a range of the snapshot with a row for every user on every day."""
+    publish.publish_dense_snapshot(lake, lake.trusted, lake.curated, args.first, args.last)
+
+
+@_command("export", "folder")
 def _export(lake: Lake, args: Namespace) -> None:
     """Write the star schema as CSV."""
     publish.export_csv(lake.curated, CsvTables(lake.spark, args.folder))
 
 
+@_command("import", "folder")
 def _import(lake: Lake, args: Namespace) -> None:
     """Adopt a star schema from CSV."""
     load.import_star_schema(lake, CsvTables(lake.spark, args.folder))
 
 
-def _stream(lake: Lake, args: Namespace) -> None:
-    """Take in the files that arrive in an inbox."""
-    feed = Feed(lake.spark, args.inbox, args.every)
-    await_all(query for name in args.streams for query in _STREAMS[name](lake, feed))
+@_command("stream-ingest", "inbox", "--every")
+def _stream_ingest(lake: Lake, args: Namespace) -> None:
+    """Append arriving export lines to the raw layer."""
+    await_all(stream_ingest(lake, _feed(lake, args)))
 
 
-def _totals(lake: Lake, _args: Namespace) -> DataFrame:
-    """Print the control totals, latest day first."""
-    return control_report(lake).orderBy(["day", "table_name"], ascending=[False, True])
+@_command("stream-tables", "inbox", "--tables", "--every")
+def _stream_tables(lake: Lake, args: Namespace) -> None:
+    """Keep the star schema, or some of its tables, current from arriving rows."""
+    targets = {_STAR_TABLES[name] for name in args.tables}
+    await_all([stream_tables(lake, _feed(lake, args), targets)])
+
 
+@_command("stream-alerts", "inbox", "--threshold", "--every")
+def _stream_alerts(lake: Lake, args: Namespace) -> None:
+    """Raise an alert when a user reaches a number of deposits in a day."""
+    await_all([stream_deposit_alerts(lake, _feed(lake, args), lake.trusted, args.threshold)])
 
+
+@_command("ask", "question", "--day", "--since", "--threshold", "--user", *_RESULT)
 def _ask(lake: Lake, args: Namespace) -> DataFrame:
     """Answer one of the standard questions. Logins are counted from --since to --day."""
     parameters = questions.Parameters(args.day, (args.since, args.day), args.threshold, args.user)
-    publish.register_views(lake.spark, lake.curated)
-    return questions.QUESTIONS[args.question](lake.spark.table, parameters)
+    ask = questions.QUESTIONS[args.question]
+    return ask(lambda name: lake.curated.read(_STAR_TABLES[name]), parameters)
+
 
+@_command("report", "report", "dates", "--extracts", *_RESULT)
+def _report(lake: Lake, args: Namespace) -> DataFrame:
+    """Run a report, an audit or a model."""
+    query = catalog.REPORTS[args.report]
+    if query in catalog.ON_EXTRACTS_ONLY and not args.extracts:
+        raise SystemExit(f"{args.report} needs --extracts")
+    return query(lake.spark, args.extracts or lake.root.path, *args.dates)
 
+
+@_command("sql", "statement", *_RESULT)
 def _sql(lake: Lake, args: Namespace) -> DataFrame:
     """Run SQL on the star schema."""
     publish.register_views(lake.spark, lake.curated)
     return lake.spark.sql(args.statement)
 
 
-_COMMANDS = {
-    "etl": (_etl, "landing --multiline --first --last"),
-    "ingest": (_ingest, "landing --multiline"),
-    "clean": (_clean, "--extracts --first --last"),
-    "backfill": (_backfill, "--extracts --first --last"),
-    "load-day": (_load_day, "--extracts --day"),
-    "catch-up": (_catch_up, "--extracts --first --last"),
-    "apply-batch": (_apply_batch, "extracts --day"),
-    "quarantine-lines": (_quarantine_lines, "landing --multiline"),
-    "quarantine-rows": (_quarantine_rows, "extracts"),
-    "publish": (_publish, "--since"),
-    "export": (_export, "folder"),
-    "import": (_import, "folder"),
-    "stream": (_stream, "inbox streams --every"),
-    "totals": (_totals, "--rows"),
-    "ask": (_ask, "question --day --since --threshold --user --rows"),
-    "sql": (_sql, "statement --rows"),
-}
+@_command("totals", *_RESULT)
+def _totals(lake: Lake, _args: Namespace) -> DataFrame:
+    """Give the control totals, latest day first."""
+    return control_report(lake).orderBy(["day", "table_name"], ascending=[False, True])
+
+
+@_command("check")
+def _check(lake: Lake, _args: Namespace) -> None:
+    """Check the keys and rules of the star schema, and fail if any is broken."""
+    results = integrity.check_star_schema(read_tables(lake.curated, tables.STAR_SCHEMA))
+    broken = results.where("violations > 0").collect()
+    if broken:
+        lines = (f"{row.table_name}: {row.violations} rows break {row.rule}" for row in broken)
+        raise SystemExit("\n".join(lines))
+
+
+@_command("compare", "--csv", *_RESULT)
+def _compare(lake: Lake, args: Namespace) -> DataFrame:
+    """List the days of the star schema that differ from a fresh load of the trusted layer."""
+    if args.csv:
+        other, compared = CsvTables(lake.spark, args.csv), load.IMPORTED_TABLES
+    else:
+        other, compared = CuratedView(lake.trusted), tables.STAR_SCHEMA
+    changes = audits.differences(read_tables(lake.curated, compared), read_tables(other, compared))
+    return changes.orderBy("table_name", "day")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -168,7 +224,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     result = args.run(Lake(create_session(args.local), args.lake), args)
-    if result is not None:
+    if result is None:
+        return
+    if args.output:
+        result.write.parquet(args.output)
+    else:
         result.show(args.rows, truncate=False)
 
 
@@ -180,7 +240,7 @@ def _parser() -> ArgumentParser:
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments.split():
+        for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
@@ -191,3 +251,12 @@ def _exports(lake: Lake, args: Namespace) -> Exports:
 
 def _raw(lake: Lake, args: Namespace) -> tables.TableSource:
     return Extracts(lake.spark, args.extracts) if args.extracts else lake.raw
+
+
+def _feed(lake: Lake, args: Namespace) -> Feed:
+    return Feed(lake.spark, args.inbox, args.every)
+
+
+def _reasons(lake: Lake, table: tables.Table) -> DataFrame:
+    by_reason = ("table_name", "reason")
+    return lake.quarantine.read(table).groupBy(*by_reason).count().orderBy(*by_reason)

@@ -36,6 +36,11 @@ class Days:
         """Every day up to and including `last`."""
         return cls.between(date.min, last)
 
+    @classmethod
+    def before(cls, day: date) -> Days:
+        """Every day earlier than `day`."""
+        return ~cls.since(day)
+
     @classmethod
     def since(cls, first: date) -> Days:
         """Every day from `first` onwards."""
@@ -131,3 +136,4 @@ def _calendar_day(day: date) -> date:
 
 
 ALL_DAYS = Days.between(date.min, date.max)
+NO_DAYS = Days()

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,14 +13,9 @@ LOGIN_EVENTS = ("login", "2falogin", "login_api")
 LAST_LOGIN_EVENTS = ("login",)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(operator.and_, conditions)
-
-
 def is_kind(kind: str) -> Column:
     """Whether an activity row is a `deposit`, a `withdrawal` or a `login`."""
-    return F.col("kind") == kind
+    return F.expr(f"kind = '{kind}'")
 
 
 def is_event(names: Iterable[str]) -> Column:
@@ -37,9 +30,9 @@ def total(amount: Column | str) -> Column:
 
 def total_of(kind: str) -> Column:
     """The total amount of one kind of transaction."""
-    return total(F.when(is_kind(kind), F.col("amount")))
+    return total(F.expr(f"IF(kind = '{kind}', amount, NULL)"))
 
 
 def net_total() -> Column:
     """Deposits less withdrawals. Subtracting the two totals would round away a decimal place."""
-    return total(F.when(is_kind("deposit"), F.col("amount")).otherwise(-F.col("amount")))
+    return total(F.expr("IF(kind = 'deposit', amount, -amount)"))

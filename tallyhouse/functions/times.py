@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 def day_literal(day: date) -> Column:
     """A Python date as a date column."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE'{day}'")
 
 
 def midnight(day: date) -> Column:
     """The first instant of a day."""
-    return day_literal(day).cast("timestamp_ntz")
+    return F.expr(f"CAST(DATE'{day}' AS TIMESTAMP_NTZ)")
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
@@ -40,4 +40,4 @@ def format_time(time: Column) -> Column:
 
 def month_of(day_or_time: str) -> Column:
     """The first day of the month."""
-    return F.trunc(F.col(day_or_time).cast("date"), "month")
+    return F.expr(f"trunc(CAST({day_or_time} AS DATE), 'month')")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.operators.frames import union_all, union_tagged
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.rejects import rejected_lines, rejected_rows
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Extracts
@@ -23,6 +23,7 @@ from tallyhouse.tables import (
     Table,
     TableSource,
 )
+from tallyhouse.views import read_tables
 
 
 def clean_tables(lake: Lake, raw: TableSource, days: Days = ALL_DAYS) -> None:
@@ -48,19 +49,19 @@ def clean_table(lake: Lake, raw: TableSource, table: Table, days: Days = ALL_DAY
 
 def quarantine_rows(lake: Lake, extracts: Extracts) -> None:
     """Store every dated row of the extracts that cleaning drops, with the reason."""
-    rejected = {table.name: rejected_rows(extracts.read(table), table) for table in DATED_SOURCES}
-    lake.quarantine.whole(REJECTED_ROWS).replace(union_tagged("table_name", rejected))
+    rejected = rejected_rows(read_tables(extracts, DATED_SOURCES))
+    lake.quarantine.whole(REJECTED_ROWS).replace(rejected)
 
 
 def quarantine_lines(lake: Lake, lines: DataFrame) -> None:
     """Store every line of a table of export lines that cleaning drops, with the reason."""
-    rejected = {t.name: rejected_lines(split_lines(lines, t), t) for t in SOURCE_TABLES}
-    unknown = lines.where(~F.col("table_name").isin(*rejected))
-    parts = [union_tagged("table_name", rejected), unknown.withColumn("reason", F.lit("malformed"))]
+    rejected = rejected_lines({table: split_lines(lines, table) for table in SOURCE_TABLES})
+    unknown = lines.where(~F.col("table_name").isin([table.name for table in SOURCE_TABLES]))
+    parts = [rejected, unknown.withColumn("reason", F.lit("malformed"))]
     lake.quarantine.whole(REJECTED_LINES).replace(union_all(parts))
 
 
 def quarantine_exports(lake: Lake, exports: Exports) -> None:
     """Store every record of the CSV export files that cleaning drops, with the reason."""
-    rejected = {table.name: rejected_lines(exports.scan(table), table) for table in SOURCE_TABLES}
-    lake.quarantine.whole(REJECTED_LINES).replace(union_tagged("table_name", rejected))
+    rejected = rejected_lines({table: exports.scan(table) for table in SOURCE_TABLES})
+    lake.quarantine.whole(REJECTED_LINES).replace(rejected)

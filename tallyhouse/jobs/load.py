@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.days import ALL_DAYS, Days
-from tallyhouse.operators.cleaning import has_key
+from tallyhouse.days import ALL_DAYS, NO_DAYS, Days
 from tallyhouse.operators.dimensions import dim_user, dim_user_increment
 from tallyhouse.operators.facts import transaction_fact
-from tallyhouse.operators.joins import rows_with_ids
-from tallyhouse.operators.levels import current_levels, level_history
-from tallyhouse.operators.merges import merge_last_logins, replace_keys
+from tallyhouse.operators.joins import IdLookup
+from tallyhouse.operators.levels import continued_history, current_levels, level_history
+from tallyhouse.operators.merges import merge_last_logins
 from tallyhouse.session import run_together
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import DailyTable, Lake
 from tallyhouse.tables import (
     DAILY_STATS,
@@ -26,14 +26,16 @@ from tallyhouse.tables import (
     FACT_WITHDRAWAL,
     ROSTER,
     STAR_SCHEMA,
-    TRANSACTION_FACTS,
     USER_DAILY_SNAPSHOT,
     USER_LEVEL,
     WITHDRAWAL,
     Table,
     TableSource,
 )
-from tallyhouse.views import build_daily_stats, build_snapshot
+from tallyhouse.views import Frames, build_daily_stats, build_snapshot, read_tables
+
+# Another warehouse need not have the current levels, which follow from its level history.
+IMPORTED_TABLES = tuple(table for table in STAR_SCHEMA if table != DIM_USER_JURISDICTION)
 
 
 def load_star_schema(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
@@ -44,24 +46,25 @@ def load_star_schema(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) ->
 
 
 def import_star_schema(lake: Lake, curated: TableSource) -> None:
-    """Adopt a warehouse that was built elsewhere, such as `CsvTables`, so that loads can go on.
-
-    `dim_user_jurisdiction` need not be there: it follows from the level history.
-    """
+    """Adopt a warehouse that was built elsewhere, such as `CsvTables`, so that loads can go on."""
 
-    def adopt(table: Table) -> None:
-        stored = lake.curated.daily(table) if table.day_column else lake.curated.whole(table)
-        stored.replace(curated.read(table))
+    def adopt(table: Table, rows: DataFrame) -> None:
+        if table == FACT_USER_LEVEL:
+            _replace_level_history(lake, rows, ALL_DAYS)
+            load_current_levels(lake, lake.curated)
+        elif table.day_column:
+            lake.curated.daily(table).replace(rows)
+        else:
+            lake.curated.whole(table).replace(rows)
 
-    given = (table for table in STAR_SCHEMA if table != DIM_USER_JURISDICTION)
-    steps = [*(partial(adopt, table) for table in given), partial(load_current_levels, lake, curated)]
-    run_together(lake.spark, steps)
+    given = read_tables(curated, IMPORTED_TABLES)
+    run_together(lake.spark, (partial(adopt, table, rows) for table, rows in given.items()))
 
 
 def load_dim_user(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
     """Upsert the last logins of `days`: a day's increment, or the whole roster for a range."""
     build = dim_user_increment if days.first == days.last else dim_user
-    increment = build(trusted.read(ROSTER), trusted.read(EVENT, days))
+    increment = build(*read_tables(trusted, (ROSTER, EVENT), days).values())
     lake.curated.whole(DIM_USER).merge(increment, merge_last_logins)
 
 
@@ -79,37 +82,18 @@ def load_withdrawals(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) ->
     _evict_moved_ids(fact, days)
 
 
-def refresh_transactions(lake: Lake, trusted: TableSource, source: Table, arrived: DataFrame) -> None:
-    """Work the ids of newly `arrived` raw rows out again, in the fact of `source`.
-
-    Unlike reloading their days, this always leaves an id on its latest trusted day: it can move to
-    a later day, or fall back to an earlier one. Only days on which the ids occur are rewritten.
-    """
-    touched = arrived.where(has_key(source)).select("id", "event_date")
-    ids = touched.select("id").distinct()
-    occurrences = rows_with_ids(trusted.read(source), ids).select("id", "event_date")
-    days = Days.found_in(touched.union(occurrences), "event_date")
-    rows = transaction_fact(trusted.read(source, days).join(ids, "id", "left_semi"))
-    fact = lake.curated.daily(TRANSACTION_FACTS[source])
-    fact.rewrite(days, lambda stored: replace_keys(stored, ids, rows))
-
-
 def load_snapshot(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
     """Replace `days` of the daily user snapshot."""
-    snapshot = build_snapshot(trusted, trusted.read(ROSTER), days)
-    lake.curated.daily(USER_DAILY_SNAPSHOT).replace(snapshot, days)
+    lake.curated.daily(USER_DAILY_SNAPSHOT).replace(build_snapshot(trusted, days), days)
 
 
 def load_level_history(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
     """Replace `days` of the level history."""
-    lake.curated.daily(FACT_USER_LEVEL).replace(level_history(trusted.read(USER_LEVEL, days)), days)
+    _replace_level_history(lake, level_history(trusted.read(USER_LEVEL, days)), days)
 
 
 def load_current_levels(lake: Lake, history: TableSource) -> None:
-    """Rebuild `dim_user_jurisdiction` from the level history.
-
-    An upsert would not do: reloading a day can withdraw a record and bring back an older level.
-    """
+    """Replace `dim_user_jurisdiction` by the latest levels in the level history of `history`."""
     lake.curated.whole(DIM_USER_JURISDICTION).replace(current_levels(history.read(FACT_USER_LEVEL)))
 
 
@@ -120,14 +104,36 @@ def load_daily_stats(
     lake.curated.daily(DAILY_STATS).replace(build_daily_stats(trusted, history, days), days)
 
 
-def load_segments(lake: Lake, trusted: TableSource, days: Days, restated: Days = Days()) -> None:
-    """Load the level history and then the two tables built on it, the stats also for `restated`."""
+def load_segments(lake: Lake, trusted: TableSource, days: Days, restated: Days = NO_DAYS) -> None:
+    """Load the level history and then the two tables built on it, the stats also for `restated`.
+
+    A load that only adds later days, as the daily batch does, goes on from the current levels and
+    reads no earlier day. Any other load reads the whole history, because reloading a day can
+    withdraw a record and bring an older level back.
+    """
+    stored, stats_days = lake.curated.daily(FACT_USER_LEVEL), days | restated
+    goes_on = _levels_in_step(lake).read_text() and stored.days().last < stats_days.first
     load_level_history(lake, trusted, days)
+    history = lake.curated
+    if goes_on:
+        rows = continued_history(lake.curated.read(DIM_USER_JURISDICTION), stored.read(days))
+        history = Frames(lake.spark, {FACT_USER_LEVEL: rows})
     dependants = [
-        partial(load_current_levels, lake, lake.curated),
-        partial(load_daily_stats, lake, trusted, lake.curated, days | restated),
+        partial(load_current_levels, lake, history),
+        partial(load_daily_stats, lake, trusted, history, stats_days),
     ]
     run_together(lake.spark, dependants)
+    _levels_in_step(lake).write_text("yes")
+
+
+def _replace_level_history(lake: Lake, rows: DataFrame, days: Days) -> None:
+    _levels_in_step(lake).write_text("")
+    lake.curated.daily(FACT_USER_LEVEL).replace(rows, days)
+
+
+def _levels_in_step(lake: Lake) -> Location:
+    """A marker that is empty unless the current levels are known to match the level history."""
+    return lake.curated.folder / "_levels_in_step"
 
 
 def _evict_moved_ids(fact: DailyTable, days: Days) -> None:
@@ -135,9 +141,9 @@ def _evict_moved_ids(fact: DailyTable, days: Days) -> None:
 
     Only the id column of the history is scanned, and only days that lose a row are rewritten.
     """
-    other_days = fact.days() - days
-    if not other_days:
+    stored = fact.days()
+    if not (stored & days and stored - days):
         return
     loaded = fact.read(days).select("id")
-    stale_days = Days.found_in(rows_with_ids(fact.read(other_days), loaded), "event_date")
+    stale_days = Days.found_in(IdLookup(loaded).rows_in(fact.read(~days)), "event_date")
     fact.rewrite(stale_days, lambda rows: rows.join(loaded, "id", "left_anti"))

@@ -17,7 +17,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.csv_tables import CsvTables
 from tallyhouse.sources.lake import Lake
 from tallyhouse.tables import STAR_SCHEMA, USER_DAILY_SNAPSHOT, Table, TableSource
-from tallyhouse.views import fact_transactions, intervals_for, trusted_transactions
+from tallyhouse.views import fact_transactions, read_tables, segment_inputs
 
 SNAPSHOT_ALIAS = "user_daily_snapshots"
 
@@ -28,8 +28,7 @@ def register_views(spark: SparkSession, curated: TableSource) -> None:
     The snapshot also answers to its plural. A view holds the files that existed when it was
     registered, so register again after a load.
     """
-    frames = run_together(spark, (partial(curated.read, table) for table in STAR_SCHEMA))
-    for table, rows in zip(STAR_SCHEMA, frames):
+    for table, rows in read_tables(curated, STAR_SCHEMA).items():
         rows.createOrReplaceTempView(table.name)
     spark.table(USER_DAILY_SNAPSHOT.name).createOrReplaceTempView(SNAPSHOT_ALIAS)
 
@@ -87,8 +86,7 @@ def publish_dim_date(lake: Lake, curated: TableSource) -> None:
 def publish_user_profile(lake: Lake, trusted: TableSource, curated: TableSource) -> None:
     """Rebuild the table with one wide row per user."""
     rows = dimensions.user_profile(
-        trusted.read(tables.ROSTER),
-        trusted.read(tables.EVENT),
+        *read_tables(trusted, (tables.ROSTER, tables.EVENT)).values(),
         fact_transactions(curated),
         curated.read(tables.DIM_USER_JURISDICTION),
     )
@@ -105,8 +103,7 @@ def publish_segment_user_sketches(
     lake: Lake, trusted: TableSource, curated: TableSource, days: Days = ALL_DAYS
 ) -> None:
     """Replace `days` of the combinable summaries of transacting users per segment."""
-    transactions = trusted_transactions(trusted, days)
-    rows = sketches.segment_user_sketches(transactions, intervals_for(curated, days))
+    rows = sketches.segment_user_sketches(*segment_inputs(trusted, curated, days))
     _store_sketches(lake, tables.SEGMENT_USER_SKETCHES, rows, days)
 
 

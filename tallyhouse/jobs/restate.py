@@ -1,7 +1,8 @@
-"""Correct stored tables after a batch has brought rows for past days."""
+"""Correct stored tables after a delivery has brought rows for past days."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -9,35 +10,96 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.days import Days
 from tallyhouse.jobs import load
-from tallyhouse.jobs.clean import clean_tables
-from tallyhouse.operators.frames import union_all
+from tallyhouse.jobs.clean import clean_table
+from tallyhouse.operators.cleaning import has_key
+from tallyhouse.operators.facts import transaction_fact
+from tallyhouse.operators.frames import union_tables
+from tallyhouse.operators.joins import IdLookup
 from tallyhouse.operators.levels import days_under_new_levels
-from tallyhouse.operators.merges import changed_rows
+from tallyhouse.operators.merges import changed_rows, replace_keys
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.tables import DAILY_STATS, DATED_SOURCES, TRANSACTION_FACTS, USER_LEVEL
-from tallyhouse.views import CuratedView, TrustedView, transaction_days
+from tallyhouse.tables import (
+    DAILY_STATS,
+    DATED_SOURCES,
+    DEPOSIT,
+    EVENT,
+    SOURCE_TABLES,
+    SOURCES_OF,
+    TRANSACTION_FACTS,
+    USER_DAILY_SNAPSHOT,
+    USER_LEVEL,
+    WITHDRAWAL,
+    Table,
+    TableSource,
+)
+from tallyhouse.views import CuratedView, TrustedView, read_tables, source_transactions
+
+
+class Delivery:
+    """Typed raw rows that have just arrived, as one frame with their `table_name`.
+
+    Creating a delivery runs a job that returns one row per table and event day.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._days = rows.select("table_name", "event_date").dropna().distinct().collect()
+
+    @classmethod
+    def of_batch(cls, extracts: Extracts, batch_date: date, tables: Iterable[Table]) -> Delivery:
+        """The rows of some tables that came in one daily batch."""
+        return cls(union_tables(read_tables(extracts.delivered(Days.on(batch_date)), tables)))
+
+    def rows(self, table: Table) -> DataFrame:
+        """One table's rows, without those that lack a key and so can change nothing."""
+        return self._rows.where(f"table_name = '{table.name}'").where(has_key(table))
+
+    def days(self, *tables: Table) -> Days:
+        """The event days for which any of the tables has rows."""
+        names = {table.name for table in tables}
+        return Days.of(day for name, day in self._days if name in names)
 
 
 def apply_batch(lake: Lake, extracts: Extracts, batch_date: date) -> None:
     """Bring the trusted layer and all seven tables up to date with one batch.
 
-    The daily load takes one event day. This takes one delivery, whatever days its rows belong to,
-    and leaves what a bulk load of all deliveries so far would, except that no last login moves back.
+    The daily load takes one event day. This takes one delivery, whatever days its rows belong to.
+    It leaves what a bulk load of all deliveries so far would, except that no last login moves back.
     """
-    batch, trusted = extracts.delivered(Days.on(batch_date)), lake.trusted
-    days = Days.found_in(union_all(batch.read(table) for table in DATED_SOURCES), "event_date")
-    clean_tables(lake, extracts.delivered(Days.through(batch_date)), days)
-    steps = [
-        partial(load.load_dim_user, lake, trusted, days),
-        partial(load.load_snapshot, lake, trusted, days),
-        lambda: load.load_segments(lake, trusted, days, affected_days(extracts, batch_date)),
+    raw, trusted = extracts.delivered(Days.through(batch_date)), lake.trusted
+    delivery = Delivery.of_batch(extracts, batch_date, DATED_SOURCES)
+    cleaning = (partial(clean_table, lake, raw, t, delivery.days(t)) for t in SOURCE_TABLES)
+    stats_days, *_ = run_together(lake.spark, [partial(affected_days, raw, delivery), *cleaning])
+    loads = [
+        partial(load.load_dim_user, lake, trusted, delivery.days(EVENT)),
+        partial(load.load_snapshot, lake, trusted, delivery.days(*SOURCES_OF[USER_DAILY_SNAPSHOT])),
+        partial(load.load_segments, lake, trusted, delivery.days(USER_LEVEL), stats_days),
+        partial(refresh_transactions, lake, trusted, delivery, DEPOSIT),
+        partial(refresh_transactions, lake, trusted, delivery, WITHDRAWAL),
     ]
-    for source in TRANSACTION_FACTS:
-        steps.append(partial(load.refresh_transactions, lake, trusted, source, batch.read(source)))
-    run_together(lake.spark, steps)
+    run_together(lake.spark, loads)
+
+
+def refresh_transactions(
+    lake: Lake, trusted: TableSource, delivery: Delivery, source: Table
+) -> None:
+    """Work the delivered ids out again in the fact of `source`, from all of their trusted rows.
+
+    Unlike reloading their days, this always leaves an id on its latest trusted day: it can move to
+    a later day, or fall back to an earlier one. Only days on which the ids occur are rewritten.
+    """
+    days = delivery.days(source)
+    if not days:
+        return
+    ids = delivery.rows(source).select("id").distinct()
+    lookup = IdLookup(ids)
+    days |= Days.found_in(lookup.rows_in(trusted.read(source, ~days)), "event_date")
+    rows = transaction_fact(lookup.rows_in(trusted.read(source, days)))
+    fact = lake.curated.daily(TRANSACTION_FACTS[source])
+    fact.rewrite(days, lambda stored: replace_keys(stored, ids, rows))
 
 
 def restate_daily_stats(lake: Lake, extracts: Extracts, batch_date: date) -> DataFrame:
@@ -47,22 +109,23 @@ def restate_daily_stats(lake: Lake, extracts: Extracts, batch_date: date) -> Dat
     only those that come out differently are replaced.
     """
     stored = lake.curated.daily(DAILY_STATS)
-    known = CuratedView(TrustedView(extracts.delivered(Days.through(batch_date))))
-    days = affected_days(extracts, batch_date)
-    fresh = materialize(known.read(DAILY_STATS, days), "restated-stats")
+    raw = extracts.delivered(Days.through(batch_date))
+    days = affected_days(raw, Delivery.of_batch(extracts, batch_date, SOURCES_OF[DAILY_STATS]))
+    fresh = materialize(CuratedView(TrustedView(raw)).read(DAILY_STATS, days), "restated-stats")
     changes = materialize(changed_rows(stored.read(days), fresh, DAILY_STATS.key), "stats-changes")
     changed_days = Days.found_in(changes, "date")
     stored.replace(fresh.where(changed_days.covers("date")), changed_days)
     return changes
 
 
-def affected_days(extracts: Extracts, batch_date: date) -> Days:
-    """The days whose stats a batch can change.
+def affected_days(raw: TableSource, delivery: Delivery) -> Days:
+    """The days whose stats a delivery can change, given all `raw` rows received so far.
 
     A transaction affects its own day. A level record affects every day, from its own onwards, on
-    which its user has a transaction. Raw rows decide this, as even a bad row can displace a good one.
+    which its user has a transaction. Raw rows decide this, as a bad row can displace a good one.
     """
-    batch = extracts.delivered(Days.on(batch_date))
-    known = extracts.delivered(Days.through(batch_date))
-    relevelled = days_under_new_levels(transaction_days(known), batch.read(USER_LEVEL))
-    return Days.found_in(transaction_days(batch).unionByName(relevelled), "event_date")
+    own_days, level_days = delivery.days(DEPOSIT, WITHDRAWAL), delivery.days(USER_LEVEL)
+    if not level_days:
+        return own_days
+    later = source_transactions(raw, Days.since(level_days.first) - own_days)
+    return own_days | days_under_new_levels(later, delivery.rows(USER_LEVEL))

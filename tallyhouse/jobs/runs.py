@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from tallyhouse.days import Days
+from tallyhouse.days import NO_DAYS, Days
 from tallyhouse.jobs.clean import clean_tables
 from tallyhouse.jobs.ingest import ingest_exports
 from tallyhouse.jobs.load import load_star_schema
@@ -44,7 +44,7 @@ def run_daily_loads(lake: Lake, raw: TableSource, first: date, last: date) -> Da
     finished or not, because an id that occurs on several days stays with the one loaded last.
     """
     unfinished = Days.between(first, last) - loaded_days(lake)
-    remaining = Days.between(unfinished.first, last) if unfinished else Days()
+    remaining = Days.between(unfinished.first, last) if unfinished else NO_DAYS
     for day in remaining:
         load_day(lake, raw, day)
     return remaining

@@ -23,18 +23,13 @@ def project_level_mix(
     chains = (
         _level_states(_monthly_moves(intervals, last_month, month_ends))
         .groupBy("jurisdiction")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("level", "users", "exits"))).alias("states"),
-            F.sum("users").alias("all_users"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("level", "share", "inflows"))).alias("states"))
     )
-    states = F.col("states")
-    start = F.transform(states, lambda state: state["users"] / F.col("all_users"))
-    steps = F.sequence(F.lit(1), F.col("months_ahead"))
+    states, steps = F.col("states"), F.sequence(F.lit(1), F.col("months_ahead"))
+    shares = F.aggregate(steps, states["share"], lambda shares, _: _step(states, shares))
     return (
         chains.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
-        .withColumn("share", F.aggregate(steps, start, lambda shares, _: _step(states, shares)))
-        .withColumn("level", states["level"])
+        .withColumns({"level": states["level"], "share": shares})
         .select("jurisdiction", "months_ahead", F.inline(F.arrays_zip("level", "share")))
     )
 
@@ -54,30 +49,32 @@ def _monthly_moves(intervals: DataFrame, last_month: date, month_ends: int) -> D
 
 
 def _level_states(moves: DataFrame) -> DataFrame:
-    """Per level, its `users` at the last month end and the chance of each of its `exits`."""
-    moved = F.col("next_level").isNotNull()
-    counted = moves.groupBy("jurisdiction", "level").agg(
-        F.sum(F.when(moved, 0).otherwise(F.col("count"))).alias("users"),
-        F.sum(F.when(moved, F.col("count"))).alias("moves"),
-        F.collect_list(F.when(moved, F.struct("next_level", "count"))).alias("seen"),
-    )
-
-    def exit_to(level: Column, chance: Column) -> Column:
-        return F.struct(level.alias("level"), chance.alias("chance"))
+    """Per level, its `share` at the last month end and its `inflows`.
 
-    observed = F.transform("seen", lambda m: exit_to(m["next_level"], m["count"] / F.col("moves")))
-    staying = F.array(exit_to(F.col("level"), F.lit(1.0)))
-    return counted.withColumn("exits", F.when(F.col("moves") > 0, observed).otherwise(staying))
+    An inflow is the chance of moving here from the level at position `source` in ascending order.
+    """
+    jurisdiction = Window.partitionBy("jurisdiction")
+    users = F.expr("IF(next_level IS NULL, count, 0)")
+    moved = F.expr("IF(next_level IS NULL, 0, count)")
+    all_moved = F.sum(moved).over(Window.partitionBy("jurisdiction", "level"))
+    flow = F.struct(
+        (F.dense_rank().over(jurisdiction.orderBy("level")) - 1).alias("source"),
+        F.coalesce(F.try_divide(moved, all_moved), F.lit(1.0)).alias("chance"),
+    )
+    # A count adds its share to the level it starts at, and its flow to the level it ends at.
+    both_ends = "stack(2, level, share, NULL, coalesce(next_level, level), 0D, flow)"
+    return (
+        moves.withColumns({"share": users / F.sum(users).over(jurisdiction), "flow": flow})
+        .selectExpr("jurisdiction", f"{both_ends} AS (level, share, flow)")
+        .groupBy("jurisdiction", "level")
+        .agg(F.sum("share").alias("share"), F.sort_array(F.collect_list("flow")).alias("inflows"))
+    )
 
 
 def _step(states: Column, shares: Column) -> Column:
     """The shares one month later, in the order of `states`."""
 
-    def inflow(target: Column) -> Column:
-        def from_source(source: Column, share: Column) -> Column:
-            chance = F.try_element_at(F.map_from_entries(source["exits"]), target["level"])
-            return share * F.coalesce(chance, F.lit(0.0))
-
-        return F.aggregate(F.zip_with(states, shares, from_source), F.lit(0.0), lambda a, b: a + b)
+    def add_inflow(share: Column, inflow: Column) -> Column:
+        return share + shares[inflow["source"]] * inflow["chance"]
 
-    return F.transform(states, inflow)
+    return F.transform(states, lambda state: F.aggregate(state["inflows"], F.lit(0.0), add_inflow))

@@ -77,7 +77,9 @@ def score_withdrawals(
     )
 
 
-def _with_day_context(withdrawals: DataFrame, deposits: DataFrame, intervals: DataFrame) -> DataFrame:
+def _with_day_context(
+    withdrawals: DataFrame, deposits: DataFrame, intervals: DataFrame
+) -> DataFrame:
     """Add the user's highest segment that day, and what they have `deposited` in the currency."""
     keys = ["user_id", "currency", "event_date"]
     flows = withdrawals.select(*keys, F.lit(True).alias("withdrew")).unionByName(

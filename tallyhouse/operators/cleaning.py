@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import all_of
 from tallyhouse.functions.parsing import parse_as
 from tallyhouse.functions.times import cut_to_seconds
 from tallyhouse.operators.frames import evaluate_once, latest
@@ -20,7 +19,7 @@ def clean(raw: DataFrame, table: Table) -> DataFrame:
     seconds last of all. Text is compared exactly and never changed; undeclared columns pass.
     """
     keyed = typed_rows(raw, table).where(has_key(table))
-    valid = last_copies(keyed, table).where(F.col("bad_field").isNull()).drop("bad_field")
+    valid = _last_copies(keyed, table).where("bad_field IS NULL").drop("bad_field")
     times = [name for name, kind in table.columns.items() if kind == TIME]
     return valid.withColumns({name: cut_to_seconds(F.col(name)) for name in times})
 
@@ -31,38 +30,38 @@ def typed_rows(raw: DataFrame, table: Table) -> DataFrame:
     A value that does not fit its type becomes null. `bad_field` names the first declared column
     that is unreadable or wrongly missing, and is null in a valid row.
     """
-    table.require_columns(raw.columns)
     found = dict(raw.dtypes)
-    converted, faults = {}, []
+    table.require_columns(found)
+    parsed, had_text, faults = {}, {}, []
     for name, kind in table.columns.items():
-        column = F.col(name)
         if found[name] != kind:
-            converted[name] = parse_as(column if found[name] == TEXT else column.cast(TEXT), kind)
+            parsed[name] = parse_as(F.expr(f"CAST({name} AS STRING)"), kind)
         if name not in table.optional:
-            faults.append(F.when(~_has_value(name, kind), name))
-        elif name in converted:
-            converted[f"_had_{name}"] = _has_value(name, found[name])
-            faults.append(F.when(F.col(f"_had_{name}") & column.isNull(), name))
-    typed = table.dated(evaluate_once(raw, converted) if converted else raw)
-    helpers = [name for name in converted if name not in table.columns]
-    return typed.withColumn("bad_field", F.coalesce(*faults)).drop(*helpers)
+            faults.append(f"WHEN NOT ({has_value(name, kind)}) THEN '{name}'")
+        elif name in parsed:
+            had_text[f"_had_{name}"] = F.expr(has_value(name, found[name]))
+            faults.append(f"WHEN _had_{name} AND {name} IS NULL THEN '{name}'")
+    typed = table.dated(evaluate_once(raw, parsed | had_text) if parsed else raw)
+    judged = typed.withColumn("bad_field", F.expr(f"CASE {' '.join(faults)} END"))
+    return judged.drop(*had_text) if had_text else judged
 
 
 def has_key(table: Table) -> Column:
     """Whether no key column of a typed row is null or empty."""
-    return all_of(_has_value(name, table.stored_columns[name]) for name in table.key)
+    return F.expr(" AND ".join(has_value(name, table.stored_columns[name]) for name in table.key))
 
 
-def last_copies(rows: DataFrame, table: Table) -> DataFrame:
+def has_value(name: str, kind: str) -> str:
+    """The SQL condition that a column is neither null nor empty text."""
+    return f"{name} IS NOT NULL AND {name} <> ''" if kind == TEXT else f"{name} IS NOT NULL"
+
+
+def _last_copies(rows: DataFrame, table: Table) -> DataFrame:
     """The last delivered copy of each key."""
     if "seq" in rows.columns:
         return latest(rows, table.key, "seq")
     if set(table.columns) != set(table.key):
         table.sequenced().require_columns(rows.columns)
     # Copies that consist of nothing but their key are all alike, and need no order.
-    return rows.dropDuplicates([*table.key, "bad_field"]).withColumn("seq", F.lit(None).cast("bigint"))
-
-
-def _has_value(name: str, kind: str) -> Column:
-    column = F.col(name)
-    return column.isNotNull() & (column != "") if kind == TEXT else column.isNotNull()
+    distinct = rows.dropDuplicates([*table.key, "bad_field"])
+    return distinct.withColumn("seq", F.expr("CAST(NULL AS BIGINT)"))

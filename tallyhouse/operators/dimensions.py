@@ -28,7 +28,9 @@ def dim_user_increment(
 
     A user whose events that day are all of other kinds waits for a later day's increment.
     """
-    seen = events_of_day.groupBy("user_id").agg(_last_login(login_events), F.lit(True).alias("seen"))
+    seen = events_of_day.groupBy("user_id").agg(
+        _last_login(login_events), F.lit(True).alias("seen")
+    )
     return (
         roster.select("user_id")
         .join(seen, "user_id", "left")
@@ -82,7 +84,9 @@ def dim_date(transactions: DataFrame) -> DataFrame:
         union_all([counts, calendar.select(F.explode("days").alias("date"))])
         .groupBy("date")
         .agg(
-            *(F.trunc("date", unit).alias(f"{unit}_start") for unit in ("week", "month", "quarter")),
+            F.trunc("date", "week").alias("week_start"),
+            F.trunc("date", "month").alias("month_start"),
+            F.trunc("date", "quarter").alias("quarter_start"),
             (F.weekday("date") + 1).alias("iso_weekday"),
             (F.last_day("date") == F.col("date")).alias("is_month_end"),
             *(total(name).alias(name) for name in ("deposit_count", "withdrawal_count")),

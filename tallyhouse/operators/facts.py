@@ -15,7 +15,11 @@ from tallyhouse.operators.frames import latest, union_tagged
 from tallyhouse.operators.levels import with_levels
 from tallyhouse.tables import DAILY_STATS
 
-SNAPSHOT_COUNTS = {"qty_deposits": "deposit", "qty_withdrawals": "withdrawal", "qty_logins": "login"}
+SNAPSHOT_COUNTS = {
+    "qty_deposits": "deposit",
+    "qty_withdrawals": "withdrawal",
+    "qty_logins": "login",
+}
 
 
 def transaction_fact(trusted: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def dense_snapshot(roster: DataFrame, snapshot: DataFrame, first: date, last: da
         roster.select("user_id")
         .join(sparse, "user_id", "left")
         .withColumn("start", F.when(is_first, day_literal(first)).otherwise(F.col("date")))
-        .withColumn("end", F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), day_literal(last)))
+        .withColumn("end", F.coalesce(F.lead("date").over(by_day) - 1, day_literal(last)))
         .withColumn("day", F.explode(F.sequence("start", "end")))
     )
     recorded = F.col("day").eqNullSafe(F.col("date"))

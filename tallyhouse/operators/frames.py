@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.tables import Table
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by column name. A column that a frame lacks is null."""
@@ -19,21 +21,27 @@ def union_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
 
 
+def union_tables(frames: Mapping[Table, DataFrame]) -> DataFrame:
+    """The rows of several tables as one frame, with their `table_name`."""
+    return union_tagged("table_name", {table.name: rows for table, rows in frames.items()})
+
+
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, position: str
+    rows: DataFrame, keys: Sequence[str], order: str, limit: int, position: str
 ) -> DataFrame:
-    """The first `limit` rows of each key, numbered from 1 in the column `position`.
+    """The first `limit` rows of each key in an SQL `order`, numbered from 1 in `position`.
 
     Spark applies a limit of up to 1,000 before the shuffle as well as after it, so even a key that
     holds most of the table sends only `limit` rows per input task.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(position, rank).where(F.col(position) <= limit)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {position}"
+    return rows.selectExpr("*", rank).where(f"{position} <= {limit:d}")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
-    """Each key's row with the highest values of the `order` columns."""
-    return top_rows(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
+    """Each key's row with the highest values of the `order` columns, thinned as in `top_rows`."""
+    descending = ", ".join(f"{name} DESC" for name in order)
+    return top_rows(rows, keys, descending, 1, "_rank").drop("_rank")
 
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import all_of, total
+from tallyhouse.functions.measures import total
 
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_ID_STRETCHES = 50_000
+MAX_ID_RANGES = 32
 
-_ID_BLOCK_BITS = 12
+# Ids that agree above their lowest 12 bits form a block, and above their lowest 20 a stretch.
+_BLOCK_BITS = 12
+_STRETCH_BITS = 20
 _BYTES_PER_BLOCK = 32
 
 
@@ -23,7 +29,7 @@ def group_for_join(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     Left to the optimizer, that filter would appear only in the branches that join, and branches
     that differ cannot share their shuffle.
     """
-    return rows.where(all_of(F.col(key).isNotNull() for key in keys)).groupBy(*keys)
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).groupBy(*keys)
 
 
 def salted_join(
@@ -65,17 +71,44 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
 
 
-def rows_with_ids(history: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of a long history whose `id` is among `ids`. Runs one job over `ids`.
+class IdLookup:
+    """Finds some distinct ids in a long history. Creating a lookup runs one job over the ids.
 
-    A plain semi join would shuffle the whole history. Ids are mostly issued in sequence, so their
-    range skips most row groups, and the blocks of neighbouring ids that occur weed out the rest
-    before the shuffle. If the blocks are too many to broadcast, the join alone does the work.
+    A plain join would shuffle the whole history. Ids are mostly issued in sequence, so a few ranges
+    around them skip most row groups, and the blocks of neighbouring ids that occur weed out the
+    rest before the shuffle. Ids too scattered for either filter are left to the join alone.
     """
-    block = F.shiftright("id", _ID_BLOCK_BITS)
-    low, high, blocks = ids.agg(F.min("id"), F.max("id"), F.count_distinct(block)).first()
-    candidates = history.where(F.col("id").between(F.lit(low), F.lit(high)))
-    if blocks * _BYTES_PER_BLOCK <= MAX_BROADCAST_BYTES:
-        wanted = F.broadcast(ids.select(block.alias("_block")).distinct())
-        candidates = candidates.join(wanted, block == F.col("_block"), "left_semi")
-    return candidates.join(ids, "id", "left_semi")
+
+    def __init__(self, ids: DataFrame):
+        self._ids = ids
+        stretches = ids.dropna().groupBy(F.shiftright("id", _STRETCH_BITS))
+        found = stretches.agg(F.min("id"), F.max("id")).take(MAX_ID_STRETCHES + 1)
+        self._spans = sorted((low, high) for _, low, high in found)
+
+    def rows_in(self, history: DataFrame) -> DataFrame:
+        """The rows of `history` that have one of the ids."""
+        if len(self._spans) <= MAX_ID_STRETCHES:
+            history = self._within_blocks(self._within_ranges(history))
+        # A semi join would be pushed below any deduplication, where one id can have most rows.
+        return history.join(self._ids, "id")
+
+    def _within_ranges(self, history: DataFrame) -> DataFrame:
+        ranges = (f"id BETWEEN {low}L AND {high}L" for low, high in _covering_ranges(self._spans))
+        return history.where(" OR ".join(ranges) or "false")
+
+    def _within_blocks(self, history: DataFrame) -> DataFrame:
+        at_most = sum((high >> _BLOCK_BITS) - (low >> _BLOCK_BITS) + 1 for low, high in self._spans)
+        if at_most * _BYTES_PER_BLOCK > MAX_BROADCAST_BYTES:
+            return history
+        block = F.shiftright("id", _BLOCK_BITS)
+        wanted = F.broadcast(self._ids.select(block.alias("_block")).distinct())
+        return history.join(wanted, block == F.col("_block"), "left_semi")
+
+
+def _covering_ranges(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """At most `MAX_ID_RANGES` ranges that cover ascending spans, parted at the widest gaps."""
+    if not spans:
+        return []
+    gaps = {index: spans[index][0] - spans[index - 1][1] for index in range(1, len(spans))}
+    cuts = [0, *sorted(nlargest(MAX_ID_RANGES - 1, gaps, key=gaps.get)), len(spans)]
+    return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]

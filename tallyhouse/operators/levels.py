@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.days import Days
+from tallyhouse.functions.times import day_literal, midnight
 from tallyhouse.operators.frames import latest
-from tallyhouse.operators.joins import group_for_join, salted_join
+from tallyhouse.operators.joins import fits_broadcast, group_for_join, salted_join
 from tallyhouse.tables import FACT_USER_LEVEL
 
 HOLDER = ("user_id", "jurisdiction")
@@ -31,6 +32,16 @@ def current_levels(levels: DataFrame) -> DataFrame:
     return newest.select(*HOLDER, F.col("level").alias("current_level"))
 
 
+def continued_history(current: DataFrame, later_history: DataFrame) -> DataFrame:
+    """A short stand-in for the whole level history: the `current_levels`, then the days after.
+
+    From the first of those later days on, it puts the same levels in force as the whole history.
+    """
+    origin = {"event_timestamp": midnight(date.min), "event_date": day_literal(date.min)}
+    opening = current.withColumnRenamed("current_level", "level").withColumns(origin)
+    return opening.unionByName(later_history)
+
+
 def levels_as_of(levels: DataFrame, day: date) -> DataFrame:
     """The record in force at the end of `day`, from trusted records or the level history."""
     known = levels.where(Days.through(day).covers("event_date"))
@@ -79,10 +90,15 @@ def transactions_with_levels(transactions: DataFrame, intervals: DataFrame) -> D
     return salted_join(transactions, segments, ["user_id", "date"], "id", sizes=user_days)
 
 
-def days_under_new_levels(user_days: DataFrame, new_levels: DataFrame) -> DataFrame:
-    """The rows of `user_days` that lie on or after a new level record of their user."""
+def days_under_new_levels(transactions: DataFrame, new_levels: DataFrame) -> Days:
+    """The days of those transactions that lie on or after a new level record of their user."""
+    user_days = transactions.select("user_id", "date")
     changed = new_levels.groupBy("user_id").agg(F.min("event_date").alias("since"))
-    return user_days.join(changed, "user_id").where("event_date >= since").drop("since")
+    if fits_broadcast(changed):
+        paired = user_days.join(F.broadcast(changed), "user_id")
+    else:
+        paired = user_days.distinct().join(changed, "user_id")
+    return Days.found_in(paired.where("date >= since"), "date")
 
 
 def _record_order(levels: DataFrame) -> list[str]:

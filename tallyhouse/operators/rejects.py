@@ -2,70 +2,96 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import has_key, typed_rows
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import union_tables
 from tallyhouse.operators.joins import salted_join
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import Table
 
+_VERDICTS = ("lacks_time", "has_key", "bad_field", "copy_key")
+
+_ROW_REASON = """
+    CASE
+        WHEN lacks_time THEN 'no_timestamp'
+        WHEN NOT has_key THEN 'empty_key'
+        WHEN superseded_by IS NOT NULL THEN 'superseded'
+        ELSE 'missing_value'
+    END
+"""
+_LINE_REASON = """
+    CASE
+        WHEN malformed THEN 'malformed'
+        WHEN lacks_time THEN 'bad_timestamp'
+        WHEN NOT has_key THEN 'bad_key'
+        WHEN superseded_by IS NOT NULL THEN 'superseded'
+        ELSE 'bad_value'
+    END
+"""
 
-def rejected_rows(raw: DataFrame, table: Table) -> DataFrame:
-    """The typed raw rows that cleaning drops, in full, with `reason` and `superseded_by`.
 
-    The reason is the first that applies of `no_timestamp`, `empty_key`, `superseded` and
-    `missing_value`.
+def rejected_rows(raw: Mapping[Table, DataFrame]) -> DataFrame:
+    """The raw rows that cleaning drops, in full, with `table_name` and the first `reason` for it.
+
+    A row that lost to a later copy of its key names that copy's `seq` in `superseded_by`.
     """
-    reason = (
-        F.when(_lacks_time(table), "no_timestamp")
-        .when(~has_key(table), "empty_key")
-        .when(F.col("superseded_by").isNotNull(), "superseded")
-        .otherwise("missing_value")
-    )
-    return _dropped(typed_rows(raw, table), table).withColumn("reason", reason).drop("bad_field")
+    judged = union_tables({table: _judge(rows, table) for table, rows in raw.items()})
+    return _dropped(judged).withColumn("reason", F.expr(_ROW_REASON)).drop(*_VERDICTS)
 
 
-def rejected_lines(export: DataFrame, table: Table) -> DataFrame:
-    """The lines of an export that cleaning drops: `seq`, `line`, `reason` and `bad_field`.
+def rejected_lines(exports: Mapping[Table, DataFrame]) -> DataFrame:
+    """The export lines that cleaning drops, with `table_name` and the first `reason` for it.
 
-    The reason is the first that applies of `malformed`, `bad_timestamp`, `bad_key`, `superseded`
-    and `bad_value`. Only the last names a `bad_field`.
+    A line dropped for a `bad_value` names the first such column in `bad_field`. The lines are
+    needed twice and parsing is most of the cost, so their verdicts are kept in scratch space.
     """
-    # The fields of a malformed line mean nothing, and must not supersede a good record.
-    blanked = {name: F.when(~F.col("malformed"), F.col(name)) for name in table.columns}
-    reason = (
-        F.when(F.col("malformed"), "malformed")
-        .when(_lacks_time(table), "bad_timestamp")
-        .when(~has_key(table), "bad_key")
-        .when(F.col("superseded_by").isNotNull(), "superseded")
-        .otherwise("bad_value")
+    judged = union_tables({table: _judge_lines(lines, table) for table, lines in exports.items()})
+    return (
+        _dropped(materialize(judged, "judged-lines"))
+        .withColumn("reason", F.expr(_LINE_REASON))
+        .withColumn("bad_field", F.expr("IF(reason = 'bad_value', bad_field, NULL)"))
+        .select("seq", "table_name", "line", "reason", "bad_field")
     )
-    return _dropped(typed_rows(export.withColumns(blanked), table), table).select(
-        "seq",
-        "line",
-        reason.alias("reason"),
-        F.when(reason == "bad_value", F.col("bad_field")).alias("bad_field"),
+
+
+def _judge_lines(export: DataFrame, table: Table) -> DataFrame:
+    # The fields of a malformed line mean nothing, and must not supersede a good record.
+    fields = (f"IF(malformed, NULL, {name}) AS {name}" for name in table.columns)
+    judged = _judge(export.selectExpr("seq", "line", "malformed", *fields), table)
+    return judged.select("seq", "line", "malformed", *_VERDICTS)
+
+
+def _judge(raw: DataFrame, table: Table) -> DataFrame:
+    """Add what a row alone says about its fate, and the `copy_key` that it shares with its copies.
+
+    A row without a key is a copy of no other. Its own `seq` keeps all such rows from meeting in
+    one task.
+    """
+    copy_key = F.struct(
+        F.lit(table.name).alias("table_name"),
+        *table.key,
+        F.when(~has_key(table), F.col("seq")).alias("lone_seq"),
     )
+    lacks_time = F.isnull("event_timestamp") if table.day_column else F.lit(False)
+    verdicts = {"lacks_time": lacks_time, "has_key": has_key(table), "copy_key": copy_key}
+    return typed_rows(raw, table).withColumns(verdicts)
 
 
-def _dropped(typed: DataFrame, table: Table) -> DataFrame:
-    """Rows without a key, with a bad field or with a later copy, whose `seq` is `superseded_by`."""
-    keyed = typed.where(has_key(table))
+def _dropped(judged: DataFrame) -> DataFrame:
+    """The rows without a key, with a bad field, or `superseded_by` a later copy."""
     repeated_keys = (
-        keyed.groupBy(*table.key)
+        judged.where("has_key")
+        .groupBy("copy_key")
         .agg(F.max("seq").alias("last_seq"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
+        .where("count > 1")
     )
-    losers = (
-        salted_join(keyed, repeated_keys, table.key, "seq", "left")
+    return (
+        salted_join(judged, repeated_keys, ["copy_key"], "seq", "left")
         .withColumn("superseded_by", F.nullif("last_seq", "seq"))
-        .where(F.col("superseded_by").isNotNull() | F.col("bad_field").isNotNull())
+        .where("NOT has_key OR superseded_by IS NOT NULL OR bad_field IS NOT NULL")
         .drop("last_seq")
     )
-    # Keyless rows bypass the join, where they would all meet in one task.
-    return union_all([losers, typed.where(~has_key(table))])
-
-
-def _lacks_time(table: Table) -> Column:
-    return F.col("event_timestamp").isNull() if table.day_column else F.lit(False)

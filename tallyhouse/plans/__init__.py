@@ -1,5 +1,7 @@
-"""Ready-made queries: each takes a session and a folder of extracts, and returns a DataFrame.
+"""Ready-made queries: each takes a session and a source folder, and returns a DataFrame.
 
-They need no stored lake. Those that run a job write to a fresh lake in scratch space and return
-what they read back from it. Amounts are exact until the result, where they become doubles.
+Given a folder of extracts, a query needs nothing stored: it cleans and builds what it reads. Those
+that run a job write to a fresh lake in scratch space and return what they read back from it. The
+questions, reports and estimates also take the root of a lake, and then read its stored tables.
+Amounts are exact until the result, where they become doubles.
 """

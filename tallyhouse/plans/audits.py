@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import tables
-from tallyhouse.analytics import audits
-from tallyhouse.plans.inputs import read_tables, trusted_view
+from tallyhouse.analytics import audits, integrity
+from tallyhouse.plans.inputs import curated_view, trusted_view
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.views import trusted_transactions
+from tallyhouse.views import Layers, read_tables, source_transactions
 
 
 def profile_raw_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing values, distinct values and lengths of every source column before cleaning."""
-    raw = read_tables(spark, Extracts(spark, source_dir), tables.SOURCE_TABLES)
+    raw = read_tables(Extracts(spark, source_dir), tables.SOURCE_TABLES)
     return audits.profile_columns(raw)
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late rows arrive, from which to choose how many past days a daily run reloads."""
-    raw = read_tables(spark, Extracts(spark, source_dir), tables.DATED_SOURCES)
+    raw = read_tables(Extracts(spark, source_dir), tables.DATED_SOURCES)
     return audits.late_arrival_profile(raw)
 
 
@@ -31,12 +31,12 @@ def conflicting_level_records(spark: SparkSession, source_dir: str) -> DataFrame
 def ids_on_several_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids that survive cleaning on more than one day."""
     with_ids = (tables.EVENT, tables.DEPOSIT, tables.WITHDRAWAL)
-    return audits.ids_on_several_days(read_tables(spark, trusted_view(spark, source_dir), with_ids))
+    return audits.ids_on_several_days(read_tables(trusted_view(spark, source_dir), with_ids))
 
 
 def users_missing_from_roster(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users who have trusted activity but are not on the roster."""
-    trusted = read_tables(spark, trusted_view(spark, source_dir), tables.SOURCE_TABLES)
+    trusted = read_tables(trusted_view(spark, source_dir), tables.SOURCE_TABLES)
     return audits.users_missing_from_roster(trusted.pop(tables.ROSTER), trusted)
 
 
@@ -44,5 +44,21 @@ def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why transaction counts differ between trusted layer, facts, snapshot and stats, per day."""
     trusted = trusted_view(spark, source_dir)
     return audits.reconcile_layers(
-        trusted.read(tables.ROSTER), trusted_transactions(trusted), trusted.read(tables.USER_LEVEL)
+        trusted.read(tables.ROSTER), source_transactions(trusted), trusted.read(tables.USER_LEVEL)
     )
+
+
+def check_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of each curated table break its key or one of its rules."""
+    curated = read_tables(curated_view(spark, source_dir), tables.STAR_SCHEMA)
+    return integrity.check_star_schema(curated)
+
+
+def late_row_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table and day, the rows that a warehouse gets wrong if it never applies late rows."""
+    extracts = Extracts(spark, source_dir)
+    on_time, complete = (
+        read_tables(Layers.computed_from(raw).curated, tables.STAR_SCHEMA)
+        for raw in (extracts.on_time(), extracts)
+    )
+    return audits.differences(on_time, complete)

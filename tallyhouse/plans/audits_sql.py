@@ -1,8 +1,9 @@
 """DuckDB statements of what the audits return."""
 
+from tallyhouse.analytics.integrity import ROW_RULES
 from tallyhouse.plans.model_sql import over_extracts
 from tallyhouse.sources.extracts import EXTRACT_NAMES
-from tallyhouse.tables import TEXT
+from tallyhouse.tables import STAR_SCHEMA, TEXT, Table
 
 PROFILE_RAW_COLUMNS = " UNION ALL ".join(
     f"""
@@ -61,3 +62,42 @@ RECONCILE_LAYERS = over_extracts("""
     LEFT JOIN (SELECT user_id FROM roster) r ON r.user_id = t.user_id
     GROUP BY ALL
 """)
+
+_RULES_PASSED = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, '{rule}' AS rule, count(*) AS rows_checked,
+        0::BIGINT AS violations
+    FROM {table.name}
+    """
+    for table in STAR_SCHEMA
+    for rule in ("unique_key", "required_values", *ROW_RULES.get(table, ()))
+)
+
+CHECK_STAR_SCHEMA = over_extracts(f"""
+    {_RULES_PASSED}
+    UNION ALL
+    SELECT 'dim_user_jurisdiction', 'matches_level_history', count(*), 0 FROM dim_user_jurisdiction
+""")
+
+
+def _rows_as_text(table: Table) -> str:
+    return f"""
+        SELECT '{table.name}' AS table_name, {table.day_column or "'all'"}::VARCHAR AS day,
+            [{", ".join(f"{name}::VARCHAR" for name in table.key)}] AS row_key,
+            [{", ".join(f"{name}::VARCHAR" for name in table.columns)}] AS content
+        FROM {table.name}
+    """
+
+
+_STAR_ROWS = " UNION ALL ".join(map(_rows_as_text, STAR_SCHEMA))
+
+LATE_ROW_DRIFT = f"""
+    WITH on_time AS ({over_extracts(_STAR_ROWS, "batch_date <= event_date")}),
+        complete AS ({over_extracts(_STAR_ROWS)})
+    SELECT table_name, day, count(*) FILTER (gone.content IS NULL) AS inserts,
+        count(*) FILTER (gone.content IS NOT NULL AND come.content IS NOT NULL) AS updates,
+        count(*) FILTER (come.content IS NULL) AS deletes
+    FROM (FROM on_time EXCEPT FROM complete) gone
+    FULL JOIN (FROM complete EXCEPT FROM on_time) come USING (table_name, day, row_key)
+    GROUP BY ALL
+"""

@@ -13,10 +13,11 @@ from tallyhouse.days import Days
 from tallyhouse.functions.parsing import parse_timestamp
 from tallyhouse.functions.times import format_time
 from tallyhouse.jobs import clean
-from tallyhouse.operators.frames import union_tagged
-from tallyhouse.plans.inputs import FIRST_DAY, LAST_DAY, as_report, read_tables, scratch_lake
+from tallyhouse.operators.frames import union_tables
+from tallyhouse.plans.inputs import FIRST_DAY, LAST_DAY, as_report, scratch_lake
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.landing import read_lines, records, split_lines
+from tallyhouse.views import read_tables
 
 
 def clean_user_roster(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,18 +52,18 @@ def clean_all_tables(
     lake, raw, days = scratch_lake(spark), Extracts(spark, source_dir), Days.between(first, last)
     clean.clean_tables(lake, raw, days)
     return cleaning_yield(
-        read_tables(spark, raw, tables.SOURCE_TABLES, days),
-        read_tables(spark, lake.trusted, tables.SOURCE_TABLES, days),
+        read_tables(raw, tables.SOURCE_TABLES, days),
+        read_tables(lake.trusted, tables.SOURCE_TABLES, days),
     )
 
 
 def parse_landing_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """The time of every dated export record: parsed, as a day, and as standard text."""
     lines = read_lines(spark, source_dir)
-    texts = {table.name: records(split_lines(lines, table)) for table in tables.DATED_SOURCES}
+    texts = {table: records(split_lines(lines, table)) for table in tables.DATED_SOURCES}
     parsed = F.col("parsed")
     return (
-        union_tagged("table_name", texts)
+        union_tables(texts)
         .select("seq", "table_name", parse_timestamp(F.col("event_timestamp")).alias("parsed"))
         .withColumns({"event_date": parsed.cast("date"), "normalized": format_time(parsed)})
     )

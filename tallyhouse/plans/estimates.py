@@ -11,7 +11,7 @@ from tallyhouse.analytics import sketches
 from tallyhouse.days import Days
 from tallyhouse.jobs import publish
 from tallyhouse.models import clusters, lapse, level_mix, unusual
-from tallyhouse.plans.inputs import as_report, curated_view, scratch_lake
+from tallyhouse.plans.inputs import as_report, curated_view, open_layers, scratch_lake
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.views import fact_transactions, intervals_for
 
@@ -25,8 +25,8 @@ def approx_active_users_by_period(spark: SparkSession, source_dir: str) -> DataF
 
 def approx_segment_users_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a sketch of each day's users per segment, and estimate months from these."""
-    lake, curated = scratch_lake(spark), curated_view(spark, source_dir)
-    publish.publish_segment_user_sketches(lake, curated.trusted, curated)
+    lake = scratch_lake(spark)
+    publish.publish_segment_user_sketches(lake, *open_layers(spark, source_dir))
     return sketches.segment_users_by_month(lake.curated.read(tables.SEGMENT_USER_SKETCHES))
 
 
@@ -62,11 +62,11 @@ def predict_user_lapse(
 
 def score_unusual_withdrawals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every withdrawal, scored by how far it departs from its user's and its segment's habits."""
-    curated = curated_view(spark, source_dir)
+    trusted, curated = open_layers(spark, source_dir)
     scored = unusual.score_withdrawals(
         curated.read(tables.FACT_WITHDRAWAL),
         curated.read(tables.FACT_DEPOSIT),
-        curated.trusted.read(tables.EVENT),
+        trusted.read(tables.EVENT),
         intervals_for(curated),
     )
     return as_report(scored)

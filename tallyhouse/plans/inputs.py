@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import audits
-from tallyhouse.days import ALL_DAYS, Days
-from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.tables import STAR_SCHEMA, Table, TableSource
-from tallyhouse.views import CuratedView, TrustedView
+from tallyhouse.views import Layers, read_tables
 
 # The period that the warehouse covers.
 FIRST_DAY = date(2020, 1, 1)
@@ -26,14 +22,22 @@ REPORT_DAY = date(2023, 1, 1)
 LOGIN_RANGE = (date(2023, 1, 1), date(2023, 6, 30))
 
 
-def trusted_view(spark: SparkSession, source_dir: str) -> TrustedView:
-    """The trusted tables, cleaned on read from a folder of extracts."""
-    return TrustedView(Extracts(spark, source_dir))
+def open_layers(spark: SparkSession, source_dir: str) -> Layers:
+    """The stored layers of a lake, or the layers computed on read from a folder of extracts."""
+    lake = Lake(spark, source_dir)
+    if lake.curated.folder.exists():
+        return Layers(lake.trusted, lake.curated)
+    return Layers.computed_from(Extracts(spark, source_dir))
 
 
-def curated_view(spark: SparkSession, source_dir: str) -> CuratedView:
-    """The star schema, built on read from a folder of extracts."""
-    return CuratedView(trusted_view(spark, source_dir))
+def trusted_view(spark: SparkSession, source_dir: str) -> TableSource:
+    """The trusted tables of a lake or of a folder of extracts."""
+    return open_layers(spark, source_dir).trusted
+
+
+def curated_view(spark: SparkSession, source_dir: str) -> TableSource:
+    """The star schema of a lake or of a folder of extracts."""
+    return open_layers(spark, source_dir).curated
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
@@ -41,14 +45,6 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
-def read_tables(
-    spark: SparkSession, source: TableSource, tables: Iterable[Table], days: Days = ALL_DAYS
-) -> dict[Table, DataFrame]:
-    """Open several tables, listing their files at the same time."""
-    wanted = list(tables)
-    return dict(zip(wanted, run_together(spark, (partial(source.read, t, days) for t in wanted))))
-
-
 def as_report(rows: DataFrame) -> DataFrame:
     """Turn decimal columns into doubles, which is what reporting tools expect."""
     decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
@@ -62,4 +58,4 @@ def stored_report(lake: Lake, table: Table) -> DataFrame:
 
 def control_report(lake: Lake) -> DataFrame:
     """The control totals of a lake's star schema."""
-    return as_report(audits.control_totals(read_tables(lake.spark, lake.curated, STAR_SCHEMA)))
+    return as_report(audits.control_totals(read_tables(lake.curated, STAR_SCHEMA)))

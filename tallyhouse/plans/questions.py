@@ -17,6 +17,7 @@ from tallyhouse.plans.inputs import (
     LOGIN_RANGE,
     REPORT_DAY,
     curated_view,
+    open_layers,
     scratch_lake,
     trusted_view,
 )
@@ -84,9 +85,9 @@ def deposit_currencies_from_stats(
     spark: SparkSession, source_dir: str, day: date = REPORT_DAY
 ) -> DataFrame:
     """How many currencies were deposited on a day, as the daily stats show it."""
-    curated, days = curated_view(spark, source_dir), Days.on(day)
-    deposits = activity(deposits=curated.trusted.read(tables.DEPOSIT, days))
-    stats = daily_stats(deposits, intervals_for(curated, days))
+    trusted, curated = open_layers(spark, source_dir)
+    deposits = activity(deposits=trusted.read(tables.DEPOSIT, Days.on(day)))
+    stats = daily_stats(deposits, intervals_for(curated, Days.on(day)))
     return questions.currencies_from_stats(stats, "deposit", day)
 
 
@@ -94,9 +95,9 @@ def withdrawal_currencies_from_stats(
     spark: SparkSession, source_dir: str, day: date = REPORT_DAY
 ) -> DataFrame:
     """How many currencies were withdrawn on a day, as the daily stats show it."""
-    curated, days = curated_view(spark, source_dir), Days.on(day)
-    withdrawals = activity(withdrawals=curated.trusted.read(tables.WITHDRAWAL, days))
-    stats = daily_stats(withdrawals, intervals_for(curated, days))
+    trusted, curated = open_layers(spark, source_dir)
+    withdrawals = activity(withdrawals=trusted.read(tables.WITHDRAWAL, Days.on(day)))
+    stats = daily_stats(withdrawals, intervals_for(curated, Days.on(day)))
     return questions.currencies_from_stats(stats, "withdrawal", day)
 
 

@@ -17,9 +17,10 @@ from tallyhouse.plans.inputs import (
     REPORT_DAY,
     as_report,
     curated_view,
+    open_layers,
     trusted_view,
 )
-from tallyhouse.views import fact_transactions, intervals_for, trusted_transactions
+from tallyhouse.views import fact_transactions, intervals_for, segment_inputs
 
 
 def level_as_of_day(spark: SparkSession, source_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -39,14 +40,14 @@ def level_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transactions_with_level(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every trusted transaction, once per jurisdiction in which its user held a level that day."""
-    rows = levels.transactions_with_levels(*_transactions_and_intervals(spark, source_dir))
+    rows = levels.transactions_with_levels(*_segment_inputs(spark, source_dir))
     columns = ("kind", "id", "date", "jurisdiction", "level", "user_id", "currency", "amount")
     return as_report(rows.select(*columns))
 
 
 def segment_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct transacting users per day, level and jurisdiction, across currencies."""
-    return segments.segment_active_users(*_transactions_and_intervals(spark, source_dir))
+    return segments.segment_active_users(*_segment_inputs(spark, source_dir))
 
 
 def segment_population_by_day(
@@ -59,7 +60,7 @@ def segment_population_by_day(
 
 def monthly_stats_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly users and amounts at three grains, with nobody and nothing counted twice."""
-    return as_report(segments.monthly_stats_rollup(*_transactions_and_intervals(spark, source_dir)))
+    return as_report(segments.monthly_stats_rollup(*_segment_inputs(spark, source_dir)))
 
 
 def currency_totals_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def running_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_depositors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten largest depositors of each month and currency."""
-    return as_report(money.top_depositors(curated_view(spark, source_dir).read(tables.FACT_DEPOSIT)))
+    deposits = curated_view(spark, source_dir).read(tables.FACT_DEPOSIT)
+    return as_report(money.top_depositors(deposits))
 
 
 def withdrawal_status_by_interface(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,8 +88,8 @@ def withdrawal_status_by_interface(spark: SparkSession, source_dir: str) -> Data
 
 def last_login_before_withdrawal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every withdrawal with the time and the kind of its user's last login before it."""
-    curated = curated_view(spark, source_dir)
-    rows = with_last_login(curated.read(tables.FACT_WITHDRAWAL), curated.trusted.read(tables.EVENT))
+    trusted, curated = open_layers(spark, source_dir)
+    rows = with_last_login(curated.read(tables.FACT_WITHDRAWAL), trusted.read(tables.EVENT))
     return rows.select(
         "id", "user_id", "event_timestamp", "login_time", "login_name", "seconds_since_login"
     )
@@ -112,15 +114,14 @@ def deposit_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def login_to_deposit_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many users go from a first login to a deposit, and on to a withdrawal."""
-    curated = curated_view(spark, source_dir)
+    trusted, curated = open_layers(spark, source_dir)
     return engagement.login_to_deposit_funnel(
-        curated.trusted.read(tables.ROSTER),
-        curated.trusted.read(tables.EVENT),
+        trusted.read(tables.ROSTER),
+        trusted.read(tables.EVENT),
         curated.read(tables.FACT_DEPOSIT),
         curated.read(tables.FACT_WITHDRAWAL),
     )
 
 
-def _transactions_and_intervals(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    curated = curated_view(spark, source_dir)
-    return trusted_transactions(curated.trusted), intervals_for(curated)
+def _segment_inputs(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    return segment_inputs(*open_layers(spark, source_dir))

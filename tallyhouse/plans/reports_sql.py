@@ -10,7 +10,8 @@ _RUNS = """
     FROM (
         SELECT *,
             row_number() OVER (PARTITION BY user_id, jurisdiction ORDER BY event_date)
-            - row_number() OVER (PARTITION BY user_id, jurisdiction, level ORDER BY event_date) AS run
+            - row_number() OVER (PARTITION BY user_id, jurisdiction, level ORDER BY event_date)
+            AS run
         FROM user_level)
     GROUP BY user_id, jurisdiction, level, run
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,7 @@ from tallyhouse.plans.inputs import (
     as_report,
     control_report,
     curated_view,
+    open_layers,
     scratch_lake,
     stored_report,
     trusted_view,
@@ -25,7 +26,7 @@ from tallyhouse.plans.inputs import (
 from tallyhouse.sources.csv_tables import CsvTables
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.views import CuratedView, TrustedView
+from tallyhouse.views import Layers, TrustedView
 
 
 def load_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,8 +73,8 @@ def load_fact_user_daily_snapshot(spark: SparkSession, source_dir: str) -> DataF
 
 def load_fact_daily_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored daily stats: amounts and users per day, currency, level and jurisdiction."""
-    lake, curated = scratch_lake(spark), curated_view(spark, source_dir)
-    load.load_daily_stats(lake, curated.trusted, curated)
+    lake = scratch_lake(spark)
+    load.load_daily_stats(lake, *open_layers(spark, source_dir))
     return stored_report(lake, tables.DAILY_STATS)
 
 
@@ -82,7 +83,9 @@ def daily_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return as_report(curated_view(spark, source_dir).read(tables.DAILY_STATS))
 
 
-def dim_user_day_increment(spark: SparkSession, source_dir: str, day: date = REPORT_DAY) -> DataFrame:
+def dim_user_day_increment(
+    spark: SparkSession, source_dir: str, day: date = REPORT_DAY
+) -> DataFrame:
     """What one day adds to the user dimension."""
     trusted = trusted_view(spark, source_dir)
     return dim_user_increment(trusted.read(tables.ROSTER), trusted.read(tables.EVENT, Days.on(day)))
@@ -100,7 +103,7 @@ def backfill_warehouse(
 def load_day(spark: SparkSession, source_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Bulk-load all earlier days, run the daily batch of `day`, and return the control totals."""
     lake, raw = scratch_lake(spark), Extracts(spark, source_dir)
-    load.load_star_schema(lake, TrustedView(raw), Days.through(day - timedelta(days=1)))
+    load.load_star_schema(lake, TrustedView(raw), Days.before(day))
     runs.load_day(lake, raw, day)
     return control_report(lake)
 
@@ -110,8 +113,8 @@ def restate_late_batch(
 ) -> DataFrame:
     """Load the stats from all earlier batches, apply one more, and return the rows it changes."""
     lake, extracts = scratch_lake(spark), Extracts(spark, source_dir)
-    earlier = TrustedView(extracts.delivered(Days.through(batch_date - timedelta(days=1))))
-    load.load_daily_stats(lake, earlier, CuratedView(earlier))
+    earlier = extracts.delivered(Days.before(batch_date))
+    load.load_daily_stats(lake, *Layers.computed_from(earlier))
     return as_report(restate_daily_stats(lake, extracts, batch_date))
 
 
@@ -120,7 +123,7 @@ def apply_late_batch(
 ) -> DataFrame:
     """Bulk-load all earlier batches, apply one more to every table, and return control totals."""
     lake, extracts = scratch_lake(spark), Extracts(spark, source_dir)
-    runs.load_days(lake, extracts.delivered(Days.through(batch_date - timedelta(days=1))), ALL_DAYS)
+    runs.load_days(lake, extracts.delivered(Days.before(batch_date)), ALL_DAYS)
     apply_batch(lake, extracts, batch_date)
     return control_report(lake)
 
@@ -136,8 +139,8 @@ def dense_user_daily_snapshot(
     spark: SparkSession, source_dir: str, first: date = REPORT_DAY, last: date = date(2023, 1, 31)
 ) -> DataFrame:
     """The stored snapshot of a range with a row for every roster user on every day."""
-    lake, curated = scratch_lake(spark), curated_view(spark, source_dir)
-    publish.publish_dense_snapshot(lake, curated.trusted, curated, first, last)
+    lake = scratch_lake(spark)
+    publish.publish_dense_snapshot(lake, *open_layers(spark, source_dir), first, last)
     return stored_report(lake, tables.DENSE_SNAPSHOT)
 
 
@@ -164,6 +167,6 @@ def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_profile_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored table of one wide row per user, for self-service reporting."""
-    lake, curated = scratch_lake(spark), curated_view(spark, source_dir)
-    publish.publish_user_profile(lake, curated.trusted, curated)
+    lake = scratch_lake(spark)
+    publish.publish_user_profile(lake, *open_layers(spark, source_dir))
     return stored_report(lake, tables.USER_PROFILE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.functions.parsing import parse_as
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.landing import CSV_DIALECT
 from tallyhouse.tables import AMOUNT, TEXT, TOTAL, Table
 
@@ -21,6 +23,7 @@ _FORMAT = {
 }
 # A field may hold line breaks, so a reader cannot split a file. Moderate files keep reads parallel.
 _ROWS_PER_FILE = 2_000_000
+_EXPORTED_FILE = re.compile(r"\.?(part-\d+-.+\.csv|_.+)(\.crc)?")
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,13 @@ class CsvTables:
     folder: str
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Replace a table's files. Columns are in declared order, and nulls are empty fields."""
+        """Write a table with its columns in declared order and nulls as empty fields.
+
+        An earlier export gives way. Anything else at the table's path fails the write untouched.
+        """
+        present = Location(self.spark, self._path(table)).children()
+        if not all(map(_EXPORTED_FILE.fullmatch, present)):
+            raise FileExistsError(f"{self._path(table)} holds files that are not an earlier export")
         fields = rows.select(*(_field(name, kind) for name, kind in table.columns.items()))
         writer = fields.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_FORMAT)
         writer.mode("overwrite").csv(self._path(table))
@@ -46,9 +55,7 @@ class CsvTables:
         texts = reader.csv(self._path(table), multiLine=True, enforceSchema=False, mode="FAILFAST")
         table.require_columns(texts.columns)
         rows = texts.select(*(_value(name, kind) for name, kind in table.columns.items()))
-        if table.day_column is None or days == ALL_DAYS:
-            return table.dated(rows)
-        return table.dated(rows).where(days.covers(table.day_column))
+        return table.on_days(rows, days)
 
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.csv"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.tables import DEPOSIT, EVENT, ROSTER, USER_LEVEL, WITHDRAWAL, Table
@@ -44,7 +45,7 @@ class Extracts:
             return rows
         for condition in self.conditions:
             rows = rows.where(condition)
-        return rows if days == ALL_DAYS else rows.where(days.covers(table.day_column))
+        return table.on_days(rows, days)
 
     def where(self, condition: Column) -> Extracts:
         """The extracts with a filter on every dated table."""
@@ -54,6 +55,10 @@ class Extracts:
         """The rows that arrived in the batches of the given days."""
         return self.where(batch_days.covers("batch_date"))
 
+    def on_time(self) -> Extracts:
+        """The rows that arrived no later than in the batch of their own day."""
+        return self.where(F.expr("batch_date <= event_date"))
+
     def _open(self, table: Table) -> DataFrame:
         if table not in self._opened:
             # The schema comes from the files: a declared one would read a missing column as null.

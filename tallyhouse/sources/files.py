@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -53,6 +55,12 @@ class Location:
         parent = paths[0].getParent().toString().rstrip("/")
         return f",{listing[1:-1]}".split(f",{parent}/")[1:]
 
+    def date_partitions(self, column: str) -> list[date]:
+        """The dates for which the folder has a subfolder `<column>=yyyy-MM-dd`."""
+        pattern = re.compile(rf"{column}=(\d{{4}}-\d\d-\d\d)")
+        matches = filter(None, map(pattern.fullmatch, self.children()))
+        return [date.fromisoformat(match[1]) for match in matches]
+
     def read_text(self) -> str:
         """The content of a small file; empty if it does not exist."""
         if not self.exists():

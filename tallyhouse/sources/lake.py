@@ -7,7 +7,6 @@ written in full, so a job that fails or loses executors can simply be run again.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable
 from datetime import date
 
@@ -44,9 +43,7 @@ class DailyTable:
 
     def days(self) -> Days:
         """The days that have a folder. A day that was cleared keeps its folder."""
-        pattern = re.compile(rf"{self.table.day_column}=(\d{{4}}-\d\d-\d\d)")
-        matches = filter(None, map(pattern.fullmatch, self.folder.children()))
-        return Days.of(date.fromisoformat(match[1]) for match in matches)
+        return Days.of(self.folder.date_partitions(self.table.day_column))
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         """Read `days` by the declared schema, listing no other day. A missing day has no rows."""
@@ -66,14 +63,10 @@ class DailyTable:
             rows = reader.parquet(*paths)
         return rows.where(days.covers(self.table.day_column)).select(*self.table.stored_columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their days."""
-        self._save(rows, "append")
-
     def write(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, and leave all others as they are."""
         self._finish_pending_rewrite()
-        self._save(rows, "overwrite")
+        self._save(rows)
 
     def replace(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
         """Make `rows` the whole content of `days`, clearing those for which there are none.
@@ -86,15 +79,18 @@ class DailyTable:
     def rewrite(self, days: Days, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace `days` by a function of their stored rows.
 
-        Such rows exist nowhere else, and swapping several folders is not atomic. So the result is
-        staged and noted first; if the swap is cut short, the next write completes it.
+        Such rows exist nowhere else, and swapping several folders is not atomic. So if there are
+        any, the result is staged and noted first. The next write completes a swap that was cut off.
         """
         self._finish_pending_rewrite()
         if not days:
             return
+        changed = change(self.read(days))
+        if not self.days() & days:
+            self._replace(changed, days)
+            return
         staging = StagingFolder(self.folder)
-        changed = self._within(change(self.read(days)), days)
-        _writer(changed, staging).parquet((staging / "rows").path)
+        _writer(self._within(changed, days), staging).parquet((staging / "rows").path)
         self._pending.write_text(f"{staging.name} {days}")
         self._finish_pending_rewrite()
         staging.remove()
@@ -109,7 +105,7 @@ class DailyTable:
     def _replace(self, rows: DataFrame, days: Days) -> None:
         folders = [self._day_folder(day) for day in self.days() & days]
         files_before = [set(folder.children()) for folder in folders]
-        self._save(self._within(rows, days), "overwrite")
+        self._save(self._within(rows, days))
         # File names are unique to a write, so unchanged names mean that the day got no rows.
         for folder, files in zip(folders, files_before):
             if set(folder.children()) == files:
@@ -121,7 +117,7 @@ class DailyTable:
         stray = F.raise_error(f"{self.table.name} got a row outside the days being replaced")
         return rows.withColumn(column, F.when(days.covers(column), F.col(column)).otherwise(stray))
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
+    def _save(self, rows: DataFrame) -> None:
         if (self.folder / _STREAM_LOG).exists():
             raise RuntimeError(f"{self.folder.path} belongs to a stream, which is its only writer")
         # Rebalancing gathers a small day into one file and spreads a large day over many tasks.
@@ -129,7 +125,7 @@ class DailyTable:
         writer = _writer(balanced, self.folder).option("partitionOverwriteMode", "dynamic")
         # Many small days cost time per file, not per byte, so they should not share one task.
         with default_setting(self._spark, _SMALLEST_TASK, "1k"):
-            writer.mode(mode).partitionBy(self.table.day_column).parquet(self.folder.path)
+            writer.mode("overwrite").partitionBy(self.table.day_column).parquet(self.folder.path)
 
     def _day_folder(self, day: date) -> Location:
         return self.folder / f"{self.table.day_column}={day}"
@@ -183,6 +179,7 @@ class Layer:
     """A folder of tables. `layout` gives the columns with which this layer stores a table."""
 
     def __init__(self, folder: Location, layout: Callable[[Table], Table] = lambda table: table):
+        self.spark = folder.spark
         self.folder = folder
         self._layout = layout
 

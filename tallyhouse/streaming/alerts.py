@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,15 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.analytics.questions import FREQUENT_DEPOSITS
 from tallyhouse.days import Days
 from tallyhouse.operators.cleaning import typed_rows
+from tallyhouse.session import run_together
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import Lake
-from tallyhouse.streaming.arrivals import DatedLog
-from tallyhouse.streaming.feed import Feed, stream_folder
+from tallyhouse.streaming.arrivals import ArrivalLog
+from tallyhouse.streaming.feed import Feed
 from tallyhouse.tables import DEPOSIT, DEPOSIT_ALERTS, ROSTER, TEXT, Table, TableSource, ddl
 
+# What the stream remembers of a deposit. It is logged with the id of its batch as `seq`.
 _SEEN = Table(
-    "deposits_seen",
-    {"user_id": TEXT, "event_date": "date", "id": "bigint", "batch_id": "bigint"},
+    DEPOSIT.name,
+    {"user_id": TEXT, "event_date": "date", "id": "bigint"},
     key=("user_id", "event_date", "id"),
     day_column="event_date",
 )
@@ -31,16 +35,19 @@ def stream_deposit_alerts(
     An alert cannot be taken back, so a valid row counts even if a later copy corrects it. Every
     batch writes its alerts to a folder of its own, which a replay fills with the same rows.
     """
-    seen = DatedLog(stream_folder(lake, DEPOSIT_ALERTS.name), _SEEN)
+    seen = ArrivalLog(lake, DEPOSIT_ALERTS.name)
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch.select(*_SEEN.key).distinct().withColumn("batch_id", F.lit(batch_id)))
-        reached = _reaching(seen.read(Days.found_in(batch, "event_date")), batch_id, at_least)
+        arrived = batch.selectExpr("table_name", f"{batch_id}L AS seq", *_SEEN.key)
+        steps = [partial(Days.found_in, arrived, "event_date"), partial(seen.append, arrived)]
+        days, _ = run_together(lake.spark, steps)
+        reached = _reaching(seen.read(_SEEN, days), batch_id, at_least)
         alerts = reached.join(users.read(ROSTER).select("user_id"), "user_id", "left_semi")
         alerts.write.mode("overwrite").parquet((_folder(lake) / f"batch_id={batch_id}").path)
 
-    valid = typed_rows(feed.rows([DEPOSIT]), DEPOSIT).where(F.col("bad_field").isNull())
-    return feed.writer(valid, lake, DEPOSIT_ALERTS.name).foreachBatch(raise_alerts).start()
+    valid = typed_rows(feed.rows([DEPOSIT]), DEPOSIT).where("bad_field IS NULL")
+    writer = feed.writer(valid.select("table_name", *_SEEN.key), lake, DEPOSIT_ALERTS.name)
+    return writer.foreachBatch(raise_alerts).start()
 
 
 def read_deposit_alerts(lake: Lake) -> DataFrame:
@@ -54,7 +61,7 @@ def _reaching(seen: DataFrame, batch_id: int, at_least: int) -> DataFrame:
     """The users and days that had too few distinct ids before a batch, and enough with it."""
     return (
         seen.groupBy(*_SEEN.key)
-        .agg(F.min("batch_id").alias("first_batch"))
+        .agg(F.min("seq").alias("first_batch"))
         .groupBy("user_id", F.col("event_date").alias("date"))
         .agg(F.count_if(F.col("first_batch") < batch_id).alias("before"), F.count("*").alias("now"))
         .where((F.col("before") < at_least) & (F.col("now") >= at_least))

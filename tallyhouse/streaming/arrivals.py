@@ -6,73 +6,42 @@ instead logs its rows in the lake, and reads back only the days or keys that a b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.functions.times import month_of
-from tallyhouse.operators.cleaning import has_key, last_copies
-from tallyhouse.session import run_together
-from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming.feed import stream_folder
 from tallyhouse.tables import Table, ddl
 
+_FOLDERS = ("table_name", "month")
+
 
-class DatedLog:
-    """An append-only table that is read by event day.
+class ArrivalLog:
+    """Every dated row that one stream has received, served by table and day as raw rows.
 
     Late rows scatter a batch over weeks, so folders per day would fill with tiny files. There is
     a folder per event month instead, and files are sorted by day so that a reader skips the rest.
-    """
-
-    def __init__(self, parent: Location, table: Table):
-        self._folder = parent / table.name
-        self._table = table
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        by_month = self._table.conform(rows).withColumn("month", month_of("event_date"))
-        in_order = by_month.hint("rebalance", "month").sortWithinPartitions("month", "event_date")
-        in_order.write.partitionBy("month").parquet(self._folder.path, mode="append")
-
-    def read(self, days: Days) -> DataFrame:
-        """All rows added so far for `days`."""
-        spark = self._folder.spark
-        if not days or not self._folder.exists():
-            return self._table.empty(spark)
-        reader = spark.read.schema(ddl({**self._table.stored_columns, "month": "date"}))
-        wanted = days.from_month_starts().covers("month") & days.covers("event_date")
-        return reader.parquet(self._folder.path).where(wanted).drop("month")
-
-
-class ArrivalLog:
-    """Serves as raw rows the last copy of each key in each batch of one stream, valid or not.
 
     A batch that is replayed after a failure is logged again. That is harmless: both copies of a
     row have the same `seq`, and cleaning keeps one.
     """
 
     def __init__(self, lake: Lake, stream_name: str):
+        self.spark = lake.spark
         self._folder = stream_folder(lake, stream_name) / "arrivals"
 
-    def record(self, batch: DataFrame, tables: Sequence[Table]) -> Days:
-        """Log a batch of `Feed.rows`, and return the days that it touches."""
-        appends = [partial(self._log(t).append, last_copies(keyed_rows(batch, t), t)) for t in tables]
-        touched = partial(Days.found_in, batch, "event_date")
-        return run_together(self._folder.spark, [touched, *appends])[0]
+    def append(self, rows: DataFrame) -> None:
+        """Add rows of any tables, with their `table_name`, `seq` and `event_date`, in one pass."""
+        dated = rows.where("event_date IS NOT NULL").withColumn("month", month_of("event_date"))
+        in_order = dated.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, "event_date")
+        in_order.write.partitionBy(*_FOLDERS).parquet(self._folder.path, mode="append")
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
-        """The rows received so far for `days`."""
-        return self._log(table).read(days)
-
-    def _log(self, table: Table) -> DatedLog:
-        return DatedLog(self._folder, table.sequenced())
-
-
-def keyed_rows(batch: DataFrame, table: Table) -> DataFrame:
-    """One table's rows of a batch, without those that lack a key and so can change nothing."""
-    return batch.where((F.col("table_name") == table.name) & has_key(table))
+        """The rows received so far for `days`. No other month is listed."""
+        folder, wanted = self._folder / f"table_name={table.name}", days.from_month_starts()
+        months = [month for month in folder.date_partitions("month") if month in wanted]
+        if not months:
+            return table.sequenced().empty(self.spark)
+        reader = self.spark.read.schema(ddl(table.sequenced().stored_columns))
+        return table.on_days(reader.parquet(*((folder / f"month={m}").path for m in months)), days)

@@ -1,118 +1,113 @@
-"""Streams that keep curated tables current, whatever the order and batching of their rows.
+"""A stream that keeps curated tables current, whatever the order and batching of its rows.
 
 Each batch is applied so that applying it twice changes nothing. With the stream's checkpoint, a
-restart therefore neither loses nor doubles a row. A stream must be its table's only writer, and
-must be fed the table's whole history.
+restart therefore neither loses nor doubles a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import tables
-from tallyhouse.days import Days
 from tallyhouse.functions.times import cut_to_seconds
-from tallyhouse.jobs.load import refresh_transactions
+from tallyhouse.jobs import load
+from tallyhouse.jobs.restate import Delivery, affected_days, refresh_transactions
 from tallyhouse.operators.cleaning import clean
 from tallyhouse.operators.dimensions import dim_user
 from tallyhouse.operators.joins import fits_broadcast
-from tallyhouse.operators.levels import current_levels, days_under_new_levels
+from tallyhouse.operators.levels import current_levels
 from tallyhouse.operators.merges import merge_last_logins, replace_keys
+from tallyhouse.session import run_together
 from tallyhouse.sources.lake import Lake
-from tallyhouse.streaming.arrivals import ArrivalLog, keyed_rows
+from tallyhouse.streaming.arrivals import ArrivalLog
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.tables import DEPOSIT, EVENT, ROSTER, USER_LEVEL, WITHDRAWAL, Table, TableSource
-from tallyhouse.views import CuratedView, TrustedView, build_snapshot, transaction_days
+from tallyhouse.tables import ROSTER, SOURCES_OF, STAR_SCHEMA, USER_LEVEL, Table, TableSource
+from tallyhouse.views import CuratedView, Frames, TrustedView
 
 
-def stream_dim_user(lake: Lake, feed: Feed, users: TableSource) -> StreamingQuery:
-    """Keep the last login of every user on the trusted roster that `users` serves.
+def stream_tables(
+    lake: Lake,
+    feed: Feed,
+    targets: Collection[Table] = STAR_SCHEMA,
+    users: TableSource | None = None,
+) -> StreamingQuery:
+    """Start one stream that keeps some or all tables of the star schema current.
 
-    A last login never moves back, so a login counts even if a later copy of its id says otherwise,
-    and the dimension itself is all the state there is.
+    It reads only the sources that its `targets` need, and logs each row once however many of them
+    use it. `users` serves the trusted roster, by default from the lake. The stream must be the
+    only writer of its tables, and must be fed their whole history.
     """
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        logins = dim_user(users.read(ROSTER), keyed_rows(batch, EVENT))
+    name = "-".join(sorted(target.name for target in targets))
+    needed = {source for target in targets for source in SOURCES_OF[target]}
+    rows = feed.rows(source for source in tables.DATED_SOURCES if source in needed)
+    updater = _Updater(lake, ArrivalLog(lake, name), targets, users or lake.trusted)
+    return feed.writer(rows, lake, name).foreachBatch(updater.apply).start()
+
+
+class _Updater:
+    """Applies each batch of a stream to its tables."""
+
+    def __init__(self, lake: Lake, log: ArrivalLog, targets: Collection[Table], users: TableSource):
+        self._lake = lake
+        self._log = log
+        self._trusted = TrustedView(log)
+        self._users = users
+        self._needs_log = any(target != tables.DIM_USER for target in targets)
+        updates = {
+            tables.DIM_USER: self._update_last_logins,
+            tables.DIM_USER_JURISDICTION: self._update_current_levels,
+            tables.FACT_DEPOSIT: partial(self._update_transactions, tables.DEPOSIT),
+            tables.FACT_WITHDRAWAL: partial(self._update_transactions, tables.WITHDRAWAL),
+            tables.FACT_USER_LEVEL: self._update_level_history,
+            tables.USER_DAILY_SNAPSHOT: self._update_snapshot,
+            tables.DAILY_STATS: self._update_daily_stats,
+        }
+        self._updates = [updates[target] for target in targets]
+
+    def apply(self, batch: DataFrame, _batch_id: int) -> None:
+        """Log a batch, and then update all tables at the same time."""
+        logging = [partial(self._log.append, batch)] if self._needs_log else []
+        delivery, *_ = run_together(self._lake.spark, [partial(Delivery, batch), *logging])
+        run_together(self._lake.spark, (partial(update, delivery) for update in self._updates))
+
+    def _update_last_logins(self, delivery: Delivery) -> None:
+        """A last login never moves back, so a login counts even if a later copy says otherwise."""
+        logins = dim_user(self._users.read(ROSTER), delivery.rows(tables.EVENT))
         increment = logins.withColumn("last_login", cut_to_seconds(F.col("last_login")))
-        lake.curated.whole(tables.DIM_USER).merge(increment, merge_last_logins)
-
-    return _start(lake, feed, [EVENT], tables.DIM_USER, update)
-
-
-def stream_current_levels(lake: Lake, feed: Feed) -> StreamingQuery:
-    """Keep `dim_user_jurisdiction` current.
-
-    The users of a batch are worked out again from all of their records, since a bad copy withdraws
-    its record and brings the one before it back. A batch with too many users to broadcast is a
-    bulk load, and rebuilds the dimension.
-    """
-    target = tables.DIM_USER_JURISDICTION
-    log, dimension = ArrivalLog(lake, target.name), lake.curated.whole(target)
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        log.record(batch, [USER_LEVEL])
-        records = log.read(USER_LEVEL)
-        users = keyed_rows(batch, USER_LEVEL).select("user_id").distinct()
-        if dimension.exists() and fits_broadcast(users):
-            records = records.join(F.broadcast(users), "user_id", "left_semi")
+        self._lake.curated.whole(tables.DIM_USER).merge(increment, merge_last_logins)
+
+    def _update_current_levels(self, delivery: Delivery) -> None:
+        """Work the delivered users out again, since a bad copy brings an earlier level back.
+
+        A delivery with too many users to broadcast is a bulk load, and rebuilds the dimension.
+        """
+        dimension = self._lake.curated.whole(tables.DIM_USER_JURISDICTION)
+        users = delivery.rows(USER_LEVEL).select("user_id").distinct()
+        if not dimension.exists() or not fits_broadcast(users):
+            dimension.replace(current_levels(self._trusted.read(USER_LEVEL)))
+        elif delivery.days(USER_LEVEL):
+            records = self._log.read(USER_LEVEL).join(F.broadcast(users), "user_id", "left_semi")
             levels = current_levels(clean(records, USER_LEVEL))
             dimension.replace(replace_keys(dimension.read(), F.broadcast(users), levels))
-        else:
-            dimension.replace(current_levels(clean(records, USER_LEVEL)))
-
-    return _start(lake, feed, [USER_LEVEL], target, update)
-
-
-def stream_transaction_fact(lake: Lake, feed: Feed, source: Table) -> StreamingQuery:
-    """Keep the fact of `DEPOSIT` or `WITHDRAWAL` current from new, repeated and corrected rows."""
-    target = tables.TRANSACTION_FACTS[source]
-    log = ArrivalLog(lake, target.name)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        log.record(batch, [source])
-        refresh_transactions(lake, TrustedView(log), source, batch)
+    def _update_transactions(self, source: Table, delivery: Delivery) -> None:
+        refresh_transactions(self._lake, self._trusted, delivery, source)
 
-    return _start(lake, feed, [source], target, update)
+    def _update_level_history(self, delivery: Delivery) -> None:
+        load.load_level_history(self._lake, self._trusted, delivery.days(USER_LEVEL))
 
+    def _update_snapshot(self, delivery: Delivery) -> None:
+        """Count the delivered days again, so that a row emptied by corrections disappears."""
+        days = delivery.days(*SOURCES_OF[tables.USER_DAILY_SNAPSHOT])
+        trusted = Frames(self._lake.spark, {ROSTER: self._users.read(ROSTER)}, self._trusted)
+        load.load_snapshot(self._lake, trusted, days)
 
-def stream_snapshot(lake: Lake, feed: Feed, users: TableSource) -> StreamingQuery:
-    """Keep the daily user snapshot current, by counting again each day that a batch touches."""
-    sources, target = [EVENT, DEPOSIT, WITHDRAWAL], tables.USER_DAILY_SNAPSHOT
-    log = ArrivalLog(lake, target.name)
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        days = log.record(batch, sources)
-        snapshot = build_snapshot(TrustedView(log), users.read(ROSTER), days)
-        lake.curated.daily(target).replace(snapshot, days)
-
-    return _start(lake, feed, sources, target, update)
-
-
-def stream_daily_stats(lake: Lake, feed: Feed) -> StreamingQuery:
-    """Keep the daily stats current, restating also the later days that a late level changes."""
-    sources, target = [DEPOSIT, WITHDRAWAL, USER_LEVEL], tables.DAILY_STATS
-    log = ArrivalLog(lake, target.name)
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        days = log.record(batch, sources)
-        later_days = transaction_days(log, Days.since(days.first) - days)
-        relevelled = days_under_new_levels(later_days, keyed_rows(batch, USER_LEVEL))
-        days |= Days.found_in(relevelled, "event_date")
-        lake.curated.daily(target).replace(CuratedView(TrustedView(log)).read(target, days), days)
-
-    return _start(lake, feed, sources, target, update)
-
-
-def _start(
-    lake: Lake,
-    feed: Feed,
-    sources: Sequence[Table],
-    target: Table,
-    update: Callable[[DataFrame, int], None],
-) -> StreamingQuery:
-    return feed.writer(feed.rows(sources), lake, target.name).foreachBatch(update).start()
+    def _update_daily_stats(self, delivery: Delivery) -> None:
+        """Restate the days of the delivered transactions, and those that a late level changes."""
+        days = affected_days(self._log, delivery)
+        load.load_daily_stats(self._lake, self._trusted, CuratedView(self._trusted), days)

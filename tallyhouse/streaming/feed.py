@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.operators.frames import union_tagged
-from tallyhouse.sources.extracts import extract_columns
+from tallyhouse.operators.frames import union_tables
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import LINE_COLUMNS
@@ -34,8 +33,7 @@ class Feed:
 
     def rows(self, tables: Iterable[Table]) -> DataFrame:
         """The arriving rows of some dated source tables as one stream, tagged with `table_name`."""
-        streams = {t.name: t.dated(self._read(t.name, extract_columns(t))) for t in tables}
-        return union_tagged("table_name", streams)
+        return union_tables({t: t.dated(self._read(t.name, t.sequenced().columns)) for t in tables})
 
     def lines(self) -> DataFrame:
         """The arriving lines of the CSV exports."""

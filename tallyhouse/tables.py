@@ -55,7 +55,13 @@ class Table:
         """Add the day column to typed rows that lack it."""
         if self.day_column is None or self.day_column in rows.columns:
             return rows
-        return rows.withColumn(self.day_column, F.col("event_timestamp").cast("date"))
+        return rows.withColumn(self.day_column, F.expr("CAST(event_timestamp AS DATE)"))
+
+    def on_days(self, rows: DataFrame, days: Days) -> DataFrame:
+        """The `dated` rows of `days`. Asking for all days also keeps rows that have no time."""
+        if self.day_column is None or days == ALL_DAYS:
+            return self.dated(rows)
+        return self.dated(rows).where(days.covers(self.day_column))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the stored columns in their declared order and types."""
@@ -80,6 +86,10 @@ class Table:
 class TableSource(Protocol):
     """Anything that serves tables by day: a lake layer, a folder of files or a view over them."""
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session to which the rows belong."""
+
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The rows of `days`, or all rows of a table without days."""
 
@@ -193,15 +203,17 @@ DAILY_STATS = Table(
     day_column="date",
 )
 
-STAR_SCHEMA = (
-    DIM_USER,
-    DIM_USER_JURISDICTION,
-    FACT_DEPOSIT,
-    FACT_WITHDRAWAL,
-    FACT_USER_LEVEL,
-    USER_DAILY_SNAPSHOT,
-    DAILY_STATS,
-)
+# The dated source tables from which each table of the star schema is made.
+SOURCES_OF = {
+    DIM_USER: (EVENT,),
+    DIM_USER_JURISDICTION: (USER_LEVEL,),
+    FACT_DEPOSIT: (DEPOSIT,),
+    FACT_WITHDRAWAL: (WITHDRAWAL,),
+    FACT_USER_LEVEL: (USER_LEVEL,),
+    USER_DAILY_SNAPSHOT: (EVENT, DEPOSIT, WITHDRAWAL),
+    DAILY_STATS: (DEPOSIT, WITHDRAWAL, USER_LEVEL),
+}
+STAR_SCHEMA = tuple(SOURCES_OF)
 
 # Reporting tables, built on request beside the star schema.
 

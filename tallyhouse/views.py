@@ -2,24 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import tables
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.operators import dimensions, facts, levels
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.operators.frames import union_all
+from tallyhouse.session import run_together
 from tallyhouse.tables import DEPOSIT, EVENT, ROSTER, USER_LEVEL, WITHDRAWAL, Table, TableSource
 
 
+@dataclass(frozen=True, eq=False)
+class Frames:
+    """Serves DataFrames of any origin as tables, and all other tables from `otherwise`."""
+
+    spark: SparkSession
+    frames: Mapping[Table, DataFrame]
+    otherwise: TableSource | None = None
+
+    def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
+        """The rows of `days`. Rows without a time have no day, and come only with all days."""
+        if table not in self.frames and self.otherwise is not None:
+            return self.otherwise.read(table, days)
+        return table.on_days(self.frames[table], days)
+
+
 @dataclass(frozen=True)
 class TrustedView:
     """Serves the five source tables, cleaned from `raw`."""
 
     raw: TableSource
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session of the raw rows."""
+        return self.raw.spark
+
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The trusted rows of `days`. All copies of a key share a day, so no other is read."""
         return clean(self.raw.read(table, days), table)
@@ -31,44 +54,63 @@ class CuratedView:
 
     trusted: TableSource
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session of the trusted rows."""
+        return self.trusted.spark
+
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The curated rows of `days`."""
         trusted = self.trusted
         match table:
             case tables.DIM_USER:
-                return dimensions.dim_user(trusted.read(ROSTER), trusted.read(EVENT))
+                return dimensions.dim_user(*read_tables(trusted, (ROSTER, EVENT)).values())
             case tables.DIM_USER_JURISDICTION:
                 return levels.current_levels(trusted.read(USER_LEVEL))
             case tables.FACT_DEPOSIT | tables.FACT_WITHDRAWAL:
                 source = DEPOSIT if table == tables.FACT_DEPOSIT else WITHDRAWAL
                 # A later day can take an id away from the wanted days, but an earlier day cannot.
                 onwards = trusted.read(source, Days.since(days.first))
-                return facts.transaction_fact(onwards).where(days.covers("event_date"))
+                return table.on_days(facts.transaction_fact(onwards), days)
             case tables.FACT_USER_LEVEL:
                 return levels.level_history(trusted.read(USER_LEVEL, days))
             case tables.USER_DAILY_SNAPSHOT:
-                return build_snapshot(trusted, trusted.read(ROSTER), days)
+                return build_snapshot(trusted, days)
             case tables.DAILY_STATS:
                 return build_daily_stats(trusted, self, days)
         raise KeyError(f"{table.name} is not a table of the star schema")
 
 
-def trusted_transactions(trusted: TableSource, days: Days = ALL_DAYS) -> DataFrame:
-    """Trusted deposits and withdrawals as `activity`. An id on two days is two transactions."""
-    return facts.activity(trusted.read(DEPOSIT, days), trusted.read(WITHDRAWAL, days))
+class Layers(NamedTuple):
+    """The trusted and the curated form of the same data, stored or computed on read."""
 
+    trusted: TableSource
+    curated: TableSource
 
-def fact_transactions(curated: TableSource, days: Days = ALL_DAYS) -> DataFrame:
-    """The two transaction facts as `activity`. Every id of a kind occurs once."""
-    return facts.activity(
-        curated.read(tables.FACT_DEPOSIT, days), curated.read(tables.FACT_WITHDRAWAL, days)
-    )
+    @classmethod
+    def computed_from(cls, raw: TableSource) -> Layers:
+        """The layers over raw rows, with nothing stored."""
+        trusted = TrustedView(raw)
+        return cls(trusted, CuratedView(trusted))
+
+
+def read_tables(
+    source: TableSource, wanted: Iterable[Table], days: Days = ALL_DAYS
+) -> dict[Table, DataFrame]:
+    """Open several tables in the given order, listing their files at the same time."""
+    reads = {table: partial(source.read, table, days) for table in wanted}
+    return dict(zip(reads, run_together(source.spark, reads.values())))
 
 
-def transaction_days(source: TableSource, days: Days = ALL_DAYS) -> DataFrame:
-    """The distinct `user_id` and `event_date` of raw or trusted deposits and withdrawals."""
-    parts = (source.read(table, days) for table in (DEPOSIT, WITHDRAWAL))
-    return union_all(rows.select("user_id", "event_date") for rows in parts).distinct()
+def source_transactions(source: TableSource, days: Days = ALL_DAYS) -> DataFrame:
+    """Raw or trusted deposits and withdrawals as `activity`. An id on two days counts twice."""
+    return facts.activity(*read_tables(source, (DEPOSIT, WITHDRAWAL), days).values())
+
+
+def fact_transactions(curated: TableSource, days: Days = ALL_DAYS) -> DataFrame:
+    """The two transaction facts as `activity`. Every id of a kind occurs once."""
+    both = read_tables(curated, (tables.FACT_DEPOSIT, tables.FACT_WITHDRAWAL), days)
+    return facts.activity(*both.values())
 
 
 def intervals_for(curated: TableSource, days: Days = ALL_DAYS) -> DataFrame:
@@ -76,12 +118,20 @@ def intervals_for(curated: TableSource, days: Days = ALL_DAYS) -> DataFrame:
     return levels.level_intervals(curated.read(tables.FACT_USER_LEVEL, Days.through(days.last)))
 
 
-def build_snapshot(trusted: TableSource, roster: DataFrame, days: Days) -> DataFrame:
+def segment_inputs(
+    trusted: TableSource, curated: TableSource, days: Days = ALL_DAYS
+) -> list[DataFrame]:
+    """What every figure per segment is made of: the trusted transactions, then the intervals."""
+    reads = [partial(source_transactions, trusted, days), partial(intervals_for, curated, days)]
+    return run_together(trusted.spark, reads)
+
+
+def build_snapshot(trusted: TableSource, days: Days) -> DataFrame:
     """The user snapshot of `days`."""
-    parts = (trusted.read(table, days) for table in (DEPOSIT, WITHDRAWAL, EVENT))
-    return facts.user_daily_snapshot(roster, facts.activity(*parts))
+    roster, *actions = read_tables(trusted, (ROSTER, DEPOSIT, WITHDRAWAL, EVENT), days).values()
+    return facts.user_daily_snapshot(roster, facts.activity(*actions))
 
 
 def build_daily_stats(trusted: TableSource, curated: TableSource, days: Days) -> DataFrame:
     """The stats of `days`, from their trusted transactions and the curated level history."""
-    return facts.daily_stats(trusted_transactions(trusted, days), intervals_for(curated, days))
+    return facts.daily_stats(*segment_inputs(trusted, curated, days))

@@ -27,7 +27,8 @@ CHOICES = {
     "user_id": ["bot"] * 5 + ["ann", "ann", "Ann", "ann ", " ", "zoë", "\U0001f600", "￮"],
     "event_name": ["login", "login", "2falogin", "login_api", "Login", "logout"],
     "amount": [
-        Decimal(text) for text in "0 0.1 0.2 -0.3 5 5 0.00000001 98765432109876543210.12345678".split()
+        Decimal(text)
+        for text in "0 0.1 0.2 -0.3 5 5 0.00000001 98765432109876543210.12345678".split()
     ],
     "currency": ["EUR", "EUR", "eur", "BTC", "\U0001f4b0", "￥"],
     "tx_status": ["completed", "pending", "NULL", ' a "b", c\\\nd\r\ne\r ', "\\", "#"],

@@ -78,9 +78,7 @@ class Given:
     def read(self, table, days=ALL_DAYS):
         columns, records = table.sequenced().columns, completed(self.records.get(table.name, []))
         rows = self.spark.createDataFrame(arrow_table(columns, records), ddl(columns))
-        if table.day_column is None or days == ALL_DAYS:
-            return table.dated(rows)
-        return table.dated(rows).where(days.covers(table.day_column))
+        return table.on_days(rows, days)
 
     @property
     def trusted(self):
@@ -102,6 +100,15 @@ def contents(curated):
     return {table.name: values(curated.read(table), *table.columns) for table in STAR_SCHEMA}
 
 
+def assert_same_but_for_later_logins(updated, afresh):
+    """Tables that are updated as rows arrive keep a login even if a later copy withdraws it."""
+    stored, expected = contents(updated), contents(afresh)
+    logins, fresh_logins = dict(stored.pop("dim_user")), dict(expected.pop("dim_user"))
+    assert stored == expected
+    assert logins.keys() == fresh_logins.keys()
+    assert all(logins[user] >= login for user, login in fresh_logins.items() if login)
+
+
 def run_sql(folder, statement):
     """The column names and rows of a DuckDB statement over a folder of Parquet tables."""
     with duckdb.connect() as connection:

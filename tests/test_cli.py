@@ -58,10 +58,42 @@ def test_from_exports_to_answers(run, lake, landing, tmp_path):
 
     arrival = tmp_path / "inbox" / "deposit" / "new.parquet"
     write_parquet(arrival, extract_columns(tables.DEPOSIT), completed([{}] * 5))
-    run("stream", tmp_path / "inbox", "alerts")
+    run("stream-alerts", tmp_path / "inbox")
     assert values(read_deposit_alerts(lake), "user_id") == [("ann",)]
 
 
+def test_a_stored_lake_is_reported_on_checked_and_compared(spark, run, lake, landing, tmp_path):
+    run("ingest", landing)
+    run("backfill", "--first", day(1), "--last", day(2))
+    assert "superseded" in run("quarantine-lines", landing)
+    assert "north" in run("report", "level_as_of_day", day(2))
+    run("report", "running_net_flow", "--output", tmp_path / "flow")
+    assert values(spark.read.parquet(str(tmp_path / "flow")), "running_amount") == [(5.5,), (7.5,)]
+    run("publish-dense", "--first", day(1), "--last", day(2))
+    assert lake.curated.read(tables.DENSE_SNAPSHOT).count() == 4
+
+    run("check")
+    run("export", tmp_path / "csv")
+    lake.curated.daily(tables.FACT_USER_LEVEL).replace(tables.FACT_USER_LEVEL.empty(spark))
+    with pytest.raises(SystemExit, match="matches_level_history"):
+        run("check")
+    assert "user_level|2023-01-01" in run("compare", "--csv", tmp_path / "csv")
+    run("import", tmp_path / "csv")
+    assert "user_level" not in run("compare")
+
+
+def test_a_stream_keeps_only_the_named_tables(run, lake, tmp_path):
+    arrival = tmp_path / "inbox" / "deposit" / "new.parquet"
+    write_parquet(arrival, extract_columns(tables.DEPOSIT), completed([{}]))
+    run("stream-tables", tmp_path / "inbox", "--tables", "deposit")
+    assert lake.curated.folder.children() == ["deposit"]
+
+
+def test_a_report_on_raw_rows_asks_for_extracts(run):
+    with pytest.raises(SystemExit, match="needs --extracts"):
+        run("report", "late_arrival_profile")
+
+
 def test_a_malformed_day_is_refused_before_anything_runs(run, lake):
     with pytest.raises(SystemExit):
         run("load-day", "--day", "yesterday")

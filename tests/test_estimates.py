@@ -127,7 +127,8 @@ def test_lapse_model_beats_simple_rules_on_the_following_month(spark, data_dir):
         SELECT user_id, count(*) FILTER (date BETWEEN '2023-06-01' AND '2023-06-30') AS days,
             count(*) FILTER (date BETWEEN '2023-07-01' AND '2023-07-30') = 0
         FROM user_daily_snapshot GROUP BY ALL HAVING days > 0"""
-    known, predicted = sorted(exact(folder, outcomes)), values(estimates.predict_user_lapse(spark, folder))
+    known = sorted(exact(folder, outcomes))
+    predicted = values(estimates.predict_user_lapse(spark, folder))
     assert [row[:2] for row in predicted] == [row[:2] for row in known]
     active_days, lapsed = (np.array([row[index] for row in known]) for index in (1, 2))
     chances = np.array([row[2] for row in predicted])

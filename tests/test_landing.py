@@ -53,7 +53,8 @@ def test_files_with_line_breaks_read_as_the_csv_module_wrote_them(spark, tmp_pat
 
 def test_columns_bind_by_header_name(spark, tmp_path):
     land(tmp_path, ["event_name,note,user_id,id,event_timestamp", "login,x,NA,7,2023-01-01"])
-    assert in_order(Exports(spark, str(tmp_path)).scan(EVENT)) == [("7", "2023-01-01", None, "login")]
+    export = Exports(spark, str(tmp_path)).scan(EVENT)
+    assert in_order(export) == [("7", "2023-01-01", None, "login")]
 
 
 def test_a_missing_column_is_an_error(spark, tmp_path):

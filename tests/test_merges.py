@@ -19,7 +19,8 @@ every_fact = pytest.mark.parametrize("table", FACT_ROWS, ids=lambda table: table
 
 def check_merge(spark, table, stored, increment, expected):
     row = FACT_ROWS[table]
-    old, new = (frame(spark, table.columns, [row(*r) for r in rows]) for rows in (stored, increment))
+    old = frame(spark, table.columns, [row(*r) for r in stored])
+    new = frame(spark, table.columns, [row(*r) for r in increment])
     once = merge_days(old, new, table, Days.on(day(2)))
     twice = merge_days(once, new, table, Days.on(day(2)))
     assert values(once, *table.columns) == sorted(row(*r) for r in expected)

@@ -5,7 +5,12 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import null_if_missing, parse_amount, parse_integer, parse_timestamp
+from tallyhouse.functions.parsing import (
+    null_if_missing,
+    parse_amount,
+    parse_integer,
+    parse_timestamp,
+)
 from tallyhouse.functions.times import format_time
 from tests.support import frame
 

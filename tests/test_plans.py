@@ -4,6 +4,8 @@ import inspect
 
 import pytest
 
+from tallyhouse import ALL_DAYS, Extracts, Lake
+from tallyhouse.jobs.runs import load_days
 from tallyhouse.plans import (
     audits,
     audits_sql,
@@ -18,6 +20,7 @@ from tallyhouse.plans import (
     warehouse,
     warehouse_sql,
 )
+from tallyhouse.plans.catalog import ON_ANY_SOURCE
 from tests.support import assert_matches_sql, plan_of
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -32,7 +35,10 @@ def queries_of(module):
 
 
 def paired(queries, statements):
-    return [pytest.param(q, getattr(statements, q.__name__.upper()), id=q.__name__) for q in queries]
+    return [
+        pytest.param(query, getattr(statements, query.__name__.upper()), id=query.__name__)
+        for query in queries
+    ]
 
 
 EXACT = [
@@ -65,6 +71,18 @@ def test_query_on_empty_tables(spark, empty_dir, query, statement):
     assert_matches_sql(query(spark, empty_dir), empty_dir, statement)
 
 
+@pytest.fixture(scope="module")
+def lake_dir(spark, awkward_dir, tmp_path_factory):
+    lake = Lake(spark, tmp_path_factory.mktemp("lake"))
+    load_days(lake, Extracts(spark, awkward_dir), ALL_DAYS)
+    return lake.root.path
+
+
+@pytest.mark.parametrize("query, statement", [p for p in EXACT if p.values[0] in ON_ANY_SOURCE])
+def test_a_report_on_a_stored_lake_matches_its_sql(spark, lake_dir, awkward_dir, query, statement):
+    assert_matches_sql(query(spark, lake_dir), awkward_dir, statement)
+
+
 @pytest.mark.parametrize("query", queries_of(estimates))
 def test_estimates_of_empty_tables_are_empty(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

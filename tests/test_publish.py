@@ -38,6 +38,15 @@ def test_files_are_plain_csv_and_a_new_export_replaces_the_old(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("name", ["deposit.csv", "deposit.csv/notes.txt"])
+def test_an_export_does_not_replace_files_that_it_did_not_write(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("kept")
+    with pytest.raises(FileExistsError):
+        CsvTables(spark, str(tmp_path)).write(tables.FACT_DEPOSIT, tables.DEPOSIT.empty(spark))
+    assert (tmp_path / name).read_text() == "kept"
+
+
 def test_a_single_file_from_another_tool_is_read_strictly(spark, tmp_path):
     table, files = tables.USER_DAILY_SNAPSHOT, CsvTables(spark, str(tmp_path))
     path, header = tmp_path / f"{table.name}.csv", ",".join(reversed(table.columns))

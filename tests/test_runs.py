@@ -1,17 +1,28 @@
 """However a range is cut into loads, repeated or interrupted, the warehouse comes out the same."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import ALL_DAYS, Days, Extracts, tables
 from tallyhouse.jobs import load, runs
-from tallyhouse.jobs.restate import affected_days, apply_batch, restate_daily_stats
+from tallyhouse.jobs.restate import Delivery, affected_days, apply_batch, restate_daily_stats
+from tallyhouse.operators import joins
 from tallyhouse.sources.extracts import EXTRACT_NAMES, extract_columns
 from tallyhouse.sources.lake import MissingTableError
 from tallyhouse.views import CuratedView, TrustedView
-from tests.support import Given, at, completed, contents, day, values, write_parquet
+from tests.support import (
+    Given,
+    assert_same_but_for_later_logins,
+    at,
+    completed,
+    contents,
+    day,
+    values,
+    write_parquet,
+)
 
 FIRST, LAST = date(2022, 12, 31), day(2)
 
@@ -72,6 +83,32 @@ def test_a_reloaded_day_takes_ids_back_and_rewrites_only_the_days_that_lose_one(
     assert fact.read(Days.on(day(4))).inputFiles() == untouched
 
 
+def test_a_daily_load_reads_no_earlier_day_of_the_level_history(spark, lake):
+    levels = [{"level": 3}, {"user_id": "bob", "level": 4, "event_timestamp": at(2)}]
+    trusted = Given(spark, user_level=levels, deposit=[{"event_timestamp": at(2)}]).trusted
+    load.load_segments(lake, trusted, Days.on(day(1)))
+    (first_day,) = Path(lake.curated.folder.path).glob("user_level/*/*.parquet")
+    first_day.write_text("made unreadable for the test")
+    load.load_segments(lake, trusted, Days.on(day(2)))
+    assert values(lake.curated.read(tables.DIM_USER_JURISDICTION), "current_level") == [(3,), (4,)]
+    assert values(lake.curated.read(tables.DAILY_STATS), "date", "level") == [(day(2), 3)]
+
+
+def test_a_reload_that_withdraws_a_level_brings_the_older_one_back(spark, lake):
+    levels = [{"level": 3}, {"level": 4, "event_timestamp": at(2)}]
+    load.load_segments(lake, Given(spark, user_level=levels).trusted, ALL_DAYS)
+    load.load_segments(lake, Given(spark).trusted, Days.on(day(2)))
+    assert values(lake.curated.read(tables.DIM_USER_JURISDICTION), "current_level") == [(3,)]
+
+
+def test_current_levels_catch_up_with_a_history_that_was_loaded_alone(spark, lake):
+    trusted = Given(spark, user_level=[{}, {"level": 4, "event_timestamp": at(2)}]).trusted
+    load.load_segments(lake, trusted, Days.on(day(1)))
+    load.load_level_history(lake, trusted, Days.on(day(2)))
+    load.load_segments(lake, trusted, Days.on(day(3)))
+    assert values(lake.curated.read(tables.DIM_USER_JURISDICTION), "current_level") == [(4,)]
+
+
 def test_restated_stats_equal_stats_built_afresh(lake, raw):
     before, after = (CuratedView(TrustedView(raw.delivered(Days.through(day(n))))) for n in (1, 2))
     load.load_daily_stats(lake, before.trusted, before)
@@ -80,7 +117,9 @@ def test_restated_stats_equal_stats_built_afresh(lake, raw):
     assert restate_daily_stats(lake, raw, day(2)).count() == 0
 
 
-def test_a_late_level_affects_only_the_later_days_of_its_user(spark, tmp_path):
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
+def test_a_late_level_affects_only_the_later_days_of_its_user(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     late = {"batch_date": day(9)}
     records = {
         tables.DEPOSIT: [{"event_timestamp": at(n)} for n in (1, 3, 5)],
@@ -93,7 +132,9 @@ def test_a_late_level_affects_only_the_later_days_of_its_user(spark, tmp_path):
     for table, rows in records.items():
         path = tmp_path / f"{EXTRACT_NAMES[table]}.parquet"
         write_parquet(path, extract_columns(table), completed(rows))
-    assert list(affected_days(Extracts(spark, str(tmp_path)), day(9))) == [day(3), day(5), day(7)]
+    extracts = Extracts(spark, str(tmp_path))
+    affected = affected_days(extracts, Delivery.of_batch(extracts, day(9), records))
+    assert list(affected) == [day(3), day(5), day(7)]
 
 
 def test_applied_batches_leave_what_a_bulk_load_would(lake, raw):
@@ -101,9 +142,5 @@ def test_applied_batches_leave_what_a_bulk_load_would(lake, raw):
     runs.load_days(lake, recent.delivered(Days.through(day(1))), ALL_DAYS)
     for number in (2, 3, 3):
         apply_batch(lake, recent, day(number))
-    stored = contents(lake.curated)
-    afresh = contents(CuratedView(TrustedView(recent.delivered(Days.through(day(3))))))
-    logins, fresh_logins = dict(stored.pop("dim_user")), dict(afresh.pop("dim_user"))
-    assert stored == afresh
-    assert logins.keys() == fresh_logins.keys()
-    assert all(logins[user] >= login for user, login in fresh_logins.items() if login)
+    afresh = CuratedView(TrustedView(recent.delivered(Days.through(day(3)))))
+    assert_same_but_for_later_logins(lake.curated, afresh)

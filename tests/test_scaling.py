@@ -7,7 +7,7 @@ from tallyhouse import Days, Extracts, Lake, tables
 from tallyhouse.operators import joins
 from tallyhouse.plans import cleaning, cleaning_sql, questions, reports, reports_sql, warehouse
 from tallyhouse.views import TrustedView
-from tests.support import assert_matches_sql, day, plan_of, values
+from tests.support import assert_matches_sql, day, frame, plan_of, values
 
 
 @pytest.fixture
@@ -52,10 +52,26 @@ def test_salting_loses_nothing_even_with_more_hot_keys_than_it_splits(
 def test_ids_are_found_whether_or_not_they_may_be_broadcast(unbroadcast, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     history, ids = unbroadcast.range(-50_000, 50_000), unbroadcast.range(-60_000, 60_000, 25_000)
-    found = joins.rows_with_ids(history, ids)
+    found = joins.IdLookup(ids).rows_in(history)
     assert values(found) == [(-35_000,), (-10_000,), (15_000,), (40_000,)]
     assert ("Broadcast" in plan_of(found)) == joins.fits_broadcast(ids) == bool(limit)
-    assert values(joins.rows_with_ids(history, ids.limit(0))) == []
+    assert values(joins.IdLookup(ids.limit(0)).rows_in(history)) == []
+
+
+@pytest.mark.parametrize("bound", ["MAX_ID_RANGES", "MAX_ID_STRETCHES"])
+def test_ids_are_found_however_scattered(spark, monkeypatch, bound):
+    monkeypatch.setattr(joins, bound, 2)
+    wanted = [(-(2**63),), (-1,), (2**30,), (2**40,), (2**63 - 1,)]
+    ids = frame(spark, {"id": "bigint"}, wanted)
+    assert values(joins.IdLookup(ids).rows_in(ids.union(spark.range(100)))) == wanted
+
+
+def test_one_old_id_does_not_make_a_lookup_read_all_ids_since(unbroadcast, tmp_path):
+    unbroadcast.range(0, 10**9, 10**6).write.parquet(str(tmp_path / "history"))
+    ids = frame(unbroadcast, {"id": "bigint"}, [(0,), (999 * 10**6,)])
+    found = joins.IdLookup(ids).rows_in(unbroadcast.read.parquet(str(tmp_path / "history")))
+    assert values(found) == values(ids)
+    assert "Or(And(GreaterThanOrEqual(id,0),LessThanOrEqual(id,0))" in plan_of(found)
 
 
 def test_copies_are_thinned_out_before_the_one_shuffle_of_cleaning(unbroadcast, awkward_dir):

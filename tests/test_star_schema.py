@@ -18,7 +18,8 @@ def test_every_kind_of_login_is_counted_but_only_one_is_the_last_login(spark):
     curated = Given(spark, event=events).curated
     assert values(curated.read(tables.DIM_USER)) == [("ann", at(1, "00:00:00")), ("bob", None)]
     assert values(curated.read(USER_DAILY_SNAPSHOT)) == [("ann", day(1), 0, 0, 3, False)]
-    assert values(questions.user_last_login(curated.read(tables.DIM_USER), "bob")) == [("bob", None)]
+    only_bob = questions.user_last_login(curated.read(tables.DIM_USER), "bob")
+    assert values(only_bob) == [("bob", None)]
 
 
 def test_a_days_increment_omits_users_with_only_other_events(spark):
@@ -67,7 +68,7 @@ def test_active_users_span_currencies_and_amounts_are_exact(spark):
         spark,
         user_level=[{}, {"user_id": "bob"}],
         deposit=[{"amount": Decimal("0.1")}, {"amount": Decimal("0.2"), "tx_status": "failed"}],
-        withdrawal=[{"user_id": user, "currency": "BTC", "amount": None} for user in ("ann", "bob")],
+        withdrawal=[{"user_id": who, "currency": "BTC", "amount": None} for who in ("ann", "bob")],
     )
     assert values(given.curated.read(DAILY_STATS)) == [
         (day(1), "BTC", 1, "north", 2, 2, 0, 0, 0),

@@ -1,6 +1,5 @@
 """Streams end where the batch jobs do, whatever the order, the batching and the restarts."""
 
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,14 +7,23 @@ import pytest
 from tallyhouse import Days, Extracts, tables
 from tallyhouse.sources.extracts import extract_columns
 from tallyhouse.sources.landing import LINE_COLUMNS, dated_records, read_lines, split_lines
-from tallyhouse.streaming import curated
 from tallyhouse.streaming.alerts import read_deposit_alerts, stream_deposit_alerts
+from tallyhouse.streaming.curated import stream_tables
 from tallyhouse.streaming.feed import LINES_FOLDER, Feed, await_all
 from tallyhouse.streaming.ingest import stream_ingest
-from tallyhouse.tables import DATED_SOURCES, DEPOSIT, EVENT, USER_LEVEL, WITHDRAWAL
+from tallyhouse.tables import DATED_SOURCES, DEPOSIT, EVENT, USER_LEVEL
 from tallyhouse.views import CuratedView, TrustedView
 from tests.awkward import awkward_lines, awkward_records
-from tests.support import Given, at, completed, day, values, write_parquet
+from tests.support import (
+    Given,
+    assert_same_but_for_later_logins,
+    at,
+    completed,
+    contents,
+    day,
+    values,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -27,7 +35,8 @@ def feed(spark, tmp_path):
 
 def deliver(feed, table, records):
     folder = Path(feed.inbox) / table.name
-    write_parquet(folder / f"{len(list(folder.iterdir()))}.parquet", extract_columns(table), records)
+    number = len(list(folder.iterdir()))
+    write_parquet(folder / f"{number}.parquet", extract_columns(table), records)
 
 
 def forget_last_commits(lake):
@@ -39,38 +48,27 @@ def forget_last_commits(lake):
 
 
 def starter(target, lake, feed, users):
-    starts = {
-        tables.DIM_USER: partial(curated.stream_dim_user, users=users),
-        tables.DIM_USER_JURISDICTION: curated.stream_current_levels,
-        tables.FACT_DEPOSIT: partial(curated.stream_transaction_fact, source=DEPOSIT),
-        tables.FACT_WITHDRAWAL: partial(curated.stream_transaction_fact, source=WITHDRAWAL),
-        tables.USER_DAILY_SNAPSHOT: partial(curated.stream_snapshot, users=users),
-        tables.DAILY_STATS: curated.stream_daily_stats,
-        tables.DEPOSIT_ALERTS: partial(stream_deposit_alerts, users=users),
-    }
-    return lambda: await_all([starts[target](lake, feed)])
+    if target == tables.DEPOSIT_ALERTS:
+        return lambda: await_all([stream_deposit_alerts(lake, feed, users)])
+    return lambda: await_all([stream_tables(lake, feed, [target], users)])
 
 
-@pytest.mark.parametrize(
-    "target",
-    [
-        tables.DIM_USER_JURISDICTION,
-        tables.FACT_WITHDRAWAL,
-        tables.USER_DAILY_SNAPSHOT,
-        tables.DAILY_STATS,
-    ],
-    ids=lambda table: table.name,
-)
-def test_shuffled_and_replayed_batches_give_the_batch_result(spark, lake, feed, awkward_dir, target):
+def test_shuffled_and_replayed_batches_give_the_batch_result(spark, lake, feed, awkward_dir):
     trusted = TrustedView(Extracts(spark, awkward_dir))
-    run = starter(target, lake, feed, trusted)
     for part in range(2):
         for table in DATED_SOURCES:
             deliver(feed, table, awkward_records(table, 300)[part::2])
-        run()
+        await_all([stream_tables(lake, feed, users=trusted)])
         forget_last_commits(lake)
-    expected = values(CuratedView(trusted).read(target), *target.columns)
-    assert values(lake.curated.read(target), *target.columns) == expected
+    assert_same_but_for_later_logins(lake.curated, CuratedView(trusted))
+
+
+def test_batches_with_nothing_for_a_table_leave_it_as_it_is(spark, lake, feed):
+    given = Given(spark, user_level=[{}], deposit=[{}], event=[{"event_timestamp": None}])
+    for table in (DEPOSIT, USER_LEVEL, EVENT):
+        deliver(feed, table, completed(given.records[table.name]))
+        await_all([stream_tables(lake, feed, users=given.trusted)])
+    assert contents(lake.curated) == contents(given.curated)
 
 
 @pytest.mark.parametrize(
@@ -114,7 +112,9 @@ def test_shuffled_and_replayed_batches_give_the_batch_result(spark, lake, feed,
         ),
     ],
 )
-def test_a_correction_in_a_later_batch(spark, lake, feed, target, source, records, column, after_each):
+def test_a_correction_in_a_later_batch(
+    spark, lake, feed, target, source, records, column, after_each
+):
     run = starter(target, lake, feed, Given(spark).trusted)
     *first, correction = completed(records)
     for delivery, expected in zip([first, [correction]], after_each):
@@ -155,6 +155,6 @@ def test_each_line_is_ingested_exactly_once(spark, lake, feed, awkward_dir):
         expected = dated_records(split_lines(read_lines(spark, awkward_dir), table))
         assert values(lake.raw.read(table)) == values(expected)
     one_day = Days.on(day(1))
-    assert lake.raw.read(table, one_day).count() == expected.where(one_day.covers("event_date")).count()
+    assert lake.raw.read(table, one_day).count() == table.on_days(expected, one_day).count()
     with pytest.raises(RuntimeError, match="belongs to a stream"):
         lake.raw.daily(table).write(expected)
