@@ -139,5 +139,6 @@ def _with_file_order(rows: DataFrame) -> DataFrame:
             "_place": split_start + F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1),
         }
     )
-    seq = F.col("_file_number").cast("bigint") * share + F.col("_place")
+    unlisted = F.raise_error(F.concat(F.lit("Cannot tell the order of the file "), "_file"))
+    seq = F.coalesce("_file_number", unlisted).cast("bigint") * share + F.col("_place")
     return placed.join(starts, "_file", "left").withColumn("seq", seq)

@@ -16,12 +16,12 @@ from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming.arrivals import ArrivalLog
 from tallyhouse.streaming.feed import Feed
-from tallyhouse.tables import DEPOSIT, DEPOSIT_ALERTS, ROSTER, TEXT, Table, TableSource, ddl
+from tallyhouse.tables import DEPOSIT, DEPOSIT_ALERTS, ROSTER, TEXT, TIME, Table, TableSource, ddl
 
 # What the stream remembers of a deposit. It is logged with the id of its batch as `seq`.
 _SEEN = Table(
     DEPOSIT.name,
-    {"user_id": TEXT, "event_date": "date", "id": "bigint"},
+    {"id": "bigint", "event_timestamp": TIME, "user_id": TEXT},
     key=("user_id", "event_date", "id"),
     day_column="event_date",
 )
@@ -38,7 +38,7 @@ def stream_deposit_alerts(
     seen = ArrivalLog(lake, DEPOSIT_ALERTS.name)
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.selectExpr("table_name", f"{batch_id}L AS seq", *_SEEN.key)
+        arrived = batch.withColumn("seq", F.lit(batch_id).cast("bigint"))
         steps = [partial(Days.found_in, arrived, "event_date"), partial(seen.append, arrived)]
         days, _ = run_together(lake.spark, steps)
         reached = _reaching(seen.read(_SEEN, days), batch_id, at_least)
@@ -46,8 +46,8 @@ def stream_deposit_alerts(
         alerts.write.mode("overwrite").parquet((_folder(lake) / f"batch_id={batch_id}").path)
 
     valid = typed_rows(feed.rows([DEPOSIT]), DEPOSIT).where("bad_field IS NULL")
-    writer = feed.writer(valid.select("table_name", *_SEEN.key), lake, DEPOSIT_ALERTS.name)
-    return writer.foreachBatch(raise_alerts).start()
+    deposits = valid.select("table_name", *_SEEN.stored_columns)
+    return feed.writer(deposits, lake, DEPOSIT_ALERTS.name).foreachBatch(raise_alerts).start()
 
 
 def read_deposit_alerts(lake: Lake) -> DataFrame:

@@ -32,10 +32,11 @@ class ArrivalLog:
         self._folder = stream_folder(lake, stream_name) / "arrivals"
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows of any tables, with their `table_name`, `seq` and `event_date`, in one pass."""
+        """Add the dated rows of any tables, tagged with their `table_name`, in one pass."""
         dated = rows.where("event_date IS NOT NULL").withColumn("month", month_of("event_date"))
         in_order = dated.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, "event_date")
-        in_order.write.partitionBy(*_FOLDERS).parquet(self._folder.path, mode="append")
+        writer = in_order.drop("event_date").write.partitionBy(*_FOLDERS)
+        writer.parquet(self._folder.path, mode="append")
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The rows received so far for `days`. No other month is listed."""
@@ -43,5 +44,5 @@ class ArrivalLog:
         months = [month for month in folder.date_partitions("month") if month in wanted]
         if not months:
             return table.sequenced().empty(self.spark)
-        reader = self.spark.read.schema(ddl(table.sequenced().stored_columns))
+        reader = self.spark.read.schema(ddl(table.sequenced().columns))
         return table.on_days(reader.parquet(*((folder / f"month={m}").path for m in months)), days)
