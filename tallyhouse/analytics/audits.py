@@ -145,19 +145,20 @@ def conflicting_level_records(raw_levels: DataFrame) -> DataFrame:
 
 def ids_on_several_days(trusted: Mapping[Table, DataFrame]) -> DataFrame:
     """Ids that are trusted on more than one day, and so count more than once in the snapshots."""
-    return (
-        _by_table(trusted, "id", "event_date", "user_id")
-        # An id has at most one trusted row per day, so one shuffle by id is safe and serves all.
-        .repartition("table_name", "id")
-        .groupBy("table_name", "id")
+    # An id has at most one trusted row per day, so the calendar bounds its window.
+    day_count = F.count("*").over(Window.partitionBy("id"))
+    recurring = {
+        table: rows.withColumn("day_count", day_count)
+        .where("day_count > 1")
+        .groupBy("id", "day_count")
         .agg(
-            F.count("*").alias("day_count"),
             F.min("event_date").alias("first_date"),
             F.max("event_date").alias("last_date"),
             F.count_distinct("user_id").alias("user_count"),
         )
-        .where(F.col("day_count") > 1)
-    )
+        for table, rows in trusted.items()
+    }
+    return union_tables(recurring)
 
 
 def users_missing_from_roster(roster: DataFrame, trusted: Mapping[Table, DataFrame]) -> DataFrame:
@@ -187,20 +188,22 @@ def reconcile_layers(roster: DataFrame, transactions: DataFrame, levels: DataFra
     held_since = levels.groupBy(*HOLDER).agg(
         F.min("event_date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to")
     )
-    user_days = (
-        with_levels(transactions.groupBy("user_id", "date", "kind").count(), held_since, "left")
-        .groupBy("user_id", "date", "kind", "count")
-        .agg(F.count("jurisdiction").alias("jurisdictions"))
-        .join(roster.select("user_id", F.lit(True).alias("listed")), "user_id", "left")
+    last_day = F.max("date").over(Window.partitionBy("id", "kind"))
+    counts = (
+        transactions.withColumn("is_last", F.col("date") == last_day)
+        .groupBy("user_id", "date", "kind")
+        .agg(F.count("*").alias("count"), F.count_if("is_last").alias("in_fact"))
     )
-    last_days = transactions.groupBy("kind", "id").agg(F.max("date").alias("date"))
     rows, jurisdictions = F.col("count"), F.col("jurisdictions")
     return (
-        union_all([user_days, last_days])
+        with_levels(counts, held_since, "left")
+        .groupBy(*counts.columns)
+        .agg(F.count("jurisdiction").alias("jurisdictions"))
+        .join(roster.select("user_id", F.lit(True).alias("listed")), "user_id", "left")
         .groupBy("date", "kind")
         .agg(
             total(rows).alias("trusted_rows"),
-            F.count("id").alias("in_fact"),
+            total("in_fact").alias("in_fact"),
             total(F.when(F.col("listed"), rows)).alias("in_snapshot"),
             total(F.when(jurisdictions == 0, rows)).alias("without_level"),
             total(rows * jurisdictions).alias("in_stats"),

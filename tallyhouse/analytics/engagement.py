@@ -88,8 +88,8 @@ def _next_step(
 ) -> DataFrame:
     """Add `step`: each user's earliest time in `fact` from `previous` to `within` later.
 
-    Time is cut into periods as long as `within`, of which a user's window touches two. Joining on
-    user and period spreads a busy user's rows, and leaves adaptive execution free to split more.
+    Time is cut into periods as long as `within`, of which a user's window touches two. Distinct
+    times are joined on user and period, so no key has more rows than a period has seconds.
     """
     limit = int(within.total_seconds())
 
@@ -97,7 +97,7 @@ def _next_step(
         return F.floor(seconds_between(midnight(date.min), F.col(time)) / max(limit, 1))
 
     windows = users.withColumn("period", F.explode(F.array(period(previous), period(previous) + 1)))
-    times = fact.select("user_id", F.col("event_timestamp").alias(step))
+    times = fact.select("user_id", F.col("event_timestamp").alias(step)).distinct()
     candidates = (
         windows.join(times.withColumn("period", period(step)), ["user_id", "period"])
         .where(seconds_between(F.col(previous), F.col(step)).between(0, limit))
@@ -109,17 +109,13 @@ def _next_step(
 def frequent_depositor_since(deposits: DataFrame) -> DataFrame:
     """For users with more than five deposits, when they made their first and their sixth."""
     sixth = FREQUENT_DEPOSITS + 1
-    instants = deposits.groupBy("user_id", "event_timestamp").count()
-    totals = instants.groupBy("user_id").agg(
-        F.min("event_timestamp").alias("first_deposit"), F.sum("count").alias("qty_deposits")
+    totals = deposits.groupBy("user_id").agg(
+        F.min("event_timestamp").alias("first_deposit"), F.count("*").alias("qty_deposits")
     )
-    so_far = F.sum("count").over(Window.partitionBy("user_id").orderBy("event_timestamp"))
     passed = (
-        top_rows(instants, ["user_id"], "event_timestamp", sixth, "position")
-        .withColumn("so_far", so_far)
-        .where(F.col("so_far") >= sixth)
-        .groupBy("user_id")
-        .agg(F.min("event_timestamp").alias("sixth_deposit"))
+        top_rows(deposits, ["user_id"], "event_timestamp", sixth, "position")
+        .where(F.col("position") == sixth)
+        .select("user_id", F.col("event_timestamp").alias("sixth_deposit"))
     )
     return totals.join(passed, "user_id").select(
         "user_id", "first_deposit", "sixth_deposit", "qty_deposits"

@@ -41,6 +41,7 @@ _ARGUMENTS = {
     "report": {**_ONE_OF, "choices": list(catalog.REPORTS)},
     "dates": {**_DAY, "nargs": "*", "help": "the report's day or range, if it has one"},
     "--extracts": {"help": "read these Parquet extracts instead of the lake"},
+    "--earlier": {"metavar": "EXTRACTS", "help": "the extracts that the tables were loaded from"},
     "--csv": {"metavar": "FOLDER", "help": "compare with these CSV tables instead"},
     "--tables": {**_ONE_OF, "nargs": "+", "choices": _STAR_TABLES, "default": list(_STAR_TABLES)},
     "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
@@ -48,6 +49,7 @@ _ARGUMENTS = {
     "--last": {**_DAY, "required": True, "help": "last day, included"},
     "--day": {**_DAY, "required": True, "help": "the day"},
     "--since": {**_DAY, "default": date.min, "help": "first day (default: all earlier days)"},
+    "--days-per-load": {"type": int, "default": 1, "metavar": "N", "help": "days loaded at once"},
     "--threshold": {"type": int, "default": questions.FREQUENT_DEPOSITS, "help": "deposit count"},
     "--user": {"help": "a single user id"},
     "--every": {"help": "keep running at an interval such as '10 minutes'"},
@@ -74,10 +76,10 @@ def _etl(lake: Lake, args: Namespace) -> None:
     runs.run_etl(lake, _exports(lake, args), args.first, args.last)
 
 
-@_command("ingest", "landing", "--multiline")
+@_command("ingest", "landing", "--multiline", "--since")
 def _ingest(lake: Lake, args: Namespace) -> None:
     """Split the CSV exports into the raw layer."""
-    ingest.ingest_exports(lake, _exports(lake, args))
+    ingest.ingest_exports(lake, _exports(lake, args), Days.since(args.since))
 
 
 @_command("clean", "--extracts", "--first", "--last")
@@ -98,10 +100,10 @@ def _load_day(lake: Lake, args: Namespace) -> None:
     runs.load_day(lake, _raw(lake, args), args.day)
 
 
-@_command("catch-up", "--extracts", "--first", "--last")
+@_command("catch-up", "--extracts", "--first", "--last", "--days-per-load")
 def _catch_up(lake: Lake, args: Namespace) -> None:
-    """Load a range day by day, resuming at its first unfinished day."""
-    runs.run_daily_loads(lake, _raw(lake, args), args.first, args.last)
+    """Load a range day by day or in pieces, resuming at its first unfinished day."""
+    runs.run_daily_loads(lake, _raw(lake, args), args.first, args.last, args.days_per_load)
 
 
 @_command("apply-batch", "extracts", "--day")
@@ -154,11 +156,12 @@ def _stream_ingest(lake: Lake, args: Namespace) -> None:
     await_all(stream_ingest(lake, _feed(lake, args)))
 
 
-@_command("stream-tables", "inbox", "--tables", "--every")
+@_command("stream-tables", "inbox", "--tables", "--earlier", "--every")
 def _stream_tables(lake: Lake, args: Namespace) -> None:
     """Keep the star schema, or some of its tables, current from arriving rows."""
     targets = {_STAR_TABLES[name] for name in args.tables}
-    await_all([stream_tables(lake, _feed(lake, args), targets)])
+    earlier = Extracts(lake.spark, args.earlier) if args.earlier else None
+    await_all([stream_tables(lake, _feed(lake, args), targets, earlier=earlier)])
 
 
 @_command("stream-alerts", "inbox", "--threshold", "--every")

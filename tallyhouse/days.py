@@ -82,6 +82,11 @@ class Days:
         """The latest day; `date.min` if there is none."""
         return self.spans[-1][1] if self.spans else date.min
 
+    @property
+    def is_single(self) -> bool:
+        """Whether this is exactly one day."""
+        return self.first == self.last
+
     def from_month_starts(self) -> Days:
         """These days, with every span drawn back to the first of its month."""
         return self._joined((first.replace(day=1), last) for first, last in self.spans)

@@ -50,7 +50,7 @@ def parse_integer(text: Column, kind: str = "bigint") -> Column:
 def parse_amount(text: Column) -> Column:
     """A decimal number with optional sign and exponent, rounded half up to eight places."""
     # Rescaling a value such as 1e-999999999 would stall the task, so it is made zero first.
-    rounds_to_zero = F.lower(text).contains("e") & (F.abs(text.try_cast("double")) < 1e-10)
+    rounds_to_zero = text.rlike("[eE]") & (F.abs(text.try_cast("double")) < 1e-10)
     return F.when(text.rlike(_NUMBER), F.when(rounds_to_zero, "0").otherwise(text).try_cast(AMOUNT))
 
 

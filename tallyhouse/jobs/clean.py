@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.operators.cleaning import clean
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import union_all, union_tables
 from tallyhouse.operators.rejects import rejected_lines, rejected_rows
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Extracts
@@ -23,7 +24,6 @@ from tallyhouse.tables import (
     Table,
     TableSource,
 )
-from tallyhouse.views import read_tables
 
 
 def clean_tables(lake: Lake, raw: TableSource, days: Days = ALL_DAYS) -> None:
@@ -49,13 +49,13 @@ def clean_table(lake: Lake, raw: TableSource, table: Table, days: Days = ALL_DAY
 
 def quarantine_rows(lake: Lake, extracts: Extracts) -> None:
     """Store every dated row of the extracts that cleaning drops, with the reason."""
-    rejected = rejected_rows(read_tables(extracts, DATED_SOURCES))
+    rejected = _for_tables(lake, DATED_SOURCES, lambda t: rejected_rows(extracts.read(t), t))
     lake.quarantine.whole(REJECTED_ROWS).replace(rejected)
 
 
 def quarantine_lines(lake: Lake, lines: DataFrame) -> None:
     """Store every line of a table of export lines that cleaning drops, with the reason."""
-    rejected = rejected_lines({table: split_lines(lines, table) for table in SOURCE_TABLES})
+    rejected = _for_tables(lake, SOURCE_TABLES, lambda t: rejected_lines(split_lines(lines, t), t))
     unknown = lines.where(~F.col("table_name").isin([table.name for table in SOURCE_TABLES]))
     parts = [rejected, unknown.withColumn("reason", F.lit("malformed"))]
     lake.quarantine.whole(REJECTED_LINES).replace(union_all(parts))
@@ -63,5 +63,12 @@ def quarantine_lines(lake: Lake, lines: DataFrame) -> None:
 
 def quarantine_exports(lake: Lake, exports: Exports) -> None:
     """Store every record of the CSV export files that cleaning drops, with the reason."""
-    rejected = rejected_lines({table: exports.scan(table) for table in SOURCE_TABLES})
+    rejected = _for_tables(lake, SOURCE_TABLES, lambda t: rejected_lines(exports.scan(t), t))
     lake.quarantine.whole(REJECTED_LINES).replace(rejected)
+
+
+def _for_tables(
+    lake: Lake, tables: Sequence[Table], build: Callable[[Table], DataFrame]
+) -> DataFrame:
+    frames = run_together(lake.spark, (partial(build, table) for table in tables))
+    return union_tables(dict(zip(tables, frames)))

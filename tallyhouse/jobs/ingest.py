@@ -4,24 +4,26 @@ from __future__ import annotations
 
 from functools import partial
 
+from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.session import run_together
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import Exports
 from tallyhouse.tables import SOURCE_TABLES, Table
 
 
-def ingest_exports(lake: Lake, exports: Exports) -> None:
-    """Ingest all five exports."""
-    run_together(lake.spark, (partial(ingest_export, lake, exports, t) for t in SOURCE_TABLES))
+def ingest_exports(lake: Lake, exports: Exports, days: Days = ALL_DAYS) -> None:
+    """Ingest `days` of all five exports."""
+    steps = (partial(ingest_export, lake, exports, table, days) for table in SOURCE_TABLES)
+    run_together(lake.spark, steps)
 
 
-def ingest_export(lake: Lake, exports: Exports, table: Table) -> None:
+def ingest_export(lake: Lake, exports: Exports, table: Table, days: Days = ALL_DAYS) -> None:
     """Store an export's records as text, with their file order, under the day of their time.
 
     Each day in the export replaces that raw day, so a rerun doubles nothing. Only malformed lines
     and records without a valid time are left out. The roster has no days and is stored whole.
     """
     if table.day_column:
-        lake.raw.daily(table).write(exports.read(table))
+        lake.raw.daily(table).write(exports.read(table, days))
     else:
         lake.raw.whole(table).replace(exports.read(table))

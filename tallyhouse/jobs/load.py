@@ -63,23 +63,19 @@ def import_star_schema(lake: Lake, curated: TableSource) -> None:
 
 def load_dim_user(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
     """Upsert the last logins of `days`: a day's increment, or the whole roster for a range."""
-    build = dim_user_increment if days.first == days.last else dim_user
+    build = dim_user_increment if days.is_single else dim_user
     increment = build(*read_tables(trusted, (ROSTER, EVENT), days).values())
     lake.curated.whole(DIM_USER).merge(increment, merge_last_logins)
 
 
 def load_deposits(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
     """Replace `days` of the deposit fact. A loaded id leaves any other day, even a later one."""
-    fact = lake.curated.daily(FACT_DEPOSIT)
-    fact.replace(transaction_fact(trusted.read(DEPOSIT, days)), days)
-    _evict_moved_ids(fact, days)
+    _load_transactions(lake.curated.daily(FACT_DEPOSIT), trusted.read(DEPOSIT, days), days)
 
 
 def load_withdrawals(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
     """Replace `days` of the withdrawal fact. A loaded id leaves any other day, even a later one."""
-    fact = lake.curated.daily(FACT_WITHDRAWAL)
-    fact.replace(transaction_fact(trusted.read(WITHDRAWAL, days)), days)
-    _evict_moved_ids(fact, days)
+    _load_transactions(lake.curated.daily(FACT_WITHDRAWAL), trusted.read(WITHDRAWAL, days), days)
 
 
 def load_snapshot(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
@@ -136,6 +132,12 @@ def _levels_in_step(lake: Lake) -> Location:
     return lake.curated.folder / "_levels_in_step"
 
 
+def _load_transactions(fact: DailyTable, trusted_rows: DataFrame, days: Days) -> None:
+    # Cleaning has left one row per id and day, so a single day needs no shuffle by id.
+    fact.replace(trusted_rows if days.is_single else transaction_fact(trusted_rows), days)
+    _evict_moved_ids(fact, days)
+
+
 def _evict_moved_ids(fact: DailyTable, days: Days) -> None:
     """Remove the ids stored in `days` from all other days.
 

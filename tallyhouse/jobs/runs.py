@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from itertools import batched
 
 from tallyhouse.days import NO_DAYS, Days
 from tallyhouse.jobs.clean import clean_tables
@@ -37,16 +38,19 @@ def load_day(lake: Lake, raw: TableSource, day: date) -> None:
     load_days(lake, raw, Days.on(day))
 
 
-def run_daily_loads(lake: Lake, raw: TableSource, first: date, last: date) -> Days:
-    """Load a range day by day, from its first unfinished day on, and return the days loaded.
+def run_daily_loads(
+    lake: Lake, raw: TableSource, first: date, last: date, days_per_load: int = 1
+) -> Days:
+    """Load a range in ascending order, from its first unfinished day, and return the days loaded.
 
     After a stop, call it again with the same range. Days after the unfinished one are loaded too,
     finished or not, because an id that occurs on several days stays with the one loaded last.
+    With more `days_per_load`, this is a backfill in pieces that need not start over if it fails.
     """
     unfinished = Days.between(first, last) - loaded_days(lake)
     remaining = Days.between(unfinished.first, last) if unfinished else NO_DAYS
-    for day in remaining:
-        load_day(lake, raw, day)
+    for piece in batched(remaining, days_per_load):
+        load_days(lake, raw, Days.of(piece))
     return remaining
 
 

@@ -35,6 +35,8 @@ def _fit_centres(points: DataFrame, clusters: int) -> list[list[float]]:
     if len(few) <= clusters:
         return [row["point"].tolist() for row in few]
     kmeans = KMeans(k=clusters, featuresCol="point", weightCol="count", maxIter=100, tol=1e-3)
+    # The default start prefers far-off points, and would spend a cluster on one automated user.
+    kmeans.setInitMode("random")
     # A start can leave a cluster without users, in which case another is tried.
     for seed in _SEEDS:
         model = kmeans.setSeed(seed).fit(points)

@@ -24,6 +24,8 @@ SIGNALS = ("amount", "funding", "interface", "login")
 
 # A floor on the variance of logarithms, or a standing order would make any other amount extreme.
 _MIN_VARIANCE = 0.25
+# Real behaviour has heavier tails than a normal distribution, however much of it has been seen.
+_MAX_FREEDOM = 30
 _TRAITS = ("currency", "interface", "login_kind")
 # Each measured quantity, and the traits within which it is comparable.
 _QUANTITIES = {"size": ("currency",), "wait": ()}
@@ -125,18 +127,19 @@ def _rarity(trait: str) -> Column:
 
 
 def _deviation(quantity: str) -> Column:
-    """Half the squared z-score of a quantity; zero if it is null or has nothing to compare with."""
-    value = F.col(quantity)
+    """The surprise of a quantity under a Student's t distribution fitted to the usual values.
+
+    With many values that is half the squared z-score. The fewer there are, the less any distance
+    proves. It is zero if the quantity is null or has nothing to be compared with.
+    """
     user, segment = (_other_sums(owner, quantity) for owner in ("of_user_id", "of_segment"))
-    mean, mean_square = (
-        (user[power] + PRIOR_WEIGHT * F.try_divide(segment[power], segment[0]))
-        / (user[0] + PRIOR_WEIGHT)
-        for power in (1, 2)
-    )
-    variance = F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE))
-    # A mean of few values is itself uncertain, which widens what counts as usual.
-    widened = variance * (1 + F.try_divide(F.lit(PRIOR_WEIGHT), segment[0]))
-    return F.coalesce(F.pow(value - mean, 2) / widened / 2, F.lit(0.0))
+    segment_weight = PRIOR_WEIGHT / F.greatest(segment[0], F.lit(PRIOR_WEIGHT))
+    count, first, second = (own + segment_weight * other for own, other in zip(user, segment))
+    mean = F.try_divide(first, count)
+    variance = F.greatest(F.try_divide(second, count) - mean * mean, F.lit(_MIN_VARIANCE))
+    freedom = F.least(F.greatest(user[0], segment[0], F.lit(1)), F.lit(_MAX_FREEDOM))
+    z_squared = F.pow(F.col(quantity) - mean, 2) / variance
+    return F.coalesce((freedom + 1) / 2 * F.log1p(z_squared / freedom), F.lit(0.0))
 
 
 def _other_sums(habits: str, quantity: str) -> Sequence[Column]:

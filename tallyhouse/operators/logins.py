@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import LOGIN_EVENTS, is_event
-from tallyhouse.functions.times import seconds_between
+from tallyhouse.functions.times import month_of, seconds_between
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import group_for_join, salted_join
 
-_INSTANT = ("user_id", "event_date", "event_timestamp")
+_INSTANT = ("user_id", "event_timestamp")
+_USER_MONTH = ["user_id", "month"]
 
 
 def with_last_login(
@@ -22,8 +23,8 @@ def with_last_login(
 
     A login counts if it lies at or before the row's time, however long ago; within one second the
     later delivery wins. Rows are never paired with all of a user's logins. Both are reduced to one
-    timeline of seconds, which is scanned a day at a time, and each day starts from the last login
-    of earlier days. No window holds more than the seconds of a day or the days of the calendar.
+    timeline of seconds, which is scanned a month at a time, and each month starts from the last
+    login of earlier months. However busy a user is, no window holds more than a month's seconds.
     """
     names = F.lit(list(login_events))
     # Names travel as numbers, which lets Spark aggregate by hash instead of by sorting.
@@ -34,7 +35,7 @@ def with_last_login(
         F.max_by("name", "seq").alias("name"), F.count_if(F.isnull("name")).alias("count")
     )
     found = F.col("found")
-    answers = _last_logins(seconds).select(
+    answers = _last_logins(seconds.withColumn("month", month_of("event_timestamp"))).select(
         *_INSTANT,
         "count",
         found["event_timestamp"].alias("login_time"),
@@ -47,27 +48,25 @@ def with_last_login(
 
 def _last_logins(seconds: DataFrame) -> DataFrame:
     """The seconds that have rows to answer, each with the latest login so far as `found`."""
-    user_day = ["user_id", "event_date"]
     login_time = F.when(F.isnotnull("name"), F.col("event_timestamp"))
     login = F.when(F.isnotnull("name"), F.struct("event_timestamp", "name"))
-    latest_login = F.last(login, ignorenulls=True)
-    by_day = Window.partitionBy("user_id").orderBy("event_date")
-    by_second = Window.partitionBy(*user_day).orderBy("event_timestamp")
-    before_day = (
-        seconds.groupBy(*user_day)
+    latest_login, start = F.last(login, ignorenulls=True), Window.unboundedPreceding
+    earlier_months = Window.partitionBy("user_id").orderBy("month").rowsBetween(start, -1)
+    month_so_far = Window.partitionBy(_USER_MONTH).orderBy("event_timestamp").rowsBetween(start, 0)
+    before_month = (
+        seconds.groupBy(_USER_MONTH)
         .agg(
             F.max(login_time).alias("event_timestamp"),
             F.max_by("name", login_time).alias("name"),
             F.sum("count").alias("count"),
         )
-        .withColumn("before", latest_login.over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
-        .where(F.col("count") > 0)
-        .select(*user_day, "before")
+        .withColumn("before", latest_login.over(earlier_months))
+        .where("count > 0")
+        .select(*_USER_MONTH, "before")
     )
-    today = latest_login.over(by_second.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        seconds.withColumn("today", today)
-        .where(F.col("count") > 0)
-        .join(before_day, user_day)
-        .withColumn("found", F.coalesce("today", "before"))
+        seconds.withColumn("this_month", latest_login.over(month_so_far))
+        .where("count > 0")
+        .join(before_month, _USER_MONTH)
+        .withColumn("found", F.coalesce("this_month", "before"))
     )

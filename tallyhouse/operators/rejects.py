@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import has_key, typed_rows
-from tallyhouse.operators.frames import union_tables
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import group_for_join, salted_join
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import Table
 
-_VERDICTS = ("lacks_time", "has_key", "bad_field", "copy_key")
+_VERDICTS = ("lacks_time", "has_key", "bad_field")
 
 _ROW_REASON = """
     CASE
@@ -34,64 +31,51 @@ _LINE_REASON = """
 """
 
 
-def rejected_rows(raw: Mapping[Table, DataFrame]) -> DataFrame:
-    """The raw rows that cleaning drops, in full, with `table_name` and the first `reason` for it.
+def rejected_rows(raw: DataFrame, table: Table) -> DataFrame:
+    """The typed raw rows that cleaning drops, in full, with the first `reason` that applies.
 
     A row that lost to a later copy of its key names that copy's `seq` in `superseded_by`.
     """
-    judged = union_tables({table: _judge(rows, table) for table, rows in raw.items()})
-    return _dropped(judged).withColumn("reason", F.expr(_ROW_REASON)).drop(*_VERDICTS)
+    dropped = _dropped(_judge(raw, table), table)
+    return dropped.withColumn("reason", F.expr(_ROW_REASON)).drop(*_VERDICTS)
 
 
-def rejected_lines(exports: Mapping[Table, DataFrame]) -> DataFrame:
-    """The export lines that cleaning drops, with `table_name` and the first `reason` for it.
+def rejected_lines(export: DataFrame, table: Table) -> DataFrame:
+    """The lines of an export that cleaning drops, with the first `reason` that applies.
 
     A line dropped for a `bad_value` names the first such column in `bad_field`. The lines are
     needed twice and parsing is most of the cost, so their verdicts are kept in scratch space.
     """
-    judged = union_tables({table: _judge_lines(lines, table) for table, lines in exports.items()})
-    return (
-        _dropped(materialize(judged, "judged-lines"))
-        .withColumn("reason", F.expr(_LINE_REASON))
-        .withColumn("bad_field", F.expr("IF(reason = 'bad_value', bad_field, NULL)"))
-        .select("seq", "table_name", "line", "reason", "bad_field")
-    )
-
-
-def _judge_lines(export: DataFrame, table: Table) -> DataFrame:
     # The fields of a malformed line mean nothing, and must not supersede a good record.
     fields = (f"IF(malformed, NULL, {name}) AS {name}" for name in table.columns)
     judged = _judge(export.selectExpr("seq", "line", "malformed", *fields), table)
-    return judged.select("seq", "line", "malformed", *_VERDICTS)
+    verdicts = judged.select("seq", "line", "malformed", *table.key, *_VERDICTS)
+    return (
+        _dropped(materialize(verdicts, "judged-lines"), table)
+        .withColumn("reason", F.expr(_LINE_REASON))
+        .selectExpr("seq", "line", "reason", "IF(reason = 'bad_value', bad_field, NULL) bad_field")
+    )
 
 
 def _judge(raw: DataFrame, table: Table) -> DataFrame:
-    """Add what a row alone says about its fate, and the `copy_key` that it shares with its copies.
-
-    A row without a key is a copy of no other. Its own `seq` keeps all such rows from meeting in
-    one task.
-    """
-    copy_key = F.struct(
-        F.lit(table.name).alias("table_name"),
-        *table.key,
-        F.when(~has_key(table), F.col("seq")).alias("lone_seq"),
-    )
+    """Add what can be said about a row without looking at its copies."""
     lacks_time = F.isnull("event_timestamp") if table.day_column else F.lit(False)
-    verdicts = {"lacks_time": lacks_time, "has_key": has_key(table), "copy_key": copy_key}
-    return typed_rows(raw, table).withColumns(verdicts)
+    return typed_rows(raw, table).withColumns({"lacks_time": lacks_time, "has_key": has_key(table)})
 
 
-def _dropped(judged: DataFrame) -> DataFrame:
+def _dropped(judged: DataFrame, table: Table) -> DataFrame:
     """The rows without a key, with a bad field, or `superseded_by` a later copy."""
+    # A row without a key matches nothing. Its own `seq` keeps all such rows out of a single task.
+    rows = judged.withColumn("_apart", F.expr("IF(has_key, 0, seq)"))
+    keys = [*table.key, "_apart"]
     repeated_keys = (
-        judged.where("has_key")
-        .groupBy("copy_key")
+        group_for_join(rows.where("has_key"), keys)
         .agg(F.max("seq").alias("last_seq"), F.count("*").alias("count"))
         .where("count > 1")
     )
     return (
-        salted_join(judged, repeated_keys, ["copy_key"], "seq", "left")
+        salted_join(rows, repeated_keys, keys, "seq", "left")
         .withColumn("superseded_by", F.nullif("last_seq", "seq"))
         .where("NOT has_key OR superseded_by IS NOT NULL OR bad_field IS NOT NULL")
-        .drop("last_seq")
+        .drop("last_seq", "_apart")
     )

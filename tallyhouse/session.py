@@ -17,7 +17,7 @@ T = TypeVar("T")
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Writes count on adaptive execution to split a busy day, and joins to split a busy key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A daily load compiles more than the 100 classes that Spark keeps for reuse by default.

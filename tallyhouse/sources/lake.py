@@ -191,6 +191,10 @@ class Layer:
         """The storage of a table that is replaced as a whole."""
         return WholeTable(self.folder / table.name, self._layout(table))
 
+    def holds(self, table: Table) -> bool:
+        """Whether anything has been written to a table."""
+        return (self.folder / table.name).exists()
+
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The stored rows. A missing day is empty, but a missing whole table is an error."""
         if table.day_column is None:

@@ -12,7 +12,7 @@ from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.functions.times import month_of
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming.feed import stream_folder
-from tallyhouse.tables import Table, ddl
+from tallyhouse.tables import Table, TableSource, ddl
 
 _FOLDERS = ("table_name", "month")
 
@@ -24,22 +24,30 @@ class ArrivalLog:
     a folder per event month instead, and files are sorted by day so that a reader skips the rest.
 
     A batch that is replayed after a failure is logged again. That is harmless: both copies of a
-    row have the same `seq`, and cleaning keeps one.
+    row have the same `seq`, and cleaning keeps one. `earlier` serves the typed raw rows from before
+    the stream began, which are read along with the logged ones instead of being copied.
     """
 
-    def __init__(self, lake: Lake, stream_name: str):
+    def __init__(self, lake: Lake, stream_name: str, earlier: TableSource | None = None):
         self.spark = lake.spark
+        self._earlier = earlier
         self._folder = stream_folder(lake, stream_name) / "arrivals"
 
     def append(self, rows: DataFrame) -> None:
-        """Add the dated rows of any tables, tagged with their `table_name`, in one pass."""
+        """Add the dated rows of any tables, tagged with their `table_name`, without a shuffle."""
         dated = rows.where("event_date IS NOT NULL").withColumn("month", month_of("event_date"))
-        in_order = dated.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, "event_date")
+        in_order = dated.sortWithinPartitions(*_FOLDERS, "event_date")
         writer = in_order.drop("event_date").write.partitionBy(*_FOLDERS)
         writer.parquet(self._folder.path, mode="append")
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
-        """The rows received so far for `days`. No other month is listed."""
+        """The rows received so far for `days`. No other month of the log is listed."""
+        logged = self._logged(table, days)
+        if self._earlier is None:
+            return logged
+        return logged.unionByName(self._earlier.read(table, days).select(logged.columns))
+
+    def _logged(self, table: Table, days: Days) -> DataFrame:
         folder, wanted = self._folder / f"table_name={table.name}", days.from_month_starts()
         months = [month for month in folder.date_partitions("month") if month in wanted]
         if not months:

@@ -25,7 +25,7 @@ from tallyhouse.operators.merges import merge_last_logins, replace_keys
 from tallyhouse.session import run_together
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming.arrivals import ArrivalLog
-from tallyhouse.streaming.feed import Feed
+from tallyhouse.streaming.feed import Feed, stream_folder
 from tallyhouse.tables import ROSTER, SOURCES_OF, STAR_SCHEMA, USER_LEVEL, Table, TableSource
 from tallyhouse.views import CuratedView, Frames, TrustedView
 
@@ -35,20 +35,34 @@ def stream_tables(
     feed: Feed,
     targets: Collection[Table] = STAR_SCHEMA,
     users: TableSource | None = None,
+    earlier: TableSource | None = None,
 ) -> StreamingQuery:
     """Start one stream that keeps some or all tables of the star schema current.
 
-    It reads only the sources that its `targets` need, and logs each row once however many of them
-    use it. `users` serves the trusted roster, by default from the lake. The stream must be the
-    only writer of its tables, and must be fed their whole history.
+    It reads only the sources that its `targets` need, logs each row once however many of them use
+    it, and must be their only writer. `users` serves the trusted roster, by default from the lake.
+    To take over from a bulk load, pass the typed raw rows of that load as `earlier` on every start.
     """
     name = "-".join(sorted(target.name for target in targets))
+    _guard_loaded_rows(lake, name, targets, takes_over=earlier is not None)
     needed = {source for target in targets for source in SOURCES_OF[target]}
     rows = feed.rows(source for source in tables.DATED_SOURCES if source in needed)
-    updater = _Updater(lake, ArrivalLog(lake, name), targets, users or lake.trusted)
+    updater = _Updater(lake, ArrivalLog(lake, name, earlier), targets, users or lake.trusted)
     return feed.writer(rows, lake, name).foreachBatch(updater.apply).start()
 
 
+def _guard_loaded_rows(lake: Lake, name: str, targets: Collection[Table], takes_over: bool) -> None:
+    """Refuse to recompute stored tables from a log that lacks the rows they were loaded from."""
+    began_empty = stream_folder(lake, name) / "_began_empty"
+    if takes_over or began_empty.exists():
+        return
+    # Last logins are only ever merged, so nothing stored in that dimension can get lost.
+    stored = [t.name for t in targets if t != tables.DIM_USER and lake.curated.holds(t)]
+    if stored:
+        raise ValueError(f"To stream into {', '.join(stored)}, give the raw rows loaded earlier")
+    began_empty.write_text("")
+
+
 class _Updater:
     """Applies each batch of a stream to its tables."""
 

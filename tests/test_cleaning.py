@@ -23,7 +23,7 @@ def test_the_last_copy_of_a_day_wins_whatever_its_time(spark):
 def test_a_bad_last_copy_withdraws_its_key(spark):
     given = Given(spark, deposit=[{"id": 1}, {"id": 1, "currency": ""}, {"id": None}])
     assert values(given.trusted.read(DEPOSIT)) == []
-    rejected = rejected_rows({DEPOSIT: given.read(DEPOSIT)})
+    rejected = rejected_rows(given.read(DEPOSIT), DEPOSIT)
     assert values(rejected, "seq", "reason", "superseded_by", "currency") == [
         (1, "superseded", 2, "EUR"),
         (2, "missing_value", None, ""),
@@ -31,9 +31,10 @@ def test_a_bad_last_copy_withdraws_its_key(spark):
     ]
 
 
-def test_the_same_id_in_two_tables_is_no_copy(spark):
-    given = Given(spark, event=[{"id": 1}], deposit=[{"id": 1, "seq": 2}])
-    assert values(rejected_rows({table: given.read(table) for table in (EVENT, DEPOSIT)})) == []
+def test_rows_without_a_key_are_not_copies_of_each_other(spark):
+    raw = Given(spark, user_level=[{"user_id": "", "seq": 0}, {"user_id": ""}]).read(USER_LEVEL)
+    rejected = rejected_rows(raw, USER_LEVEL)
+    assert values(rejected, "reason", "superseded_by") == [("empty_key", None)] * 2
 
 
 def test_only_the_amount_may_be_missing(spark):

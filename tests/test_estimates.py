@@ -150,6 +150,15 @@ def test_lapse_without_any_history_is_even(spark):
     assert values(predict_lapse(snapshot, day(5))) == [("ann", 1, 0.5)]
 
 
+def scores_of(curated):
+    return score_withdrawals(
+        curated.read(tables.FACT_WITHDRAWAL),
+        curated.read(tables.FACT_DEPOSIT),
+        curated.trusted.read(tables.EVENT),
+        intervals_for(curated),
+    )
+
+
 def test_planted_anomalies_score_highest_for_their_reasons(spark):
     usual = [{"event_timestamp": at(n, "12:05:00"), "amount": 95 + n} for n in range(1, 21)]
     planted = {
@@ -165,16 +174,18 @@ def test_planted_anomalies_score_highest_for_their_reasons(spark):
         user_level=[{}],
         withdrawal=usual + [{"amount": 100, **record} for record in planted.values()],
     ).curated
-    scored = score_withdrawals(
-        curated.read(tables.FACT_WITHDRAWAL),
-        curated.read(tables.FACT_DEPOSIT),
-        curated.trusted.read(tables.EVENT),
-        intervals_for(curated),
-    )
-    highest = values(scored, "score", "id", "main_reason")[-len(planted) :]
+    highest = values(scores_of(curated), "score", "id", "main_reason")[-len(planted) :]
     assert {reason: n for _, n, reason in highest} == {r: row["id"] for r, row in planted.items()}
 
 
+def test_the_same_distance_proves_less_against_fewer_withdrawals(spark):
+    rare = [{"currency": "BTC", "amount": amount} for amount in (1000, 1)]
+    common = [{"amount": amount} for amount in [1000] + [1] * 20]
+    scored = scores_of(Given(spark, withdrawal=rare + common).curated).where("amount = 1000")
+    surprise = dict(values(scored, "currency", "amount_score"))
+    assert 0 < surprise["BTC"] < surprise["EUR"] / 4
+
+
 def test_every_withdrawal_gets_one_finite_score(spark, folder):
     scores = [f"{name}_score" for name in SIGNALS]
     rows = values(estimates.score_unusual_withdrawals(spark, folder), "id", "score", *scores)

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tallyhouse import Exports
+from tallyhouse import ALL_DAYS, Days, Exports
 from tallyhouse.jobs.clean import quarantine_exports
 from tallyhouse.jobs.ingest import ingest_export
 from tallyhouse.sources.landing import LINE_COLUMNS, records, split_lines
@@ -93,6 +93,13 @@ def test_ingest_keeps_text_and_repeats_and_doubles_nothing(spark, lake, tmp_path
     assert stored == [("007", day(1)), ("007", day(1)), ("x", day(2))]
 
 
+def test_ingesting_recent_days_leaves_the_earlier_ones(spark, lake, tmp_path):
+    for user, days in (("ann", ALL_DAYS), ("bob", Days.since(day(2)))):
+        land(tmp_path, [HEADER, *(f"{n},{day(n)},{user},login" for n in (1, 2))])
+        ingest_export(lake, Exports(spark, str(tmp_path)), EVENT, days)
+    assert values(lake.raw.read(EVENT), "id", "user_id") == [("1", "ann"), ("2", "bob")]
+
+
 def test_dropped_records_of_files_are_quarantined(spark, lake, tmp_path):
     for table in SOURCE_TABLES:
         land(tmp_path, [",".join(table.columns)], table=table)

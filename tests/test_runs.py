@@ -46,6 +46,11 @@ def test_a_backfill_in_two_pieces_and_its_rerun(lake, raw, expected):
     assert contents(lake.curated) == expected
 
 
+def test_a_range_can_be_loaded_several_days_at_a_time(lake, raw, expected):
+    assert runs.run_daily_loads(lake, raw, FIRST, LAST, days_per_load=2) == runs.loaded_days(lake)
+    assert contents(lake.curated) == expected
+
+
 def test_daily_loads_go_on_after_a_backfill_and_can_be_repeated(lake, raw, expected):
     runs.backfill(lake, raw, FIRST, day(1))
     assert runs.run_daily_loads(lake, raw, FIRST, LAST) == Days.on(LAST)

@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse import Days, Extracts, tables
+from tallyhouse import ALL_DAYS, Days, Extracts, tables
+from tallyhouse.jobs.runs import load_days
 from tallyhouse.sources.extracts import extract_columns
 from tallyhouse.sources.landing import LINE_COLUMNS, dated_records, read_lines, split_lines
 from tallyhouse.streaming.alerts import read_deposit_alerts, stream_deposit_alerts
@@ -63,6 +64,18 @@ def test_shuffled_and_replayed_batches_give_the_batch_result(spark, lake, feed,
     assert_same_but_for_later_logins(lake.curated, CuratedView(trusted))
 
 
+def test_a_stream_takes_over_from_a_bulk_load_only_with_its_rows(spark, lake, feed):
+    loaded = Given(spark, user_level=[{}], deposit=[{}, {}])
+    load_days(lake, loaded, ALL_DAYS)
+    correction = {"seq": 3, "id": 2, "amount": 5}
+    deliver(feed, DEPOSIT, completed([correction]))
+    await_all([stream_tables(lake, feed, earlier=loaded)])
+    expected = Given(spark, user_level=[{}], deposit=[{}, {}, correction])
+    assert contents(lake.curated) == contents(expected.curated)
+    with pytest.raises(ValueError, match="loaded earlier"):
+        stream_tables(lake, feed)
+
+
 def test_batches_with_nothing_for_a_table_leave_it_as_it_is(spark, lake, feed):
     given = Given(spark, user_level=[{}], deposit=[{}], event=[{"event_timestamp": None}])
     for table in (DEPOSIT, USER_LEVEL, EVENT):
