@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import tables
+from tallyhouse.days import Days
 from tallyhouse.functions.measures import total
+from tallyhouse.functions.times import day_literal
 from tallyhouse.operators.cleaning import has_key
 from tallyhouse.operators.frames import union_all, union_tables
 from tallyhouse.operators.levels import HOLDER, with_levels
@@ -106,6 +109,39 @@ def late_arrival_profile(raw: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
+def unusual_volumes(
+    sources: Mapping[Table, DataFrame], first: date, last: date, factor: int = 3, lookback: int = 14
+) -> DataFrame:
+    """The days of a range on which a table is `missing`, or `factor` times too `low` or `high`.
+
+    A load takes a missing or partial delivery for a quiet day, so only a comparison reveals it.
+    `usual_rows` is the median of the `lookback` days before, as far as they lie in the range.
+    """
+    calendar = F.explode(F.sequence(day_literal(first), day_literal(last))).alias("event_date")
+    padded = {
+        table: union_all(
+            [rows.selectExpr("event_date", "1 AS n"), rows.sparkSession.range(1).select(calendar)]
+        )
+        for table, rows in sources.items()
+    }
+    days_before = Window.partitionBy("table_name").orderBy("event_date").rowsBetween(-lookback, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    verdict = (
+        F.when(rows == 0, "missing")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+    )
+    return (
+        union_tables(padded)
+        .where(Days.between(first, last).covers("event_date"))
+        .groupBy("table_name", "event_date")
+        .agg(F.count("n").alias("row_count"))
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(days_before))
+        .withColumn("verdict", verdict)
+        .where("usual_rows > 0 AND verdict IS NOT NULL")
+    )
+
+
 def profile_columns(raw: Mapping[Table, DataFrame]) -> DataFrame:
     """Missing values, exact distinct values and the longest text of every declared column."""
     return union_tables({table: _profile(rows, table) for table, rows in raw.items()})

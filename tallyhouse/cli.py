@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
@@ -184,6 +185,11 @@ def _report(lake: Lake, args: Namespace) -> DataFrame:
     query = catalog.REPORTS[args.report]
     if query in catalog.ON_EXTRACTS_ONLY and not args.extracts:
         raise SystemExit(f"{args.report} needs --extracts")
+    if not args.extracts and not lake.curated.folder.exists():
+        raise SystemExit(f"Nothing has been loaded into {lake.root.path}")
+    _spark, _source, *dates = signature(query).parameters
+    if len(args.dates) not in (0, len(dates)):
+        raise SystemExit(f"{args.report} takes {' and '.join(dates) or 'no dates'}")
     return query(lake.spark, args.extracts or lake.root.path, *args.dates)
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import tables
 from tallyhouse.analytics import audits, integrity
-from tallyhouse.plans.inputs import curated_view, trusted_view
+from tallyhouse.days import Days
+from tallyhouse.plans.inputs import FIRST_DAY, LAST_DAY, curated_view, trusted_view
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.views import Layers, read_tables, source_transactions
 
@@ -28,6 +31,15 @@ def conflicting_level_records(spark: SparkSession, source_dir: str) -> DataFrame
     return audits.conflicting_level_records(Extracts(spark, source_dir).read(tables.USER_LEVEL))
 
 
+def unusual_daily_volumes(
+    spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
+    """The days on which a source has no trusted rows, or far fewer or more than usual."""
+    days = Days.between(first, last)
+    trusted = read_tables(trusted_view(spark, source_dir), tables.DATED_SOURCES, days)
+    return audits.unusual_volumes(trusted, first, last)
+
+
 def ids_on_several_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids that survive cleaning on more than one day."""
     with_ids = (tables.EVENT, tables.DEPOSIT, tables.WITHDRAWAL)

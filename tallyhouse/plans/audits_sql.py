@@ -37,6 +37,27 @@ CONFLICTING_LEVEL_RECORDS = """
     GROUP BY ALL HAVING count(DISTINCT level) > 1
 """
 
+UNUSUAL_DAILY_VOLUMES = over_extracts("""
+    WITH counts AS (
+        SELECT table_name, event_date, count(seq) AS row_count
+        FROM (
+            SELECT unnest(['event', 'deposit', 'withdrawal', 'user_level']) AS table_name,
+                generate_series::DATE AS event_date
+            FROM generate_series(DATE '2020-01-01', DATE '2023-08-23', INTERVAL 1 DAY))
+        LEFT JOIN trusted_rows USING (table_name, event_date)
+        GROUP BY ALL)
+    SELECT *,
+        CASE
+            WHEN row_count = 0 THEN 'missing' WHEN row_count < usual_rows THEN 'low' ELSE 'high'
+        END AS verdict
+    FROM (
+        SELECT day.*, median(earlier.row_count) AS usual_rows
+        FROM counts day JOIN counts earlier ON earlier.table_name = day.table_name
+            AND day.event_date - earlier.event_date BETWEEN 1 AND 14
+        GROUP BY ALL)
+    WHERE usual_rows > 0 AND (row_count * 3 < usual_rows OR row_count > usual_rows * 3)
+""")
+
 IDS_ON_SEVERAL_DAYS = over_extracts("""
     SELECT table_name, id, count(DISTINCT event_date) AS day_count, min(event_date) AS first_date,
         max(event_date) AS last_date, count(DISTINCT user_id) AS user_count

@@ -20,6 +20,7 @@ ON_ANY_SOURCE = (
     reports.rolling_active_users,
     reports.deposit_cohort_retention,
     reports.login_to_deposit_funnel,
+    audits.unusual_daily_volumes,
     audits.ids_on_several_days,
     audits.users_missing_from_roster,
     audits.reconcile_layers,

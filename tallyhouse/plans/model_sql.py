@@ -20,7 +20,8 @@ split_lines AS (
         [CASE WHEN v NOT IN ('', 'NA', 'NULL', 'NaN') THEN v END
          FOR v IN [CASE WHEN q LIKE '"%' THEN replace(q[2:-2], '""', '"') ELSE q END
                    FOR q IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]] AS f
-    FROM landing_lines WHERE line <> ''
+    FROM landing_lines
+    WHERE line <> '' AND regexp_full_match(line || ',', '(("([^"]|"")*"|[^",\r\n][^,\r\n]*)?,)*')
 ),
 text_records AS (
     SELECT seq, table_name, f[1] AS user_id

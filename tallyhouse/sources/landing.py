@@ -28,6 +28,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+|)'
+# A line that is one whole record: not empty, with every quoted field closed where it ends.
+WHOLE_RECORD = rf"\A(?!\z){_FIELD}(?:,{_FIELD})*+\z"
 
 _UNPARSED = "_unparsed"
 # With column pruning, the parser would not notice a line that has too many or too few fields.
@@ -97,7 +100,7 @@ def split_lines(lines: DataFrame, table: Table) -> DataFrame:
     return parsed.select("seq", "line", "record.*").select(
         "seq",
         "line",
-        (F.col(_UNPARSED).isNotNull() | (F.col("line") == "")).alias("malformed"),
+        (F.col(_UNPARSED).isNotNull() | ~F.col("line").rlike(WHOLE_RECORD)).alias("malformed"),
         *_fields(table),
     )
 

@@ -75,6 +75,7 @@ def awkward_lines(count, seed=0):
         for record in awkward_records(table, count, seed):
             fields = [_field(record[name], rng) for name in table.columns]
             shapes = [fields] * 30 + [fields[:-1], [*fields, ""], [], list(table.columns)]
+            shapes.append([*fields[:-1], '"cut sho'])
             lines.append((table.name, ",".join(rng.choice(shapes))))
     return [dict(zip(LINE_COLUMNS, (3 * n, *line))) for n, line in enumerate(lines)]
 

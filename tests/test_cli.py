@@ -89,9 +89,17 @@ def test_a_stream_keeps_only_the_named_tables(run, lake, tmp_path):
     assert lake.curated.folder.children() == ["deposit"]
 
 
-def test_a_report_on_raw_rows_asks_for_extracts(run):
-    with pytest.raises(SystemExit, match="needs --extracts"):
-        run("report", "late_arrival_profile")
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        (["late_arrival_profile"], "needs --extracts"),
+        (["top_depositors"], "Nothing has been loaded"),
+        (["segment_population_by_day", day(1), "--extracts", "somewhere"], "takes first and last"),
+    ],
+)
+def test_a_report_says_what_it_lacks(run, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run("report", *arguments)
 
 
 def test_a_malformed_day_is_refused_before_anything_runs(run, lake):

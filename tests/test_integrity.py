@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse import tables
-from tallyhouse.analytics.audits import differences
+from tallyhouse.analytics.audits import differences, unusual_volumes
 from tallyhouse.analytics.integrity import check_star_schema
 from tallyhouse.views import read_tables
 from tests.support import Given, at, day, frame, values
@@ -47,3 +47,15 @@ def test_differences_are_counted_on_their_days(spark):
         ("deposit", "2023-01-01", 0, 1, 1),
         ("deposit", "2023-01-02", 1, 0, 0),
     ]
+
+
+def test_missing_partial_and_doubled_up_days_stand_out(spark):
+    sizes = {1: 4, 2: 4, 3: 4, 4: 0, 5: 4, 6: 1, 7: 13, 8: 5}
+    events = [{"event_timestamp": at(n)} for n, size in sizes.items() for _ in range(size)]
+    sources = read_tables(Given(spark, event=events), [tables.EVENT])
+    assert values(unusual_volumes(sources, day(1), day(9)), "event_date", "verdict") == [
+        (day(4), "missing"),
+        (day(6), "low"),
+        (day(7), "high"),
+        (day(9), "missing"),
+    ]

@@ -65,6 +65,15 @@ def test_tables_answer_to_their_names_in_sql(spark):
     assert values(spark.sql(idle)) == [("bob",)]
 
 
+def test_hand_written_sql_can_compare_days_and_times_with_text(spark):
+    deposits = [{"event_timestamp": at(1, "00:00:00")}, {}]
+    publish.register_views(spark, Given(spark, deposit=deposits, user_level=[{}]).curated)
+    at_midnight = "SELECT id FROM deposit WHERE event_timestamp = '2023-01-01'"
+    assert values(spark.sql(at_midnight)) == [(1,)]
+    that_day = "SELECT total_deposit_amount FROM daily_stats WHERE date = '2023-01-01'"
+    assert values(spark.sql(that_day)) == [(20,)]
+
+
 def test_sketches_of_single_days_are_replaced_and_combine(spark, lake):
     first = [{"event_timestamp": at(n)} for n in (1, 2, 3)]
     publish.publish_active_user_sketches(lake, Given(spark, event=first).curated)
