@@ -14,7 +14,6 @@ from tallyhouse.functions.measures import total
 from tallyhouse.functions.times import day_literal
 from tallyhouse.operators.cleaning import has_key
 from tallyhouse.operators.frames import union_all, union_tables
-from tallyhouse.operators.levels import HOLDER, with_levels
 from tallyhouse.operators.merges import changed_rows
 from tallyhouse.tables import TEXT, TOTAL, USER_LEVEL, Table
 
@@ -221,8 +220,8 @@ def reconcile_layers(roster: DataFrame, transactions: DataFrame, levels: DataFra
     The fact loses ids that recur on a later day, the snapshot loses users off the roster, and the
     stats lose users without a level while counting the others once per jurisdiction.
     """
-    held_since = levels.groupBy(*HOLDER).agg(
-        F.min("event_date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to")
+    held = levels.groupBy(F.col("user_id").alias("holder"), "jurisdiction").agg(
+        F.min("event_date").alias("since")
     )
     last_day = F.max("date").over(Window.partitionBy("id", "kind"))
     counts = (
@@ -232,7 +231,7 @@ def reconcile_layers(roster: DataFrame, transactions: DataFrame, levels: DataFra
     )
     rows, jurisdictions = F.col("count"), F.col("jurisdictions")
     return (
-        with_levels(counts, held_since, "left")
+        counts.join(held, F.expr("user_id = holder AND date >= since"), "left")
         .groupBy(*counts.columns)
         .agg(F.count("jurisdiction").alias("jurisdictions"))
         .join(roster.select("user_id", F.lit(True).alias("listed")), "user_id", "left")

@@ -94,12 +94,15 @@ def refresh_transactions(
     days = delivery.days(source)
     if not days:
         return
-    ids = delivery.rows(source).select("id").distinct()
-    lookup = IdLookup(ids)
-    days |= Days.found_in(lookup.rows_in(trusted.read(source, ~days)), "event_date")
-    rows = transaction_fact(lookup.rows_in(trusted.read(source, days)))
     fact = lake.curated.daily(TRANSACTION_FACTS[source])
-    fact.rewrite(days, lambda stored: replace_keys(stored, ids, rows))
+    ids = delivery.rows(source).select("id").distinct().persist()
+    try:
+        lookup = IdLookup(ids)
+        days |= Days.found_in(lookup.rows_in(trusted.read(source, ~days)), "event_date")
+        rows = transaction_fact(lookup.rows_in(trusted.read(source, days)))
+        fact.rewrite(days, lambda stored: replace_keys(stored, ids, rows))
+    finally:
+        ids.unpersist()
 
 
 def restate_daily_stats(lake: Lake, extracts: Extracts, batch_date: date) -> DataFrame:

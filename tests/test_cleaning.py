@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse import Days, Extracts
+from tallyhouse import Days, Extracts, Frames
 from tallyhouse.jobs.clean import clean_table
 from tallyhouse.operators.cleaning import clean
 from tallyhouse.operators.rejects import rejected_rows
@@ -64,6 +64,17 @@ def test_text_is_compared_by_value_and_a_bad_value_costs_only_its_row(spark):
     ]
 
 
+def test_frames_of_another_system_are_converted_to_the_declared_types(spark):
+    rows = spark.sql("""
+        SELECT 1L seq, 7 id, TIMESTAMP'2023-01-01 23:30:00.5' event_timestamp, 42 user_id,
+            1e7 amount, 'EUR' currency, 'completed' tx_status""")
+    trusted = clean(Frames(spark, {DEPOSIT: rows}).read(DEPOSIT, Days.on(day(1))), DEPOSIT)
+    assert dict(trusted.dtypes) == DEPOSIT.sequenced().stored_columns
+    assert values(trusted, "event_timestamp", "user_id", "amount") == [
+        (at(1, "23:30:00"), "42", 10_000_000)
+    ]
+
+
 def test_the_roster_keeps_distinct_spellings(spark):
     ids = frame(spark, ROSTER.columns, [("a",), ("a",), ("A",), (" ",), ("",), (None,)])
     assert values(clean(ids, ROSTER), "user_id") == [(" ",), ("A",), ("a",)]

@@ -91,6 +91,13 @@ def test_a_question_about_one_day_filters_and_prunes_at_the_scan(unbroadcast, aw
     assert "amount" not in plan
 
 
+def test_a_hot_id_is_thinned_out_before_it_is_looked_up(unbroadcast, awkward_dir):
+    trusted = TrustedView(Extracts(unbroadcast, awkward_dir)).read(tables.DEPOSIT)
+    plan = plan_of(joins.IdLookup(unbroadcast.range(5)).rows_in(trusted))
+    next_to_scan = plan.partition("FileScan")[0].rpartition("Exchange")[2]
+    assert "WindowGroupLimit" in next_to_scan
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")

@@ -54,13 +54,36 @@ def starter(target, lake, feed, users):
     return lambda: await_all([stream_tables(lake, feed, [target], users)])
 
 
-def test_shuffled_and_replayed_batches_give_the_batch_result(spark, lake, feed, awkward_dir):
-    trusted = TrustedView(Extracts(spark, awkward_dir))
+def replay_shuffled(lake, feed, targets, users):
     for part in range(2):
         for table in DATED_SOURCES:
             deliver(feed, table, awkward_records(table, 300)[part::2])
-        await_all([stream_tables(lake, feed, users=trusted)])
+        await_all([stream_tables(lake, feed, targets, users)])
         forget_last_commits(lake)
+
+
+@pytest.mark.parametrize(
+    "target",
+    [
+        tables.DIM_USER_JURISDICTION,
+        tables.FACT_WITHDRAWAL,
+        tables.USER_DAILY_SNAPSHOT,
+        tables.DAILY_STATS,
+    ],
+    ids=lambda table: table.name,
+)
+def test_shuffled_and_replayed_batches_give_the_batch_result(
+    spark, lake, feed, awkward_dir, target
+):
+    trusted = TrustedView(Extracts(spark, awkward_dir))
+    replay_shuffled(lake, feed, [target], trusted)
+    expected = values(CuratedView(trusted).read(target), *target.columns)
+    assert values(lake.curated.read(target), *target.columns) == expected
+
+
+def test_one_stream_keeps_the_whole_star_schema(spark, lake, feed, awkward_dir):
+    trusted = TrustedView(Extracts(spark, awkward_dir))
+    replay_shuffled(lake, feed, tables.STAR_SCHEMA, trusted)
     assert_same_but_for_later_logins(lake.curated, CuratedView(trusted))
 
 
