@@ -41,8 +41,9 @@ def score_withdrawals(
     - `interface_score`: it came through an interface that is rarely used.
     - `login_score`: the preceding login is of a rare kind, or unusually long or short ago.
     """
-    in_context = with_last_login(_with_day_context(withdrawals, deposits, intervals), events)
-    rows = materialize(in_context, "withdrawals-in-context").withColumns(
+    # Each step reads its input twice, once to aggregate it and once to join the result back.
+    dated = materialize(_with_day_context(withdrawals, deposits, intervals), "day-context")
+    rows = materialize(with_last_login(dated, events), "login-context").withColumns(
         {
             "segment": F.concat_ws(":", "level", "jurisdiction"),
             "login_kind": F.coalesce("login_name", F.lit("")),

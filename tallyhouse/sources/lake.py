@@ -46,22 +46,15 @@ class DailyTable:
         return Days.of(self.folder.date_partitions(self.table.day_column))
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
-        """Read `days` by the declared schema, listing no other day. A missing day has no rows."""
-        stored = self.days()
-        wanted = stored & days
-        if not wanted:
-            return self.table.empty(self._spark)
-        reader = self._spark.read.schema(ddl(self.table.stored_columns))
-        # Files from a stream count only once its log lists them, and Spark finds that at the root.
-        if wanted == stored or (self.folder / _STREAM_LOG).exists():
-            paths = [self.folder.path]
-        else:
-            paths = [self._day_folder(day).path for day in wanted]
-            reader = reader.option("basePath", self.folder.path)
-        cores = self._spark.sparkContext.defaultParallelism
-        with default_setting(self._spark, _LISTING_TASKS, str(cores)):
-            rows = reader.parquet(*paths)
-        return rows.where(days.covers(self.table.day_column)).select(*self.table.stored_columns)
+        """Read `days` by the declared schema, listing no other day. A missing day has no rows.
+
+        The days of a rewrite that was cut off come from its staged result.
+        """
+        if not (pending := self._pending_rewrite()):
+            return self._read_folders(days)
+        staged_rows, staged_days = pending
+        settled_rows = self._read_folders(days - staged_days)
+        return settled_rows.unionByName(self.table.on_days(staged_rows, days))
 
     def write(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, and leave all others as they are."""
@@ -95,11 +88,33 @@ class DailyTable:
         self._finish_pending_rewrite()
         staging.remove()
 
-    def _finish_pending_rewrite(self) -> None:
+    def _read_folders(self, days: Days) -> DataFrame:
+        stored = self.days()
+        wanted = stored & days
+        if not wanted:
+            return self.table.empty(self._spark)
+        reader = self._spark.read.schema(ddl(self.table.stored_columns))
+        # Files from a stream count only once its log lists them, and Spark finds that at the root.
+        if wanted == stored or (self.folder / _STREAM_LOG).exists():
+            paths = [self.folder.path]
+        else:
+            paths = [self._day_folder(day).path for day in wanted]
+            reader = reader.option("basePath", self.folder.path)
+        cores = self._spark.sparkContext.defaultParallelism
+        with default_setting(self._spark, _LISTING_TASKS, str(cores)):
+            rows = reader.parquet(*paths)
+        return rows.where(days.covers(self.table.day_column)).select(*self.table.stored_columns)
+
+    def _pending_rewrite(self) -> tuple[DataFrame, Days] | None:
         staging, _, days = self._pending.read_text().partition(" ")
-        if staging:
-            reader = self._spark.read.schema(ddl(self.table.stored_columns))
-            self._replace(reader.parquet((self.folder / staging / "rows").path), Days.parse(days))
+        if not staging:
+            return None
+        reader = self._spark.read.schema(ddl(self.table.stored_columns))
+        return reader.parquet((self.folder / staging / "rows").path), Days.parse(days)
+
+    def _finish_pending_rewrite(self) -> None:
+        if pending := self._pending_rewrite():
+            self._replace(*pending)
             self._pending.write_text("")
 
     def _replace(self, rows: DataFrame, days: Days) -> None:

@@ -85,6 +85,8 @@ def test_a_rewrite_cut_short_in_its_swap_is_finished_by_the_next_write(spark, st
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(DailyTable, "_save", die_between_delete_and_rename)
         stored.rewrite(Days.on(day(3)), lambda rows: rows.where("n <> 3"))
+    assert numbers(stored.read()) == [1, 2, 4]
+    assert numbers(stored.read(Days.on(day(2)))) == [2]
     stored.replace(notes(spark, (9, 1)), Days.on(day(1)))
     assert numbers(stored.read()) == [2, 4, 9]
 
