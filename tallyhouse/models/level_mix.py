@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_literal
 from tallyhouse.operators.levels import HOLDER
+from tallyhouse.sources.scratch import materialize
+
+_SEGMENT = ["jurisdiction", "level"]
+_STAYS = "next_level = level"
 
 
 def project_level_mix(
@@ -18,63 +22,58 @@ def project_level_mix(
 
     Moves are learnt from the levels held at the last `month_ends` month ends up to that of
     `last_month`. A level that nobody was seen to move from keeps its users. All users are reduced
-    to counts per pair of levels first, so the chain itself runs on one small row per jurisdiction.
+    to counts per pair of levels first. Each month is then one join and one sum over these pairs,
+    so a jurisdiction may have any number of levels.
     """
-    chains = (
-        _level_states(_monthly_moves(intervals, last_month, month_ends))
-        .groupBy("jurisdiction")
-        .agg(F.sort_array(F.collect_list(F.struct("level", "share", "inflows"))).alias("states"))
-    )
-    states, steps = F.col("states"), F.sequence(F.lit(1), F.col("months_ahead"))
-    shares = F.aggregate(steps, states["share"], lambda shares, _: _step(states, shares))
+    all_moves = F.sum("moves").over(Window.partitionBy(_SEGMENT))
+    chance = F.coalesce(F.try_divide("moves", all_moves), F.lit(1.0))
+    counted = _level_pairs(intervals, last_month, month_ends)
+    pairs = materialize(counted.withColumn("chance", chance), "level-pairs")
+    mix = _opening_mix(pairs)
+    for _ in range(months_ahead):
+        mix = _add_month(mix, pairs)
     return (
-        chains.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
-        .withColumns({"level": states["level"], "share": shares})
-        .select("jurisdiction", "months_ahead", F.inline(F.arrays_zip("level", "share")))
+        mix.select(*_SEGMENT, F.posexplode("shares").alias("months_ahead", "share"))
+        .where("months_ahead > 0")
+        .select("jurisdiction", "months_ahead", "level", "share")
     )
 
 
-def _monthly_moves(intervals: DataFrame, last_month: date, month_ends: int) -> DataFrame:
-    """Users per level at one month end and `next_level` at the next; null after the last one."""
+def _level_pairs(intervals: DataFrame, last_month: date, month_ends: int) -> DataFrame:
+    """The `moves` from a level at one month end to `next_level` at the next.
+
+    Every level is also paired with itself, even if nobody stayed there. That row keeps the level
+    in the projection, and holds its `users` at the last month end.
+    """
     ends = [F.last_day(F.add_months(day_literal(last_month), -back)) for back in range(month_ends)]
     end = F.col("month_end")
-    next_level = F.lead("level").over(Window.partitionBy(*HOLDER).orderBy("month_end"))
+    later = F.lead("level").over(Window.partitionBy(*HOLDER).orderBy("month_end"))
+    move_and_stay = "stack(2, later, true, false, level, false, later IS NULL)"
     return (
         intervals.withColumn("month_end", F.explode(F.array(*ends)))
         .where((end >= F.col("valid_from")) & F.coalesce(end < F.col("valid_to"), F.lit(True)))
-        .withColumn("next_level", next_level)
-        .groupBy("jurisdiction", "level", "next_level")
-        .count()
+        .withColumn("later", later)
+        .selectExpr(*_SEGMENT, f"{move_and_stay} AS (next_level, is_move, is_last)")
+        .where("next_level IS NOT NULL")
+        .groupBy(*_SEGMENT, "next_level")
+        .agg(F.count_if("is_move").alias("moves"), F.count_if("is_last").alias("users"))
     )
 
 
-def _level_states(moves: DataFrame) -> DataFrame:
-    """Per level, its `share` at the last month end and its `inflows`.
+def _opening_mix(pairs: DataFrame) -> DataFrame:
+    """One row per segment, whose monthly `shares` begin with that of the last month end."""
+    totals = pairs.groupBy("jurisdiction").agg(F.sum("users").alias("all_users"))
+    shares = F.array(F.col("users") / F.col("all_users")).alias("shares")
+    return pairs.where(_STAYS).join(totals, "jurisdiction").select(*_SEGMENT, shares)
 
-    An inflow is the chance of moving here from the level at position `source` in ascending order.
-    """
-    jurisdiction = Window.partitionBy("jurisdiction")
-    users = F.expr("IF(next_level IS NULL, count, 0)")
-    moved = F.expr("IF(next_level IS NULL, 0, count)")
-    all_moved = F.sum(moved).over(Window.partitionBy("jurisdiction", "level"))
-    flow = F.struct(
-        (F.dense_rank().over(jurisdiction.orderBy("level")) - 1).alias("source"),
-        F.coalesce(F.try_divide(moved, all_moved), F.lit(1.0)).alias("chance"),
-    )
-    # A count adds its share to the level it starts at, and its flow to the level it ends at.
-    both_ends = "stack(2, level, share, NULL, coalesce(next_level, level), 0D, flow)"
+
+def _add_month(mix: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Append to each segment's `shares` what flows into it from the latest month."""
+    so_far = F.first(F.when(F.expr(_STAYS), F.col("shares")), ignorenulls=True)
+    inflow = F.sum(F.element_at("shares", -1) * F.col("chance"))
     return (
-        moves.withColumns({"share": users / F.sum(users).over(jurisdiction), "flow": flow})
-        .selectExpr("jurisdiction", f"{both_ends} AS (level, share, flow)")
-        .groupBy("jurisdiction", "level")
-        .agg(F.sum("share").alias("share"), F.sort_array(F.collect_list("flow")).alias("inflows"))
+        mix.join(pairs, _SEGMENT)
+        .groupBy("jurisdiction", "next_level")
+        .agg(F.concat(so_far, F.array(inflow)).alias("shares"))
+        .withColumnRenamed("next_level", "level")
     )
-
-
-def _step(states: Column, shares: Column) -> Column:
-    """The shares one month later, in the order of `states`."""
-
-    def add_inflow(share: Column, inflow: Column) -> Column:
-        return share + shares[inflow["source"]] * inflow["chance"]
-
-    return F.transform(states, lambda state: F.aggregate(state["inflows"], F.lit(0.0), add_inflow))

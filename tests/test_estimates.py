@@ -11,12 +11,13 @@ import pytest
 from tallyhouse import tables
 from tallyhouse.models.clusters import cluster_users
 from tallyhouse.models.lapse import predict_lapse
+from tallyhouse.models.level_mix import project_level_mix
 from tallyhouse.models.unusual import SIGNALS, score_withdrawals
 from tallyhouse.plans import estimates
 from tallyhouse.plans.inputs import curated_view
 from tallyhouse.plans.model_sql import double, over_extracts
 from tallyhouse.views import intervals_for
-from tests.support import Given, at, day, frame, run_sql, values
+from tests.support import Given, at, day, frame, plan_of, run_sql, values
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +93,23 @@ def test_level_mix_follows_the_chain(spark, folder):
     assert found == pytest.approx(expected, abs=1e-12)
 
 
+def test_level_mix_of_many_levels_gathers_none_of_them_in_one_row(spark):
+    top = 500
+    climbs = [
+        {"user_id": f"user{n}", "level": n + step, "event_timestamp": at(1) + timedelta(31 * step)}
+        for n in range(top)
+        for step in (0, 1)
+    ]
+    intervals = intervals_for(Given(spark, user_level=climbs).curated)
+    projected = project_level_mix(intervals, date(2023, 2, 1), month_ends=2, months_ahead=3)
+    expected = {}
+    for month in (1, 2, 3):
+        users = Counter(min(n + 1 + month, top) for n in range(top))
+        expected |= {("north", month, level): users[level] / top for level in range(top + 1)}
+    assert {row[:-1]: row[-1] for row in values(projected)} == pytest.approx(expected, abs=1e-12)
+    assert "collect_list" not in plan_of(projected)
+
+
 def test_clusters_are_converged_and_tight(spark, folder):
     rows = values(estimates.cluster_user_activity(spark, folder))
     totals = """
