@@ -34,12 +34,12 @@ def register_views(spark: SparkSession, curated: TableSource) -> None:
 
 
 def export_csv(curated: TableSource, target: CsvTables) -> None:
-    """Write the seven tables of the star schema as CSV, replacing an earlier export."""
+    """Write the seven tables of the star schema as CSV, replacing an earlier export.
 
-    def export(table: Table) -> None:
-        target.write(table, curated.read(table))
-
-    run_together(target.spark, (partial(export, table) for table in STAR_SCHEMA))
+    All tables are opened first, so a missing dimension fails the export before any file gives way.
+    """
+    opened = read_tables(curated, STAR_SCHEMA).items()
+    run_together(target.spark, (partial(target.write, table, rows) for table, rows in opened))
 
 
 def publish_reporting_tables(lake: Lake, days: Days = ALL_DAYS) -> None:

@@ -23,7 +23,7 @@ _FORMAT = {
 }
 # A field may hold line breaks, so a reader cannot split a file. Moderate files keep reads parallel.
 _ROWS_PER_FILE = 2_000_000
-_EXPORTED_FILE = re.compile(r"\.?(part-\d+-.+\.csv|_.+)(\.crc)?")
+_EXPORTED_FILE = re.compile(r"\.?(part-\d+-.+\.csv|_SUCCESS|_temporary)(\.crc)?")
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,7 @@ def test_files_are_plain_csv_and_a_new_export_replaces_the_old(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("name", ["deposit.csv", "deposit.csv/notes.txt"])
+@pytest.mark.parametrize("name", ["deposit.csv", "deposit.csv/notes.txt", "deposit.csv/_notes"])
 def test_an_export_does_not_replace_files_that_it_did_not_write(spark, tmp_path, name):
     (tmp_path / name).parent.mkdir(exist_ok=True)
     (tmp_path / name).write_text("kept")
