@@ -95,6 +95,7 @@ class Parameters:
     login_range: tuple[date, date]
     deposit_threshold: int = FREQUENT_DEPOSITS
     user_id: str | None = None
+    whole_day: bool = False
 
 
 # Each question, as a function of a lookup of tables by name (such as `spark.table`) and parameters.
@@ -104,7 +105,7 @@ QUESTIONS: dict[str, Callable[[Callable[[str], DataFrame], Parameters], DataFram
     "users_without_deposit": lambda t, p: users_without_deposit(t("dim_user"), t("deposit")),
     "current_user_levels": lambda t, p: current_user_levels(t("dim_user_jurisdiction")),
     "frequent_depositors_to_date": lambda t, p: frequent_depositors_to_date(
-        t("deposit"), p.day, p.deposit_threshold
+        t("deposit"), p.day, p.deposit_threshold, p.whole_day
     ),
     "frequent_depositors_single_day": lambda t, p: frequent_depositors_single_day(
         t("user_daily_snapshot"), p.deposit_threshold
@@ -122,6 +123,14 @@ QUESTIONS: dict[str, Callable[[Callable[[str], DataFrame], Parameters], DataFram
     ),
     "withdrawal_currencies_from_fact": lambda t, p: currencies_from_fact(t("withdrawal"), p.day),
 }
+# The questions that cover all days, and so ignore the day and the range of their parameters.
+UNDATED_QUESTIONS = (
+    "active_users_by_day",
+    "users_without_deposit",
+    "current_user_levels",
+    "frequent_depositors_single_day",
+    "user_last_login",
+)
 
 
 def summarize_answers(answers: Mapping[str, DataFrame]) -> DataFrame:

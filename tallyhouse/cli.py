@@ -53,16 +53,22 @@ _ARGUMENTS = {
     "--days-per-load": {"type": int, "default": 1, "metavar": "N", "help": "days loaded at once"},
     "--threshold": {"type": int, "default": questions.FREQUENT_DEPOSITS, "help": "deposit count"},
     "--user": {"help": "a single user id"},
+    "--whole-day": {"action": "store_true", "help": "count deposits to the end of the day"},
     "--every": {"help": "keep running at an interval such as '10 minutes'"},
+    "--files-per-batch": {"type": int, "metavar": "N", "help": "split a backlog into batches"},
     "--rows": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},
     "--output": {"metavar": "FOLDER", "help": "write all rows to this new folder as Parquet"},
 }
 _RESULT = ("--rows", "--output")
+_FEED = ("inbox", "--every", "--files-per-batch")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
 def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
-    """Offer a function as a command. Its docstring is the help, and what it returns is printed."""
+    """Offer a function as a command. Its docstring is the help, and what it returns is printed.
+
+    An option in square brackets may be left out here, even if other commands require it.
+    """
 
     def register(run: Command) -> Command:
         _COMMANDS[name] = (run, arguments)
@@ -151,13 +157,13 @@ def _import(lake: Lake, args: Namespace) -> None:
     load.import_star_schema(lake, CsvTables(lake.spark, args.folder))
 
 
-@_command("stream-ingest", "inbox", "--every")
+@_command("stream-ingest", *_FEED)
 def _stream_ingest(lake: Lake, args: Namespace) -> None:
     """Append arriving export lines to the raw layer."""
     await_all(stream_ingest(lake, _feed(lake, args)))
 
 
-@_command("stream-tables", "inbox", "--tables", "--earlier", "--every")
+@_command("stream-tables", *_FEED, "--tables", "--earlier")
 def _stream_tables(lake: Lake, args: Namespace) -> None:
     """Keep the star schema, or some of its tables, current from arriving rows."""
     targets = {_STAR_TABLES[name] for name in args.tables}
@@ -165,16 +171,22 @@ def _stream_tables(lake: Lake, args: Namespace) -> None:
     await_all([stream_tables(lake, _feed(lake, args), targets, earlier=earlier)])
 
 
-@_command("stream-alerts", "inbox", "--threshold", "--every")
+@_command("stream-alerts", *_FEED, "--threshold")
 def _stream_alerts(lake: Lake, args: Namespace) -> None:
     """Raise an alert when a user reaches a number of deposits in a day."""
     await_all([stream_deposit_alerts(lake, _feed(lake, args), lake.trusted, args.threshold)])
 
 
-@_command("ask", "question", "--day", "--since", "--threshold", "--user", *_RESULT)
+@_command("ask", "question", "[--day]", "--whole-day", "--since", "--threshold", "--user", *_RESULT)
 def _ask(lake: Lake, args: Namespace) -> DataFrame:
     """Answer one of the standard questions. Logins are counted from --since to --day."""
-    parameters = questions.Parameters(args.day, (args.since, args.day), args.threshold, args.user)
+    if not args.day and args.question not in questions.UNDATED_QUESTIONS:
+        raise SystemExit(f"{args.question} needs --day")
+    _require_loaded(lake)
+    day = args.day or date.max
+    parameters = questions.Parameters(
+        day, (args.since, day), args.threshold, args.user, args.whole_day
+    )
     ask = questions.QUESTIONS[args.question]
     return ask(lambda name: lake.curated.read(_STAR_TABLES[name]), parameters)
 
@@ -185,8 +197,8 @@ def _report(lake: Lake, args: Namespace) -> DataFrame:
     query = catalog.REPORTS[args.report]
     if query in catalog.ON_EXTRACTS_ONLY and not args.extracts:
         raise SystemExit(f"{args.report} needs --extracts")
-    if not args.extracts and not lake.curated.folder.exists():
-        raise SystemExit(f"Nothing has been loaded into {lake.root.path}")
+    if not args.extracts:
+        _require_loaded(lake)
     _spark, _source, *dates = signature(query).parameters
     if len(args.dates) not in (0, len(dates)):
         raise SystemExit(f"{args.report} takes {' and '.join(dates) or 'no dates'}")
@@ -250,10 +262,18 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            bare = argument.strip("[]")
+            waiver = {} if bare == argument else {"required": False}
+            command.add_argument(bare, **(_ARGUMENTS[bare] | waiver))
     return parser
 
 
+def _require_loaded(lake: Lake) -> None:
+    """Missing days read as empty, so a mistyped lake would otherwise answer with zeros."""
+    if not lake.curated.folder.exists():
+        raise SystemExit(f"Nothing has been loaded into {lake.root.path}")
+
+
 def _exports(lake: Lake, args: Namespace) -> Exports:
     return Exports(lake.spark, args.landing, args.multiline)
 
@@ -263,7 +283,7 @@ def _raw(lake: Lake, args: Namespace) -> tables.TableSource:
 
 
 def _feed(lake: Lake, args: Namespace) -> Feed:
-    return Feed(lake.spark, args.inbox, args.every)
+    return Feed(lake.spark, args.inbox, args.every, args.files_per_batch)
 
 
 def _reasons(lake: Lake, table: tables.Table) -> DataFrame:

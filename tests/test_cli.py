@@ -3,9 +3,11 @@
 import pytest
 
 from tallyhouse import cli, tables
+from tallyhouse.jobs.load import load_deposits
+from tallyhouse.sources.csv_tables import CsvTables
 from tallyhouse.sources.extracts import extract_columns
 from tallyhouse.streaming.alerts import read_deposit_alerts
-from tests.support import completed, contents, day, values, write_parquet
+from tests.support import Given, completed, contents, day, values, write_parquet
 
 EXPORTS = {
     "user_id": ["ann", "bob", "ann"],
@@ -49,6 +51,7 @@ def test_from_exports_to_answers(run, lake, landing, tmp_path):
 
     run("catch-up", "--first", day(1), "--last", day(3))
     assert "2023-01-03 00:00:00" in run("ask", "user_last_login", "--user", "bob", "--day", day(3))
+    assert "bob" in run("ask", "users_without_deposit")
     assert "failed, twice" in run("sql", "SELECT tx_status FROM withdrawal")
     assert "dim_user_jurisdiction" in run("totals")
 
@@ -102,6 +105,39 @@ def test_a_report_says_what_it_lacks(run, arguments, complaint):
         run("report", *arguments)
 
 
+@pytest.mark.parametrize(
+    "question, complaint",
+    [("active_users_on_day", "needs --day"), ("active_users_by_day", "Nothing has been loaded")],
+)
+def test_a_question_says_what_it_lacks(run, question, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run("ask", question)
+
+
+def test_deposits_of_the_day_itself_count_only_on_request(spark, run, lake):
+    load_deposits(lake, Given(spark, deposit=[{}] * 6).trusted)
+    question = ("ask", "frequent_depositors_to_date", "--day", day(1))
+    assert "ann" not in run(*question)
+    assert "ann" in run(*question, "--whole-day")
+
+
+def test_a_backlog_is_taken_in_several_batches(run, lake, tmp_path):
+    for record in completed([{"id": 1}, {"id": 1, "amount": 5}]):
+        arrival = tmp_path / "inbox" / "deposit" / f"{record['seq']}.parquet"
+        write_parquet(arrival, extract_columns(tables.DEPOSIT), [record])
+    run("stream-tables", tmp_path / "inbox", "--tables", "deposit", "--files-per-batch", 1)
+    assert {"0", "1"} <= set((lake.root / "streams/deposit/checkpoint/commits").children())
+    assert values(lake.curated.read(tables.FACT_DEPOSIT), "id", "amount") == [(1, 5)]
+
+
+def test_exporting_the_wrong_lake_leaves_an_earlier_export_alone(spark, run, tmp_path):
+    files, fact = CsvTables(spark, str(tmp_path / "csv")), tables.FACT_DEPOSIT
+    files.write(fact, Given(spark, deposit=[{}]).curated.read(fact))
+    with pytest.raises(FileNotFoundError, match="no table dim_user"):
+        run("export", files.folder)
+    assert values(files.read(fact), "id") == [(1,)]
+
+
 def test_a_malformed_day_is_refused_before_anything_runs(run, lake):
     with pytest.raises(SystemExit):
         run("load-day", "--day", "yesterday")
