@@ -26,6 +26,7 @@ from tallyhouse.tables import (
     DATED_SOURCES,
     DEPOSIT,
     EVENT,
+    FACT_USER_LEVEL,
     SOURCE_TABLES,
     SOURCES_OF,
     TRANSACTION_FACTS,
@@ -69,7 +70,8 @@ def apply_batch(lake: Lake, extracts: Extracts, batch_date: date) -> None:
     The daily load takes one event day. This takes one delivery, whatever days its rows belong to.
     It leaves what a bulk load of all deliveries so far would, except that no last login moves back.
     """
-    raw, trusted = extracts.delivered(Days.through(batch_date)), lake.trusted
+    _require_trusted_history(lake)
+    raw, trusted = _received(lake, extracts, batch_date), lake.trusted
     delivery = Delivery.of_batch(extracts, batch_date, DATED_SOURCES)
     cleaning = (partial(clean_table, lake, raw, t, delivery.days(t)) for t in SOURCE_TABLES)
     stats_days, *_ = run_together(lake.spark, [partial(affected_days, raw, delivery), *cleaning])
@@ -112,7 +114,7 @@ def restate_daily_stats(lake: Lake, extracts: Extracts, batch_date: date) -> Dat
     only those that come out differently are replaced.
     """
     stored = lake.curated.daily(DAILY_STATS)
-    raw = extracts.delivered(Days.through(batch_date))
+    raw = _received(lake, extracts, batch_date)
     days = affected_days(raw, Delivery.of_batch(extracts, batch_date, SOURCES_OF[DAILY_STATS]))
     fresh = materialize(CuratedView(TrustedView(raw)).read(DAILY_STATS, days), "restated-stats")
     changes = materialize(changed_rows(stored.read(days), fresh, DAILY_STATS.key), "stats-changes")
@@ -132,3 +134,26 @@ def affected_days(raw: TableSource, delivery: Delivery) -> Days:
         return own_days
     later = source_transactions(raw, Days.since(level_days.first) - own_days)
     return own_days | days_under_new_levels(later, delivery.rows(USER_LEVEL))
+
+
+def _received(lake: Lake, extracts: Extracts, batch_date: date) -> Extracts:
+    """Note a batch in the lake, and give the rows delivered up to the latest batch noted there.
+
+    Days are rebuilt from these rows, so running an older batch again undoes no later one.
+    """
+    marker = lake.curated.folder / "_received_batches"
+    received = Days.parse(marker.read_text())
+    if batch_date not in received:
+        received = Days.through(batch_date)
+        marker.write_text(str(received))
+    return extracts.delivered(received)
+
+
+def _require_trusted_history(lake: Lake) -> None:
+    """Refuse to rebuild stored days from a trusted layer that lacks them, as after an import."""
+    for source, fact in {**TRANSACTION_FACTS, USER_LEVEL: FACT_USER_LEVEL}.items():
+        if missing := lake.curated.daily(fact).days() - lake.trusted.daily(source).days():
+            raise ValueError(
+                f"{fact.name} has days that the trusted layer lacks. "
+                f"Clean all stored days first, including {missing.first} to {missing.last}"
+            )
