@@ -38,6 +38,10 @@ class Location:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def is_local(self) -> bool:
         """Whether the path is on a mounted disk, as opposed to HDFS or an object store."""
         return self._file_system.getUri().getScheme() == "file"
