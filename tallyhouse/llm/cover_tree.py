@@ -18,7 +18,7 @@ LEAF_SIZE = 64
 # A child's covering radius is at most its parent's divided by this. In many dimensions a larger
 # base would make nearly every point a child of the root.
 _BASE = 1.3
-_QUERIES_PER_SCAN = 32
+_BUNDLED_QUERIES = 32
 _POINTS_PER_SCAN = 1024
 # Bounds are widened by this share of their magnitude, so that rounding never prunes a tie.
 _SLACK = 1e-9
@@ -134,9 +134,10 @@ class DualTreeSearch:
                 continue
             parts = queries.split(np.array([group]), queries.is_inner(np.array([group])))
             pending.extend((part, nodes) for part in parts[queries.is_inner(parts)])
-            ready = queries.members(parts[~queries.is_inner(parts)])
-            for at in range(0, len(ready), _QUERIES_PER_SCAN):
-                yield self._finish(ready[at : at + _QUERIES_PER_SCAN], nodes)
+            leaves = parts[~queries.is_inner(parts)]
+            # Leaves of a query or two are bundled, to multiply matrices rather than vectors.
+            for run in runs((queries.stop[leaves] - queries.start[leaves]) ** 2, _BUNDLED_QUERIES):
+                yield self._finish(queries.members(leaves[run]), nodes)
 
     def _within_reach(self, group: int, nodes: np.ndarray) -> np.ndarray:
         """The data nodes that a group still needs, once the best centres have raised its floors."""
