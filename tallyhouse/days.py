@@ -49,7 +49,7 @@ class Days:
     @classmethod
     def of(cls, days: Iterable[date]) -> Days:
         """The given days, in any order and with any repeats."""
-        return cls._joined((day, day) for day in map(_calendar_day, days))
+        return cls.of_spans((day, day) for day in map(_calendar_day, days))
 
     @classmethod
     def found_in(cls, rows: DataFrame, column: str) -> Days:
@@ -60,10 +60,11 @@ class Days:
     def parse(cls, text: str) -> Days:
         """The inverse of `str`."""
         spans = (span.split("/") for span in text.split())
-        return cls._joined((date.fromisoformat(a), date.fromisoformat(b)) for a, b in spans)
+        return cls.of_spans((date.fromisoformat(a), date.fromisoformat(b)) for a, b in spans)
 
     @classmethod
-    def _joined(cls, spans: Iterable[tuple[date, date]]) -> Days:
+    def of_spans(cls, spans: Iterable[tuple[date, date]]) -> Days:
+        """The days of inclusive spans, which may overlap and come in any order."""
         joined: list[tuple[date, date]] = []
         for first, last in sorted(spans):
             if joined and first - joined[-1][1] <= _ONE_DAY:
@@ -89,7 +90,7 @@ class Days:
 
     def from_month_starts(self) -> Days:
         """These days, with every span drawn back to the first of its month."""
-        return self._joined((first.replace(day=1), last) for first, last in self.spans)
+        return self.of_spans((first.replace(day=1), last) for first, last in self.spans)
 
     def covers(self, column: str) -> Column:
         """A filter on a date column, in a form that prunes partitions and reaches the scan."""
@@ -123,7 +124,7 @@ class Days:
         return Days(tuple(zip(starts, ends)))
 
     def __or__(self, other: Days) -> Days:
-        return self._joined(self.spans + other.spans)
+        return self.of_spans(self.spans + other.spans)
 
     def __and__(self, other: Days) -> Days:
         return ~(~self | ~other)

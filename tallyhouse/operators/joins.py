@@ -16,6 +16,7 @@ MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_ID_STRETCHES = 50_000
 MAX_ID_RANGES = 32
+MAX_LISTED_USERS = 500
 
 # Ids that agree above their lowest 12 bits form a block, and above their lowest 20 a stretch.
 _BLOCK_BITS = 12
@@ -71,6 +72,36 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def with_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose id occurs in `others`. Those ids are measured, and broadcast if they fit."""
+    ids = others.select("id").distinct()
+    return rows.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "id", "left_semi")
+
+
+class UserLookup:
+    """Finds the users of some rows in large tables, and is false if there are none.
+
+    A few users become a filter that reaches the scan, and skips most of a file that is sorted by
+    user. More are broadcast if they fit, and otherwise joined by a shuffle. Creating a lookup runs
+    one or two jobs over the rows.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._users = rows.select("user_id").dropna().distinct()
+        self._some = [user for (user,) in self._users.take(MAX_LISTED_USERS + 1)]
+        if len(self._some) > MAX_LISTED_USERS and fits_broadcast(self._users):
+            self._users = F.broadcast(self._users)
+
+    def __bool__(self) -> bool:
+        return bool(self._some)
+
+    def rows_in(self, table: DataFrame) -> DataFrame:
+        """The rows of `table` that belong to one of the users."""
+        if len(self._some) <= MAX_LISTED_USERS:
+            return table.where(F.col("user_id").isin(self._some))
+        return table.join(self._users, "user_id", "left_semi")
+
+
 class IdLookup:
     """Finds some distinct ids in a long history. Creating a lookup runs one job over the ids.
 

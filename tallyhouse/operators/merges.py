@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.days import Days
@@ -37,7 +37,12 @@ def merge_days(stored: DataFrame, increment: DataFrame, table: Table, days: Days
 
 def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """Swap the stored rows of `keys` for `rows`. A key without a new row is thereby deleted."""
-    return stored.join(keys, keys.columns, "left_anti").unionByName(rows.select(*stored.columns))
+    return union_all([stored.join(keys, keys.columns, "left_anti"), rows])
+
+
+def kind_of_change(old: Column, new: Column) -> Column:
+    """`insert`, `update` or `delete`, for two differing values of which an absent one is null."""
+    return F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -47,10 +52,9 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
     """
     values = F.struct(*(name for name in after.columns if name not in key))
     old, new = F.col("old"), F.col("new")
-    change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
         before.select(*key, values.alias("old"))
         .join(after.select(*key, values.alias("new")), list(key), "full")
         .where(~old.eqNullSafe(new))
-        .select(*key, change.alias("change"), "new.*")
+        .select(*key, kind_of_change(old, new).alias("change"), "new.*")
     )

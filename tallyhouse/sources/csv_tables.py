@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.functions.parsing import parse_as
+from tallyhouse.sources.added import ADDED, gather_added
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.landing import CSV_DIALECT
 from tallyhouse.tables import AMOUNT, TEXT, TOTAL, Table
@@ -34,14 +35,15 @@ class CsvTables:
     folder: str
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Write a table with its columns in declared order and nulls as empty fields.
+        """Write the declared and then the added columns of a table, with nulls as empty fields.
 
         An earlier export gives way. Anything else at the table's path fails the write untouched.
         """
         present = Location(self.spark, self._path(table)).children()
         if not all(map(_EXPORTED_FILE.fullmatch, present)):
             raise FileExistsError(f"{self._path(table)} holds files that are not an earlier export")
-        fields = rows.select(*(_field(name, kind) for name, kind in table.columns.items()))
+        added = [f"{ADDED}.*"] if ADDED in rows.columns else []
+        fields = rows.select(*(_field(name, kind) for name, kind in table.columns.items()), *added)
         writer = fields.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_FORMAT)
         writer.mode("overwrite").csv(self._path(table))
 
@@ -54,8 +56,9 @@ class CsvTables:
         reader = self.spark.read.options(**_FORMAT)
         texts = reader.csv(self._path(table), multiLine=True, enforceSchema=False, mode="FAILFAST")
         table.require_columns(texts.columns)
-        rows = texts.select(*(_value(name, kind) for name, kind in table.columns.items()))
-        return table.on_days(rows, days)
+        values = (_value(name, kind) for name, kind in table.columns.items())
+        others = ((n, F.col(f"`{n}`")) for n in texts.columns if n not in table.stored_columns)
+        return table.on_days(texts.select(*values, *gather_added(table, others)), days)
 
     def _path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.csv"

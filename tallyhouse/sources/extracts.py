@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, Days
+from tallyhouse.sources.added import gather_added
 from tallyhouse.tables import DEPOSIT, EVENT, ROSTER, USER_LEVEL, WITHDRAWAL, Table
 
+ON_TIME = "batch_date <= event_date"
+
 EXTRACT_NAMES = {
     ROSTER: "raw_users",
     EVENT: "raw_events",
@@ -57,12 +60,15 @@ class Extracts:
 
     def on_time(self) -> Extracts:
         """The rows that arrived no later than in the batch of their own day."""
-        return self.where(F.expr("batch_date <= event_date"))
+        return self.where(F.expr(ON_TIME))
 
     def _open(self, table: Table) -> DataFrame:
         if table not in self._opened:
             # The schema comes from the files: a declared one would read a missing column as null.
             rows = self.spark.read.parquet(f"{self.folder}/{EXTRACT_NAMES[table]}.parquet")
             table.require_columns(rows.columns)
+            known = [name for name in rows.columns if name in extract_columns(table)]
+            others = ((name, F.col(f"`{name}`")) for name in rows.columns if name not in known)
+            rows = rows.select(*known, *gather_added(table, others))
             self._opened.setdefault(table, table.dated(rows))
         return self._opened[table]

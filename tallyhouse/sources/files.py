@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -50,13 +51,23 @@ class Location:
         """The names inside the folder; none if it does not exist."""
         if not self.exists():
             return []
-        statuses = self._file_system.listStatus(self._path)
-        if not len(statuses):
+        return self._relative(self._file_system.listStatus(self._path), depth=1)
+
+    def files_in(self, subfolders: Sequence[str]) -> set[str]:
+        """The entries of some plainly named subfolders, as `subfolder/name`, from one listing."""
+        if not subfolders:
+            return set()
+        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path.rstrip("/"))
+        pattern = Location(self.spark, f"{literal}/{{{','.join(subfolders)}}}/*")
+        return set(self._relative(self._file_system.globStatus(pattern._path), depth=2))
+
+    def _relative(self, statuses, depth: int) -> list[str]:
+        if statuses is None or not len(statuses):
             return []
         # One text, "{path,path}", crosses from the JVM far faster than several calls per entry.
         paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        parent = paths[0].getParent().toString().rstrip("/")
+        parent = paths[0].toString().rsplit("/", depth)[0]
         return f",{listing[1:-1]}".split(f",{parent}/")[1:]
 
     def date_partitions(self, column: str) -> list[date]:

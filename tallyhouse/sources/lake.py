@@ -7,17 +7,25 @@ written in full, so a job that fails or loses executors can simply be run again.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from itertools import batched, count, takewhile
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, Days
-from tallyhouse.session import default_setting
+from tallyhouse.operators.frames import latest, union_all
+from tallyhouse.session import default_setting, run_together
+from tallyhouse.sources.added import ADDED, added_names, gather_added, spread_added
 from tallyhouse.sources.files import Location, StagingFolder
-from tallyhouse.tables import Table, ddl
+from tallyhouse.tables import TEXT, Table, ddl
 
+MAX_UPDATES = 16
+
+_DAYS_CLEARED_AT_ONCE = 32
 _STREAM_LOG = "_spark_metadata"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -33,13 +41,19 @@ class MissingTableError(FileNotFoundError):
 
 
 class DailyTable:
-    """A table with one folder per day, so that days are read and replaced on their own."""
+    """A table with one folder per day, so that days are read and replaced on their own.
 
-    def __init__(self, folder: Location, table: Table):
+    It keeps the added columns of its rows, and days from before a column was added read it as
+    null. Each file is sorted by the columns in `order`.
+    """
+
+    def __init__(self, folder: Location, table: Table, order: Sequence[str] = ()):
         self.folder = folder
         self.table = table
+        self._order = order
         self._spark = folder.spark
         self._pending = folder / "_pending"
+        self._added_columns = folder / "_added_columns"
 
     def days(self) -> Days:
         """The days that have a folder. A day that was cleared keeps its folder."""
@@ -58,7 +72,7 @@ class DailyTable:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, and leave all others as they are."""
-        self._finish_pending_rewrite()
+        self.settle()
         self._save(rows)
 
     def replace(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
@@ -66,7 +80,7 @@ class DailyTable:
 
         A row of any other day fails the write, because it would displace that day's stored rows.
         """
-        self._finish_pending_rewrite()
+        self.settle()
         self._replace(rows, days)
 
     def rewrite(self, days: Days, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -75,7 +89,7 @@ class DailyTable:
         Such rows exist nowhere else, and swapping several folders is not atomic. So if there are
         any, the result is staged and noted first. The next write completes a swap that was cut off.
         """
-        self._finish_pending_rewrite()
+        self.settle()
         if not days:
             return
         changed = change(self.read(days))
@@ -83,52 +97,73 @@ class DailyTable:
             self._replace(changed, days)
             return
         staging = StagingFolder(self.folder)
-        _writer(self._within(changed, days), staging).parquet((staging / "rows").path)
+        staged = self._as_stored(self._within(changed, days))
+        _writer(staged, staging).parquet((staging / "rows").path)
         self._pending.write_text(f"{staging.name} {days}")
-        self._finish_pending_rewrite()
+        self.settle()
         staging.remove()
 
+    def settle(self) -> None:
+        """Complete a rewrite that was cut off, if there is one."""
+        if pending := self._pending_rewrite():
+            self._replace(*pending)
+            self._pending.write_text("")
+
+    def _added_names(self) -> list[str]:
+        notes = (note.partition("=") for note in sorted(self._added_columns.children()))
+        return [unquote(name) for kind, _, name in notes if kind == "name"]
+
+    def _scan(self, paths: Sequence[str], **options: str) -> DataFrame:
+        added = self._added_names()
+        schema = ddl(self.table.stored_columns | dict.fromkeys(added, TEXT))
+        rows = self._spark.read.schema(schema).options(**options).parquet(*paths)
+        gathered = gather_added(self.table, ((name, F.col(f"`{name}`")) for name in added))
+        return rows.select(*self.table.stored_columns, *gathered)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """The columns to write. Each new added column is first noted in a file of its own."""
+        for name in added_names(rows):
+            if name.lower() not in map(str.lower, self._added_names()):
+                (self._added_columns / f"name={quote(name, safe='')}").write_text("")
+        return spread_added(self.table.conform(rows, ADDED))
+
     def _read_folders(self, days: Days) -> DataFrame:
         stored = self.days()
         wanted = stored & days
         if not wanted:
             return self.table.empty(self._spark)
-        reader = self._spark.read.schema(ddl(self.table.stored_columns))
         # Files from a stream count only once its log lists them, and Spark finds that at the root.
         if wanted == stored or (self.folder / _STREAM_LOG).exists():
-            paths = [self.folder.path]
+            paths, options = [self.folder.path], {}
         else:
             paths = [self._day_folder(day).path for day in wanted]
-            reader = reader.option("basePath", self.folder.path)
+            options = {"basePath": self.folder.path}
         cores = self._spark.sparkContext.defaultParallelism
         with default_setting(self._spark, _LISTING_TASKS, str(cores)):
-            rows = reader.parquet(*paths)
-        return rows.where(days.covers(self.table.day_column)).select(*self.table.stored_columns)
+            return self._scan(paths, **options).where(days.covers(self.table.day_column))
 
     def _pending_rewrite(self) -> tuple[DataFrame, Days] | None:
         staging, _, days = self._pending.read_text().partition(" ")
         if not staging:
             return None
-        reader = self._spark.read.schema(ddl(self.table.stored_columns))
-        return reader.parquet((self.folder / staging / "rows").path), Days.parse(days)
-
-    def _finish_pending_rewrite(self) -> None:
-        if pending := self._pending_rewrite():
-            self._replace(*pending)
-            self._pending.write_text("")
+        return self._scan([(self.folder / staging / "rows").path]), Days.parse(days)
 
     def _replace(self, rows: DataFrame, days: Days) -> None:
-        folders = [self._day_folder(day) for day in self.days() & days]
-        files_before = [set(folder.children()) for folder in folders]
+        stored = [f"{self.table.day_column}={day}" for day in self.days() & days]
+        files_before = self.folder.files_in(stored)
         self._save(self._within(rows, days))
-        # File names are unique to a write, so unchanged names mean that the day got no rows.
-        for folder, files in zip(folders, files_before):
-            if set(folder.children()) == files:
-                nothing = self.table.empty(self._spark).drop(self.table.day_column)
-                _writer(nothing, folder).mode("overwrite").parquet(folder.path)
+        # File names are unique to a write, so a day that still has an old file got no rows.
+        old_files = files_before & self.folder.files_in(stored)
+        emptied = {name.partition("/")[0] for name in old_files if name.endswith(".parquet")}
+        for some in batched(emptied, _DAYS_CLEARED_AT_ONCE):
+            run_together(self._spark, (partial(self._clear, self.folder / name) for name in some))
+
+    def _clear(self, day_folder: Location) -> None:
+        nothing = self.table.empty(self._spark).drop(self.table.day_column)
+        _writer(nothing, day_folder).mode("overwrite").parquet(day_folder.path)
 
     def _within(self, rows: DataFrame, days: Days) -> DataFrame:
-        rows, column = self.table.conform(rows), self.table.day_column
+        rows, column = self.table.conform(rows, ADDED), self.table.day_column
         stray = F.raise_error(f"{self.table.name} got a row outside the days being replaced")
         return rows.withColumn(column, F.when(days.covers(column), F.col(column)).otherwise(stray))
 
@@ -136,7 +171,9 @@ class DailyTable:
         if (self.folder / _STREAM_LOG).exists():
             raise RuntimeError(f"{self.folder.path} belongs to a stream, which is its only writer")
         # Rebalancing gathers a small day into one file and spreads a large day over many tasks.
-        balanced = self.table.conform(rows).hint("rebalance", self.table.day_column)
+        balanced = self._as_stored(rows).hint("rebalance", self.table.day_column)
+        if self._order:
+            balanced = balanced.sortWithinPartitions(self.table.day_column, *self._order)
         writer = _writer(balanced, self.folder).option("partitionOverwriteMode", "dynamic")
         # Many small days cost time per file, not per byte, so they should not share one task.
         with default_setting(self._spark, _SMALLEST_TASK, "1k"):
@@ -152,6 +189,9 @@ class WholeTable:
     Versions alternate between the folders `blue` and `green`. A version counts once its number is
     written beside its files, so a failed write leaves the previous version in force, and a new
     version can be computed from the old one.
+
+    A stream changes a few keys at a time. Its updates lie beside the version, in `_updates`, until
+    there are `MAX_UPDATES` of them, and are then folded into the next version.
     """
 
     _SLOTS = ("blue", "green")
@@ -169,8 +209,14 @@ class WholeTable:
         version = self._version()
         if not version:
             raise MissingTableError(f"There is no table {self.table.name} at {self.folder.path}")
-        reader = self.folder.spark.read.schema(ddl(self.table.stored_columns))
-        return reader.parquet(self._slot(version).path)
+        spark, columns, key = self.folder.spark, self.table.stored_columns, list(self.table.key)
+        rows = spark.read.schema(ddl(columns)).parquet(self._slot(version).path)
+        if not (paths := [update.path for update in self._updates(version)]):
+            return rows
+        schema = ddl(columns | {"update_number": "int", "present": "boolean"})
+        updates = spark.read.schema(schema).parquet(*paths)
+        standing = latest(updates, key, "update_number", "present").where("present")
+        return union_all([rows.join(updates, key, "left_anti"), standing]).select(*columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Write `rows` as the next version."""
@@ -183,6 +229,26 @@ class WholeTable:
         """Store `combine(stored, rows)`, or just `rows` if this is the first version."""
         self.replace(combine(self.read(), rows) if self.exists() else rows)
 
+    def update(self, old: DataFrame, new: DataFrame) -> None:
+        """Swap some `old` stored rows for `new` ones, without writing any other row."""
+        version = self._version()
+        number = len(self._updates(version))
+        target = self._update_folder(version, number)
+        gone = old.select(*self.table.key, F.lit(False).alias("present"))
+        rows = union_all([self.table.conform(new).withColumn("present", F.lit(True)), gone])
+        numbered = rows.withColumn("update_number", F.lit(number)).hint("rebalance")
+        _writer(numbered, target).mode("overwrite").parquet(target.path)
+        (target / "_complete").write_text("")
+        if number + 1 >= MAX_UPDATES:
+            self.replace(self.read().hint("rebalance").sortWithinPartitions(*self.table.key))
+
+    def _updates(self, version: int) -> list[Location]:
+        folders = (self._update_folder(version, number) for number in count())
+        return list(takewhile(lambda folder: (folder / "_complete").exists(), folders))
+
+    def _update_folder(self, version: int, number: int) -> Location:
+        return self._slot(version) / "_updates" / str(number)
+
     def _version(self) -> int:
         return max(int((self.folder / slot / "_version").read_text() or 0) for slot in self._SLOTS)
 
@@ -206,6 +272,10 @@ class Layer:
         """The storage of a table that is replaced as a whole."""
         return WholeTable(self.folder / table.name, self._layout(table))
 
+    def strict(self) -> Layer:
+        """The layer for readers that must not take a table that was never written for empty."""
+        return _StrictLayer(self.folder, self._layout)
+
     def holds(self, table: Table) -> bool:
         """Whether anything has been written to a table."""
         return (self.folder / table.name).exists()
@@ -219,6 +289,13 @@ class Layer:
         return self.daily(table).read(days)
 
 
+class _StrictLayer(Layer):
+    def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
+        if not self.holds(table):
+            raise MissingTableError(f"There is no table {table.name} in {self.folder.path}")
+        return super().read(table, days)
+
+
 class Lake:
     """The layers under one root folder."""
 

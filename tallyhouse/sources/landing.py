@@ -1,22 +1,24 @@
 """Full CSV exports of the source tables, read into text fields without cleaning them.
 
 Exports arrive either as files or as a table of lines. Both forms give the same columns: `seq`,
-`line`, `malformed` and one text field per declared column.
+`line`, `malformed` and one text field per declared column. Files may bring added columns too.
 """
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.functions.parsing import null_if_missing, parse_integer, parse_timestamp
 from tallyhouse.operators.frames import evaluate_once
-from tallyhouse.tables import TEXT, Table, ddl
+from tallyhouse.sources.added import gather_added
+from tallyhouse.tables import TEXT, MissingColumnsError, Table, ddl
 
 LINE_COLUMNS = {"seq": "bigint", "table_name": TEXT, "line": TEXT}
 
@@ -47,37 +49,43 @@ class Exports:
     """A landing folder with the CSV files of each source table in `<folder>/<table name>/`.
 
     Set `multiline` if quoted fields hold line breaks. Spark cannot split such files, so a large
-    export should then come in several parts.
+    export should then come in several parts. Records are in the order of their files and lines,
+    unless `order_column` names a column of whole numbers that gives their order.
     """
 
     spark: SparkSession
     folder: str
     multiline: bool = False
+    order_column: str | None = None
 
     def scan(self, table: Table) -> DataFrame:
-        """Every non-blank line of an export, with its columns bound by header name.
+        """Every line of an export that is not empty, with its columns bound by header name.
 
-        All files of an export must have the same header. If it has a `seq` column, that gives the
-        order of the records; otherwise their place in the files does. `line` is the original text
-        of a malformed line, and the declared fields of any other.
+        All files of an export must have the same header. A line is malformed if it has the wrong
+        number of fields, ends inside a quote, or has no number in the order column. In `multiline`
+        files, `line` holds only the declared fields of a record that is not malformed.
         """
-        path = f"{self.folder}/{table.name}"
-        reader = self.spark.read.options(
-            header=True, enforceSchema=False, multiLine=self.multiline, **_PARSING
-        )
-        header = reader.csv(path).columns
+        split = _split_multiline_files if self.multiline else _split_files
+        header, rows = split(self.spark, f"{self.folder}/{table.name}")
         table.require_columns(header)
-        schema = StructType([StructField(name, StringType()) for name in (*header, _UNPARSED)])
-        rows = reader.schema(schema).csv(path)
-        if "seq" in header:
-            rows = rows.withColumn("seq", parse_integer(F.col("seq")))
-        else:
-            rows = _with_file_order(rows)
+        fields = [F.col(name) for name in _positions(header)]
+        if self.order_column:
+            if self.order_column not in header:
+                raise MissingColumnsError(f"The export of {table.name} lacks {self.order_column}")
+            rows = rows.withColumn("seq", parse_integer(fields[header.index(self.order_column)]))
+
+        declared = {name: fields[header.index(name)] for name in table.columns}
+        added = [
+            (name, null_if_missing(field))
+            for name, field in zip(header, fields)
+            if name not in (*declared, self.order_column)
+        ]
         return rows.select(
             "seq",
-            F.coalesce(_UNPARSED, F.to_csv(F.struct(*table.columns), CSV_DIALECT)).alias("line"),
-            (F.col(_UNPARSED).isNotNull() | F.col("seq").isNull()).alias("malformed"),
-            *_fields(table),
+            F.coalesce("line", F.to_csv(F.struct(*declared.values()), CSV_DIALECT)).alias("line"),
+            (F.col("malformed") | F.col("seq").isNull()).alias("malformed"),
+            *(null_if_missing(field).alias(name) for name, field in declared.items()),
+            *gather_added(table, added),
         )
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
@@ -94,15 +102,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Split one export's lines into its declared columns. Works on streams too."""
-    schema = ddl({**table.as_text().columns, _UNPARSED: TEXT})
     own_lines = lines.where(F.col("table_name") == table.name)
-    parsed = evaluate_once(own_lines, {"record": F.from_csv("line", schema, _PARSING)})
-    return parsed.select("seq", "line", "record.*").select(
-        "seq",
-        "line",
-        (F.col(_UNPARSED).isNotNull() | ~F.col("line").rlike(WHOLE_RECORD)).alias("malformed"),
-        *_fields(table),
-    )
+    fields = (null_if_missing(F.col(name)).alias(name) for name in table.columns)
+    return _split(own_lines, list(table.columns)).select("seq", "line", "malformed", *fields)
 
 
 def records(export: DataFrame) -> DataFrame:
@@ -116,32 +118,63 @@ def dated_records(export: DataFrame) -> DataFrame:
     return evaluate_once(records(export), {"event_date": day}).where("event_date IS NOT NULL")
 
 
-def _fields(table: Table) -> list[Column]:
-    return [null_if_missing(F.col(name)).alias(name) for name in table.columns]
+def _positions(header: Sequence[str]) -> list[str]:
+    """Safe names for fields whose own names can be anything."""
+    return [f"field_{place}" for place in range(len(header))]
+
 
+def _split(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    record = F.from_csv("line", ddl(dict.fromkeys([*names, _UNPARSED], TEXT)), _PARSING)
+    malformed = F.col(_UNPARSED).isNotNull() | ~F.col("line").rlike(WHOLE_RECORD)
+    parsed = evaluate_once(lines, {"record": record}).select("seq", "line", "record.*")
+    return parsed.withColumn("malformed", malformed)
 
-def _with_file_order(rows: DataFrame) -> DataFrame:
-    """Add a `seq` that ascends with the file name and then with the place in the file.
 
-    Each file gets an equal share of the positive numbers, and each split starts in that share in
-    proportion to its byte offset. This leaves gaps, but needs neither a shuffle nor a second scan.
+def _split_files(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """Read files as text, because Spark's CSV reader skips lines of nothing but white space.
+
+    A first scan, which parses nothing, finds the place of each file's header.
+    """
+    lines = _placed(spark.read.text(path)).withColumnRenamed("value", "line").where("line != ''")
+    heading = (lines.first() or {"line": ""})["line"]
+    header = next(csv.reader([heading]))
+    is_heading = F.replace("line", F.lit('"')) == heading.replace('"', "")
+    first, first_heading = F.min("_place"), F.min(F.when(is_heading, F.col("_place")))
+    mismatch = F.raise_error(F.concat(F.lit("The header does not conform in "), "_file"))
+    checked = F.when(first == first_heading, first).otherwise(mismatch)
+    files = lines.groupBy("_file").agg(checked.alias("_header_place"))
+    body = _with_file_order(lines, files).where("_place != _header_place")
+    return header, _split(body, _positions(header))
+
+
+def _split_multiline_files(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, **_PARSING)
+    header = reader.csv(path).columns
+    schema = StructType([StructField(name, StringType()) for name in (*header, _UNPARSED)])
+    rows = _placed(reader.schema(schema).csv(path))
+    rows = rows.toDF(*_positions(header), "line", "_file", "_place")
+    files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS _file")
+    return header, _with_file_order(rows, files).withColumn("malformed", F.isnotnull("line"))
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Add each row's `_file`, and a `_place` that ascends within that file.
+
+    Each split starts in proportion to its byte offset. This leaves gaps, but needs no shuffle.
     """
-    paths = sorted(urlsplit(uri).path for uri in rows.inputFiles())
-    share = ((1 << 63) - 1) // len(paths)
-    starts = rows.sparkSession.range(1).select(
-        F.posexplode(F.split(F.lit(" ".join(paths)), " ")).alias("_file_number", "_file")
-    )
-    if len(paths) <= _MAX_BROADCAST_FILES:
-        starts = F.broadcast(starts)
-    else:
-        starts = starts.hint("shuffle_hash")
     split_start = F.col("_metadata.file_block_start") * _POSITIONS_PER_BYTE
-    placed = rows.withColumns(
-        {
-            "_file": F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", ""),
-            "_place": split_start + F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1),
-        }
-    )
-    unlisted = F.raise_error(F.concat(F.lit("Cannot tell the order of the file "), "_file"))
-    seq = F.coalesce("_file_number", unlisted).cast("bigint") * share + F.col("_place")
-    return placed.join(starts, "_file", "left").withColumn("seq", seq)
+    place = split_start + F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
+    return rows.select("*", F.col("_metadata.file_path").alias("_file"), place.alias("_place"))
+
+
+def _with_file_order(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Join each row to its file, and add a `seq` that ascends by file name and then by place.
+
+    Each file gets an equal share of the positive numbers.
+    """
+    count = max(len(rows.inputFiles()), 1)
+    by_name = Window.partitionBy(F.lit(0)).orderBy("_file")
+    start = (F.row_number().over(by_name) - 1).cast("bigint") * (((1 << 63) - 1) // count)
+    starts = files.withColumn("_start", start)
+    starts = F.broadcast(starts) if count <= _MAX_BROADCAST_FILES else starts.hint("shuffle_hash")
+    return rows.join(starts, "_file").withColumn("seq", F.col("_start") + F.col("_place"))

@@ -63,11 +63,11 @@ class Table:
             return self.dated(rows)
         return self.dated(rows).where(days.covers(self.day_column))
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select the stored columns in their declared order and types."""
+    def conform(self, rows: DataFrame, *further: str) -> DataFrame:
+        """Select the stored columns in their declared order and types, then any `further` ones."""
         self.require_columns(rows.columns)
         casts = (f"CAST(`{n}` AS {kind}) AS `{n}`" for n, kind in self.stored_columns.items())
-        return self.dated(rows).selectExpr(*casts)
+        return self.dated(rows).selectExpr(*casts, *(n for n in further if n in rows.columns))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The stored columns without rows, in a form that the optimizer prunes from plans."""
@@ -292,6 +292,13 @@ SEGMENT_USER_SKETCHES = Table(
     compact=True,
 )
 
+TRANSACTION_CHANGES = Table(
+    "transaction_changes",
+    {"kind": TEXT, "id": "bigint", "batch_date": "date", "change": TEXT, **WITHDRAWAL.columns},
+    key=("kind", "id", "batch_date"),
+    day_column="batch_date",
+)
+
 DEPOSIT_ALERTS = Table(
     "deposit_alerts",
     {"user_id": TEXT, "date": "date", "batch_id": "bigint"},

@@ -139,3 +139,19 @@ def test_steps_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: ended.append(spark.range(3).count())])
     assert ended == [3]
+
+
+def test_updates_leave_a_version_alone_until_they_are_folded_in(spark, lake, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.lake.MAX_UPDATES", 3)
+    table = lake.curated.whole(NOTES)
+    table.replace(notes(spark, (1, 1), (2, 1), (3, 1)))
+    files = set(table.read().inputFiles())
+    table.update(notes(spark, (1, 1), (2, 1)), notes(spark, (2, 2), (4, 2)))
+    with pytest.raises(Exception, match="made to fail"):
+        table.update(notes(spark, (3, 1)), failing(notes(spark, (3, 9))))
+    table.update(notes(spark, (4, 2)), notes(spark, (1, 3)))
+    assert values(table.read()) == [(1, day(3)), (2, day(2)), (3, day(1))]
+    assert files < set(table.read().inputFiles())
+    table.update(notes(spark, (3, 1)), notes(spark))
+    assert values(table.read()) == [(1, day(3)), (2, day(2))]
+    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"green"}

@@ -3,15 +3,19 @@
 import csv
 import io
 import random
+from datetime import date
 
 import pytest
 
 from tallyhouse import ALL_DAYS, Days, Exports
 from tallyhouse.jobs.clean import quarantine_exports
 from tallyhouse.jobs.ingest import ingest_export
-from tallyhouse.sources.landing import LINE_COLUMNS, records, split_lines
-from tallyhouse.tables import EVENT, REJECTED_LINES, SOURCE_TABLES, MissingColumnsError
-from tests.support import day, frame, values
+from tallyhouse.jobs.runs import run_etl
+from tallyhouse.sources.landing import LINE_COLUMNS, dated_records, records, split_lines
+from tallyhouse.tables import EVENT, REJECTED_LINES, ROSTER, SOURCE_TABLES, MissingColumnsError
+from tallyhouse.views import Frames, Layers
+from tests.awkward import awkward_lines
+from tests.support import contents, day, frame, values
 
 HEADER = ",".join(EVENT.columns)
 
@@ -54,7 +58,7 @@ def test_files_with_line_breaks_read_as_the_csv_module_wrote_them(spark, tmp_pat
 def test_columns_bind_by_header_name(spark, tmp_path):
     land(tmp_path, ["event_name,note,user_id,id,event_timestamp", "login,x,NA,7,2023-01-01"])
     export = Exports(spark, str(tmp_path)).scan(EVENT)
-    assert in_order(export) == [("7", "2023-01-01", None, "login")]
+    assert in_order(export) == [("7", "2023-01-01", None, "login", ("x",))]
 
 
 def test_a_missing_column_is_an_error(spark, tmp_path):
@@ -114,3 +118,41 @@ def test_dropped_records_of_files_are_quarantined(spark, lake, tmp_path):
     quarantine_exports(lake, Exports(spark, str(tmp_path)))
     rejected = values(lake.quarantine.read(REJECTED_LINES), "line", "reason", "bad_field")
     assert rejected == sorted((line, *reason) for line, reason in reasons.items())
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_blank_ids_and_repeated_headers_are_records(spark, tmp_path, multiline):
+    land(tmp_path, ["user_id", "ann", " ", "", "user_id", "bob"], table=ROSTER)
+    export = Exports(spark, str(tmp_path), multiline).scan(ROSTER)
+    assert in_order(export) == [("ann",), (" ",), ("user_id",), ("bob",)]
+
+
+def test_a_record_cut_inside_a_quote_is_malformed(spark, tmp_path):
+    land(tmp_path, [HEADER, '1,2023-01-01,ann,"failed:', 'twice"'])
+    assert values(Exports(spark, str(tmp_path)).scan(EVENT), "malformed") == [(True,), (True,)]
+
+
+def test_only_a_named_column_overrides_the_order_of_the_lines(spark, tmp_path):
+    land(tmp_path, ["seq,user_id", "2,ann", "1,bob", "x,cy"], table=ROSTER)
+    as_written = records(Exports(spark, str(tmp_path)).scan(ROSTER)).orderBy("seq")
+    assert as_written.select("user_id", "added.seq_").collect() == [
+        ("ann", "2"),
+        ("bob", "1"),
+        ("cy", "x"),
+    ]
+    numbered = Exports(spark, str(tmp_path), order_column="seq").scan(ROSTER)
+    assert in_order(numbered) == [("bob",), ("ann",)]
+    with pytest.raises(MissingColumnsError, match="line_number"):
+        Exports(spark, str(tmp_path), order_column="line_number").scan(ROSTER)
+
+
+def test_plain_files_give_the_warehouse_of_their_numbered_lines(spark, lake, tmp_path):
+    lines = [tuple(line.values()) for line in awkward_lines(300) if "\n" not in line["line"]]
+    numbered, raw = frame(spark, LINE_COLUMNS, lines), {}
+    for table in SOURCE_TABLES:
+        own = [line for _, name, line in lines if name == table.name]
+        for name, part in {"a.csv": own[:100], "b.csv": own[100:]}.items():
+            land(tmp_path, [",".join(table.columns), *part], name, table)
+        raw[table] = (dated_records if table.day_column else records)(split_lines(numbered, table))
+    run_etl(lake, Exports(spark, str(tmp_path)), date.min, date.max)
+    assert contents(lake.curated) == contents(Layers.computed_from(Frames(spark, raw)).curated)
