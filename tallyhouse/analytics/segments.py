@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import is_kind, total
 from tallyhouse.functions.times import day_literal, month_of
 from tallyhouse.operators.facts import user_day_totals
-from tallyhouse.operators.levels import HOLDER, with_levels
+from tallyhouse.operators.levels import HOLDER, with_levels, with_levels_by_day
 
 
 def segment_active_users(transactions: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def monthly_stats_rollup(transactions: DataFrame, intervals: DataFrame) -> DataF
     grains = F.array(F.lit("level"), F.lit("jurisdiction"), F.lit("currency"))
     amounts = [total(name).alias(name) for name in ("deposit_amount", "withdrawal_amount")]
     per_user = (
-        with_levels(user_day_totals(transactions), marked)
+        with_levels_by_day(user_day_totals(transactions), marked)
         .withColumn("grain", F.explode(grains))
         .where((grain != "currency") | F.col("is_oldest"))
         .groupBy(

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, NO_DAYS, Days
+from tallyhouse.jobs.progress import set_loaded_days
 from tallyhouse.operators.dimensions import dim_user, dim_user_increment
 from tallyhouse.operators.facts import transaction_fact
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import IdLookup
 from tallyhouse.operators.levels import continued_history, current_levels, level_history
 from tallyhouse.operators.merges import merge_last_logins
@@ -45,8 +49,12 @@ def load_star_schema(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) ->
     run_together(lake.spark, (partial(load, lake, trusted, days) for load in independent))
 
 
-def import_star_schema(lake: Lake, curated: TableSource) -> None:
-    """Adopt a warehouse that was built elsewhere, such as `CsvTables`, so that loads can go on."""
+def import_star_schema(lake: Lake, curated: TableSource, last: date | None = None) -> None:
+    """Adopt a warehouse that was built elsewhere, such as `CsvTables`, so that loads can go on.
+
+    All days up to `last` then count as loaded, and daily loads that catch up leave them alone.
+    By default that is the latest day on which any of the tables has a row.
+    """
 
     def adopt(table: Table, rows: DataFrame) -> None:
         if table == FACT_USER_LEVEL:
@@ -59,12 +67,21 @@ def import_star_schema(lake: Lake, curated: TableSource) -> None:
 
     given = read_tables(curated, IMPORTED_TABLES)
     run_together(lake.spark, (partial(adopt, table, rows) for table, rows in given.items()))
+    dated = read_tables(lake.curated, (table for table in IMPORTED_TABLES if table.day_column))
+    days = union_all(rows.select(table.day_column).toDF("day") for table, rows in dated.items())
+    last = last or days.agg(F.max("day")).first()[0]
+    set_loaded_days(lake, Days.through(last) if last else NO_DAYS)
 
 
 def load_dim_user(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
-    """Upsert the last logins of `days`: a day's increment, or the whole roster for a range."""
-    build = dim_user_increment if days.is_single else dim_user
-    increment = build(*read_tables(trusted, (ROSTER, EVENT), days).values())
+    """Upsert every roster user, with their last login of `days`."""
+    increment = dim_user(*read_tables(trusted, (ROSTER, EVENT), days).values())
+    lake.curated.whole(DIM_USER).merge(increment, merge_last_logins)
+
+
+def load_dim_user_increment(lake: Lake, trusted: TableSource, day: date) -> None:
+    """Upsert only the users of one day's `dim_user_increment`."""
+    increment = dim_user_increment(*read_tables(trusted, (ROSTER, EVENT), Days.on(day)).values())
     lake.curated.whole(DIM_USER).merge(increment, merge_last_logins)
 
 

@@ -1,4 +1,4 @@
-"""Hand the warehouse to its consumers: SQL views, CSV files and reporting tables."""
+"""Hand the warehouse to its consumers: SQL views, CSV files, a change feed and reporting tables."""
 
 from __future__ import annotations
 
@@ -11,11 +11,17 @@ from tallyhouse import tables
 from tallyhouse.analytics import sketches
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.operators import dimensions
+from tallyhouse.operators.changes import transaction_changes
 from tallyhouse.operators.facts import dense_snapshot
+from tallyhouse.operators.frames import union_tagged
+from tallyhouse.operators.joins import IdLookup
 from tallyhouse.operators.merges import merge_days
 from tallyhouse.session import run_together
+from tallyhouse.sources.added import spread_added
 from tallyhouse.sources.csv_tables import CsvTables
+from tallyhouse.sources.extracts import Extracts, extract_columns
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import STAR_SCHEMA, USER_DAILY_SNAPSHOT, Table, TableSource
 from tallyhouse.views import fact_transactions, read_tables, segment_inputs
 
@@ -29,7 +35,7 @@ def register_views(spark: SparkSession, curated: TableSource) -> None:
     registered, so register again after a load.
     """
     for table, rows in read_tables(curated, STAR_SCHEMA).items():
-        rows.createOrReplaceTempView(table.name)
+        spread_added(rows).createOrReplaceTempView(table.name)
     spark.table(USER_DAILY_SNAPSHOT.name).createOrReplaceTempView(SNAPSHOT_ALIAS)
 
 
@@ -42,6 +48,25 @@ def export_csv(curated: TableSource, target: CsvTables) -> None:
     run_together(target.spark, (partial(target.write, table, rows) for table, rows in opened))
 
 
+def publish_change_feed(lake: Lake, extracts: Extracts, batches: Days = ALL_DAYS) -> None:
+    """Replace what some batches insert, update and delete in the two transaction facts.
+
+    Each batch has a folder of its own, so a follower reads only those that it has not yet seen.
+    For less than all batches, only the history of the ids that they delivered is worked through.
+    """
+
+    def changes(table: Table) -> DataFrame:
+        raw = extracts.delivered(Days.through(batches.last)).read(table)
+        if batches != ALL_DAYS:
+            ids = extracts.delivered(batches).read(table).select("id").distinct()
+            raw = IdLookup(materialize(ids, "delivered-ids")).rows_in(raw)
+        return transaction_changes(raw.select(*extract_columns(table)), table)
+
+    feed = union_tagged("kind", {table.name: changes(table) for table in tables.TRANSACTION_FACTS})
+    stored = lake.curated.daily(tables.TRANSACTION_CHANGES)
+    stored.replace(feed.where(batches.covers("batch_date")), batches)
+
+
 def publish_reporting_tables(lake: Lake, days: Days = ALL_DAYS) -> None:
     """Rebuild the further dimensions and the user profile, and replace `days` of the sketches."""
     trusted, curated = lake.trusted, lake.curated

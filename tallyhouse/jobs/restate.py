@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.days import Days
-from tallyhouse.jobs import load
+from tallyhouse.jobs import load, progress
 from tallyhouse.jobs.clean import clean_table
-from tallyhouse.operators.cleaning import has_key
+from tallyhouse.operators.cleaning import clean, has_key
 from tallyhouse.operators.facts import transaction_fact
 from tallyhouse.operators.frames import union_tables
-from tallyhouse.operators.joins import IdLookup
-from tallyhouse.operators.levels import days_under_new_levels
+from tallyhouse.operators.joins import IdLookup, UserLookup
+from tallyhouse.operators.levels import days_within_spans, spans_under_new_levels
 from tallyhouse.operators.merges import changed_rows, replace_keys
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Extracts
@@ -63,6 +63,11 @@ class Delivery:
         names = {table.name for table in tables}
         return Days.of(day for name, day in self._days if name in names)
 
+    @cached_property
+    def level_users(self) -> UserLookup:
+        """The users for whom there are level records."""
+        return UserLookup(self.rows(USER_LEVEL))
+
 
 def apply_batch(lake: Lake, extracts: Extracts, batch_date: date) -> None:
     """Bring the trusted layer and all seven tables up to date with one batch.
@@ -123,30 +128,37 @@ def restate_daily_stats(lake: Lake, extracts: Extracts, batch_date: date) -> Dat
     return changes
 
 
-def affected_days(raw: TableSource, delivery: Delivery) -> Days:
+def affected_days(raw: TableSource, delivery: Delivery, all_else_applied: bool = False) -> Days:
     """The days whose stats a delivery can change, given all `raw` rows received so far.
 
-    A transaction affects its own day. A level record affects every day, from its own onwards, on
-    which its user has a transaction. Raw rows decide this, as a bad row can displace a good one.
+    A transaction affects its own day. A level record affects the days on which its user has a
+    transaction, from its own up to the user's next record. Raw transactions decide this, as a bad
+    row can displace a good one. If the stats hold all other raw rows, as `all_else_applied` says,
+    a record that only repeats a recent level affects nothing. Earlier months are not read.
     """
-    own_days, level_days = delivery.days(DEPOSIT, WITHDRAWAL), delivery.days(USER_LEVEL)
-    if not level_days:
+    own_days = delivery.days(DEPOSIT, WITHDRAWAL)
+    if not delivery.days(USER_LEVEL):
+        return own_days
+    delivered = delivery.rows(USER_LEVEL)
+    recent = Days.since(delivery.days(USER_LEVEL).first).from_month_starts()
+    records = delivery.level_users.rows_in(raw.read(USER_LEVEL, recent))
+    others = records.join(delivered.select("seq"), "seq", "left_anti")
+    before = clean(others, USER_LEVEL) if all_else_applied else None
+    spans = spans_under_new_levels(clean(records, USER_LEVEL), delivered, before)
+    spans = materialize(spans, "level-spans")
+    reach = Days.of_spans(map(tuple, spans.groupBy("first").agg({"last": "max"}).collect()))
+    if not reach - own_days:
         return own_days
-    later = source_transactions(raw, Days.since(level_days.first) - own_days)
-    return own_days | days_under_new_levels(later, delivery.rows(USER_LEVEL))
+    return own_days | days_within_spans(source_transactions(raw, reach - own_days), spans)
 
 
 def _received(lake: Lake, extracts: Extracts, batch_date: date) -> Extracts:
     """Note a batch in the lake, and give the rows delivered up to the latest batch noted there.
 
-    Days are rebuilt from these rows, so running an older batch again undoes no later one.
+    Days are rebuilt from these rows, so an older batch undoes no later batch or load.
     """
-    marker = lake.curated.folder / "_received_batches"
-    received = Days.parse(marker.read_text())
-    if batch_date not in received:
-        received = Days.through(batch_date)
-        marker.write_text(str(received))
-    return extracts.delivered(received)
+    progress.note_batch(lake, batch_date)
+    return extracts.delivered(progress.received_batches(lake))
 
 
 def _require_trusted_history(lake: Lake) -> None:

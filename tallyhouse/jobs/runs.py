@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from tallyhouse.days import NO_DAYS, Days
-from tallyhouse.jobs.clean import clean_tables
-from tallyhouse.jobs.ingest import ingest_exports
-from tallyhouse.jobs.load import load_star_schema
-from tallyhouse.sources.files import Location
+from tallyhouse.jobs.clean import clean_table, clean_tables
+from tallyhouse.jobs.ingest import ingest_export, ingest_exports
+from tallyhouse.jobs.load import load_deposits, load_star_schema, load_withdrawals
+from tallyhouse.jobs.progress import loaded_days, note_deliveries, set_loaded_days
+from tallyhouse.session import run_together
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import Exports
-from tallyhouse.tables import TableSource
+from tallyhouse.tables import DEPOSIT, SOURCE_TABLES, WITHDRAWAL, Table, TableSource
+from tallyhouse.views import Frames, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +31,23 @@ def run_etl(lake: Lake, exports: Exports, first: date, last: date) -> None:
     load_days(lake, lake.raw, days)
 
 
+def load_transaction_exports(lake: Lake, exports: Exports) -> None:
+    """Take a delivery of the deposit and withdrawal exports alone through to their two facts.
+
+    Only the days that an export holds are replaced. The snapshot and the stats are left as they
+    are until those days are loaded in full.
+    """
+    loaders = {DEPOSIT: load_deposits, WITHDRAWAL: load_withdrawals}
+
+    def take_through(table: Table) -> None:
+        ingest_export(lake, exports, table)
+        days = Days.found_in(exports.read(table), table.day_column)
+        clean_table(lake, lake.raw, table, days)
+        loaders[table](lake, lake.trusted, days)
+
+    run_together(lake.spark, (partial(take_through, table) for table in loaders))
+
+
 def backfill(lake: Lake, raw: TableSource, first: date, last: date) -> None:
     """Clean and load an inclusive range in one pass per table, however many days it has."""
     load_days(lake, raw, Days.between(first, last))
@@ -56,18 +76,11 @@ def run_daily_loads(
 
 def load_days(lake: Lake, raw: TableSource, days: Days) -> None:
     """Clean and load `days`. They count as unfinished until all seven tables are written."""
-    _progress(lake).write_text(str(loaded_days(lake) - days))
+    opened = read_tables(raw, SOURCE_TABLES, days)
+    set_loaded_days(lake, loaded_days(lake) - days)
     log.info("Cleaning %s", days)
-    clean_tables(lake, raw, days)
+    cleaning = partial(clean_tables, lake, Frames(lake.spark, opened), days)
+    run_together(lake.spark, [cleaning, partial(note_deliveries, lake, opened.values())])
     log.info("Loading %s", days)
     load_star_schema(lake, lake.trusted, days)
-    _progress(lake).write_text(str(loaded_days(lake) | days))
-
-
-def loaded_days(lake: Lake) -> Days:
-    """The days whose latest load has finished."""
-    return Days.parse(_progress(lake).read_text())
-
-
-def _progress(lake: Lake) -> Location:
-    return lake.curated.folder / "_loaded_days"
+    set_loaded_days(lake, loaded_days(lake) | days)

@@ -12,7 +12,7 @@ from tallyhouse.days import Days
 from tallyhouse.functions.measures import LOGIN_EVENTS, is_event, is_kind, total_of
 from tallyhouse.functions.times import day_literal
 from tallyhouse.operators.frames import latest, union_tagged
-from tallyhouse.operators.levels import with_levels
+from tallyhouse.operators.levels import with_levels_by_day
 from tallyhouse.tables import DAILY_STATS
 
 SNAPSHOT_COUNTS = {
@@ -94,16 +94,12 @@ def daily_stats(transactions: DataFrame, intervals: DataFrame) -> DataFrame:
     Rows are unique per user, day and currency, and one per user and day is marked. All three
     distinct counts thereby become plain counts, from a single pass and a single join.
     """
-    previous_day = F.lag("date").over(Window.partitionBy("user_id").orderBy("date"))
-    user_days = user_day_totals(transactions).withColumn(
-        "first_of_day", ~F.col("date").eqNullSafe(previous_day)
-    )
     segment_day = Window.partitionBy("date", "level", "jurisdiction")
     return (
-        with_levels(user_days, intervals)
+        with_levels_by_day(user_day_totals(transactions), intervals)
         .groupBy(*DAILY_STATS.key)
         .agg(
-            F.count_if("first_of_day").alias("marked_users"),
+            F.count_if(F.col("place_in_day") == 1).alias("marked_users"),
             F.count_if("withdrew").alias("total_distinct_withdrawal_users"),
             F.count_if("deposited").alias("total_distinct_deposit_users"),
             F.sum("withdrawal_amount").alias("total_withdrawal_amount"),

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.days import Days
 from tallyhouse.functions.times import day_literal, midnight
-from tallyhouse.operators.frames import latest
+from tallyhouse.operators.frames import latest, union_all
 from tallyhouse.operators.joins import fits_broadcast, group_for_join, salted_join
 from tallyhouse.tables import FACT_USER_LEVEL
 
 HOLDER = ("user_id", "jurisdiction")
+ROWS_PER_BUNDLE = 1000
 
 
 def level_history(levels: DataFrame) -> DataFrame:
@@ -83,6 +84,25 @@ def with_levels(user_days: DataFrame, intervals: DataFrame, how: str = "inner")
     return user_days.join(held, in_force, how).drop("_holder", "valid_from", "valid_to")
 
 
+def with_levels_by_day(rows: DataFrame, intervals: DataFrame, how: str = "inner") -> DataFrame:
+    """`with_levels` for several rows per user and day, such as one per currency.
+
+    A day's rows pass through the range join as one bundle, so its levels are looked up once. That
+    takes no further shuffle. A bundle holds `ROWS_PER_BUNDLE` rows at most, and more rows make
+    more bundles. `place_in_day` numbers the rows of a user and day from 1.
+    """
+    others = [name for name in rows.columns if name not in ("user_id", "date")]
+    of_day = Window.partitionBy("user_id", "date").orderBy(*others)
+    bundles = (
+        rows.repartition("user_id")
+        .withColumn("place_in_day", F.row_number().over(of_day))
+        .groupBy("user_id", "date", F.ceil(F.col("place_in_day") / ROWS_PER_BUNDLE))
+        .agg(F.collect_list(F.struct("place_in_day", *others)).alias("rows"))
+    )
+    levelled = with_levels(bundles.select("user_id", "date", "rows"), intervals, how)
+    return levelled.select("*", F.inline("rows")).drop("rows")
+
+
 def transactions_with_levels(transactions: DataFrame, intervals: DataFrame) -> DataFrame:
     """`with_levels` for single transactions. Levels are looked up once per user and day."""
     user_days = group_for_join(transactions, ["user_id", "date"]).count()
@@ -90,15 +110,44 @@ def transactions_with_levels(transactions: DataFrame, intervals: DataFrame) -> D
     return salted_join(transactions, segments, ["user_id", "date"], "id", sizes=user_days)
 
 
-def days_under_new_levels(transactions: DataFrame, new_levels: DataFrame) -> Days:
-    """The days of those transactions that lie on or after a new level record of their user."""
+def spans_under_new_levels(
+    levels: DataFrame, delivered: DataFrame, before: DataFrame | None = None
+) -> DataFrame:
+    """Each user's spans of days, `first` to `last`, whose level `delivered` records can change.
+
+    `levels` are those users' trusted records after the delivery, from its first day or any earlier
+    one on. A span ends before the next of them. Given the trusted records of the same days `before`
+    the delivery, spans whose level is seen to stay the same are left out.
+    """
+    key = FACT_USER_LEVEL.key
+    sides = {"new": levels} if before is None else {"new": levels, "old": before}
+    marks = [level_history(rows).withColumnRenamed("level", name) for name, rows in sides.items()]
+    days = (
+        union_all([delivered.select(*key, F.lit(True).alias("delivered")), *marks])
+        .groupBy(*key)
+        .agg(*(F.max(name).alias(name) for name in ("delivered", *sides)))
+    )
+    of_holder = Window.partitionBy(*HOLDER)
+    in_force = [F.last(name, True).over(of_holder.orderBy("event_date")) for name in sides]
+    later_days = of_holder.orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, -1)
+    next_record = F.min(F.when(F.col("new").isNotNull(), F.col("event_date"))).over(later_days)
+    spans = days.select(
+        "user_id",
+        "delivered",
+        F.col("event_date").alias("first"),
+        F.coalesce(next_record - 1, day_literal(date.max)).alias("last"),
+        (F.lit(False) if before is None else F.equal_null(*in_force)).alias("unchanged"),
+    )
+    return spans.where("delivered AND NOT unchanged").select("user_id", "first", "last")
+
+
+def days_within_spans(transactions: DataFrame, spans: DataFrame) -> Days:
+    """The days of those transactions that lie in one of their user's `spans`."""
     user_days = transactions.select("user_id", "date")
-    changed = new_levels.groupBy("user_id").agg(F.min("event_date").alias("since"))
-    if fits_broadcast(changed):
-        paired = user_days.join(F.broadcast(changed), "user_id")
-    else:
-        paired = user_days.distinct().join(changed, "user_id")
-    return Days.found_in(paired.where("date >= since"), "date")
+    if fits_broadcast(spans):
+        user_days = user_days.join(F.broadcast(spans.select("user_id")), "user_id", "left_semi")
+    paired = user_days.distinct().join(spans, "user_id")
+    return Days.found_in(paired.where("date BETWEEN first AND last"), "date")
 
 
 def _record_order(levels: DataFrame) -> list[str]:

@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.analytics.questions import FREQUENT_DEPOSITS
 from tallyhouse.days import Days
 from tallyhouse.operators.cleaning import typed_rows
+from tallyhouse.operators.joins import UserLookup
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming.arrivals import ArrivalLog
-from tallyhouse.streaming.feed import Feed
+from tallyhouse.streaming.feed import Feed, require_declared_columns
 from tallyhouse.tables import DEPOSIT, DEPOSIT_ALERTS, ROSTER, TEXT, TIME, Table, TableSource, ddl
 
 # What the stream remembers of a deposit. It is logged with the id of its batch as `seq`.
@@ -35,19 +36,26 @@ def stream_deposit_alerts(
     An alert cannot be taken back, so a valid row counts even if a later copy corrects it. Every
     batch writes its alerts to a folder of its own, which a replay fills with the same rows.
     """
-    seen = ArrivalLog(lake, DEPOSIT_ALERTS.name)
+    seen = ArrivalLog(lake, DEPOSIT_ALERTS.name, [_SEEN])
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.withColumn("seq", F.lit(batch_id).cast("bigint"))
-        steps = [partial(Days.found_in, arrived, "event_date"), partial(seen.append, arrived)]
-        days, _ = run_together(lake.spark, steps)
-        reached = _reaching(seen.read(_SEEN, days), batch_id, at_least)
-        alerts = reached.join(users.read(ROSTER).select("user_id"), "user_id", "left_semi")
+        valid = typed_rows(batch, DEPOSIT).where("bad_field IS NULL")
+        number = F.lit(batch_id).cast("bigint").alias("seq")
+        arrived = valid.select("table_name", *_SEEN.stored_columns, number)
+        steps = [
+            partial(Days.found_in, arrived, "event_date"),
+            partial(UserLookup, arrived),
+            partial(require_declared_columns, batch),
+        ]
+        days, depositors, _ = run_together(lake.spark, steps)
+        seen.append(arrived)
+        reached = _reaching(depositors.rows_in(seen.read(_SEEN, days)), batch_id, at_least)
+        alerts = reached.join(depositors.rows_in(users.read(ROSTER)), "user_id", "left_semi")
         alerts.write.mode("overwrite").parquet((_folder(lake) / f"batch_id={batch_id}").path)
+        seen.compact(_SEEN, days)
 
-    valid = typed_rows(feed.rows([DEPOSIT]), DEPOSIT).where("bad_field IS NULL")
-    deposits = valid.select("table_name", *_SEEN.stored_columns)
-    return feed.writer(deposits, lake, DEPOSIT_ALERTS.name).foreachBatch(raise_alerts).start()
+    writer = feed.writer(feed.rows([DEPOSIT]), lake, DEPOSIT_ALERTS.name)
+    return writer.foreachBatch(raise_alerts).start()
 
 
 def read_deposit_alerts(lake: Lake) -> DataFrame:

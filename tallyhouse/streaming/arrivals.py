@@ -6,14 +6,21 @@ instead logs its rows in the lake, and reads back only the days or keys that a b
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.functions.times import month_of
-from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.lake import DailyTable, Lake
 from tallyhouse.streaming.feed import stream_folder
-from tallyhouse.tables import Table, TableSource, ddl
+from tallyhouse.tables import Table, TableSource
 
+MAX_SMALL_FILES = 32
+# A month is compacted again at this many times its files, so a row is rewritten only a few times.
+_GROWTH = 4
 _FOLDERS = ("table_name", "month")
 
 
@@ -22,35 +29,57 @@ class ArrivalLog:
 
     Late rows scatter a batch over weeks, so folders per day would fill with tiny files. There is
     a folder per event month instead, and files are sorted by day so that a reader skips the rest.
+    A month with many files is compacted, sorted by its key so that lookups skip most of it too.
 
     A batch that is replayed after a failure is logged again. That is harmless: both copies of a
     row have the same `seq`, and cleaning keeps one. `earlier` serves the typed raw rows from before
     the stream began, which are read along with the logged ones instead of being copied.
     """
 
-    def __init__(self, lake: Lake, stream_name: str, earlier: TableSource | None = None):
+    def __init__(
+        self,
+        lake: Lake,
+        stream_name: str,
+        tables: Collection[Table],
+        earlier: TableSource | None = None,
+    ):
         self.spark = lake.spark
         self._earlier = earlier
         self._folder = stream_folder(lake, stream_name) / "arrivals"
+        self._months = {table: self._by_month(table) for table in tables}
 
     def append(self, rows: DataFrame) -> None:
         """Add the dated rows of any tables, tagged with their `table_name`, without a shuffle."""
+        for months in self._months.values():
+            months.settle()
         dated = rows.where("event_date IS NOT NULL").withColumn("month", month_of("event_date"))
         in_order = dated.sortWithinPartitions(*_FOLDERS, "event_date")
-        writer = in_order.drop("event_date").write.partitionBy(*_FOLDERS)
+        writer = in_order.drop("event_date", "file").write.partitionBy(*_FOLDERS)
         writer.parquet(self._folder.path, mode="append")
 
+    def compact(self, table: Table, days: Days) -> None:
+        """Rewrite as few files those months of `days` that have gathered many."""
+        stored = self._months[table]
+
+        def files(month: date) -> int:
+            names = (stored.folder / f"month={month}").children()
+            return sum(name.endswith(".parquet") for name in names)
+
+        for month in stored.days() & days.from_month_starts():
+            last_count = stored.folder / f"month={month}" / "_compacted_files"
+            if files(month) > max(MAX_SMALL_FILES, _GROWTH * int(last_count.read_text() or 0)):
+                stored.rewrite(Days.on(month), lambda rows: rows)
+                last_count.write_text(str(files(month)))
+
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The rows received so far for `days`. No other month of the log is listed."""
-        logged = self._logged(table, days)
+        months = self._months[table].read(days.from_month_starts())
+        logged = table.on_days(months.drop("month"), days)
         if self._earlier is None:
             return logged
         return logged.unionByName(self._earlier.read(table, days).select(logged.columns))
 
-    def _logged(self, table: Table, days: Days) -> DataFrame:
-        folder, wanted = self._folder / f"table_name={table.name}", days.from_month_starts()
-        months = [month for month in folder.date_partitions("month") if month in wanted]
-        if not months:
-            return table.sequenced().empty(self.spark)
-        reader = self.spark.read.schema(ddl(table.sequenced().columns))
-        return table.on_days(reader.parquet(*((folder / f"month={m}").path for m in months)), days)
+    def _by_month(self, table: Table) -> DailyTable:
+        """A table's log, stored like a table whose only days are the firsts of months."""
+        layout = replace(table.sequenced(), day_column="month")
+        return DailyTable(self._folder / f"table_name={table.name}", layout, table.key[:1])

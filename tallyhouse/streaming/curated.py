@@ -1,7 +1,8 @@
 """A stream that keeps curated tables current, whatever the order and batching of its rows.
 
 Each batch is applied so that applying it twice changes nothing. With the stream's checkpoint, a
-restart therefore neither loses nor doubles a row.
+restart therefore neither loses nor doubles a row. A batch works out only the ids, users and days
+that it bears on, and writes nothing to a table that it leaves as it is.
 """
 
 from __future__ import annotations
@@ -14,20 +15,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import tables
+from tallyhouse.functions.measures import LAST_LOGIN_EVENTS, is_event
 from tallyhouse.functions.times import cut_to_seconds
 from tallyhouse.jobs import load
 from tallyhouse.jobs.restate import Delivery, affected_days, refresh_transactions
+from tallyhouse.operators import facts
 from tallyhouse.operators.cleaning import clean
 from tallyhouse.operators.dimensions import dim_user
-from tallyhouse.operators.joins import fits_broadcast
-from tallyhouse.operators.levels import current_levels
-from tallyhouse.operators.merges import merge_last_logins, replace_keys
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import UserLookup, with_ids_of
+from tallyhouse.operators.levels import current_levels, level_intervals
+from tallyhouse.operators.merges import replace_keys
 from tallyhouse.session import run_together
 from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming.arrivals import ArrivalLog
-from tallyhouse.streaming.feed import Feed, stream_folder
+from tallyhouse.streaming.feed import Feed, require_declared_columns, stream_folder
+from tallyhouse.streaming.levels import LatestLevels
 from tallyhouse.tables import ROSTER, SOURCES_OF, STAR_SCHEMA, USER_LEVEL, Table, TableSource
-from tallyhouse.views import CuratedView, Frames, TrustedView
+from tallyhouse.views import Frames, TrustedView, read_tables, source_transactions
 
 
 def stream_tables(
@@ -46,9 +52,11 @@ def stream_tables(
     name = "-".join(sorted(target.name for target in targets))
     _guard_loaded_rows(lake, name, targets, takes_over=earlier is not None)
     needed = {source for target in targets for source in SOURCES_OF[target]}
-    rows = feed.rows(source for source in tables.DATED_SOURCES if source in needed)
-    updater = _Updater(lake, ArrivalLog(lake, name, earlier), targets, users or lake.trusted)
-    return feed.writer(rows, lake, name).foreachBatch(updater.apply).start()
+    sources = [source for source in tables.DATED_SOURCES if source in needed]
+    log = ArrivalLog(lake, name, sources, earlier)
+    levels = LatestLevels(stream_folder(lake, name), log)
+    updater = _Updater(lake, log, levels, targets, users or lake.trusted)
+    return feed.writer(feed.rows(sources), lake, name).foreachBatch(updater.apply).start()
 
 
 def _guard_loaded_rows(lake: Lake, name: str, targets: Collection[Table], takes_over: bool) -> None:
@@ -66,12 +74,22 @@ def _guard_loaded_rows(lake: Lake, name: str, targets: Collection[Table], takes_
 class _Updater:
     """Applies each batch of a stream to its tables."""
 
-    def __init__(self, lake: Lake, log: ArrivalLog, targets: Collection[Table], users: TableSource):
+    def __init__(
+        self,
+        lake: Lake,
+        log: ArrivalLog,
+        levels: LatestLevels,
+        targets: Collection[Table],
+        users: TableSource,
+    ):
         self._lake = lake
         self._log = log
+        self._levels = levels
         self._trusted = TrustedView(log)
         self._users = users
-        self._needs_log = any(target != tables.DIM_USER for target in targets)
+        self._roster_is_in = False
+        self._logged = {source for t in targets if t != tables.DIM_USER for source in SOURCES_OF[t]}
+        self._needs_levels = bool({tables.DIM_USER_JURISDICTION, tables.DAILY_STATS} & {*targets})
         updates = {
             tables.DIM_USER: self._update_last_logins,
             tables.DIM_USER_JURISDICTION: self._update_current_levels,
@@ -84,30 +102,48 @@ class _Updater:
         self._updates = [updates[target] for target in targets]
 
     def apply(self, batch: DataFrame, _batch_id: int) -> None:
-        """Log a batch, and then update all tables at the same time."""
-        logging = [partial(self._log.append, batch)] if self._needs_log else []
-        delivery, *_ = run_together(self._lake.spark, [partial(Delivery, batch), *logging])
-        run_together(self._lake.spark, (partial(update, delivery) for update in self._updates))
+        """Check and log a batch, and then update all tables at the same time."""
+        spark = self._lake.spark
+        checks = [partial(Delivery, batch), partial(require_declared_columns, batch)]
+        delivery, _ = run_together(spark, checks)
+        if self._logged:
+            self._log.append(batch)
+        if self._needs_levels:
+            self._levels.update(delivery)
+        run_together(spark, (partial(update, delivery) for update in self._updates))
+        run_together(spark, (partial(self._log.compact, t, delivery.days(t)) for t in self._logged))
 
     def _update_last_logins(self, delivery: Delivery) -> None:
-        """A last login never moves back, so a login counts even if a later copy says otherwise."""
-        logins = dim_user(self._users.read(ROSTER), delivery.rows(tables.EVENT))
-        increment = logins.withColumn("last_login", cut_to_seconds(F.col("last_login")))
-        self._lake.curated.whole(tables.DIM_USER).merge(increment, merge_last_logins)
+        """A last login never moves back, so a login counts even if a later copy says otherwise.
 
-    def _update_current_levels(self, delivery: Delivery) -> None:
-        """Work the delivered users out again, since a bad copy brings an earlier level back.
-
-        A delivery with too many users to broadcast is a bulk load, and rebuilds the dimension.
+        The first batch after a start goes through the whole roster, to add users listed since.
         """
+        dimension, roster = self._lake.curated.whole(tables.DIM_USER), self._users.read(ROSTER)
+        logins = delivery.rows(tables.EVENT).where(is_event(LAST_LOGIN_EVENTS))
+        logins = logins.withColumn("event_timestamp", cut_to_seconds(F.col("event_timestamp")))
+        whole_roster, self._roster_is_in = not self._roster_is_in, True
+        if not dimension.exists():
+            dimension.replace(dim_user(roster, logins))
+            return
+        stored = dimension.read().select("user_id", F.struct("last_login").alias("stored"))
+        if not whole_roster:
+            if not (users := UserLookup(logins)):
+                return
+            roster, stored = users.rows_in(roster), users.rows_in(stored)
+        is_news = F.col("stored").isNull() | (F.struct("last_login") > F.col("stored"))
+        changed = dim_user(roster, logins).join(stored, "user_id", "left").where(is_news)
+        changed = materialize(changed.drop("stored"), "last-logins")
+        if not changed.isEmpty():
+            dimension.update(changed, changed)
+
+    def _update_current_levels(self, delivery: Delivery) -> None:
         dimension = self._lake.curated.whole(tables.DIM_USER_JURISDICTION)
-        users = delivery.rows(USER_LEVEL).select("user_id").distinct()
-        if not dimension.exists() or not fits_broadcast(users):
-            dimension.replace(current_levels(self._trusted.read(USER_LEVEL)))
+        if not dimension.exists():
+            dimension.replace(current_levels(self._levels.table.read()))
         elif delivery.days(USER_LEVEL):
-            records = self._log.read(USER_LEVEL).join(F.broadcast(users), "user_id", "left_semi")
-            levels = current_levels(clean(records, USER_LEVEL))
-            dimension.replace(replace_keys(dimension.read(), F.broadcast(users), levels))
+            users = delivery.level_users
+            levels = current_levels(users.rows_in(self._levels.table.read()))
+            dimension.update(users.rows_in(dimension.read()), levels)
 
     def _update_transactions(self, source: Table, delivery: Delivery) -> None:
         refresh_transactions(self._lake, self._trusted, delivery, source)
@@ -116,12 +152,31 @@ class _Updater:
         load.load_level_history(self._lake, self._trusted, delivery.days(USER_LEVEL))
 
     def _update_snapshot(self, delivery: Delivery) -> None:
-        """Count the delivered days again, so that a row emptied by corrections disappears."""
-        days = delivery.days(*SOURCES_OF[tables.USER_DAILY_SNAPSHOT])
-        trusted = Frames(self._lake.spark, {ROSTER: self._users.read(ROSTER)}, self._trusted)
-        load.load_snapshot(self._lake, trusted, days)
+        """Count again, on the delivered days, every user whom any copy of a delivered id names.
+
+        A row that corrections have emptied thereby disappears. New days are simply counted whole.
+        """
+        spark, snapshot = self._lake.spark, self._lake.curated.daily(tables.USER_DAILY_SNAPSHOT)
+        sources = (tables.DEPOSIT, tables.WITHDRAWAL, tables.EVENT)
+        days, roster = delivery.days(*sources), self._users.read(ROSTER)
+        if not snapshot.days() & days:
+            load.load_snapshot(self._lake, Frames(spark, {ROSTER: roster}, self._trusted), days)
+            return
+        logged = read_tables(self._log, sources, days)
+        copies = (with_ids_of(logged[t], delivery.rows(t)) for t in sources if delivery.days(t))
+        named = materialize(union_all(copies).select("user_id").distinct(), "recounted-users")
+        users = UserLookup(named)
+        # Another user's copy can supersede theirs, so all copies of their ids are cleaned.
+        actions = (clean(with_ids_of(rows, users.rows_in(rows)), t) for t, rows in logged.items())
+        counted = facts.user_daily_snapshot(users.rows_in(roster), facts.activity(*actions))
+        snapshot.rewrite(days, lambda stored: replace_keys(stored, named, counted))
 
     def _update_daily_stats(self, delivery: Delivery) -> None:
         """Restate the days of the delivered transactions, and those that a late level changes."""
-        days = affected_days(self._log, delivery)
-        load.load_daily_stats(self._lake, self._trusted, CuratedView(self._trusted), days)
+        days = affected_days(self._log, delivery, all_else_applied=True)
+        if not days and self._lake.curated.holds(tables.DAILY_STATS):
+            return
+        history = self._levels.history_for(source_transactions(self._log, days), days)
+        transactions = source_transactions(self._trusted, days)
+        stats = facts.daily_stats(transactions, level_intervals(history))
+        self._lake.curated.daily(tables.DAILY_STATS).replace(stats, days)

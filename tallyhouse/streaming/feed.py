@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.operators.frames import union_tables
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import LINE_COLUMNS
-from tallyhouse.tables import Table, ddl
+from tallyhouse.tables import DATED_SOURCES, MissingColumnsError, Table, ddl
 
 LINES_FOLDER = "landing_lines"
 
@@ -24,20 +26,34 @@ class Feed:
     With an `interval` such as "10 minutes", a stream keeps running. Without one it takes in what
     has arrived and stops; started again, it goes on from there. `files_per_batch` splits a backlog
     into several batches.
+
+    A stream remembers the names of the files that it has read for `max_file_age`, and ignores any
+    file that is that much older than the newest. The default loses nothing. Shorten it, to "30d"
+    for example, if old files are moved out of the inbox and none arrives with an older time.
     """
 
     spark: SparkSession
     inbox: str
     interval: str | None = None
     files_per_batch: int | None = None
+    max_file_age: str = "36500d"
 
     def rows(self, tables: Iterable[Table]) -> DataFrame:
-        """The arriving rows of some dated source tables as one stream, tagged with `table_name`."""
-        return union_tables({t: t.dated(self._read(t.name, t.sequenced().columns)) for t in tables})
+        """The arriving rows of some dated source tables, with their `table_name` and `file`."""
+
+        def arriving(table: Table) -> DataFrame:
+            rows = self._read(table.name, table.sequenced().columns)
+            return table.dated(rows.withColumn("file", F.col("_metadata.file_path")))
+
+        return union_tables({table: arriving(table) for table in tables})
 
     def lines(self) -> DataFrame:
-        """The arriving lines of the CSV exports."""
-        return self._read(LINES_FOLDER, LINE_COLUMNS)
+        """The arriving lines of the CSV exports. A missing column or value stops the stream."""
+        required = {
+            name: F.coalesce(name, F.raise_error(f"An arriving line lacks {name}"))
+            for name in LINE_COLUMNS
+        }
+        return self._read(LINES_FOLDER, LINE_COLUMNS).withColumns(required)
 
     def writer(self, stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
         """A writer with this feed's trigger and with its checkpoint in the lake."""
@@ -46,13 +62,28 @@ class Feed:
         return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint.path)
 
     def _read(self, folder: str, columns: Mapping[str, str]) -> DataFrame:
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = self.spark.readStream.schema(ddl(columns)).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(ddl(columns)).option("maxFileAge", self.max_file_age)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.inbox}/{folder}")
 
 
+def require_declared_columns(batch: DataFrame) -> None:
+    """Fail if a file in a batch of `Feed.rows` lacks a column of its table.
+
+    Such a column reads as null, and every row would then withdraw its key as a bad last copy.
+    Only files in which some column has no value at all are opened to look at their schemas.
+    """
+    columns = {table.name: table.sequenced().columns for table in DATED_SOURCES}
+    names = [name for name in batch.columns if name not in ("table_name", "file")]
+    files = batch.groupBy("table_name", "file").agg(*(F.count(name).alias(name) for name in names))
+    for counts in files.collect():
+        if empty := {name for name in columns[counts["table_name"]] if not counts[name]}:
+            present = batch.sparkSession.read.parquet(unquote(counts["file"])).columns
+            if missing := empty - {name.lower() for name in present}:
+                raise MissingColumnsError(f"{counts['file']} lacks {', '.join(sorted(missing))}")
+
+
 def stream_folder(lake: Lake, name: str) -> Location:
     """Where a stream keeps its checkpoint and its state."""
     return lake.root / "streams" / name

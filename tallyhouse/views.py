@@ -114,8 +114,9 @@ def fact_transactions(curated: TableSource, days: Days = ALL_DAYS) -> DataFrame:
 
 
 def intervals_for(curated: TableSource, days: Days = ALL_DAYS) -> DataFrame:
-    """The level intervals needed to look up `days`, for which every earlier record matters."""
-    return levels.level_intervals(curated.read(tables.FACT_USER_LEVEL, Days.through(days.last)))
+    """The level intervals that can be in force on `days`. Every earlier record matters for them."""
+    history = curated.read(tables.FACT_USER_LEVEL, Days.through(days.last))
+    return levels.level_intervals(history).where(f"(valid_to <= DATE'{days.first}') IS NOT TRUE")
 
 
 def segment_inputs(

@@ -5,7 +5,9 @@ import pytest
 from tallyhouse import Days, Extracts, tables
 from tallyhouse.jobs.clean import clean_tables
 from tallyhouse.jobs.load import import_star_schema
+from tallyhouse.jobs.publish import publish_change_feed
 from tallyhouse.jobs.restate import apply_batch, restate_daily_stats
+from tallyhouse.jobs.runs import backfill
 from tallyhouse.sources.extracts import EXTRACT_NAMES, extract_columns
 from tallyhouse.views import Layers
 from tests.support import at, completed, contents, day, values, write_parquet
@@ -43,3 +45,39 @@ def test_an_imported_warehouse_takes_a_batch_only_with_its_trusted_days(lake, ex
     clean_tables(lake, earlier)
     apply_batch(lake, extracts, day(2))
     assert contents(lake.curated) == contents(Layers.computed_from(extracts).curated)
+
+
+def test_an_older_batch_does_not_undo_a_backfill(lake, extracts):
+    backfill(lake, extracts, day(1), day(2))
+    loaded = contents(lake.curated)
+    apply_batch(lake, extracts, day(1))
+    assert values(lake.curated.read(tables.FACT_DEPOSIT), "id", "amount") == [(1, 5), (3, 10)]
+    assert contents(lake.curated) == loaded
+
+
+def test_the_change_feed_follows_an_id_through_its_deliveries(spark, lake, tmp_path):
+    copies = [
+        (1, {}),
+        (2, {"event_timestamp": at(1, "12:00:00.5")}),
+        (3, {"event_timestamp": at(2), "amount": None}),
+        (4, {"event_timestamp": at(2), "currency": ""}),
+        (5, {"user_id": None}),
+        (6, {"seq": 0}),
+        (7, {"amount": 7}),
+        (8, {"amount": 8}),
+        (8, {"amount": 7}),
+    ]
+    deposits = completed([{"id": 1, "batch_date": day(n), **copy} for n, copy in copies])
+    for table, records in {tables.DEPOSIT: deposits, tables.WITHDRAWAL: []}.items():
+        write_parquet(tmp_path / f"{EXTRACT_NAMES[table]}.parquet", extract_columns(table), records)
+    for batches in (Days.through(day(4)), Days.since(day(4))):
+        publish_change_feed(lake, Extracts(spark, str(tmp_path)), batches)
+    feed = lake.curated.daily(tables.TRANSACTION_CHANGES)
+    assert values(feed.read(), "batch_date", "change", "event_timestamp", "amount") == [
+        (day(1), "insert", at(1), 10),
+        (day(3), "update", at(2), None),
+        (day(4), "update", at(1), 10),
+        (day(5), "delete", None, None),
+        (day(7), "insert", at(1), 7),
+    ]
+    assert len(feed.read(Days.on(day(5))).inputFiles()) == 1

@@ -149,3 +149,19 @@ def test_applied_batches_leave_what_a_bulk_load_would(lake, raw):
         apply_batch(lake, recent, day(number))
     afresh = CuratedView(TrustedView(recent.delivered(Days.through(day(3)))))
     assert_same_but_for_later_logins(lake.curated, afresh)
+
+
+@pytest.mark.parametrize("days_per_load", [1, 2])
+def test_a_user_without_a_plain_login_is_listed_however_a_range_is_cut(spark, lake, days_per_load):
+    events = [{"event_name": "2falogin", "event_timestamp": at(n)} for n in (1, 2)]
+    runs.run_daily_loads(lake, Given(spark, event=events), day(1), day(2), days_per_load)
+    assert values(lake.curated.read(tables.DIM_USER)) == [("ann", None), ("bob", None)]
+
+
+def test_catching_up_after_an_import_keeps_the_imported_days(spark, lake):
+    load.import_star_schema(lake, Given(spark, deposit=[{}], user_level=[{"level": 3}]).curated)
+    later = Given(spark, deposit=[{"id": 2, "event_timestamp": at(2)}])
+    assert runs.run_daily_loads(lake, later, FIRST, day(2)) == Days.on(day(2))
+    assert values(lake.curated.read(tables.FACT_DEPOSIT), "id") == [(1,), (2,)]
+    stats = values(lake.curated.read(tables.DAILY_STATS), "date", "level")
+    assert stats == [(day(1), 3), (day(2), 3)]

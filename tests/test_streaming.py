@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse import ALL_DAYS, Days, Extracts, tables
 from tallyhouse.jobs.runs import load_days
@@ -194,3 +195,83 @@ def test_each_line_is_ingested_exactly_once(spark, lake, feed, awkward_dir):
     assert lake.raw.read(table, one_day).count() == table.on_days(expected, one_day).count()
     with pytest.raises(RuntimeError, match="belongs to a stream"):
         lake.raw.daily(table).write(expected)
+
+
+@pytest.mark.parametrize("target", [tables.FACT_DEPOSIT, tables.DEPOSIT_ALERTS])
+def test_a_file_without_a_column_stops_the_stream_before_it_does_harm(spark, lake, feed, target):
+    run = starter(target, lake, feed, Given(spark).trusted)
+    deliver(feed, DEPOSIT, completed([{"amount": None}]))
+    run()
+    stored = set(Path(lake.root.path).rglob("*.parquet"))
+    columns = {name: kind for name, kind in extract_columns(DEPOSIT).items() if name != "tx_status"}
+    write_parquet(Path(feed.inbox, "deposit", "a cut.parquet"), columns, completed([{"seq": 2}]))
+    with pytest.raises(StreamingQueryException, match="lacks tx_status"):
+        run()
+    assert set(Path(lake.root.path).rglob("*.parquet")) == stored
+
+
+def test_a_small_batch_reads_no_old_level_record_and_rewrites_no_dimension(spark, lake, feed):
+    old = {"event_timestamp": at(1).replace(year=2020)}
+    users, root = Given(spark).trusted, Path(lake.root.path)
+    deliver(feed, USER_LEVEL, completed([{"level": 3, **old}, {"user_id": "bob", **old}]))
+    await_all([stream_tables(lake, feed, users=users)])
+    dimensions = set(root.glob("curated/dim_*/*/*.parquet"))
+    (old_log,) = root.glob("streams/*/arrivals/*/month=2020-01-01/*.parquet")
+    old_log.write_text("made unreadable for the test")
+
+    deliver(feed, DEPOSIT, completed([{}]))
+    deliver(feed, EVENT, completed([{}]))
+    deliver(feed, USER_LEVEL, completed([{"seq": 3, "user_id": "bob", "level": 5}]))
+    await_all([stream_tables(lake, feed, users=users)])
+    assert values(lake.curated.read(tables.DAILY_STATS), "level") == [(3,)]
+    assert values(lake.curated.read(tables.DIM_USER)) == [("ann", at(1)), ("bob", None)]
+    assert values(lake.curated.read(tables.DIM_USER_JURISDICTION), "current_level") == [(3,), (5,)]
+    assert set(root.glob("curated/dim_*/*/*.parquet")) == dimensions
+
+
+def test_only_batches_that_move_a_last_login_are_written(spark, lake, feed):
+    events = [{}, {"event_name": "logout"}, {"user_id": "stranger"}, {}, {"user_id": "bob"}]
+    for record in completed(events):
+        deliver(feed, EVENT, [record])
+    starter(tables.DIM_USER, lake, Feed(spark, feed.inbox, None, 1), Given(spark).trusted)()
+    assert values(lake.curated.read(tables.DIM_USER)) == [("ann", at(1)), ("bob", at(1))]
+    assert len(list(Path(lake.root.path).glob("curated/dim_user/*/_updates/*"))) <= 2
+
+
+def test_a_copy_under_another_user_moves_a_count_and_leaves_the_rest(spark, lake, feed):
+    users = Given(spark, user_id=[{"user_id": name} for name in ("ann", "bob", "cy")]).trusted
+    run = starter(tables.USER_DAILY_SNAPSHOT, lake, feed, users)
+    copies = [{}, {}, {"id": 2, "user_id": "cy"}, {"user_id": "cy"}, {"id": 1, "user_id": "bob"}]
+    *first, correction = completed(copies)
+    for delivery in (first, [correction]):
+        deliver(feed, DEPOSIT, delivery)
+        run()
+    snapshot = lake.curated.read(tables.USER_DAILY_SNAPSHOT)
+    assert values(snapshot, "user_id", "qty_deposits") == [("bob", 1), ("cy", 2)]
+
+
+def test_a_late_level_restates_only_days_that_it_changes(lake, feed):
+    run = starter(tables.DAILY_STATS, lake, feed, None)
+    stats = lake.curated.daily(tables.DAILY_STATS)
+    records = [(1, 1), (4, 2), (2, 5), (6, 2)]
+    levels = completed([{"event_timestamp": at(n), "level": level} for n, level in records])
+    deliver(feed, DEPOSIT, completed([{"event_timestamp": at(n)} for n in (1, 3, 5, 7)]))
+    deliver(feed, USER_LEVEL, levels[:2])
+    run()
+    untouched = set(stats.read(~Days.on(day(3))).inputFiles())
+    deliver(feed, USER_LEVEL, levels[2:])
+    run()
+    assert [level for _, level in values(stats.read(), "date", "level")] == [1, 5, 2, 2]
+    assert set(stats.read(~Days.on(day(3))).inputFiles()) == untouched
+
+
+def test_the_log_is_compacted_and_still_remembers_every_row(spark, lake, feed, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.arrivals.MAX_SMALL_FILES", 2)
+    run = starter(tables.FACT_DEPOSIT, lake, feed, None)
+    later = {"id": 1, "event_timestamp": at(2)}
+    for record in completed([{}, {}, later, {**later, "currency": None}]):
+        deliver(feed, DEPOSIT, [record])
+        run()
+    assert len(list(Path(lake.root.path).glob("streams/*/arrivals/*/*/*.parquet"))) == 2
+    fact = values(lake.curated.read(tables.FACT_DEPOSIT), "id", "event_date")
+    assert fact == [(1, day(1)), (2, day(1))]
