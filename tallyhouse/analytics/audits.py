@@ -56,8 +56,13 @@ def differences(before: Mapping[Table, DataFrame], after: Mapping[Table, DataFra
     changes = {}
     for table, rows in before.items():
         key = [name for name in table.stored_columns if name in (*table.key, table.day_column)]
-        changed = changed_rows(table.conform(rows), table.conform(after[table]), key)
-        changes[table] = changed.selectExpr(_day(table), "change")
+        changes[table] = changed_rows(table.conform(rows), table.conform(after[table]), key)
+    return count_changes(changes)
+
+
+def count_changes(changed: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per table and day, how many rows have each kind of `change`."""
+    changes = {table: rows.selectExpr(_day(table), "change") for table, rows in changed.items()}
     kinds = ("insert", "update", "delete")
     counts = (F.expr(f"count_if(change = '{kind}') AS {kind}s") for kind in kinds)
     return _with_day_label(union_tables(changes).groupBy("table_name", "day").agg(*counts))
@@ -109,36 +114,52 @@ def late_arrival_profile(raw: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def unusual_volumes(
-    sources: Mapping[Table, DataFrame], first: date, last: date, factor: int = 3, lookback: int = 14
+    sources: Mapping[Table, DataFrame],
+    first: date = date.min,
+    last: date | None = None,
+    factor: int = 3,
+    lookback: int = 14,
 ) -> DataFrame:
     """The days of a range on which a table is `missing`, or `factor` times too `low` or `high`.
 
     A load takes a missing or partial delivery for a quiet day, so only a comparison reveals it.
-    `usual_rows` is the median of the `lookback` days before, as far as they lie in the range.
+    `usual_rows` is the median of the last `lookback` earlier days that have rows, inside the range
+    or not. Every empty day after a table's first row is missing, however long the outage; a single
+    row from a wrong clock therefore makes all the days since then missing. Without `last`, the
+    range ends on the latest day of any table.
     """
-    calendar = F.explode(F.sequence(day_literal(first), day_literal(last))).alias("event_date")
-    padded = {
-        table: union_all(
-            [rows.selectExpr("event_date", "1 AS n"), rows.sparkSession.range(1).select(calendar)]
+    day, rows, usual = F.col("event_date"), F.col("row_count"), F.col("usual_rows")
+    by_day = Window.partitionBy("table_name").orderBy(day)
+    # One row per table and day is left by then, so a window over all of them is small.
+    end = day_literal(last) if last else F.max(day).over(Window.partitionBy(F.lit(0)))
+    stretches = (
+        _by_table(sources, "event_date")
+        .where(Days.through(last or date.max).covers("event_date"))
+        .groupBy("table_name", "event_date")
+        .agg(F.count("*").alias("row_count"))
+        .withColumns(
+            {
+                "before": F.percentile(rows, 0.5).over(by_day.rowsBetween(-lookback, -1)),
+                "after": F.percentile(rows, 0.5).over(by_day.rowsBetween(1 - lookback, 0)),
+                "until": F.coalesce(F.lead(day).over(by_day) - 1, end),
+            }
         )
-        for table, rows in sources.items()
-    }
-    days_before = Window.partitionBy("table_name").orderBy("event_date").rowsBetween(-lookback, -1)
-    rows, usual = F.col("row_count"), F.col("usual_rows")
+        .withColumn("day", F.explode(F.sequence(day, "until")))
+    )
+    has_rows = F.col("day") == day
+    every_day = stretches.select(
+        "table_name",
+        F.col("day").alias("event_date"),
+        F.when(has_rows, rows).otherwise(0).alias("row_count"),
+        F.when(has_rows, F.col("before")).otherwise(F.col("after")).alias("usual_rows"),
+    )
     verdict = (
         F.when(rows == 0, "missing")
         .when(rows * factor < usual, "low")
         .when(rows > usual * factor, "high")
     )
-    return (
-        union_tables(padded)
-        .where(Days.between(first, last).covers("event_date"))
-        .groupBy("table_name", "event_date")
-        .agg(F.count("n").alias("row_count"))
-        .withColumn("usual_rows", F.percentile(rows, 0.5).over(days_before))
-        .withColumn("verdict", verdict)
-        .where("usual_rows > 0 AND verdict IS NOT NULL")
-    )
+    judged = every_day.where(Days.since(first).covers("event_date")).withColumn("verdict", verdict)
+    return judged.where("verdict IS NOT NULL")
 
 
 def profile_columns(raw: Mapping[Table, DataFrame]) -> DataFrame:

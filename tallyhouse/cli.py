@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tallyhouse import tables
 from tallyhouse.analytics import audits, integrity, questions
 from tallyhouse.days import Days
-from tallyhouse.jobs import clean, ingest, load, publish, restate, runs
+from tallyhouse.jobs import clean, ingest, load, publish, restate, roster, runs
 from tallyhouse.plans import catalog
 from tallyhouse.plans.inputs import control_report
 from tallyhouse.session import create_session
@@ -46,6 +46,7 @@ _ARGUMENTS = {
     "--csv": {"metavar": "FOLDER", "help": "compare with these CSV tables instead"},
     "--tables": {**_ONE_OF, "nargs": "+", "choices": _STAR_TABLES, "default": list(_STAR_TABLES)},
     "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    "--order-column": {"metavar": "NAME", "help": "orders the records, instead of their places"},
     "--first": {**_DAY, "required": True, "help": "first day"},
     "--last": {**_DAY, "required": True, "help": "last day, included"},
     "--day": {**_DAY, "required": True, "help": "the day"},
@@ -59,6 +60,7 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},
     "--output": {"metavar": "FOLDER", "help": "write all rows to this new folder as Parquet"},
 }
+_CSV = ("--multiline", "--order-column")
 _RESULT = ("--rows", "--output")
 _FEED = ("inbox", "--every", "--files-per-batch")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -77,13 +79,13 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("etl", "landing", "--multiline", "--first", "--last")
+@_command("etl", "landing", *_CSV, "--first", "--last")
 def _etl(lake: Lake, args: Namespace) -> None:
     """Take the CSV exports through all layers."""
     runs.run_etl(lake, _exports(lake, args), args.first, args.last)
 
 
-@_command("ingest", "landing", "--multiline", "--since")
+@_command("ingest", "landing", *_CSV, "--since")
 def _ingest(lake: Lake, args: Namespace) -> None:
     """Split the CSV exports into the raw layer."""
     ingest.ingest_exports(lake, _exports(lake, args), Days.since(args.since))
@@ -119,7 +121,19 @@ def _apply_batch(lake: Lake, args: Namespace) -> None:
     restate.apply_batch(lake, Extracts(lake.spark, args.extracts), args.day)
 
 
-@_command("quarantine-lines", "landing", "--multiline", *_RESULT)
+@_command("load-transactions", "landing", *_CSV)
+def _load_transactions(lake: Lake, args: Namespace) -> None:
+    """Take only the deposit and withdrawal exports through to their facts."""
+    runs.load_transaction_exports(lake, _exports(lake, args))
+
+
+@_command("update-roster", "--extracts")
+def _update_roster(lake: Lake, args: Namespace) -> None:
+    """Take in a newer roster, and give its new users their history."""
+    roster.update_roster(lake, _raw(lake, args))
+
+
+@_command("quarantine-lines", "landing", *_CSV, *_RESULT)
 def _quarantine_lines(lake: Lake, args: Namespace) -> DataFrame:
     """Store the export lines that cleaning drops, and count them by reason."""
     clean.quarantine_exports(lake, _exports(lake, args))
@@ -139,6 +153,12 @@ def _publish(lake: Lake, args: Namespace) -> None:
     publish.publish_reporting_tables(lake, Days.since(args.since))
 
 
+@_command("publish-changes", "extracts", "--since")
+def _publish_changes(lake: Lake, args: Namespace) -> None:
+    """Store what each batch inserts, updates and deletes in the transaction facts."""
+    publish.publish_change_feed(lake, Extracts(lake.spark, args.extracts), Days.since(args.since))
+
+
 @_command("publish-dense", "--first", "--last")
 def _publish_dense(lake: Lake, args: Namespace) -> None:
     """Store a range of the snapshot with a row for every user on every day."""
@@ -151,10 +171,10 @@ def _export(lake: Lake, args: Namespace) -> None:
     publish.export_csv(lake.curated, CsvTables(lake.spark, args.folder))
 
 
-@_command("import", "folder")
+@_command("import", "folder", "[--last]")
 def _import(lake: Lake, args: Namespace) -> None:
-    """Adopt a star schema from CSV."""
-    load.import_star_schema(lake, CsvTables(lake.spark, args.folder))
+    """Adopt a star schema from CSV, as loaded through --last or else through its latest row."""
+    load.import_star_schema(lake, CsvTables(lake.spark, args.folder), args.last)
 
 
 @_command("stream-ingest", *_FEED)
@@ -188,7 +208,7 @@ def _ask(lake: Lake, args: Namespace) -> DataFrame:
         day, (args.since, day), args.threshold, args.user, args.whole_day
     )
     ask = questions.QUESTIONS[args.question]
-    return ask(lambda name: lake.curated.read(_STAR_TABLES[name]), parameters)
+    return ask(lambda name: lake.curated.strict().read(_STAR_TABLES[name]), parameters)
 
 
 @_command("report", "report", "dates", "--extracts", *_RESULT)
@@ -275,7 +295,7 @@ def _require_loaded(lake: Lake) -> None:
 
 
 def _exports(lake: Lake, args: Namespace) -> Exports:
-    return Exports(lake.spark, args.landing, args.multiline)
+    return Exports(lake.spark, args.landing, args.multiline, args.order_column)
 
 
 def _raw(lake: Lake, args: Namespace) -> tables.TableSource:

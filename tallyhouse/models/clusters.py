@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.facts import SNAPSHOT_COUNTS
 from tallyhouse.sources.scratch import materialize
 
-_SEEDS = range(10)
+_MAX_STEPS = 100
+_TOLERANCE = 1e-3
 
 
 def cluster_users(snapshot: DataFrame, clusters: int = 5) -> DataFrame:
@@ -23,29 +25,54 @@ def cluster_users(snapshot: DataFrame, clusters: int = 5) -> DataFrame:
     """
     sums = [F.sum(name).alias(name) for name in SNAPSHOT_COUNTS]
     users = materialize(snapshot.groupBy("user_id").agg(*sums), "user-totals")
-    point = [F.log1p(name) for name in SNAPSHOT_COUNTS]
-    vector = array_to_vector(F.array(*point)).alias("point")
-    points = users.groupBy(*SNAPSHOT_COUNTS).count().select(vector, "count")
+    points = users.groupBy(*SNAPSHOT_COUNTS).count()
     centres = sorted(_fit_centres(points, clusters), key=lambda centre: (sum(centre), centre))
-    return users.withColumn("cluster", _nearest(point, centres))
+    return users.withColumn("cluster", _nearest(centres))
 
 
 def _fit_centres(points: DataFrame, clusters: int) -> list[list[float]]:
-    few = points.take(clusters + 1)
+    few = points.select(*_point()).take(clusters + 1)
     if len(few) <= clusters:
-        return [row["point"].tolist() for row in few]
-    kmeans = KMeans(k=clusters, featuresCol="point", weightCol="count", maxIter=100, tol=1e-3)
+        return list(map(list, few))
+    kmeans = KMeans(k=clusters, weightCol="count", maxIter=_MAX_STEPS, tol=_TOLERANCE, seed=0)
     # The default start prefers far-off points, and would spend a cluster on one automated user.
     kmeans.setInitMode("random")
-    # A start can leave a cluster without users, in which case another is tried.
-    for seed in _SEEDS:
-        model = kmeans.setSeed(seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+    model = kmeans.fit(points.withColumn("features", array_to_vector(F.array(*_point()))))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+        return centres
+    return fill_empty_clusters(materialize(points, "activity-points"), centres, clusters)
 
 
-def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
-    squared = [sum((x - c) * (x - c) for x, c in zip(point, centre)) for centre in centres]
-    distances = F.array(*squared).cast("array<double>")
+def fill_empty_clusters(
+    points: DataFrame, centres: list[list[float]], clusters: int
+) -> list[list[float]]:
+    """Go on with k-means until it settles with all clusters in use, given that many points.
+
+    A centre without users starts again at the point farthest from all others. Every step lowers
+    the sum of squared distances, so this ends.
+    """
+    means = [F.sum(x * F.col("count")) / F.sum("count") for x in _point()]
+    while True:
+        in_use = sorted(points.groupBy(_nearest(centres)).agg(*means).collect())
+        moved = [mean for _, *mean in in_use]
+        if len(moved) == clusters and max(map(math.dist, centres, moved)) < _TOLERANCE:
+            return centres
+        if len(moved) < clusters:
+            farthest = points.orderBy(F.array_min(_distances(moved)).desc(), *SNAPSHOT_COUNTS)
+            moved.append(list(farthest.select(*_point()).first()))
+        centres = moved
+
+
+def _point() -> list[Column]:
+    return [F.log1p(name) for name in SNAPSHOT_COUNTS]
+
+
+def _distances(centres: Sequence[Sequence[float]]) -> Column:
+    squared = [sum((x - c) * (x - c) for x, c in zip(_point(), centre)) for centre in centres]
+    return F.array(*squared).cast("array<double>")
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

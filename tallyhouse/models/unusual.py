@@ -7,7 +7,7 @@ itself. A user with little history is judged mostly by their segment, which coun
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import total
 from tallyhouse.operators.frames import latest
 from tallyhouse.operators.joins import group_for_join, salted_join
-from tallyhouse.operators.levels import with_levels
+from tallyhouse.operators.levels import with_levels_by_day
 from tallyhouse.operators.logins import with_last_login
 from tallyhouse.sources.scratch import materialize
 
@@ -30,6 +30,9 @@ _TRAITS = ("currency", "interface", "login_kind")
 # Each measured quantity, and the traits within which it is comparable.
 _QUANTITIES = {"size": ("currency",), "wait": ()}
 
+# By name of a habit: the column of the cells that it sums, and the traits that those cells share.
+Scopes = Mapping[str, tuple[str, tuple[str, ...]]]
+
 
 def score_withdrawals(
     withdrawals: DataFrame, deposits: DataFrame, events: DataFrame, intervals: DataFrame
@@ -98,7 +101,8 @@ def _with_day_context(
         .where(F.col("count") > 0)
         .select(*keys, "count", "deposited", F.col("event_date").alias("date"))
     )
-    context = latest(with_levels(funded, intervals, "left"), keys, "level", "jurisdiction")
+    levelled = with_levels_by_day(funded, intervals, "left").drop("place_in_day")
+    context = latest(levelled, keys, "level", "jurisdiction")
     return salted_join(withdrawals.drop("tx_status"), context.drop("date"), keys, "id", sizes=days)
 
 
@@ -112,14 +116,37 @@ def _with_habits(rows: DataFrame, population: DataFrame, owner: str) -> DataFram
             sums[f"{quantity}{power}"] = total(F.pow(quantity, power))
             scopes[f"{quantity}{power}"] = (f"{quantity}{power}", traits)
     cells = group_for_join(population, keys).agg(*(sums[name].alias(name) for name in sums))
-    habits = [
-        F.sum(source).over(Window.partitionBy(owner, *traits)).alias(name)
-        for name, (source, traits) in scopes.items()
-    ]
-    lookup = cells.repartition(owner).select(*keys, "count", F.struct(*habits).alias(f"of_{owner}"))
+    if owner == "segment":
+        cells = materialize(cells, "segment-cells")
+    summed = (_summed_by_joins if owner == "segment" else _summed_by_windows)(cells, owner, scopes)
+    habits = F.struct(*(F.col(f"total_{name}").alias(name) for name in scopes))
+    lookup = summed.select(*keys, "count", habits.alias(f"of_{owner}"))
     return salted_join(rows, lookup, keys, "id", sizes=cells)
 
 
+def _summed_by_windows(cells: DataFrame, owner: str, scopes: Scopes) -> DataFrame:
+    """The cells with the total of each scope, for owners so many that each has few cells."""
+    totals = {
+        f"total_{name}": F.sum(source).over(Window.partitionBy(owner, *traits))
+        for name, (source, traits) in scopes.items()
+    }
+    return cells.repartition(owner).withColumns(totals)
+
+
+def _summed_by_joins(cells: DataFrame, owner: str, scopes: Scopes) -> DataFrame:
+    """The same for a few owners with many cells, which must not meet in one task."""
+    summed = cells.withColumn("cell", F.xxhash64(*_TRAITS))
+    for shared in dict.fromkeys(traits for _, traits in scopes.values()):
+        totals = (
+            F.sum(source).alias(f"total_{name}")
+            for name, (source, traits) in scopes.items()
+            if traits == shared
+        )
+        sums = group_for_join(cells, [owner, *shared]).agg(F.count("*").alias("count"), *totals)
+        summed = salted_join(summed, sums, [owner, *shared], "cell")
+    return summed
+
+
 def _rarity(trait: str) -> Column:
     """Minus the log of the share of the user's other withdrawals that have the same trait."""
     user, segment = F.col("of_user_id"), F.col("of_segment")

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import tables
-from tallyhouse.analytics import audits, integrity
-from tallyhouse.days import Days
-from tallyhouse.plans.inputs import FIRST_DAY, LAST_DAY, curated_view, trusted_view
+from tallyhouse.analytics import audits, drift, integrity
+from tallyhouse.days import ALL_DAYS, Days
+from tallyhouse.jobs.load import load_star_schema
+from tallyhouse.plans.inputs import REPORT_DAY, scratch_lake, trusted_view
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.views import Layers, read_tables, source_transactions
+from tallyhouse.views import read_tables, source_transactions
 
 
 def profile_raw_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,11 +33,10 @@ def conflicting_level_records(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def unusual_daily_volumes(
-    spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+    spark: SparkSession, source_dir: str, first: date = date.min, last: date | None = None
 ) -> DataFrame:
     """The days on which a source has no trusted rows, or far fewer or more than usual."""
-    days = Days.between(first, last)
-    trusted = read_tables(trusted_view(spark, source_dir), tables.DATED_SOURCES, days)
+    trusted = read_tables(trusted_view(spark, source_dir), tables.DATED_SOURCES)
     return audits.unusual_volumes(trusted, first, last)
 
 
@@ -60,17 +60,17 @@ def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def check_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many rows of each curated table break its key or one of its rules."""
-    curated = read_tables(curated_view(spark, source_dir), tables.STAR_SCHEMA)
-    return integrity.check_star_schema(curated)
+def check_star_schema(spark: SparkSession, source_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """Store the warehouse, reload a past day, and count the stored rows that break a key or rule.
+
+    A reload is where a load can go wrong: it takes ids back from later days and redoes the levels.
+    """
+    lake, trusted = scratch_lake(spark), trusted_view(spark, source_dir)
+    for days in (ALL_DAYS, Days.on(day)):
+        load_star_schema(lake, trusted, days)
+    return integrity.check_star_schema(read_tables(lake.curated, tables.STAR_SCHEMA))
 
 
 def late_row_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per table and day, the rows that a warehouse gets wrong if it never applies late rows."""
-    extracts = Extracts(spark, source_dir)
-    on_time, complete = (
-        read_tables(Layers.computed_from(raw).curated, tables.STAR_SCHEMA)
-        for raw in (extracts.on_time(), extracts)
-    )
-    return audits.differences(on_time, complete)
+    return drift.late_row_drift(Extracts(spark, source_dir))

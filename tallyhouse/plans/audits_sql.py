@@ -41,21 +41,26 @@ UNUSUAL_DAILY_VOLUMES = over_extracts("""
     WITH counts AS (
         SELECT table_name, event_date, count(seq) AS row_count
         FROM (
-            SELECT unnest(['event', 'deposit', 'withdrawal', 'user_level']) AS table_name,
-                generate_series::DATE AS event_date
-            FROM generate_series(DATE '2020-01-01', DATE '2023-08-23', INTERVAL 1 DAY))
+            SELECT table_name, unnest(generate_series(
+                min(event_date), (SELECT max(event_date) FROM trusted_rows), INTERVAL 1 DAY
+            ))::DATE AS event_date
+            FROM trusted_rows GROUP BY table_name)
         LEFT JOIN trusted_rows USING (table_name, event_date)
-        GROUP BY ALL)
+        GROUP BY ALL),
+    looking_back AS (
+        SELECT day.*, earlier.row_count AS earlier_rows
+        FROM counts day JOIN counts earlier ON earlier.table_name = day.table_name
+            AND earlier.event_date < day.event_date AND earlier.row_count > 0
+        QUALIFY row_number() OVER (
+            PARTITION BY day.table_name, day.event_date ORDER BY earlier.event_date DESC) <= 14)
     SELECT *,
         CASE
             WHEN row_count = 0 THEN 'missing' WHEN row_count < usual_rows THEN 'low' ELSE 'high'
         END AS verdict
     FROM (
-        SELECT day.*, median(earlier.row_count) AS usual_rows
-        FROM counts day JOIN counts earlier ON earlier.table_name = day.table_name
-            AND day.event_date - earlier.event_date BETWEEN 1 AND 14
-        GROUP BY ALL)
-    WHERE usual_rows > 0 AND (row_count * 3 < usual_rows OR row_count > usual_rows * 3)
+        SELECT table_name, event_date, row_count, median(earlier_rows) AS usual_rows
+        FROM looking_back GROUP BY ALL)
+    WHERE row_count * 3 < usual_rows OR row_count > usual_rows * 3
 """)
 
 IDS_ON_SEVERAL_DAYS = over_extracts("""
@@ -84,20 +89,31 @@ RECONCILE_LAYERS = over_extracts("""
     GROUP BY ALL
 """)
 
-_RULES_PASSED = " UNION ALL ".join(
-    f"""
-    SELECT '{table.name}' AS table_name, '{rule}' AS rule, count(*) AS rows_checked,
-        0::BIGINT AS violations
-    FROM {table.name}
-    """
-    for table in STAR_SCHEMA
-    for rule in ("unique_key", "required_values", *ROW_RULES.get(table, ()))
-)
+
+def _rule_counts(table: Table) -> str:
+    required = (f"{name}::VARCHAR <> ''" for name in table.columns if name not in table.optional)
+    rules = {"required_values": " AND ".join(required), **ROW_RULES.get(table, {})}
+    passing = {name: f"count(*) FILTER ({rule})" for name, rule in rules.items()}
+    passing["unique_key"] = f"count(DISTINCT ({', '.join(table.key)}))"
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table.name}' AS table_name, '{name}' AS rule, count(*) AS rows_checked,
+            count(*) - {count} AS violations
+        FROM {table.name}
+        """
+        for name, count in passing.items()
+    )
+
 
 CHECK_STAR_SCHEMA = over_extracts(f"""
-    {_RULES_PASSED}
+    {" UNION ALL ".join(map(_rule_counts, STAR_SCHEMA))}
     UNION ALL
-    SELECT 'dim_user_jurisdiction', 'matches_level_history', count(*), 0 FROM dim_user_jurisdiction
+    SELECT 'dim_user_jurisdiction', 'matches_level_history', count(*),
+        count(*) FILTER (current_level IS DISTINCT FROM level)
+    FROM dim_user_jurisdiction FULL JOIN (
+        FROM user_level
+        QUALIFY event_date = max(event_date) OVER (PARTITION BY user_id, jurisdiction)
+    ) USING (user_id, jurisdiction)
 """)
 
 

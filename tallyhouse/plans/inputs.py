@@ -22,11 +22,19 @@ REPORT_DAY = date(2023, 1, 1)
 LOGIN_RANGE = (date(2023, 1, 1), date(2023, 6, 30))
 
 
+def is_lake(spark: SparkSession, source_dir: str) -> bool:
+    """Whether a folder is a lake with curated tables, as opposed to a folder of extracts."""
+    return Lake(spark, source_dir).curated.folder.exists()
+
+
 def open_layers(spark: SparkSession, source_dir: str) -> Layers:
-    """The stored layers of a lake, or the layers computed on read from a folder of extracts."""
-    lake = Lake(spark, source_dir)
-    if lake.curated.folder.exists():
-        return Layers(lake.trusted, lake.curated)
+    """The stored layers of a lake, or the layers computed on read from a folder of extracts.
+
+    An import or a stream fills only some tables of a lake. Reading any other is an error.
+    """
+    if is_lake(spark, source_dir):
+        lake = Lake(spark, source_dir)
+        return Layers(lake.trusted.strict(), lake.curated.strict())
     return Layers.computed_from(Extracts(spark, source_dir))
 
 

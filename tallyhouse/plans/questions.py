@@ -17,6 +17,7 @@ from tallyhouse.plans.inputs import (
     LOGIN_RANGE,
     REPORT_DAY,
     curated_view,
+    is_lake,
     open_layers,
     scratch_lake,
     trusted_view,
@@ -61,9 +62,12 @@ def frequent_depositors_single_day(
     spark: SparkSession, source_dir: str, at_least: int = FREQUENT_DEPOSITS
 ) -> DataFrame:
     """The users and days with at least five deposits in that one day."""
-    trusted = trusted_view(spark, source_dir)
-    deposits = activity(deposits=trusted.read(tables.DEPOSIT))
-    snapshot = user_daily_snapshot(trusted.read(tables.ROSTER), deposits)
+    trusted, curated = open_layers(spark, source_dir)
+    if is_lake(spark, source_dir):
+        snapshot = curated.read(tables.USER_DAILY_SNAPSHOT)
+    else:
+        deposits = activity(deposits=trusted.read(tables.DEPOSIT))
+        snapshot = user_daily_snapshot(trusted.read(tables.ROSTER), deposits)
     return questions.frequent_depositors_single_day(snapshot, at_least)
 
 
@@ -85,20 +89,28 @@ def deposit_currencies_from_stats(
     spark: SparkSession, source_dir: str, day: date = REPORT_DAY
 ) -> DataFrame:
     """How many currencies were deposited on a day, as the daily stats show it."""
-    trusted, curated = open_layers(spark, source_dir)
-    deposits = activity(deposits=trusted.read(tables.DEPOSIT, Days.on(day)))
-    stats = daily_stats(deposits, intervals_for(curated, Days.on(day)))
-    return questions.currencies_from_stats(stats, "deposit", day)
+    return _currencies_from_stats(spark, source_dir, tables.DEPOSIT, day)
 
 
 def withdrawal_currencies_from_stats(
     spark: SparkSession, source_dir: str, day: date = REPORT_DAY
 ) -> DataFrame:
     """How many currencies were withdrawn on a day, as the daily stats show it."""
-    trusted, curated = open_layers(spark, source_dir)
-    withdrawals = activity(withdrawals=trusted.read(tables.WITHDRAWAL, Days.on(day)))
-    stats = daily_stats(withdrawals, intervals_for(curated, Days.on(day)))
-    return questions.currencies_from_stats(stats, "withdrawal", day)
+    return _currencies_from_stats(spark, source_dir, tables.WITHDRAWAL, day)
+
+
+def _currencies_from_stats(
+    spark: SparkSession, source_dir: str, kind: tables.Table, day: date
+) -> DataFrame:
+    """From a lake's stored stats. From extracts, only the stats of one kind are worked out."""
+    (trusted, curated), days = open_layers(spark, source_dir), Days.on(day)
+    if is_lake(spark, source_dir):
+        stats = curated.read(tables.DAILY_STATS, days)
+    else:
+        rows = trusted.read(kind, days)
+        moves = activity(deposits=rows) if kind == tables.DEPOSIT else activity(withdrawals=rows)
+        stats = daily_stats(moves, intervals_for(curated, days))
+    return questions.currencies_from_stats(stats, kind.name, day)
 
 
 def deposit_currencies_from_fact(

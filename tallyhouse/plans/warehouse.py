@@ -128,6 +128,13 @@ def apply_late_batch(
     return control_report(lake)
 
 
+def transaction_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored feed of what each delivery inserts, updates and deletes in the two facts."""
+    lake = scratch_lake(spark)
+    publish.publish_change_feed(lake, Extracts(spark, source_dir))
+    return stored_report(lake, tables.TRANSACTION_CHANGES)
+
+
 def export_curated_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the star schema as CSV, and return the withdrawals as read back from their files."""
     files = CsvTables(spark, scratch_folder(spark, "export"))

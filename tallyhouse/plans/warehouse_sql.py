@@ -82,6 +82,36 @@ APPLY_LATE_BATCH = f"""
     FROM ({over_extracts(CONTROL_TOTALS, "batch_date <= DATE '2023-01-03'")})
 """
 
+TRANSACTION_CHANGE_FEED = f"""
+    WITH copies AS (
+        FROM (
+            SELECT 'deposit' AS kind, * FROM raw_deposits
+            UNION ALL BY NAME SELECT 'withdrawal' AS kind, * FROM raw_withdrawals)
+        WHERE id IS NOT NULL AND event_timestamp IS NOT NULL),
+    batches AS (SELECT DISTINCT kind, id, batch_date AS after FROM copies),
+    trusted AS (
+        FROM batches JOIN copies USING (kind, id) WHERE batch_date <= after
+        QUALIFY seq = max(seq) OVER (PARTITION BY kind, id, after, event_timestamp::DATE)
+            AND user_id <> '' AND currency <> '' AND tx_status <> ''
+            AND (kind = 'deposit' OR interface <> '')),
+    facts AS (
+        SELECT kind, id, after, date_trunc('second', t.event_timestamp) AS event_timestamp, user_id,
+            amount, interface, currency, tx_status
+        FROM trusted t
+        QUALIFY t.event_timestamp = max(t.event_timestamp) OVER (PARTITION BY kind, id, after)),
+    states AS (
+        SELECT *, CASE WHEN user_id IS NOT NULL THEN
+            [event_timestamp::VARCHAR, user_id, amount::VARCHAR, interface, currency, tx_status]
+        END AS state
+        FROM batches LEFT JOIN facts USING (kind, id, after))
+    SELECT kind, id, after AS batch_date,
+        CASE WHEN state IS NULL THEN 'delete' WHEN old IS NULL THEN 'insert' ELSE 'update' END
+            AS change,
+        event_timestamp, user_id, {double("amount")} AS amount, interface, currency, tx_status
+    FROM (SELECT *, lag(state) OVER (PARTITION BY kind, id ORDER BY after) AS old FROM states)
+    WHERE state IS DISTINCT FROM old
+"""
+
 EXPORT_CURATED_CSV = LOAD_FACT_WITHDRAWAL
 
 DENSE_USER_DAILY_SNAPSHOT = over_extracts("""

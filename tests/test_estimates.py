@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallyhouse import tables
-from tallyhouse.models.clusters import cluster_users
+from tallyhouse.models.clusters import cluster_users, fill_empty_clusters
 from tallyhouse.models.lapse import predict_lapse
 from tallyhouse.models.level_mix import project_level_mix
 from tallyhouse.models.unusual import SIGNALS, score_withdrawals
@@ -134,6 +134,13 @@ def test_few_distinct_points_fill_as_many_clusters_as_they_can(spark, distinct_p
     assert {cluster for _, cluster in assignment} == set(range(min(5, distinct_points)))
 
 
+def test_centres_without_users_start_again_until_all_clusters_are_used(spark):
+    columns = dict.fromkeys(["qty_deposits", "qty_withdrawals", "qty_logins", "count"], "bigint")
+    points = frame(spark, columns, [(n, 0, 0, 1) for n in range(5)])
+    centres = fill_empty_clusters(points, [[99.0, 99.0, 99.0]] * 5, 5)
+    assert sorted(centre[0] for centre in centres) == pytest.approx(np.log1p(range(5)))
+
+
 def area_under_curve(scores, outcomes):
     margins = scores[outcomes][:, None] - scores[~outcomes]
     return np.mean(margins > 0) + np.mean(margins == 0) / 2

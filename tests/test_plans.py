@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from tallyhouse import ALL_DAYS, Extracts, Lake
+from tallyhouse.jobs.load import import_star_schema
 from tallyhouse.jobs.runs import load_days
 from tallyhouse.plans import (
     audits,
@@ -21,7 +22,8 @@ from tallyhouse.plans import (
     warehouse_sql,
 )
 from tallyhouse.plans.catalog import ON_ANY_SOURCE
-from tests.support import assert_matches_sql, plan_of
+from tallyhouse.sources.lake import MissingTableError
+from tests.support import Given, assert_matches_sql, day, plan_of, values
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -86,3 +88,15 @@ def test_a_report_on_a_stored_lake_matches_its_sql(spark, lake_dir, awkward_dir,
 @pytest.mark.parametrize("query", queries_of(estimates))
 def test_estimates_of_empty_tables_are_empty(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_a_lake_without_a_trusted_layer_answers_from_its_tables_or_fails(spark, lake):
+    given = Given(spark, deposit=[{}] * 5, withdrawal=[{}], user_level=[{}])
+    import_star_schema(lake, given.curated)
+    folder = lake.root.path
+    assert values(questions.deposit_currencies_from_stats(spark, folder)) == [(1,)]
+    assert values(questions.withdrawal_currencies_from_stats(spark, folder)) == [(1,)]
+    frequent = questions.frequent_depositors_single_day(spark, folder)
+    assert values(frequent, "user_id", "date") == [("ann", day(1))]
+    with pytest.raises(MissingTableError, match="trusted"):
+        reports.segment_active_users(spark, folder)

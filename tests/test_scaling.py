@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import Days, Extracts, Lake, tables
-from tallyhouse.operators import joins
+from tallyhouse.analytics import drift
+from tallyhouse.operators import joins, levels
 from tallyhouse.plans import cleaning, cleaning_sql, questions, reports, reports_sql, warehouse
+from tallyhouse.plans.warehouse_sql import DAILY_STATS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.views import TrustedView
-from tests.support import assert_matches_sql, day, frame, plan_of, values
+from tests.support import Given, assert_matches_sql, day, frame, plan_of, values
 
 
 @pytest.fixture
@@ -107,3 +110,45 @@ def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
     stored.replace(rows)
     assert len(stored.read(Days.on(day(1))).inputFiles()) > 1
     assert stored.read().count() == 100_000
+
+
+def test_levels_are_looked_up_once_for_all_currencies_of_a_day(spark, monkeypatch):
+    joined, join = [], levels.with_levels
+
+    def spy(rows, *others):
+        joined.append(rows)
+        return join(rows, *others)
+
+    monkeypatch.setattr(levels, "with_levels", spy)
+    given = Given(spark, user_level=[{}], deposit=[{"currency": str(n)} for n in range(30)])
+    stats = given.curated.read(tables.DAILY_STATS)
+    assert values(stats, "total_active_users") == [(1,)] * 30
+    assert [rows.count() for rows in joined] == [1]
+
+
+def test_a_day_of_several_bundles_loses_nothing(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(levels, "ROWS_PER_BUNDLE", 2)
+    assert_matches_sql(warehouse.daily_stats(spark, awkward_dir), awkward_dir, DAILY_STATS)
+
+
+def test_drift_scans_each_dated_source_once(unbroadcast, awkward_dir, monkeypatch):
+    plans = []
+
+    def spy(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(drift, "materialize", spy)
+    plans.append(plan_of(drift.late_row_drift(Extracts(unbroadcast, awkward_dir))))
+    names = ("events", "deposits", "withdrawals", "user_levels", "users")
+    assert ["".join(plans).count(f"raw_{name}.parquet") for name in names] == [1, 1, 1, 1, 2]
+
+
+@pytest.mark.parametrize("few, limit, way", [(9, 0, " IN "), (1, 99, "Broadcast"), (1, 0, "Sort")])
+def test_users_are_found_by_filter_broadcast_or_shuffle(unbroadcast, monkeypatch, few, limit, way):
+    monkeypatch.setattr(joins, "MAX_LISTED_USERS", few)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    users = frame(unbroadcast, {"user_id": "string"}, [("u1",), ("u1",), ("u7",), (None,)])
+    found = joins.UserLookup(users).rows_in(unbroadcast.range(9).selectExpr("'u' || id AS user_id"))
+    assert values(found) == [("u1",), ("u7",)] and way in plan_of(found)
+    assert not joins.UserLookup(users.limit(0))
