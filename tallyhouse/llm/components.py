@@ -1,34 +1,67 @@
-"""Connected components of a graph of any size, by hooking and pointer jumping."""
+"""Connected components of a graph of any size, by local contraction and pointer jumping."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
+LINKS_PER_GROUP = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes, each `node` with the `smallest` one that it can reach.
 
-    The smallest node of a component has no row. Links point from the larger node to the smaller.
-    In each pass a node keeps its smallest parent and hands the others to that parent, and every
-    link skips one step ahead, so a chain takes about log2 of its length in passes. Each pass is
-    written to shared storage, and its joins are of plain tables, whose hot keys can be split.
+    The smallest node of a component has no row. Each pass deals the links into groups of about
+    `LINKS_PER_GROUP`, all those that leave one node together, and contracts every group to stars.
+    Between passes each link skips one step ahead, so a chain takes about log2 of its length in
+    passes. Every pass is written to shared storage.
+
+    A hub is no burden: links into it are dealt by their other ends, and links out of it become
+    links into another node when each batch is contracted before the shuffle.
     """
-    edges = materialize(_downward(links), "links")
-    while True:
-        least = materialize(edges.groupBy("node").agg(F.min("parent").alias("least")), "parents")
-        if edges.join(least.toDF("parent", "above"), "parent").isEmpty() and (
-            edges.count() == least.count()
-        ):
-            return least.toDF("node", "smallest")
-        seen = edges.join(least, "node").join(least.toDF("parent", "above"), "parent", "left")
-        holder = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("least"))
-        edges = materialize(_downward(seen.select(holder, F.coalesce("above", "parent"))), "links")
-
-
-def _downward(links: DataFrame) -> DataFrame:
-    ends = links.toDF("one", "other").where("one != other")
-    larger, smaller = F.greatest("one", "other"), F.least("one", "other")
-    return ends.select(larger.alias("node"), smaller.alias("parent")).distinct()
+    edges = materialize(links.toDF("node", "smallest"), "links")
+    while groups := math.ceil(edges.count() / LINKS_PER_GROUP):
+        thinned = edges.mapInArrow(_contract_batches, edges.schema)
+        dealt = thinned.groupBy(F.pmod(F.xxhash64("node"), F.lit(groups)))
+        edges = materialize(dealt.applyInArrow(_contract, edges.schema), "stars")
+        if groups == 1 or _are_disjoint_stars(edges):
+            break
+        ahead = materialize(edges.groupBy("node").agg(F.min("smallest")), "steps-ahead")
+        skipping = edges.join(ahead.toDF("smallest", "smaller"), "smallest", "left")
+        smallest = F.coalesce("smaller", "smallest").alias("smallest")
+        edges = materialize(skipping.select("node", smallest), "links")
+    return edges
+
+
+def _are_disjoint_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a link out takes part in no other link."""
+    ends = edges.select(F.posexplode(F.array("node", "smallest")).alias("end", "node"))
+    uses = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("links"))
+    return uses.where("end = 0 AND links > 1").isEmpty()
+
+
+def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _contract(pa.table(batch)).to_batches()
+
+
+def _contract(links: pa.Table) -> pa.Table:
+    """Links from every node straight to the smallest that these links lead to, by union-find."""
+    above: dict = {}
+
+    def root(node):
+        while (parent := above.get(node, node)) != node:
+            above[node] = node = above.get(parent, parent)
+        return node
+
+    for ends in zip(links["node"].to_pylist(), links["smallest"].to_pylist()):
+        smaller, larger = sorted(map(root, ends))
+        if smaller != larger:
+            above[larger] = smaller
+    return pa.table([list(above), list(map(root, above))], schema=links.schema)

@@ -17,7 +17,7 @@ stored in the shared scratch folder, and join stored tables so that hot keys can
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import count
 
@@ -46,6 +46,8 @@ TILE_WEIGHT = 500_000
 _MEMBER_WEIGHT = 100
 _BAND_BITS = 8
 
+_Store = Callable[[DataFrame, str], DataFrame]
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -95,11 +97,17 @@ def _verdicts(docs: DataFrame, test: SimilarityTest, id_col: str, text_col: str)
 
     sketched = rows.withColumn("sketch", batch_function(lambda: sketch, SKETCH)(F.col("text")))
     sketches = materialize(sketched.select("id", "text_hash", "sketch.*"), "sketches")
+    files = max(len(sketches.inputFiles()), docs.sparkSession.sparkContext.defaultParallelism)
+
+    def store(table: DataFrame, purpose: str) -> DataFrame:
+        """A table derived from the corpus is smaller than it, and needs no more files."""
+        return materialize(table.coalesce(files), purpose)
+
     linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     same_words = sketches.where(linkable).groupBy("digest", "n_shingles", "signature")
-    nodes = materialize(same_words.agg(F.min("id").alias("node")), "nodes")
+    nodes = store(same_words.agg(F.min("id").alias("node")), "nodes")
 
-    components = _components(nodes, rows.select(F.col("id").alias("node"), "text"), test)
+    components = _components(nodes, rows.select(F.col("id").alias("node"), "text"), test, store)
     classes = nodes.join(components, "node", "left").select(
         "digest", F.coalesce("smallest", "node").alias("component_id")
     )
@@ -108,19 +116,21 @@ def _verdicts(docs: DataFrame, test: SimilarityTest, id_col: str, text_col: str)
     return verdicts.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
 
 
-def _components(nodes: DataFrame, all_texts: DataFrame, test: SimilarityTest) -> DataFrame:
-    members = materialize(_bucket_members(nodes, test), "bucket-members")
+def _components(
+    nodes: DataFrame, all_texts: DataFrame, test: SimilarityTest, store: _Store
+) -> DataFrame:
+    members = store(_bucket_members(nodes, test, store), "bucket-members")
     involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     texts = all_texts.join(stored_lookup(involved, "candidate-ids"), "node", "left_semi").distinct()
-    candidates = materialize(texts.join(nodes.drop("digest"), "node"), "candidates")
+    candidates = store(texts.join(nodes.drop("digest"), "node"), "candidates")
 
     first = connected_components(_pivot_links(members, candidates, test))
-    merged = connected_components(_remaining_links(members, candidates, first, test))
+    merged = connected_components(_remaining_links(members, candidates, first, test, store))
     moved = first.join(merged.toDF("smallest", "smaller"), "smallest", "left")
     return merged.union(moved.select("node", F.coalesce("smaller", "smallest")))
 
 
-def _bucket_members(nodes: DataFrame, test: SimilarityTest) -> DataFrame:
+def _bucket_members(nodes: DataFrame, test: SimilarityTest, store: _Store) -> DataFrame:
     """The nodes of every bucket but its `pivot`. A bucket's lowest bits are its band."""
 
     def bucket(band: Column) -> Column:
@@ -130,7 +140,7 @@ def _bucket_members(nodes: DataFrame, test: SimilarityTest) -> DataFrame:
     bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(test.bands - 1))))
     banded = bands.select("node", bucket(F.col("band")).alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = materialize(sizes.where("size > 1"), "buckets")
+    shared = store(sizes.where("size > 1"), "buckets")
     return banded.join(shared, "bucket").where("node != pivot")
 
 
@@ -153,13 +163,17 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, test: SimilarityTest
             similar = [test.similar(own.as_py(), other.as_py()) for own, other in texts]
             yield batch.select(["node", "pivot"]).filter(pa.array(similar, pa.bool_()))
 
-    pairs = materialize(members.select("node", "pivot").distinct(), "pivot-pairs")
+    pairs = members.select("node", "pivot").distinct()
     survivors = with_both(pairs, "signature").mapInArrow(prune, pairs.schema)
     return with_both(survivors, "text").mapInArrow(verify, pairs.schema)
 
 
 def _remaining_links(
-    members: DataFrame, candidates: DataFrame, components: DataFrame, test: SimilarityTest
+    members: DataFrame,
+    candidates: DataFrame,
+    components: DataFrame,
+    test: SimilarityTest,
+    store: _Store,
 ) -> DataFrame:
     """Step 2, as links between the components of step 1.
 
@@ -172,14 +186,14 @@ def _remaining_links(
         (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"),
     )
     others = members.where("size > 2").select("bucket", "node")
-    labelled = materialize(others.join(labels, "node"), "labelled-members")
+    labelled = store(others.join(labels, "node"), "labelled-members")
     shares = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     grids = shares.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / TILE_WEIGHT).alias("height"),
         F.ceil(F.sum("weight") / TILE_WEIGHT).alias("width"),
     )
-    unsettled = labelled.join(materialize(grids.where("height > 0"), "grids"), "bucket")
+    unsettled = labelled.join(store(grids.where("height > 0"), "grids"), "bucket")
 
     height, width = F.col("height"), F.col("width")
     own_row = F.when(F.col("component") != F.col("largest"), F.pmod(F.hash("node"), height))

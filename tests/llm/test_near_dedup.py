@@ -73,7 +73,9 @@ def test_pruning_follows_the_posterior():
     assert posterior(test.least_matches[0] - 1) < 0.01 <= posterior(test.least_matches[0])
 
 
-def test_components_of_chains_hubs_and_cycles(spark):
+@pytest.mark.parametrize("group_size", [20, 1000])
+def test_components_of_chains_hubs_and_cycles(spark, monkeypatch, group_size):
+    monkeypatch.setattr("tallyhouse.llm.components.LINKS_PER_GROUP", group_size)
     generator = random.Random(0)
     chain = generator.sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(100, 400)), (500, 500)]
@@ -104,7 +106,8 @@ def test_a_large_group_costs_a_few_tests_per_member(spark, monkeypatch):
     texts = [edited(prose(1), n % 200, mark=n) for n in range(1500)] + [prose(1)] * 1500
     found = near_duplicates(documents(spark, texts))
     assert values(found.groupBy("component_id").count()) == [(0, 3000)]
-    assert stored["pivot-pairs"].count() < 10 * 1500 and stored["grids"].isEmpty()
+    pairs = stored["bucket-members"].select("node", "pivot").distinct()
+    assert pairs.count() < 10 * 1500 and stored["grids"].isEmpty()
 
 
 def test_odd_rows(spark):
