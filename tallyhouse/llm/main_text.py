@@ -9,7 +9,8 @@ After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR
    links inside the article that stays under it is left out.
 
 Density cannot tell a long notice or comment from prose, so what a page itself declares to be
-furniture counts for nothing. Pages are independent, and nothing is shuffled.
+furniture counts for nothing, and an element that it declares to be the article bounds the search.
+Pages are independent, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from tallyhouse.llm.page_tree import CONTAINERS, HEADINGS, TEXT, Node, parse_pag
 
 # A branch unlike the core continues the article if its density sum is this share of the core's.
 _CONTINUATION_SHARE = 0.3
+# A wrapper of the page holds this many times the paragraph text outside it.
+_WRAPPER_RATIO = 3
 
 
 def extract_main_text(
@@ -70,7 +73,7 @@ class _ScoredPage:
         self.nodes = nodes
         page_chars = sum(node.chars for node in nodes)
         link_share = sum(node.link_chars for node in nodes) / max(page_chars, 1)
-        self._spare_wrappers(page_chars)
+        self._mark_furniture()
         self.density, self.sums = [0.0] * len(nodes), [0.0] * len(nodes)
         self.best: list[int | None] = [None] * len(nodes)
         for at in reversed(range(len(nodes))):
@@ -87,15 +90,24 @@ class _ScoredPage:
                 self.sums[node.parent] += self.density[at]
                 self._offer(node.parent, self.best[at])
 
-    def _spare_wrappers(self, page_chars: int) -> None:
-        """Whatever holds the headline and most of the text is no furniture, despite its name."""
-        chars = [node.chars for node in self.nodes]
-        leads = [node.tag in ("h1", "main") for node in self.nodes]
-        for at in reversed(range(1, len(self.nodes))):
-            node = self.nodes[at]
-            node.furniture &= not (leads[at] and 2 * chars[at] > page_chars)
-            chars[node.parent] += chars[at] * (node.tag not in HEADINGS and not node.furniture)
-            leads[node.parent] |= leads[at]
+    def _mark_furniture(self) -> None:
+        """Extend furniture to all that is inside it, but for wrappers of the whole page.
+
+        A form or a box like "sidebar-layout" that holds the headline and nearly all of the page's
+        paragraphs is no furniture, despite its name.
+        """
+        nodes = self.nodes
+        prose = [node.chars * (nodes[node.parent].tag == "p") for node in nodes]
+        leads = [node.tag in ("h1", "main") for node in nodes]
+        for at in reversed(range(1, len(nodes))):
+            if not nodes[at].furniture:
+                prose[nodes[at].parent] += prose[at]
+                leads[nodes[at].parent] |= leads[at]
+        for at, node in enumerate(nodes[1:], 1):
+            wraps_page = node.tag in ("div", "form") and leads[at] and not leads[0]
+            if wraps_page and prose[at] > _WRAPPER_RATIO * prose[0]:
+                node.furniture = False
+            node.furniture |= nodes[node.parent].furniture
 
     def _offer(self, at: int, subtree: int | None) -> None:
         held = self.best[at]
@@ -121,23 +133,39 @@ class _ScoredPage:
 
     def _path_to_core(self) -> list[int]:
         """The nodes from the body to the core. An `article` element marks the core's extent."""
-        core = self.best[0]
-        inside = [at for at in self._children(core) if self.nodes[at].tag in ("article", "main")]
-        prose = sum(self.nodes[at].chars for at in self._children(core) if self._is_prose(at))
-        if len(inside) == 1 and self.nodes[inside[0]].chars > prose:
-            core = self.best[inside[0]]
-        path = [core]
-        while path[-1]:
-            path.append(self.nodes[path[-1]].parent)
+        path = self._ancestry(self.best[self._scope()])
         around = next((n for n, at in enumerate(path) if self.nodes[at].tag == "article"), 0)
         return path[around:][::-1]
 
+    def _scope(self) -> int:
+        """The node within which the core is sought: the body, unless the page points to a part.
+
+        Without that, a few unmarked notices or comments would outweigh a very short article.
+        """
+        shown = {tag: [] for tag in ("h1", "article", "main")}
+        for at, node in enumerate(self.nodes):
+            if node.tag in shown and node.chars and not node.furniture:
+                shown[node.tag].append(at)
+        above_headline = self._ancestry(shown["h1"][0])[1:] if shown["h1"] else [0]
+        box = above_headline[0]
+        is_story = box > 0 and self.best[box] is not None and self._paragraphs(box) > 0
+        for tag in ("article", "main"):
+            headed = [at for at in above_headline if self.nodes[at].tag == tag]
+            if headed or (len(shown[tag]) == 1 and not is_story):
+                return (headed or shown[tag])[0]
+        return box if is_story and self.best[0] == 0 else 0
+
+    def _ancestry(self, at: int) -> list[int]:
+        path = [at]
+        while path[-1]:
+            path.append(self.nodes[path[-1]].parent)
+        return path
+
     def _continuations(self, path: list[int], threshold: float) -> Iterator[int]:
         """The subtrees beside the path that belong to the article."""
         core = path[-1]
-        if self.nodes[core].tag == "article":
-            return
-        for parent, onward in pairwise(path):
+        marked = [n for n, at in enumerate(path) if self.nodes[at].tag in ("article", "main")]
+        for parent, onward in pairwise(path[max(marked, default=0) :]):
             for at in self._children(parent):
                 node, best = self.nodes[at], self.best[at]
                 if at == onward or 2 * node.link_chars > node.chars:
@@ -146,8 +174,8 @@ class _ScoredPage:
                 if adjoins or self._alike(at, onward) or (at < core and self._is_headline(at)):
                     yield at
                 elif best is not None and self.density[at] >= threshold:
-                    paragraphs = sum(self.nodes[n].tag == "p" for n in self._children(best))
-                    if paragraphs > 1 and self.sums[best] >= _CONTINUATION_SHARE * self.sums[core]:
+                    weighty = self.sums[best] >= _CONTINUATION_SHARE * self.sums[core]
+                    if weighty and self._paragraphs(best) > 1:
                         yield best
 
     def _children(self, parent: int) -> Iterator[int]:
@@ -157,6 +185,9 @@ class _ScoredPage:
                 yield at
             at = self.nodes[at].stop
 
+    def _paragraphs(self, parent: int) -> int:
+        return sum(self.nodes[at].tag == "p" for at in self._children(parent))
+
     def _is_prose(self, at: int) -> bool:
         return self.best[at] is None
 
@@ -168,5 +199,4 @@ class _ScoredPage:
         """Whether two siblings are parts of one series, such as the sections of an article."""
         one, other = self.nodes[first], self.nodes[second]
         same = (one.tag, one.style) == (other.tag, other.style)
-        has_paragraph = any(self.nodes[at].tag == "p" for at in self._children(first))
-        return same and has_paragraph and bool(one.style or one.tag == "section")
+        return same and self._paragraphs(first) > 0 and bool(one.style or one.tag == "section")

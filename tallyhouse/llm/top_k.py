@@ -43,8 +43,8 @@ def top_k(
 
     A row takes no part if its id or vector is null, if a component is null or not finite, or if
     its squared length does not fit the score's type. Shorter vectors, empty ones too, are padded
-    with zeros. A repeated row counts once; an id must not have several different vectors. Other
-    columns are ignored, and if either side has no rows the result has none.
+    with zeros. A repeated row counts once. Different vectors of one id are separate data rows, and
+    as queries share one ranking. Other columns are ignored, and an empty side gives no rows.
     """
     if k < 1 or block_rows < 1:
         raise ValueError("k and the size of a block must be positive")

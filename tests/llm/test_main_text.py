@@ -31,6 +31,7 @@ def blocks(page):
         "<header>{noise}</header><nav>{links}</nav><div>{story}</div><aside>{noise}</aside>",
         "<div>{links}</div><div><div>{story}</div><div>{links}</div></div><div>{noise}</div>",
         "<div>{noise}</div><div>{links}</div><div>{story}</div><div><p>{noise}</p></div>",
+        "<div>{story}</div><div>{links}<article><p>{noise}</article></div>",
         "<table><tr><td>{links}<td>{story}<tr><td>{noise}</table>",
         '<div class="sidebar-layout"><div>{story}</div><div class="sideAds">{noise}</div></div>',
         '<body class="comments"><form><div>{links}</div><div>{story}</div></form>',
@@ -50,6 +51,17 @@ def test_unmarked_comments_are_left_out():
         assert blocks(page) == STORY_BLOCKS
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_a_very_short_story_is_not_outweighed_by_unmarked_notices(tag):
+    page = f"<div>{LINKS}</div><div>{NOISE}</div><{tag}><h1>Title</h1><p>Hi.</{tag}><div>{NOISE}"
+    assert blocks(page) == ["Title", "Hi."]
+
+
+def test_a_site_name_in_a_banner_is_not_the_headline():
+    banner = f'<div class="banner"><h1>Site</h1><p>{NOISE}</div>'
+    assert blocks(f"{banner}<div><h1>Title</h1><p>Hi.</div>") == ["Title", "Hi."]
+
+
 def test_an_article_in_several_parts_is_whole():
     parts = f'<div class="part"><p>{A}<p>{B}<p>{C}</div>{LINKS}<div class="part"><p>{D}</div>'
     assert blocks(f"<div>{LINKS}</div><div><h1>Title</h1>{parts}</div>") == ["Title", A, B, C, D]

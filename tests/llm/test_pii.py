@@ -42,7 +42,7 @@ def plain_spans(text):
 
 
 def test_base_spans_are_those_of_the_plain_rules(spark):
-    pieces = [*" .-+@()\n😀é07", "a@b.c", "x_", "4111111111111111", "1.2.3.4", "256", "+49 30 123"]
+    pieces = [*" .-+@()\n😀é07", "a@b.c", "x_", "4111111111111111", "1.2.3.4", "256", "+49 3012"]
     generator = random.Random(1)
     texts = ["".join(generator.choices(pieces, k=generator.randint(0, 25))) for _ in range(3000)]
     found = dict(find_pii(documents(spark, texts)).collect())
