@@ -20,7 +20,7 @@ from tallyhouse.operators.merges import changed_rows, replace_keys
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.lake import Lake
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporary_tables
 from tallyhouse.tables import (
     DAILY_STATS,
     DATED_SOURCES,
@@ -145,11 +145,12 @@ def affected_days(raw: TableSource, delivery: Delivery, all_else_applied: bool =
     others = records.join(delivered.select("seq"), "seq", "left_anti")
     before = clean(others, USER_LEVEL) if all_else_applied else None
     spans = spans_under_new_levels(clean(records, USER_LEVEL), delivered, before)
-    spans = materialize(spans, "level-spans")
-    reach = Days.of_spans(map(tuple, spans.groupBy("first").agg({"last": "max"}).collect()))
-    if not reach - own_days:
-        return own_days
-    return own_days | days_within_spans(source_transactions(raw, reach - own_days), spans)
+    with temporary_tables(raw.spark) as store:
+        spans = store(spans, "level-spans")
+        reach = Days.of_spans(map(tuple, spans.groupBy("first").agg({"last": "max"}).collect()))
+        if not reach - own_days:
+            return own_days
+        return own_days | days_within_spans(source_transactions(raw, reach - own_days), spans)
 
 
 def _received(lake: Lake, extracts: Extracts, batch_date: date) -> Extracts:

@@ -74,8 +74,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def with_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose id occurs in `others`. Those ids are measured, and broadcast if they fit."""
-    ids = others.select("id").distinct()
-    return rows.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "id", "left_semi")
+    return rows.join(_lookup_side(others.select("id").distinct()), "id", "left_semi")
+
+
+def _lookup_side(keys: DataFrame) -> DataFrame:
+    """Keys that do not fit a broadcast are dealt anew, which lets Spark split a skewed join."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.hint("rebalance")
 
 
 class UserLookup:
@@ -89,8 +93,8 @@ class UserLookup:
     def __init__(self, rows: DataFrame):
         self._users = rows.select("user_id").dropna().distinct()
         self._some = [user for (user,) in self._users.take(MAX_LISTED_USERS + 1)]
-        if len(self._some) > MAX_LISTED_USERS and fits_broadcast(self._users):
-            self._users = F.broadcast(self._users)
+        if len(self._some) > MAX_LISTED_USERS:
+            self._users = _lookup_side(self._users)
 
     def __bool__(self) -> bool:
         return bool(self._some)

@@ -9,7 +9,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Parquet pages carry checksums, so a mounted disk can do without a `.crc` file beside each file.
+_NO_CRC_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class Location:
@@ -43,9 +49,10 @@ class Location:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
-    def is_local(self) -> bool:
-        """Whether the path is on a mounted disk, as opposed to HDFS or an object store."""
-        return self._file_system.getUri().getScheme() == "file"
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Spark's writer of `rows`, with the options that suit this path's file system."""
+        is_mounted = self._file_system.getUri().getScheme() == "file"
+        return rows.write.options(**_NO_CRC_FILES) if is_mounted else rows.write
 
     def children(self) -> list[str]:
         """The names inside the folder; none if it does not exist."""

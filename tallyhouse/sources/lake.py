@@ -13,7 +13,7 @@ from functools import partial
 from itertools import batched, count, takewhile
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, Days
@@ -29,11 +29,6 @@ _DAYS_CLEARED_AT_ONCE = 32
 _STREAM_LOG = "_spark_metadata"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-# Parquet pages carry checksums, so a mounted disk can do without a `.crc` file beside each file.
-_NO_CRC_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 
 
 class MissingTableError(FileNotFoundError):
@@ -98,7 +93,7 @@ class DailyTable:
             return
         staging = StagingFolder(self.folder)
         staged = self._as_stored(self._within(changed, days))
-        _writer(staged, staging).parquet((staging / "rows").path)
+        staging.writer(staged).parquet((staging / "rows").path)
         self._pending.write_text(f"{staging.name} {days}")
         self.settle()
         staging.remove()
@@ -160,7 +155,7 @@ class DailyTable:
 
     def _clear(self, day_folder: Location) -> None:
         nothing = self.table.empty(self._spark).drop(self.table.day_column)
-        _writer(nothing, day_folder).mode("overwrite").parquet(day_folder.path)
+        day_folder.writer(nothing).mode("overwrite").parquet(day_folder.path)
 
     def _within(self, rows: DataFrame, days: Days) -> DataFrame:
         rows, column = self.table.conform(rows, ADDED), self.table.day_column
@@ -174,7 +169,7 @@ class DailyTable:
         balanced = self._as_stored(rows).hint("rebalance", self.table.day_column)
         if self._order:
             balanced = balanced.sortWithinPartitions(self.table.day_column, *self._order)
-        writer = _writer(balanced, self.folder).option("partitionOverwriteMode", "dynamic")
+        writer = self.folder.writer(balanced).option("partitionOverwriteMode", "dynamic")
         # Many small days cost time per file, not per byte, so they should not share one task.
         with default_setting(self._spark, _SMALLEST_TASK, "1k"):
             writer.mode("overwrite").partitionBy(self.table.day_column).parquet(self.folder.path)
@@ -222,7 +217,7 @@ class WholeTable:
         """Write `rows` as the next version."""
         version = self._version() + 1
         slot = self._slot(version)
-        _writer(self.table.conform(rows), slot).mode("overwrite").parquet(slot.path)
+        slot.writer(self.table.conform(rows)).mode("overwrite").parquet(slot.path)
         (slot / "_version").write_text(str(version))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -237,7 +232,7 @@ class WholeTable:
         gone = old.select(*self.table.key, F.lit(False).alias("present"))
         rows = union_all([self.table.conform(new).withColumn("present", F.lit(True)), gone])
         numbered = rows.withColumn("update_number", F.lit(number)).hint("rebalance")
-        _writer(numbered, target).mode("overwrite").parquet(target.path)
+        target.writer(numbered).mode("overwrite").parquet(target.path)
         (target / "_complete").write_text("")
         if number + 1 >= MAX_UPDATES:
             self.replace(self.read().hint("rebalance").sortWithinPartitions(*self.table.key))
@@ -306,7 +301,3 @@ class Lake:
         self.trusted = Layer(self.root / "trusted", Table.sequenced)
         self.curated = Layer(self.root / "curated")
         self.quarantine = Layer(self.root / "quarantine")
-
-
-def _writer(rows: DataFrame, target: Location) -> DataFrameWriter:
-    return rows.write.options(**_NO_CRC_FILES) if target.is_local() else rows.write

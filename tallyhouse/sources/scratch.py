@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Location, StagingFolder
+
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path under `spark.checkpoint.dir`.
@@ -15,19 +21,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     Only a local session may leave that setting out. It gets a temporary folder, which is removed
     when the process ends.
     """
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         root = _temporary_root().name
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a scratch table, and return that table without their lineage."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, Location(rows.sparkSession, scratch_folder(rows.sparkSession, purpose)))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like `materialize`, whose tables are removed when the block ends."""
+    folder = StagingFolder(Location(spark, _scratch_root(spark)))
+    try:
+        yield lambda rows, purpose: _stored(rows, folder / f"{purpose}-{uuid.uuid4().hex}")
+    finally:
+        folder.remove()
+
+
+def _stored(rows: DataFrame, target: Location) -> DataFrame:
+    target.writer(rows).parquet(target.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
 
 @cache

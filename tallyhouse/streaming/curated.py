@@ -28,7 +28,7 @@ from tallyhouse.operators.levels import current_levels, level_intervals
 from tallyhouse.operators.merges import replace_keys
 from tallyhouse.session import run_together
 from tallyhouse.sources.lake import Lake
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import temporary_tables
 from tallyhouse.streaming.arrivals import ArrivalLog
 from tallyhouse.streaming.feed import Feed, require_declared_columns, stream_folder
 from tallyhouse.streaming.levels import LatestLevels
@@ -132,9 +132,10 @@ class _Updater:
             roster, stored = users.rows_in(roster), users.rows_in(stored)
         is_news = F.col("stored").isNull() | (F.struct("last_login") > F.col("stored"))
         changed = dim_user(roster, logins).join(stored, "user_id", "left").where(is_news)
-        changed = materialize(changed.drop("stored"), "last-logins")
-        if not changed.isEmpty():
-            dimension.update(changed, changed)
+        with temporary_tables(self._lake.spark) as store:
+            changed = store(changed.drop("stored"), "last-logins")
+            if not changed.isEmpty():
+                dimension.update(changed, changed)
 
     def _update_current_levels(self, delivery: Delivery) -> None:
         dimension = self._lake.curated.whole(tables.DIM_USER_JURISDICTION)
@@ -164,19 +165,25 @@ class _Updater:
             return
         logged = read_tables(self._log, sources, days)
         copies = (with_ids_of(logged[t], delivery.rows(t)) for t in sources if delivery.days(t))
-        named = materialize(union_all(copies).select("user_id").distinct(), "recounted-users")
-        users = UserLookup(named)
-        # Another user's copy can supersede theirs, so all copies of their ids are cleaned.
-        actions = (clean(with_ids_of(rows, users.rows_in(rows)), t) for t, rows in logged.items())
-        counted = facts.user_daily_snapshot(users.rows_in(roster), facts.activity(*actions))
-        snapshot.rewrite(days, lambda stored: replace_keys(stored, named, counted))
+        with temporary_tables(spark) as store:
+            named = store(union_all(copies).select("user_id").distinct(), "recounted-users")
+            users = UserLookup(named)
+
+            # Another user's copy can supersede theirs, so all copies of their ids are cleaned.
+            def trusted(source: Table) -> DataFrame:
+                return clean(with_ids_of(logged[source], users.rows_in(logged[source])), source)
+
+            actions = run_together(spark, (partial(trusted, source) for source in sources))
+            counted = facts.user_daily_snapshot(users.rows_in(roster), facts.activity(*actions))
+            snapshot.rewrite(days, lambda stored: replace_keys(stored, named, counted))
 
     def _update_daily_stats(self, delivery: Delivery) -> None:
         """Restate the days of the delivered transactions, and those that a late level changes."""
         days = affected_days(self._log, delivery, all_else_applied=True)
         if not days and self._lake.curated.holds(tables.DAILY_STATS):
             return
-        history = self._levels.history_for(source_transactions(self._log, days), days)
-        transactions = source_transactions(self._trusted, days)
-        stats = facts.daily_stats(transactions, level_intervals(history))
-        self._lake.curated.daily(tables.DAILY_STATS).replace(stats, days)
+        with temporary_tables(self._lake.spark) as store:
+            history = self._levels.history_for(source_transactions(self._log, days), days, store)
+            transactions = source_transactions(self._trusted, days)
+            stats = facts.daily_stats(transactions, level_intervals(history))
+            self._lake.curated.daily(tables.DAILY_STATS).replace(stats, days)

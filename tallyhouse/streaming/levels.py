@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import UserLookup
 from tallyhouse.operators.levels import HOLDER, level_history
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import WholeTable
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Store
 from tallyhouse.tables import USER_LEVEL, TableSource
 
 _LATEST_RECORDS = replace(USER_LEVEL.sequenced(), name="latest_levels", key=HOLDER)
@@ -46,14 +46,14 @@ class LatestLevels:
         older = self._records(UserLookup(withdrawn), ALL_DAYS)
         self.table.update(held, _newest(union_all([held.where(~redone), fresh, older])))
 
-    def history_for(self, transactions: DataFrame, days: Days) -> DataFrame:
+    def history_for(self, transactions: DataFrame, days: Days, store: Store) -> DataFrame:
         """Enough of the level history to tell the levels in force for transactions of `days`.
 
         A latest record settles every day from its own on. The log is needed only for users with
         a transaction before one of their latest records.
         """
         earliest = transactions.groupBy("user_id").agg(F.min("date").alias("earliest"))
-        held = materialize(self.table.read().join(earliest, "user_id"), "held-levels")
+        held = store(self.table.read().join(earliest, "user_id"), "held-levels")
         too_new = UserLookup(held.where("event_date > earliest"))
         return level_history(union_all([held, self._records(too_new, Days.through(days.last))]))
 

@@ -11,7 +11,7 @@ from tallyhouse import Days
 from tallyhouse.session import default_setting, run_together
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import DailyTable, MissingTableError
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, temporary_tables
 from tallyhouse.tables import Table
 from tests.support import day, frame, values
 
@@ -115,6 +115,13 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_temporary_tables_are_gone_after_their_block(spark):
+    with temporary_tables(spark) as store:
+        rows = store(notes(spark, (1, 1)), "notes")
+        assert numbers(rows) == [1]
+    assert not any(Location(spark, name).exists() for name in rows.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
