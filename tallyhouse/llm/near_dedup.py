@@ -17,7 +17,7 @@ stored in the shared scratch folder, and join stored tables so that hot keys can
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import count
 
@@ -36,7 +36,7 @@ from tallyhouse.llm.minhash import (
     signature_matrix,
     sketch_texts,
 )
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Store, materialize, temporary_tables
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -46,8 +46,6 @@ TILE_WEIGHT = 500_000
 _MEMBER_WEIGHT = 100
 _BAND_BITS = 8
 
-_Store = Callable[[DataFrame, str], DataFrame]
-
 
 def near_duplicates(
     docs: DataFrame,
@@ -98,16 +96,13 @@ def _verdicts(docs: DataFrame, test: SimilarityTest, id_col: str, text_col: str)
     sketched = rows.withColumn("sketch", batch_function(lambda: sketch, SKETCH)(F.col("text")))
     sketches = materialize(sketched.select("id", "text_hash", "sketch.*"), "sketches")
     files = max(len(sketches.inputFiles()), docs.sparkSession.sparkContext.defaultParallelism)
-
-    def store(table: DataFrame, purpose: str) -> DataFrame:
-        """A table derived from the corpus is smaller than it, and needs no more files."""
-        return materialize(table.coalesce(files), purpose)
-
     linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     same_words = sketches.where(linkable).groupBy("digest", "n_shingles", "signature")
-    nodes = store(same_words.agg(F.min("id").alias("node")), "nodes")
+    nodes = _in_files(materialize, files)(same_words.agg(F.min("id").alias("node")), "nodes")
 
-    components = _components(nodes, rows.select(F.col("id").alias("node"), "text"), test, store)
+    with temporary_tables(docs.sparkSession) as store:
+        texts = rows.select(F.col("id").alias("node"), "text")
+        components = _components(nodes, texts, test, _in_files(store, files))
     classes = nodes.join(components, "node", "left").select(
         "digest", F.coalesce("smallest", "node").alias("component_id")
     )
@@ -116,8 +111,13 @@ def _verdicts(docs: DataFrame, test: SimilarityTest, id_col: str, text_col: str)
     return verdicts.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
 
 
+def _in_files(store: Store, files: int) -> Store:
+    """A table derived from the corpus is smaller than it, and needs no more files than it has."""
+    return lambda rows, purpose: store(rows.coalesce(files), purpose)
+
+
 def _components(
-    nodes: DataFrame, all_texts: DataFrame, test: SimilarityTest, store: _Store
+    nodes: DataFrame, all_texts: DataFrame, test: SimilarityTest, store: Store
 ) -> DataFrame:
     members = store(_bucket_members(nodes, test, store), "bucket-members")
     involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
@@ -125,12 +125,13 @@ def _components(
     candidates = store(texts.join(nodes.drop("digest"), "node"), "candidates")
 
     first = connected_components(_pivot_links(members, candidates, test))
-    merged = connected_components(_remaining_links(members, candidates, first, test, store))
+    tiles = _unsettled_tiles(members, candidates, first, store)
+    merged = connected_components(_tile_links(tiles, candidates, test))
     moved = first.join(merged.toDF("smallest", "smaller"), "smallest", "left")
     return merged.union(moved.select("node", F.coalesce("smaller", "smallest")))
 
 
-def _bucket_members(nodes: DataFrame, test: SimilarityTest, store: _Store) -> DataFrame:
+def _bucket_members(nodes: DataFrame, test: SimilarityTest, store: Store) -> DataFrame:
     """The nodes of every bucket but its `pivot`. A bucket's lowest bits are its band."""
 
     def bucket(band: Column) -> Column:
@@ -168,14 +169,10 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, test: SimilarityTest
     return with_both(survivors, "text").mapInArrow(verify, pairs.schema)
 
 
-def _remaining_links(
-    members: DataFrame,
-    candidates: DataFrame,
-    components: DataFrame,
-    test: SimilarityTest,
-    store: _Store,
+def _unsettled_tiles(
+    members: DataFrame, candidates: DataFrame, components: DataFrame, store: Store
 ) -> DataFrame:
-    """Step 2, as links between the components of step 1.
+    """The members of every tile of step 2, with their `component` after step 1.
 
     A bucket's outsiders are dealt to the rows of a grid of tiles, and all its members to the
     columns. So every outsider, as a `probe`, meets every other member as a `partner` exactly once.
@@ -201,7 +198,7 @@ def _remaining_links(
     down = F.sequence(own_column, height * width - 1, width)
     across = F.sequence(own_row * width, (own_row + 1) * width - 1)
     tiles = unsettled.withColumn("tile", F.explode(F.coalesce(F.array_union(down, across), down)))
-    dealt = tiles.select(
+    return tiles.select(
         "bucket",
         "tile",
         "node",
@@ -210,13 +207,24 @@ def _remaining_links(
         (own_column == F.col("tile") % width).alias("partner"),
     )
 
-    def link(tile: pa.Table) -> pa.Table:
+
+def _tile_links(tiles: DataFrame, candidates: DataFrame, test: SimilarityTest) -> DataFrame:
+    """Step 2, as links between components. Here too, texts are fetched only for survivors."""
+
+    def shortlist(tile: pa.Table) -> pa.Table:
+        needed = np.zeros(len(tile), bool)
+        for probe, partners in _Tile(tile, test).survivors():
+            needed[probe] = needed[partners] = True
+        return tile.filter(needed)
+
+    def verify(tile: pa.Table) -> pa.Table:
         ends = np.array(list(_Tile(tile, test).links()), np.int64).reshape(-1, 2)
-        nodes = tile["component"]
-        return pa.table({"node": nodes.take(ends[:, 0]), "smallest": nodes.take(ends[:, 1])})
+        return pa.table([tile["component"].take(rows) for rows in ends.T], ["node", "component"])
 
-    filled = dealt.join(candidates.select("node", "signature", "text"), "node")
-    return filled.groupBy("bucket", "tile").applyInArrow(link, components.schema)
+    signed = tiles.join(candidates.select("node", "signature"), "node")
+    shortlisted = signed.groupBy("bucket", "tile").applyInArrow(shortlist, signed.schema)
+    filled = shortlisted.join(candidates.select("node", "text"), "node").groupBy("bucket", "tile")
+    return filled.applyInArrow(verify, tiles.select("node", "component").schema)
 
 
 class _Tile:
@@ -224,30 +232,35 @@ class _Tile:
 
     def __init__(self, rows: pa.Table, test: SimilarityTest):
         self.rows, self.test = rows, test
+        self._labels = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
         self._numbers: dict[bytes, int] = defaultdict(partial(next, count()))
         self._sets: dict[int, np.ndarray] = {}
 
-    def links(self) -> Iterator[tuple[int, int]]:
-        """Row numbers of similar probes and partners, each pair joining two components.
+    def survivors(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each probe's row number with those of its unpruned partners in other components.
 
         A pair is left to the first band that it shares, so that it is not verified in every one.
         """
-        band = self.rows["bucket"][0].as_py() % (1 << _BAND_BITS)
+        band, labels = self.rows["bucket"][0].as_py() % (1 << _BAND_BITS), self._labels
         signatures = signature_matrix(self.rows["signature"])
-        labels = np.unique(self.rows["component"].to_numpy(), return_inverse=True)[1]
         partners = np.flatnonzero(self.rows["partner"].to_numpy())
         for probe in np.flatnonzero(self.rows["probe"].to_numpy()):
             own, apart = signatures[probe], partners[labels[partners] != labels[probe]]
             alive = apart[self.test.survivors(own, signatures[apart])]
             alive = alive[self.test.first_shared_band(own, signatures[alive]) == band]
-            for partner in self._similar(probe, alive):
+            if len(alive):
+                yield probe, alive
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Row numbers of similar probes and partners, each pair joining two components."""
+        labels = self._labels
+        for probe, partners in self.survivors():
+            for partner in self._similar(probe, partners):
                 if labels[partner] != labels[probe]:
                     labels[labels == labels[partner]] = labels[probe]
                     yield probe, partner
 
     def _similar(self, probe: int, partners: np.ndarray) -> np.ndarray:
-        if not len(partners):
-            return partners
         own, others = self._shingles(probe), [self._shingles(partner) for partner in partners]
         sizes = np.array([len(shingles) for shingles in others])
         held = np.zeros(len(self._numbers), bool)

@@ -11,7 +11,6 @@ from tallyhouse.llm import near_dedup, queries
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.minhash import SimilarityTest, signature_matrix, sketch_texts
 from tallyhouse.llm.near_dedup import drop_near_duplicates, near_duplicates
-from tallyhouse.sources.scratch import materialize
 from tests.llm.support import CLASHING, documents, edited, prose
 from tests.support import values
 
@@ -97,17 +96,19 @@ def test_loose_groups_cut_into_tiles_lose_no_link(spark, monkeypatch):
 
 
 def test_a_large_group_costs_a_few_tests_per_member(spark, monkeypatch):
-    stored = {}
+    sizes, unsettled_tiles = [], near_dedup._unsettled_tiles
 
-    def spy(rows, purpose):
-        return stored.setdefault(purpose, materialize(rows, purpose))
+    def spy(members, *others):
+        tiles = unsettled_tiles(members, *others)
+        sizes.extend([members.select("node", "pivot").distinct().count(), tiles.count()])
+        return tiles
 
-    monkeypatch.setattr(near_dedup, "materialize", spy)
+    monkeypatch.setattr(near_dedup, "_unsettled_tiles", spy)
     texts = [edited(prose(1), n % 200, mark=n) for n in range(1500)] + [prose(1)] * 1500
     found = near_duplicates(documents(spark, texts))
     assert values(found.groupBy("component_id").count()) == [(0, 3000)]
-    pairs = stored["bucket-members"].select("node", "pivot").distinct()
-    assert pairs.count() < 10 * 1500 and stored["grids"].isEmpty()
+    pivot_pairs, tile_members = sizes
+    assert pivot_pairs < 10 * 1500 and tile_members == 0
 
 
 def test_odd_rows(spark):
