@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PART_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -36,8 +37,12 @@ def batch_function(
     """A column function over texts or lists without nulls.
 
     Each task calls `prepare` once, and gives the function that it returns about `PART_BYTES` of
-    values at a time, so that working memory does not depend on the size of Spark's batches.
+    values at a time. Spark's own batches are held twice outside the executor's heap, so they are
+    set to a few such parts for the session, unless its owner has chosen their size.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 2 * PART_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = prepare()
