@@ -124,14 +124,17 @@ def unusual_volumes(
 
     A load takes a missing or partial delivery for a quiet day, so only a comparison reveals it.
     `usual_rows` is the median of the last `lookback` earlier days that have rows, inside the range
-    or not. Every empty day after a table's first row is missing, however long the outage; a single
-    row from a wrong clock therefore makes all the days since then missing. Without `last`, the
-    range ends on the latest day of any table.
+    or not. Without `last`, the range ends on the latest day of any table.
+
+    Every empty day after a table's first row is missing, however long the gap. `steady_days` says
+    how many of the `lookback` days up to the latest day with rows had any. It is high for an outage
+    of a daily feed, and 1 for the years after a single row from a wrong clock.
     """
     day, rows, usual = F.col("event_date"), F.col("row_count"), F.col("usual_rows")
     by_day = Window.partitionBy("table_name").orderBy(day)
     # One row per table and day is left by then, so a window over all of them is small.
     end = day_literal(last) if last else F.max(day).over(Window.partitionBy(F.lit(0)))
+    lately = Window.partitionBy("table_name").orderBy(F.unix_date(day))
     stretches = (
         _by_table(sources, "event_date")
         .where(Days.through(last or date.max).covers("event_date"))
@@ -141,6 +144,7 @@ def unusual_volumes(
             {
                 "before": F.percentile(rows, 0.5).over(by_day.rowsBetween(-lookback, -1)),
                 "after": F.percentile(rows, 0.5).over(by_day.rowsBetween(1 - lookback, 0)),
+                "steady_days": F.count("*").over(lately.rangeBetween(1 - lookback, 0)),
                 "until": F.coalesce(F.lead(day).over(by_day) - 1, end),
             }
         )
@@ -152,6 +156,7 @@ def unusual_volumes(
         F.col("day").alias("event_date"),
         F.when(has_rows, rows).otherwise(0).alias("row_count"),
         F.when(has_rows, F.col("before")).otherwise(F.col("after")).alias("usual_rows"),
+        "steady_days",
     )
     verdict = (
         F.when(rows == 0, "missing")

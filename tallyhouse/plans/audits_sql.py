@@ -52,7 +52,13 @@ UNUSUAL_DAILY_VOLUMES = over_extracts("""
         FROM counts day JOIN counts earlier ON earlier.table_name = day.table_name
             AND earlier.event_date < day.event_date AND earlier.row_count > 0
         QUALIFY row_number() OVER (
-            PARTITION BY day.table_name, day.event_date ORDER BY earlier.event_date DESC) <= 14)
+            PARTITION BY day.table_name, day.event_date ORDER BY earlier.event_date DESC) <= 14),
+    steadiness AS (
+        SELECT day.table_name, day.event_date, count(*) AS steady_days
+        FROM counts day JOIN counts earlier ON earlier.table_name = day.table_name
+        WHERE day.row_count > 0 AND earlier.row_count > 0
+            AND day.event_date - earlier.event_date BETWEEN 0 AND 13
+        GROUP BY ALL)
     SELECT *,
         CASE
             WHEN row_count = 0 THEN 'missing' WHEN row_count < usual_rows THEN 'low' ELSE 'high'
@@ -60,6 +66,7 @@ UNUSUAL_DAILY_VOLUMES = over_extracts("""
     FROM (
         SELECT table_name, event_date, row_count, median(earlier_rows) AS usual_rows
         FROM looking_back GROUP BY ALL)
+    ASOF JOIN steadiness USING (table_name, event_date)
     WHERE row_count * 3 < usual_rows OR row_count > usual_rows * 3
 """)
 

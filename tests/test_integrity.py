@@ -65,7 +65,7 @@ def test_every_day_of_an_outage_is_reported_whatever_the_range(spark):
     events = [{"event_timestamp": at(n)} for n in range(1, 15) for _ in range(2)]
     given = Given(spark, event=events, deposit=[{"event_timestamp": at(31)}])
     sources = read_tables(given, [tables.EVENT, tables.DEPOSIT])
-    outage = [("event", day(n), 0, 2.0, "missing") for n in range(15, 32)]
+    outage = [("event", day(n), 0, 2.0, 14, "missing") for n in range(15, 32)]
     assert values(unusual_volumes(sources)) == outage
     assert values(unusual_volumes(sources, day(15), day(31))) == outage
     assert values(unusual_volumes(sources, day(31), day(31))) == outage[-1:]
