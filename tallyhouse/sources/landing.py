@@ -133,7 +133,8 @@ def _split(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def _split_files(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """Read files as text, because Spark's CSV reader skips lines of nothing but white space.
 
-    A first scan, which parses nothing, finds the place of each file's header.
+    A first scan, which parses nothing, checks each file's header and finds its place. Only a line
+    that reads like the header is ever dropped; the place tells it from a repeat further down.
     """
     lines = _placed(spark.read.text(path)).withColumnRenamed("value", "line").where("line != ''")
     heading = (lines.first() or {"line": ""})["line"]
@@ -142,8 +143,10 @@ def _split_files(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     first, first_heading = F.min("_place"), F.min(F.when(is_heading, F.col("_place")))
     mismatch = F.raise_error(F.concat(F.lit("The header does not conform in "), "_file"))
     checked = F.when(first == first_heading, first).otherwise(mismatch)
-    files = lines.groupBy("_file").agg(checked.alias("_header_place"))
-    body = _with_file_order(lines, files).where("_place != _header_place")
+    repeated = (F.count_if(is_heading) > 1).alias("_repeated")
+    files = lines.groupBy("_file").agg(checked.alias("_header_place"), repeated)
+    opens_file = is_heading & ((F.col("_place") == F.col("_header_place")) | ~F.col("_repeated"))
+    body = _with_file_order(lines, files).where(~opens_file)
     return header, _split(body, _positions(header))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.functions.times import month_of
+from tallyhouse.sources.added import ADDED
 from tallyhouse.sources.lake import DailyTable, Lake
 from tallyhouse.streaming.feed import stream_folder
 from tallyhouse.tables import Table, TableSource
@@ -77,7 +78,8 @@ class ArrivalLog:
         logged = table.on_days(months.drop("month"), days)
         if self._earlier is None:
             return logged
-        return logged.unionByName(self._earlier.read(table, days).select(logged.columns))
+        earlier = table.sequenced().conform(self._earlier.read(table, days), ADDED)
+        return logged.unionByName(earlier, allowMissingColumns=True)
 
     def _by_month(self, table: Table) -> DailyTable:
         """A table's log, stored like a table whose only days are the firsts of months."""
