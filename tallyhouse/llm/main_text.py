@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import batch_function
 from tallyhouse.llm.frames import text_of
-from tallyhouse.llm.page_tree import CONTAINERS, HEADINGS, TEXT, Node, parse_page
+from tallyhouse.llm.page_tree import CONTAINERS, TEXT, Node, parse_page
 
 # A branch unlike the core continues the article if its density sum is this share of the core's.
 _CONTINUATION_SHARE = 0.3
@@ -148,7 +148,8 @@ class _ScoredPage:
                 shown[node.tag].append(at)
         above_headline = self._ancestry(shown["h1"][0])[1:] if shown["h1"] else [0]
         box = above_headline[0]
-        is_story = box > 0 and self.best[box] is not None and self._paragraphs(box) > 0
+        has_prose = not {"p", TEXT}.isdisjoint(self._child_tags(box))
+        is_story = box > 0 and self.best[box] is not None and has_prose
         for tag in ("article", "main"):
             headed = [at for at in above_headline if self.nodes[at].tag == tag]
             if headed or (len(shown[tag]) == 1 and not is_story):
@@ -170,7 +171,8 @@ class _ScoredPage:
                 node, best = self.nodes[at], self.best[at]
                 if at == onward or 2 * node.link_chars > node.chars:
                     continue
-                adjoins = parent > 0 and onward == core and self._is_prose(at)
+                leads_in = at < core and "h1" in self._child_tags(at)
+                adjoins = parent > 0 and onward == core and (leads_in or self._is_prose(at))
                 if adjoins or self._alike(at, onward) or (at < core and self._is_headline(at)):
                     yield at
                 elif best is not None and self.density[at] >= threshold:
@@ -185,15 +187,17 @@ class _ScoredPage:
                 yield at
             at = self.nodes[at].stop
 
+    def _child_tags(self, parent: int) -> list[str]:
+        return [self.nodes[at].tag for at in self._children(parent)]
+
     def _paragraphs(self, parent: int) -> int:
-        return sum(self.nodes[at].tag == "p" for at in self._children(parent))
+        return self._child_tags(parent).count("p")
 
     def _is_prose(self, at: int) -> bool:
         return self.best[at] is None
 
     def _is_headline(self, at: int) -> bool:
-        tags = [self.nodes[child].tag for child in self._children(at)]
-        return self.nodes[at].tag == "h1" or tags == ["h1"]
+        return self.nodes[at].tag == "h1" or self._child_tags(at) == ["h1"]
 
     def _alike(self, first: int, second: int) -> bool:
         """Whether two siblings are parts of one series, such as the sections of an article."""

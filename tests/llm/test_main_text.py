@@ -57,6 +57,13 @@ def test_a_very_short_story_is_not_outweighed_by_unmarked_notices(tag):
     assert blocks(page) == ["Title", "Hi."]
 
 
+def test_a_story_without_paragraph_tags_and_one_with_a_separate_lead():
+    page = f"<div>{NOISE}</div><div><h1>Title</h1>One.<br><br>Two.</div><div>{NOISE}</div>"
+    assert blocks(page) == ["Title", "One.", "Two."]
+    page = f"{LINKS}<div><div><h1>Title</h1><p>Lead.</div><div><p>{A}<p>{B}</div></div>"
+    assert blocks(page) == ["Title", "Lead.", A, B]
+
+
 def test_a_site_name_in_a_banner_is_not_the_headline():
     banner = f'<div class="banner"><h1>Site</h1><p>{NOISE}</div>'
     assert blocks(f"{banner}<div><h1>Title</h1><p>Hi.</div>") == ["Title", "Hi."]
