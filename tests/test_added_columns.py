@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse import Exports, Extracts, tables
+from tallyhouse import Exports, Extracts
 from tallyhouse.jobs.publish import register_views
 from tallyhouse.jobs.restate import apply_batch
 from tallyhouse.jobs.runs import load_transaction_exports
