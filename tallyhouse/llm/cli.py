@@ -15,7 +15,6 @@ from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.pii import redact_pii
 from tallyhouse.llm.top_k import top_k
 from tallyhouse.session import create_session
-from tallyhouse.sources.scratch import materialize
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -60,10 +59,8 @@ def _pack(spark: SparkSession, args: Namespace) -> DataFrame:
     """Encode documents, end each with a token, and pack them into padded training sequences."""
     encoded = Tokenizer(spark, args.tokenizer).encode(F.col("text"))
     ids = F.array_append(encoded, args.end_id).alias("ids")
-    tokens = materialize(spark.read.parquet(args.input).select("doc_id", ids), "token-ids")
-    costs = packing.training_costs(args.lengths)
-    plan = packing.pack(tokens.withColumn("n_tokens", F.size("ids")), costs)
-    return packing.fill_sequences(tokens, plan, pad_id=args.end_id)
+    tokens = spark.read.parquet(args.input).select("doc_id", ids)
+    return packing.pack_tokens(tokens, args.end_id, packing.training_costs(args.lengths))
 
 
 def _shard(spark: SparkSession, args: Namespace) -> None:

@@ -124,29 +124,54 @@ def _pieces(docs: DataFrame, id_col: str, length_col: str, longest: int) -> Data
     return pieces.groupBy("id", "token_start", "n_tokens").agg(F.count("*").alias("copies"))
 
 
+def pack_tokens(
+    docs: DataFrame,
+    pad_id: int,
+    costs: Mapping[int, float] | None = None,
+    id_col: str = "doc_id",
+    ids_col: str = "ids",
+) -> DataFrame:
+    """Plan and fill sequences in one go, with the result of `fill_sequences`.
+
+    Rows are numbered and stored first, so every token is packed exactly once, also from rows that
+    are repeated or whose id is null or shared. A null or empty list of tokens adds nothing. Other
+    columns are ignored, and no rows give no rows.
+    """
+    rows = docs.select(F.monotonically_increasing_id(), column(id_col), column(ids_col))
+    tokens = materialize(rows.toDF("key", "id", "ids"), "token-ids")
+    plan = pack(tokens.select("key", F.size("ids").alias("n_tokens")), costs, id_col="key")
+    return _filled(tokens, plan, pad_id, id_col)
+
+
 def fill_sequences(
     docs: DataFrame, plan: DataFrame, pad_id: int, id_col: str = "doc_id", ids_col: str = "ids"
 ) -> DataFrame:
     """Carry out a plan: `sequence_id`, the padded `input_ids`, and the `pieces` that they hold.
 
-    `docs` holds the token ids whose numbers were packed. They are found by the document's id,
-    which must therefore be unique and not null.
+    `docs` holds the token ids whose numbers were packed. They are found by the document's id, and
+    the job fails if that is null, repeated or missing. `pack_tokens` takes any ids.
     """
-    tokens = docs.select(column(id_col).alias("id"), column(ids_col).alias("ids"))
+    tokens = docs.select(column(id_col), column(id_col), column(ids_col)).toDF("key", "id", "ids")
+    return _filled(tokens, plan.withColumnRenamed(id_col, "key"), pad_id, id_col)
+
+
+def _filled(tokens: DataFrame, plan: DataFrame, pad_id: int, id_col: str) -> DataFrame:
     piece = F.struct("sequence_offset", F.col("id").alias(id_col), "token_start", "n_tokens")
     ids = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
     parts = F.sort_array(F.collect_list(F.struct(piece.alias("piece"), ids.alias("ids"))))
     sequences = (
-        plan.withColumnRenamed(id_col, "id")
-        .where(F.col("sequence_id").isNotNull())
-        .join(tokens, "id")
+        plan.where(F.col("sequence_id").isNotNull())
+        .join(tokens, "key", "left")
         .groupBy("sequence_id", "sequence_length")
         .agg(parts.alias("parts"))
     )
     content = F.flatten("parts.ids")
     padding = F.array_repeat(F.lit(pad_id), F.col("sequence_length").cast("int") - F.size(content))
+    whole = F.forall("parts", lambda part: F.size(part.ids).eqNullSafe(part.piece.n_tokens))
+    once = F.size(F.array_distinct("parts.piece.sequence_offset")) == F.size("parts")
+    mismatch = F.raise_error("A planned piece does not have exactly one document with its tokens")
     return sequences.select(
         "sequence_id",
-        F.concat(content, padding).alias("input_ids"),
+        F.when(whole & once, F.concat(content, padding)).otherwise(mismatch).alias("input_ids"),
         F.col("parts.piece").alias("pieces"),
     )

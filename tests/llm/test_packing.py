@@ -5,9 +5,10 @@ from collections import defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.packing import SEQUENCE_LENGTHS, best_fit, fill_sequences, pack
+from tallyhouse.llm.packing import SEQUENCE_LENGTHS, best_fit, fill_sequences, pack, pack_tokens
 from tests.support import values
 
 COSTS = {4: 6, 8: 9, 16: 20}
@@ -92,6 +93,29 @@ def test_a_plan_is_filled_with_the_tokens(spark):
     ]
 
 
+def test_tokens_are_packed_once_whatever_their_ids(spark):
+    rows = [(1, [1, 2]), (1, [1, 2]), (1, [3, 4]), (None, list(range(5, 25))), (2, None), (3, [])]
+    docs = spark.createDataFrame(rows, "doc_id long, ids array<int>")
+    sequences = pack_tokens(docs.selectExpr("*", "0 AS key", "0 AS id"), -1, COSTS).collect()
+    pieces = [
+        (row.input_ids[piece.sequence_offset :][: piece.n_tokens], piece.doc_id)
+        for row in sequences
+        for piece in row.pieces
+    ]
+    long_ones = [(list(range(5, 21)), None), (list(range(21, 25)), None)]
+    assert sorted(pieces) == [([1, 2], 1), ([1, 2], 1), ([3, 4], 1), *long_ones]
+    assert all(len(row.input_ids) in COSTS for row in sequences)
+    assert pack_tokens(docs.limit(0), -1).count() == 0
+
+
+@pytest.mark.parametrize("rows", [[(1, [1, 2]), (1, [3, 4])], [(None, [1, 2])]])
+def test_a_plan_is_not_filled_from_ambiguous_ids(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, ids array<int>")
+    plan = pack(docs.selectExpr("doc_id", "size(ids) AS n_tokens"), COSTS)
+    with pytest.raises(SparkRuntimeException, match="exactly one document"):
+        fill_sequences(docs, plan, -1).collect()
+
+
 def test_sample_documents(spark, corpus_dir, corpus_texts, library_tokenizer):
     lengths = {n: len(library_tokenizer.encode(text).ids) for n, text in corpus_texts.items()}
     plan = queries.packed_documents(spark, corpus_dir).collect()
