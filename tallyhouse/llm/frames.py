@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Store, materialize
 
 MAX_LOOKUP_BYTES = 16 << 20
 
@@ -33,13 +33,13 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def stored_lookup(rows: DataFrame, purpose: str) -> DataFrame:
+def stored_lookup(rows: DataFrame, purpose: str, store: Store = materialize) -> DataFrame:
     """Store the narrow side of a join, and broadcast it if it measures `MAX_LOOKUP_BYTES` or less.
 
     A larger one is joined by a shuffle. As it is then a plain table, adaptive execution is free
     to split the hot keys of the other side.
     """
-    stored = materialize(rows, purpose)
+    stored = store(rows, purpose)
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(stored) if size <= MAX_LOOKUP_BYTES else stored
 

@@ -4,8 +4,8 @@ Documents with the same words are one node. Nodes that agree in a band share a b
 candidates. Only the components of the similarity graph are wanted, so the pairs of a bucket are
 never listed:
 
-1. Each member is tested against the bucket's pivot, its smallest node. That is linear, and it
-   settles every bucket of two and every close-knit group of copies, however large.
+1. Each member is tested against the bucket's pivot, the node with the smallest id. That is linear,
+   and it settles every bucket of two and every close-knit group of copies, however large.
 2. Where a bucket's other members then lie in several components, those outside the largest are
    tested against the members of other components. Such buckets are cut into tiles of bounded
    size, and a tile reports only links that join two components.
@@ -62,8 +62,8 @@ def near_duplicates(
     kept. Every link is confirmed exactly; `SimilarityTest` says how rarely one is missed.
 
     A text that is null or has no words is linked with nothing. Nor is a row with a null id, which
-    is kept. Rows that share an id are one node of the graph. Other columns are ignored, and no
-    rows give no rows.
+    is kept. Rows that share an id are each judged by their own text. Other columns are ignored,
+    and no rows give no rows.
     """
     test = SimilarityTest(threshold, miss_probability, shingle_words)
     verdicts = _verdicts(docs, test, id_col, text_col)
@@ -98,14 +98,14 @@ def _verdicts(docs: DataFrame, test: SimilarityTest, id_col: str, text_col: str)
     files = max(len(sketches.inputFiles()), docs.sparkSession.sparkContext.defaultParallelism)
     linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     same_words = sketches.where(linkable).groupBy("digest", "n_shingles", "signature")
-    nodes = _in_files(materialize, files)(same_words.agg(F.min("id").alias("node")), "nodes")
+    firsts = same_words.agg(F.min("id").alias("id"), F.min_by("text_hash", "id").alias("text_hash"))
+    # Ids may repeat, so nodes get numbers of their own, which are fixed by storing them.
+    numbered = firsts.withColumn("node", F.monotonically_increasing_id())
+    nodes = _in_files(materialize, files)(numbered, "nodes")
 
     with temporary_tables(docs.sparkSession) as store:
-        texts = rows.select(F.col("id").alias("node"), "text")
-        components = _components(nodes, texts, test, _in_files(store, files))
-    classes = nodes.join(components, "node", "left").select(
-        "digest", F.coalesce("smallest", "node").alias("component_id")
-    )
+        components = _components(nodes, rows, test, _in_files(store, files))
+    classes = _smallest_ids(nodes, components, _in_files(materialize, files))
     alone = sketches.where(~linkable).withColumn("component_id", F.col("id"))
     verdicts = sketches.where(linkable).join(classes, "digest").unionByName(alone)
     return verdicts.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
@@ -116,13 +116,25 @@ def _in_files(store: Store, files: int) -> Store:
     return lambda rows, purpose: store(rows.coalesce(files), purpose)
 
 
-def _components(
-    nodes: DataFrame, all_texts: DataFrame, test: SimilarityTest, store: Store
-) -> DataFrame:
+def _smallest_ids(nodes: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+    """Each node's `digest` with the smallest id in its component, as `component_id`."""
+    labelled = nodes.join(components, "node", "left").select(
+        "digest", "id", F.coalesce("smallest", "node").alias("component")
+    )
+    sizes = labelled.groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("n"))
+    shared = store(sizes.where("n > 1").drop("n"), "component-ids")
+    named = labelled.join(shared, "component", "left")
+    return named.select("digest", F.coalesce("least", "id").alias("component_id"))
+
+
+def _components(nodes: DataFrame, rows: DataFrame, test: SimilarityTest, store: Store) -> DataFrame:
     members = store(_bucket_members(nodes, test, store), "bucket-members")
     involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    texts = all_texts.join(stored_lookup(involved, "candidate-ids"), "node", "left_semi").distinct()
-    candidates = store(texts.join(nodes.drop("digest"), "node"), "candidates")
+    wanted = nodes.join(involved, "node", "left_semi").select("id", "text_hash", "node")
+    found = rows.join(stored_lookup(wanted, "candidate-rows", store), ["id", "text_hash"])
+    texts = found.select("node", "text").distinct()
+    sketches = nodes.select("node", "n_shingles", "signature")
+    candidates = store(texts.join(sketches, "node"), "candidates")
 
     first = connected_components(_pivot_links(members, candidates, test))
     tiles = _unsettled_tiles(members, candidates, first, store)
@@ -139,10 +151,10 @@ def _bucket_members(nodes: DataFrame, test: SimilarityTest, store: Store) -> Dat
         return F.shiftleft(F.xxhash64(part), _BAND_BITS).bitwiseOR(band)
 
     bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(test.bands - 1))))
-    banded = bands.select("node", bucket(F.col("band")).alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = store(sizes.where("size > 1"), "buckets")
-    return banded.join(shared, "bucket").where("node != pivot")
+    banded = bands.select("node", "id", bucket(F.col("band")).alias("bucket"))
+    pivot, size = F.min_by("node", "id").alias("pivot"), F.count("*").alias("size")
+    shared = store(banded.groupBy("bucket").agg(pivot, size).where("size > 1"), "buckets")
+    return banded.drop("id").join(shared, "bucket").where("node != pivot")
 
 
 def _pivot_links(members: DataFrame, candidates: DataFrame, test: SimilarityTest) -> DataFrame:

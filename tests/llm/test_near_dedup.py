@@ -134,5 +134,30 @@ def test_odd_rows(spark):
     assert values(drop_near_duplicates(docs)) == list(kept)
 
 
+def test_a_text_is_not_dropped_for_another_of_its_id(spark):
+    rows = [(3, prose(1)), (7, edited(prose(1), 50)), (7, prose(2)), (9, edited(prose(2), 50))]
+    docs = documents(spark, rows)
+    found = values(near_duplicates(docs), "doc_id", "component_id")
+    assert found == [(3, 3), (7, 3), (7, 7), (9, 7)]
+    assert values(drop_near_duplicates(docs)) == [rows[0], rows[2]]
+
+
+def test_many_texts_of_one_id_are_not_multiplied(spark, monkeypatch):
+    sizes, pivot_links = [], near_dedup._pivot_links
+
+    def spy(members, candidates, test):
+        sizes.append(candidates.count())
+        return pivot_links(members, candidates, test)
+
+    monkeypatch.setattr(near_dedup, "_pivot_links", spy)
+    rows = [(n, prose(n)) for n in range(30)] + [(99, edited(prose(n), 9)) for n in range(30)]
+    found = near_duplicates(documents(spark, rows)).where("doc_id = 99")
+    assert values(found, "component_id") == [(n,) for n in range(30)] and sizes == [60]
+
+
+def test_no_rows(spark):
+    assert near_duplicates(documents(spark, [])).count() == 0
+
+
 def test_sample_documents(spark, corpus_dir, corpus_texts):
     assert values(queries.near_copies(spark, corpus_dir)) == brute_force(corpus_texts, 85)
