@@ -7,7 +7,7 @@ and Ram, "Dual-tree Fast Exact Max-Kernel Search" (2014).
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -88,7 +88,10 @@ def _cover(offsets: np.ndarray, squares: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def tree_to_bytes(tree: CoverTree) -> bytes:
-    """A tree as one value of a binary column."""
+    """A tree as one value of a binary column. Integers take the narrowest type that holds them."""
+    if tree.points.dtype.kind == "i":
+        narrowest = np.min_scalar_type(-int(np.abs(tree.points).max()) - 1)
+        tree = tree._replace(points=tree.points.astype(narrowest))
     buffer = io.BytesIO()
     np.savez(buffer, **tree._asdict())
     return buffer.getvalue()
@@ -96,7 +99,27 @@ def tree_to_bytes(tree: CoverTree) -> bytes:
 
 def tree_from_bytes(data: bytes) -> CoverTree:
     """The inverse of `tree_to_bytes`."""
-    return CoverTree(**np.load(io.BytesIO(data)))
+    tree = CoverTree(**np.load(io.BytesIO(data)))
+    return tree._replace(points=tree.points.astype(np.result_type(tree.points, np.int64)))
+
+
+def search_forest(
+    queries: CoverTree, forest: Iterable[CoverTree], k: int, exclude_self: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, data ids and scores: each query's k best in several trees, held one at a time.
+
+    The scores found in one tree prune the next from its root on.
+    """
+    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.points.dtype)
+    floor = None
+    for data in forest:
+        search = DualTreeSearch(queries, data, k, exclude_self, floor)
+        query_ids, ids, scores = map(np.concatenate, zip(best, *search.run()))
+        order = np.lexsort((ids, -scores, query_ids))
+        ranks = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
+        kept = order[ranks < k]
+        best, floor = (query_ids[kept], ids[kept], scores[kept]), search.floor
+    return best
 
 
 class DualTreeSearch:
@@ -104,10 +127,18 @@ class DualTreeSearch:
 
     `floor` holds, per query, a score that k points are known to reach. A data node is pruned for
     a whole group of queries once no product between the two can reach the group's worst floor.
-    `scored` counts the products that were computed.
+    Given the `floor` from a search of the same queries in other data, only products that reach it
+    are sure to be found. `scored` counts the products that were computed.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, exclude_self: bool):
+    def __init__(
+        self,
+        queries: CoverTree,
+        data: CoverTree,
+        k: int,
+        exclude_self: bool,
+        floor: np.ndarray | None = None,
+    ):
         self.queries, self.data, self.k, self.exclude_self = queries, data, k, exclude_self
         self._query_norms = np.linalg.norm(queries.points, axis=1)
         self._data_norms = np.linalg.norm(data.points, axis=1)
@@ -118,7 +149,7 @@ class DualTreeSearch:
         self._left, self._right = (
             tree.points.astype(float if small else self._kind) for tree in (queries, data)
         )
-        self.floor = np.full(len(queries.ids), self._lowest, self._kind)
+        self.floor = np.full(len(queries.ids), self._lowest if floor is None else floor, self._kind)
         self.scored = 0
 
     def run(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -127,6 +158,8 @@ class DualTreeSearch:
         while pending:
             group, nodes = pending.pop()
             nodes = self._within_reach(group, nodes)
+            if not len(nodes):
+                continue
             # The side with the larger radius is split first.
             wide = data.is_inner(nodes) & (data.radius[nodes] >= queries.radius[group])
             if wide.any():

@@ -1,8 +1,10 @@
 """Exact top-k search by inner product, with cover trees over both the queries and the data.
 
-Each side is dealt into blocks of bounded size, and each block is indexed once. Every pair of a
-query tree and a data tree is one dual-tree search, and the k best per query are merged by a
-window that Spark also applies before its shuffle. Nothing is broadcast, so both sides may grow.
+Each side is dealt into blocks of bounded size, and each block is indexed once. The trees are
+gathered into forests, as large as a task can hold, because a tree is shuffled once for every
+forest of the other side. Where two forests meet, each query tree searches all the data trees and
+carries its kth scores from one to the next. The k best per query are then merged by a window that
+Spark also applies before its shuffle. Nothing is broadcast, so both sides may grow.
 
 How much is pruned depends on the data: most of it on clustered vectors, and little on vectors
 spread evenly over many dimensions, where the search becomes blocked matrix products.
@@ -18,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyhouse.llm.cover_tree import DualTreeSearch, build_tree, tree_from_bytes, tree_to_bytes
+from tallyhouse.llm.cover_tree import build_tree, search_forest, tree_from_bytes, tree_to_bytes
 from tallyhouse.llm.frames import column
 from tallyhouse.operators.frames import top_rows
 
 BLOCK_ROWS = 8192
 MAX_BLOCK_BYTES = 32 << 20
+MAX_FOREST_BYTES = 64 << 20
 
 
 def top_k(
@@ -55,22 +58,40 @@ def top_k(
     dimensions = max(longest or 1 for _, longest in shapes)
     block_rows = max(min(block_rows, MAX_BLOCK_BYTES // (8 * dimensions)), 1)
     query_blocks, data_blocks = (max(math.ceil(rows / block_rows), 1) for rows, _ in shapes)
+    query_forests, data_forests = forest_counts(
+        query_blocks,
+        data_blocks,
+        block_bytes=8 * dimensions * block_rows,
+        cores=data.sparkSession.sparkContext.defaultParallelism,
+    )
 
     def search(query_side: pa.Table, data_side: pa.Table) -> pa.Table:
         parts = [(np.empty(0, np.int64),) * 2 + (np.empty(0, int if kind == "long" else float),)]
-        for pair in zip(query_side["tree"].to_pylist(), data_side["tree"].to_pylist()):
-            parts += DualTreeSearch(*map(tree_from_bytes, pair), k, exclude_self).run()
+        for own in query_side["tree"]:
+            forest = (tree_from_bytes(tree.as_py()) for tree in data_side["tree"])
+            parts.append(search_forest(tree_from_bytes(own.as_py()), forest, k, exclude_self))
         return pa.table(list(map(np.concatenate, zip(*parts))), ["query_id", "id", "score"])
 
-    cell = ("query_block", "data_block")
-    left = _trees(sides[0], query_blocks, dimensions, data_blocks).toDF("tree", *cell)
-    right = _trees(sides[1], data_blocks, dimensions, query_blocks).toDF("tree", *cell[::-1])
+    cell = ("query_forest", "data_forest")
+    left = _in_forests(_trees(sides[0], query_blocks, dimensions), query_forests, data_forests)
+    right = _in_forests(_trees(sides[1], data_blocks, dimensions), data_forests, query_forests)
+    left, right = left.toDF("tree", *cell), right.toDF("tree", *cell[::-1])
     cells = left.groupBy(*cell).cogroup(right.groupBy(*cell))
     found = cells.applyInArrow(search, f"query_id long, id long, score {kind}")
     best = top_rows(found, ["query_id"], "score DESC, id", k, "rank")
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
+def forest_counts(
+    query_blocks: int, data_blocks: int, block_bytes: int, cores: int
+) -> tuple[int, int]:
+    """The fewest forests of queries and of data that fit a task and give every core a pair."""
+    trees = max(MAX_FOREST_BYTES // block_bytes, 1)
+    query_forests = math.ceil(query_blocks / trees)
+    data_forests = max(math.ceil(data_blocks / trees), math.ceil(cores / query_forests))
+    return query_forests, min(data_forests, data_blocks)
+
+
 def _usable(rows: DataFrame, id_col: str, vector_col: str, kind: str) -> DataFrame:
     vectors = rows.select(
         column(id_col).cast("long").alias("id"),
@@ -82,8 +103,8 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str, kind: str) -> DataFra
     return vectors.where(F.col("id").isNotNull() & (square < (9.2e18 if kind == "long" else 1e300)))
 
 
-def _trees(vectors: DataFrame, blocks: int, dimensions: int, other_blocks: int) -> DataFrame:
-    """Each block's tree and number, repeated with the number of each block of the other side."""
+def _trees(vectors: DataFrame, blocks: int, dimensions: int) -> DataFrame:
+    """Each block's tree and number. Neither a common id nor a common vector crowds a block."""
 
     def index(key: tuple, rows: pa.Table) -> pa.Table:
         lists = rows["vector"].combine_chunks()
@@ -93,7 +114,12 @@ def _trees(vectors: DataFrame, blocks: int, dimensions: int, other_blocks: int)
         tree = tree_to_bytes(build_tree(rows["id"].to_numpy(), points))
         return pa.table({"tree": [tree], "block": [key[0].as_py()]})
 
-    dealt = vectors.distinct().withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    trees = dealt.groupBy("block").applyInArrow(index, "tree binary, block long")
-    others = F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1))
-    return trees.withColumn("other_block", F.explode(others))
+    block = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))
+    dealt = vectors.distinct().withColumn("block", block)
+    return dealt.groupBy("block").applyInArrow(index, "tree binary, block long")
+
+
+def _in_forests(trees: DataFrame, forests: int, other_forests: int) -> DataFrame:
+    """Each tree with the number of its forest, repeated for each forest of the other side."""
+    others = F.sequence(F.lit(0).cast("long"), F.lit(other_forests - 1))
+    return trees.select("tree", F.col("block") % forests, F.explode(others))

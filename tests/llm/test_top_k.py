@@ -8,8 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries, queries_sql
-from tallyhouse.llm.cover_tree import DualTreeSearch, build_tree
-from tallyhouse.llm.top_k import top_k
+from tallyhouse.llm.cover_tree import (
+    DualTreeSearch,
+    build_tree,
+    search_forest,
+    tree_from_bytes,
+    tree_to_bytes,
+)
+from tallyhouse.llm.top_k import forest_counts, top_k
 from tests.support import assert_matches_sql, values
 
 
@@ -53,6 +59,39 @@ def test_search_is_exact_with_ties_copies_and_large_values(seed, count, dimensio
     assert_exact(points, 3, k, leaf_size=4)
 
 
+@settings(deadline=None, max_examples=150)
+@given(
+    st.integers(0, 999),
+    st.integers(5, 120),
+    st.sampled_from([0, 1, 127, 128, 32_768, 10**9]),
+    st.integers(1, 8),
+    st.integers(1, 5),
+)
+def test_a_forest_of_stored_trees_is_searched_exactly(seed, count, spread, k, trees):
+    ids = np.arange(count)
+    points = np.random.default_rng(seed).integers(-spread, spread + 1, (count, 3))
+    stored = [tree_to_bytes(build_tree(ids[n::trees], points[n::trees], 4)) for n in range(trees)]
+    own = build_tree(ids[::3], points[::3], 4)
+    found = search_forest(own, map(tree_from_bytes, stored), k, exclude_self=True)
+    expected = [(query, n, score) for query, _, n, score in brute_force(points, ids[::3], k)]
+    assert list(zip(*found)) == expected
+
+
+def test_scores_from_an_earlier_tree_prune_a_poorer_one_at_its_root():
+    ids, points = np.arange(500), np.random.default_rng(0).integers(900, 1000, (500, 8))
+    own = build_tree(ids[:50], points[:50])
+    first = DualTreeSearch(own, build_tree(ids, points), 5, exclude_self=True)
+    list(first.run())
+    second = DualTreeSearch(own, build_tree(ids + 500, points // 2), 5, True, first.floor)
+    assert not list(second.run()) and second.scored <= 1 + 50
+
+
+def test_forests_are_few_but_keep_all_cores_busy():
+    assert forest_counts(320, 16_000, block_bytes=4 << 20, cores=8000) == (20, 1000)
+    assert forest_counts(1, 40, block_bytes=4 << 20, cores=8) == (1, 8)
+    assert forest_counts(1, 3, block_bytes=4 << 20, cores=8) == (1, 3)
+
+
 def test_clustered_data_is_mostly_pruned():
     search = assert_exact(clustered(6000), 10, 5, leaf_size=32)
     assert search.scored < 0.1 * 6000 * 600
@@ -71,7 +110,9 @@ def test_trees_nest_cover_and_separate():
             assert all(np.linalg.norm(a - b) > radius / 1.3 for a, b in combinations(centres, 2))
 
 
-def test_blocks_of_both_sides_are_merged(spark):
+@pytest.mark.parametrize("forest_bytes", [1, 20_000, 64 << 20])
+def test_blocks_of_both_sides_are_merged(spark, monkeypatch, forest_bytes):
+    monkeypatch.setattr("tallyhouse.llm.top_k.MAX_FOREST_BYTES", forest_bytes)
     points = clustered(300) // 200
     points[100:200] = points[0]
     rows = spark.createDataFrame(enumerate(points.tolist()), "vec_id long, embedding array<int>")
