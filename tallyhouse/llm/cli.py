@@ -22,10 +22,17 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     warc.write_warc(spark.read.parquet(args.input), args.output)
 
 
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Index a crawler's WARC files where they lie, so that their pages can be restored."""
+    warc.index_warc(spark, args.input, args.output)
+
+
 def _restore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read the pages of an archive, or only those that a condition on its index selects."""
     records = warc.read_warc(spark, args.input, args.where)
-    return records.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+    # A crawler's records carry no id, so they get one from their address and content.
+    page_id = F.coalesce("page_id", F.xxhash64("url", "payload_digest")).alias("page_id")
+    return records.select(page_id, "url", F.col("payload").cast("string").alias("html"))
 
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -77,6 +84,7 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
 
 _COMMANDS = {
     "archive": (_archive, {}),
+    "index": (_index, {}),
     "restore": (_restore, {"--where": {"default": "true", "metavar": "SQL"}}),
     "extract": (_extract, {}),
     "score": (_score, {"--labels": {"required": True, "metavar": "TABLE"}}),

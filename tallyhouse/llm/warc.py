@@ -1,8 +1,9 @@
 """Web archives that are read through their index.
 
 Writing gives compressed WARC files and a Parquet index with the file, offset, length, URL and
-digest of every record. Reading selects in the index first. The selected byte ranges are sorted,
-near neighbours are coalesced, and only those ranges are fetched.
+digest of every record. A crawler's files get the same index from one scan. Reading selects in the
+index first. The selected byte ranges are sorted, near neighbours are coalesced, and only those
+ranges are fetched.
 
 The index is committed last and lists only finished files, so a lost task leaves nothing that is
 ever read. The folder must be shared storage that Arrow can open: a mount, HDFS, S3 or GCS.
@@ -14,8 +15,8 @@ import string
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
-from urllib.parse import quote
+from itertools import batched, chain, count
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,14 +31,17 @@ from tallyhouse.llm.warc_records import (
     ArchiveWriter,
     Extent,
     coalesce_extents,
+    contradicts_digest,
     format_record,
     http_head,
     http_payload,
     parse_record,
     read_extents,
+    scan_archive,
     sha1_base32,
 )
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.scratch import temporary_tables
 
 ARCHIVE_BYTES = 1 << 30
 # A task holds the index rows of one archive until that archive has its name.
@@ -45,6 +49,8 @@ ARCHIVE_RECORDS = 50_000
 MAX_GAP_BYTES = 64 << 10
 MAX_READ_BYTES = 8 << 20
 
+# A file beside an index that says where its archives are, if they are not in the same folder.
+_ARCHIVES_AT = "_archives_at"
 # The profile that the WARC 1.1 standard prescribes for a revisit with an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_FIELDS = {
@@ -102,8 +108,45 @@ def write_warc(
     return read_index(pages.sparkSession, folder)
 
 
+def index_warc(spark: SparkSession, archives: str, folder: str) -> DataFrame:
+    """Index all `.warc.gz` files under `archives` into a new folder for `read_warc`.
+
+    The files stay where they are. Each is scanned once, by one task, and must be WARC 1.0 or 1.1
+    with every record compressed on its own; a damaged one fails the job. HTTP responses and all
+    revisits are indexed, and requests and metadata are passed over. A revisit finds its response
+    in any file by the declared digest. `page_id` is null unless a record names one. No files give
+    an empty index.
+    """
+    root, source = Location(spark, folder), Location(spark, archives).uri()
+    prefix = unquote(urlsplit(source).path).rstrip("/") + "/"
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+            records = scan_archive(source, unquote(urlsplit(uri).path).removeprefix(prefix))
+            for entries in batched(_scanned_entries(records), ARCHIVE_RECORDS):
+                yield pa.RecordBatch.from_pylist(list(entries), _INDEX)
+
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = reader.load(archives, format="binaryFile").select("_metadata.file_path")
+    with temporary_tables(spark) as store:
+        entries = store(files.mapInArrow(scan, from_arrow_schema(_INDEX)), "scanned-records")
+        responses = entries.where("record_type = 'response'")
+        revisits = entries.where("record_type = 'revisit'").drop("payload_digest", "payload_bytes")
+        payloads = stored_lookup(
+            responses.groupBy("payload_record")
+            .agg(*(F.min(name).alias(name) for name in ("payload_digest", "payload_bytes")))
+            .join(revisits.select("payload_record").distinct(), "payload_record"),
+            "revisited-payloads",
+            store,
+        )
+        resolved = revisits.join(payloads, "payload_record", "left").fillna({"payload_bytes": 0})
+        responses.unionByName(resolved).write.parquet((root / "index").path)
+    (root / _ARCHIVES_AT).write_text(source)
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record. `payload_record` is the id of the response that holds its payload."""
+    """One row per record. `payload_record` is shared by a response and all its revisits."""
     index = Location(spark, folder) / "index"
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(index.path)
 
@@ -114,8 +157,9 @@ def read_warc(
     """The records whose index rows meet a condition, with their full payloads.
 
     Returns `page_id`, `url`, `record_type`, `refers_to`, `payload_digest` and `payload`. A revisit
-    gets the payload of its response, selected or not. A payload that does not match its digest
-    fails the job. Ranges at most `max_gap` bytes apart are fetched by one read.
+    gets the payload of its response, selected or not, and null if that is in none of the files. A
+    payload that does not match its declared SHA-1 fails the job. Ranges at most `max_gap` bytes
+    apart are fetched by one read.
 
     Work is divided by each record's own place, so the revisits of one page never meet in a task.
     """
@@ -136,7 +180,8 @@ def read_warc(
         .repartitionByRange("extent.file", "extent.offset")
         .sortWithinPartitions("extent.file", "extent.offset")
     )
-    archives = (Location(spark, folder) / "archives").uri()
+    root = Location(spark, folder)
+    archives = (root / _ARCHIVES_AT).read_text() or (root / "archives").uri()
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,22 +273,43 @@ def _target_uri(page: dict) -> str:
     return quote(page["url"] or "about:blank", safe=string.punctuation)
 
 
+def _scanned_entries(records: Iterable[tuple[Extent, dict[str, str], bytes]]) -> Iterator[dict]:
+    for extent, fields, block in records:
+        url = fields.get("WARC-Target-URI", "").removeprefix("<").removesuffix(">")
+        entry = _described(fields) | extent._asdict() | {"url": url or None}
+        declared = fields.get("WARC-Payload-Digest")
+        if entry["record_type"] == "revisit":
+            yield entry | {"payload_record": declared}
+        elif entry["record_type"] == "response" and block.startswith(b"HTTP/"):
+            payload = http_payload(block)
+            digest = sha1_base32(payload)
+            yield entry | {
+                "payload_digest": digest,
+                "payload_bytes": len(payload),
+                "payload_record": declared or f"sha1:{digest}",
+            }
+
+
+def _described(fields: dict[str, str]) -> dict:
+    page_id, refers_to = fields.get("Page-ID"), fields.get("Refers-To-Page-ID")
+    return {
+        "page_id": page_id and int(page_id),
+        "record_type": fields["WARC-Type"],
+        "refers_to": refers_to and int(refers_to),
+    }
+
+
 def _fetch(requests: list[dict], archives: str, max_gap: int) -> Iterator[dict]:
-    places = [(Extent(**request["extent"]), Extent(**request["source"])) for request in requests]
+    places = [(Extent(**r["extent"]), Extent(**(r["source"] or r["extent"]))) for r in requests]
     reads = coalesce_extents(chain.from_iterable(places), max_gap, MAX_READ_BYTES)
     members = dict(read_extents(archives, reads))
     for request, (own, source) in zip(requests, places):
         fields, block = parse_record(members[own])
-        payload = http_payload(block if source == own else parse_record(members[source])[1])
-        digest = sha1_base32(payload)
-        if fields["WARC-Payload-Digest"] != f"sha1:{digest}":
-            raise ValueError(f"The payload of {own} does not match its digest")
-        page_id, refers_to = fields.get("Page-ID"), fields.get("Refers-To-Page-ID")
-        yield {
-            "page_id": page_id and int(page_id),
-            "url": request["url"],
-            "record_type": fields["WARC-Type"],
-            "refers_to": refers_to and int(refers_to),
-            "payload_digest": digest,
-            "payload": payload,
-        }
+        record = _described(fields) | {"url": request["url"]}
+        if request["source"]:
+            block = block if source == own else parse_record(members[source])[1]
+            payload = http_payload(block)
+            record |= {"payload_digest": sha1_base32(payload), "payload": payload}
+            if contradicts_digest(fields, block, record["payload_digest"]):
+                raise ValueError(f"The payload of {own} does not match its digest")
+        yield record

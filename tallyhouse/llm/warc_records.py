@@ -1,11 +1,13 @@
-"""WARC 1.1 records, each its own gzip member, and the files that hold them."""
+"""WARC records, each its own gzip member, and the files that hold them."""
 
 from __future__ import annotations
 
 import base64
 import gzip
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from typing import NamedTuple
@@ -13,8 +15,13 @@ from typing import NamedTuple
 from pyarrow import fs
 
 _VERSION = "WARC/1.1"
+_READABLE_VERSIONS = ("WARC/1.0", _VERSION)
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 4
+_SCAN_BYTES = 16 << 10
+_BASE32_SHA1 = re.compile("sha1:([A-Z2-7]{32})")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]++)[^\r\n]*+\r\n")
 
 
 class Extent(NamedTuple):
@@ -44,10 +51,14 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
 
 def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
     """The header fields and the block of a compressed record. A damaged one raises an error."""
-    head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    if version != _VERSION or rest[int(fields["Content-Length"]) :] != _BLANK_LINE:
+    return _parse(gzip.decompress(member))
+
+
+def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
+    head, _, rest = record.partition(_BLANK_LINE)
+    version, *lines = head.decode(errors="replace").split("\r\n")
+    fields = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if version not in _READABLE_VERSIONS or rest[int(fields["Content-Length"]) :] != _BLANK_LINE:
         raise ValueError("The byte range does not hold exactly one WARC record")
     return fields, rest[: -len(_BLANK_LINE)]
 
@@ -59,8 +70,26 @@ def http_head(payload_bytes: int) -> bytes:
 
 
 def http_payload(block: bytes) -> bytes:
-    """What follows the HTTP head of a block."""
-    return block.partition(_BLANK_LINE)[2]
+    """What follows the HTTP head of a block. A body that was sent in chunks is put together."""
+    head, _, body = block.partition(_BLANK_LINE)
+    if not _CHUNKED.search(head):
+        return body
+    chunks, at = [], 0
+    while line := _CHUNK_SIZE.match(body, at):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        chunks.append(body[line.end() : line.end() + size])
+        at = min(line.end() + size + len(b"\r\n"), len(body))
+    # Some crawlers join the chunks themselves and leave the header as it was.
+    return body
+
+
+def contradicts_digest(fields: Mapping[str, str], block: bytes, digest: str) -> bool:
+    """Whether a record declares a SHA-1 other than its payload's `digest` or its raw body's."""
+    declared = _BASE32_SHA1.fullmatch(fields.get("WARC-Payload-Digest", ""))
+    if not declared or declared[1] == digest:
+        return False
+    return declared[1] != sha1_base32(block.partition(_BLANK_LINE)[2])
 
 
 class ArchiveWriter:
@@ -93,6 +122,23 @@ class ArchiveWriter:
         return name
 
 
+def scan_archive(folder_uri: str, name: str) -> Iterator[tuple[Extent, dict[str, str], bytes]]:
+    """The place, header fields and block of every record of a file, holding one at a time."""
+    store, folder = fs.FileSystem.from_uri(folder_uri)
+    with store.open_input_stream(f"{folder}/{name}", None, buffer_size=8 << 20) as stream:
+        offset, data = 0, b""
+        while data := data or stream.read(_SCAN_BYTES):
+            member, parts, length = zlib.decompressobj(16 + zlib.MAX_WBITS), [], 0
+            while not member.eof:
+                if not (data := data or stream.read(_SCAN_BYTES)):
+                    raise ValueError(f"{name} ends inside the record at byte {offset}")
+                parts.append(member.decompress(data))
+                length += len(data) - len(member.unused_data)
+                data = member.unused_data
+            yield Extent(name, offset, length), *_parse(b"".join(parts))
+            offset += length
+
+
 def coalesce_extents(extents: Iterable[Extent], max_gap: int, max_read: int) -> list[list[Extent]]:
     """The distinct extents in file order, in runs of near neighbours that one read can cover."""
     reads: list[list[Extent]] = []

@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.warc import read_warc, write_warc
-from tallyhouse.llm.warc_records import ArchiveWriter, Extent, coalesce_extents
+from tallyhouse.llm.warc import index_warc, read_warc, write_warc
+from tallyhouse.llm.warc_records import ArchiveWriter, Extent, coalesce_extents, scan_archive
 from tests.llm.support import prose
 from tests.support import values
 
@@ -111,3 +111,59 @@ def test_sample_pages_make_the_round_trip(spark, corpus_dir, corpus_pages):
         firsts.setdefault(page, page_id)
         expected.append((page_id, len(page.encode()), digest, *kind))
     assert values(queries.archived_pages(spark, corpus_dir).drop("url")) == expected
+
+
+def crawled(kind, url, body=b"", digest_of=None, http="HTTP/1.1 200 OK"):
+    """A WARC 1.0 record as a crawler would write it."""
+    block = f"{http}\r\n\r\n".encode() + body
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Target-URI: <{url}>"]
+    if digest_of:
+        digest = base64.b32encode(hashlib.sha1(digest_of).digest()).decode()
+        lines.append(f"WARC-Payload-Digest: sha1:{digest}")
+    head = "\r\n".join([*lines, f"Content-Length:{len(block)}"]).encode()
+    return gzip.compress(b"\r\n\r\n".join([head, block, b""]))
+
+
+def test_a_crawl_is_indexed_where_it_lies(spark, tmp_path):
+    long_page, chunks = prose(1, 50_000).encode(), b"2\r\nin\r\n6;x\r\n parts\r\n0\r\n\r\n"
+    chunked = "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked"
+    files = {
+        "one 100%.warc.gz": [
+            crawled("request", "a", http="GET / HTTP/1.1"),
+            crawled("response", "a", long_page, digest_of=long_page),
+            crawled("response", "dns:a", http="20200101000000"),
+            crawled("response", "b", chunks, digest_of=chunks, http=chunked),
+            crawled("response", "c", b"face\r\nvalue", http=chunked),
+        ],
+        "later/two.warc.gz": [
+            crawled("revisit", "d", digest_of=long_page),
+            crawled("revisit", "e", digest_of=b"never crawled"),
+        ],
+        "later/empty.warc.gz": [],
+    }
+    (tmp_path / "a crawl" / "later").mkdir(parents=True)
+    for name, records in files.items():
+        (tmp_path / "a crawl" / name).write_bytes(b"".join(records))
+    folder = str(tmp_path / "indexed")
+    index = index_warc(spark, str(tmp_path / "a crawl"), folder)
+    assert values(index.where("url >= 'd'"), "payload_bytes") == [(0,), (len(long_page),)]
+    assert values(read_warc(spark, folder, "url != 'a'"), "url", "record_type", "payload") == [
+        ("b", "response", b"in parts"),
+        ("c", "response", b"face\r\nvalue"),
+        ("d", "revisit", long_page),
+        ("e", "revisit", None),
+    ]
+
+
+def test_a_scan_finds_the_index_that_was_written(spark, tmp_path):
+    rows = [(n, f"http://example.org/{n}", prose(n % 7, 900)) for n in range(40)]
+    written = write_warc(pages(spark, rows), str(tmp_path / "first")).drop("payload_record")
+    scanned = index_warc(spark, str(tmp_path / "first" / "archives"), str(tmp_path / "again"))
+    assert values(scanned.drop("payload_record")) == values(written)
+    assert index_warc(spark, str(tmp_path / "again"), str(tmp_path / "none")).count() == 0
+
+
+def test_a_file_that_is_cut_short_fails_its_scan(tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(crawled("response", "a", b"text")[:-3])
+    with pytest.raises(ValueError, match="ends inside"):
+        list(scan_archive(tmp_path.as_uri(), "cut.warc.gz"))
