@@ -57,6 +57,12 @@ _ARGUMENTS = {
     "--whole-day": {"action": "store_true", "help": "count deposits to the end of the day"},
     "--every": {"help": "keep running at an interval such as '10 minutes'"},
     "--files-per-batch": {"type": int, "metavar": "N", "help": "split a backlog into batches"},
+    "--keep-column": {
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("NAME", "TYPE"),
+        "help": "an undeclared column to keep, with its type in the files",
+    },
     "--rows": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},
     "--output": {"metavar": "FOLDER", "help": "write all rows to this new folder as Parquet"},
 }
@@ -183,12 +189,13 @@ def _stream_ingest(lake: Lake, args: Namespace) -> None:
     await_all(stream_ingest(lake, _feed(lake, args)))
 
 
-@_command("stream-tables", *_FEED, "--tables", "--earlier")
+@_command("stream-tables", *_FEED, "--tables", "--earlier", "--keep-column")
 def _stream_tables(lake: Lake, args: Namespace) -> None:
     """Keep the star schema, or some of its tables, current from arriving rows."""
     targets = {_STAR_TABLES[name] for name in args.tables}
     earlier = Extracts(lake.spark, args.earlier) if args.earlier else None
-    await_all([stream_tables(lake, _feed(lake, args), targets, earlier=earlier)])
+    feed = _feed(lake, args, added_columns=dict(args.keep_column or ()))
+    await_all([stream_tables(lake, feed, targets, earlier=earlier)])
 
 
 @_command("stream-alerts", *_FEED, "--threshold")
@@ -302,8 +309,8 @@ def _raw(lake: Lake, args: Namespace) -> tables.TableSource:
     return Extracts(lake.spark, args.extracts) if args.extracts else lake.raw
 
 
-def _feed(lake: Lake, args: Namespace) -> Feed:
-    return Feed(lake.spark, args.inbox, args.every, args.files_per_batch)
+def _feed(lake: Lake, args: Namespace, **options) -> Feed:
+    return Feed(lake.spark, args.inbox, args.every, args.files_per_batch, **options)
 
 
 def _reasons(lake: Lake, table: tables.Table) -> DataFrame:

@@ -104,6 +104,12 @@ class DailyTable:
             self._replace(*pending)
             self._pending.write_text("")
 
+    def note_added(self, names: Sequence[str]) -> None:
+        """Note each new added column in a file of its own, before any rows with it are written."""
+        for name in names:
+            if name.lower() not in map(str.lower, self._added_names()):
+                (self._added_columns / f"name={quote(name, safe='')}").write_text("")
+
     def _added_names(self) -> list[str]:
         notes = (note.partition("=") for note in sorted(self._added_columns.children()))
         return [unquote(name) for kind, _, name in notes if kind == "name"]
@@ -116,10 +122,7 @@ class DailyTable:
         return rows.select(*self.table.stored_columns, *gathered)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        """The columns to write. Each new added column is first noted in a file of its own."""
-        for name in added_names(rows):
-            if name.lower() not in map(str.lower, self._added_names()):
-                (self._added_columns / f"name={quote(name, safe='')}").write_text("")
+        self.note_added(added_names(rows))
         return spread_added(self.table.conform(rows, ADDED))
 
     def _read_folders(self, days: Days) -> DataFrame:

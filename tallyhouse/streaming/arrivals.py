@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.functions.times import month_of
-from tallyhouse.sources.added import ADDED
+from tallyhouse.sources.added import ADDED, added_names, spread_added
 from tallyhouse.sources.lake import DailyTable, Lake
-from tallyhouse.streaming.feed import stream_folder
+from tallyhouse.streaming.feed import LOG_FOLDERS, stream_folder
 from tallyhouse.tables import Table, TableSource
 
 MAX_SMALL_FILES = 32
 # A month is compacted again at this many times its files, so a row is rewritten only a few times.
 _GROWTH = 4
-_FOLDERS = ("table_name", "month")
 
 
 class ArrivalLog:
@@ -53,9 +52,10 @@ class ArrivalLog:
         """Add the dated rows of any tables, tagged with their `table_name`, without a shuffle."""
         for months in self._months.values():
             months.settle()
+            months.note_added(added_names(rows))
         dated = rows.where("event_date IS NOT NULL").withColumn("month", month_of("event_date"))
-        in_order = dated.sortWithinPartitions(*_FOLDERS, "event_date")
-        writer = in_order.drop("event_date", "file").write.partitionBy(*_FOLDERS)
+        in_order = dated.sortWithinPartitions(*LOG_FOLDERS, "event_date")
+        writer = spread_added(in_order.drop("event_date", "file")).write.partitionBy(*LOG_FOLDERS)
         writer.parquet(self._folder.path, mode="append")
 
     def compact(self, table: Table, days: Days) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.operators.frames import union_tables
+from tallyhouse.sources.added import gather_added
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import LINE_COLUMNS
 from tallyhouse.tables import DATED_SOURCES, MissingColumnsError, Table, ddl
 
 LINES_FOLDER = "landing_lines"
+# The columns by which a stream's log is divided into folders.
+LOG_FOLDERS = ("table_name", "month")
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,10 @@ class Feed:
     A stream remembers the names of the files that it has read for `max_file_age`, and ignores any
     file that is that much older than the newest. The default loses nothing. Shorten it, to "30d"
     for example, if old files are moved out of the inbox and none arrives with an older time.
+
+    A stream's schema is fixed at its start, so undeclared columns that it should keep are named in
+    `added_columns`, with their types in the files. They are stored as text, and are null where a
+    file lacks them. More can be named at any restart, for the files that are read from then on.
     """
 
     spark: SparkSession
@@ -37,13 +44,22 @@ class Feed:
     interval: str | None = None
     files_per_batch: int | None = None
     max_file_age: str = "36500d"
+    added_columns: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+    def __post_init__(self) -> None:
+        if taken := [name for name in self.added_columns if name.lower() in LOG_FOLDERS]:
+            raise ValueError(f"A stream cannot keep a column named {taken[0]}")
 
     def rows(self, tables: Iterable[Table]) -> DataFrame:
         """The arriving rows of some dated source tables, with their `table_name` and `file`."""
 
         def arriving(table: Table) -> DataFrame:
-            rows = self._read(table.name, table.sequenced().columns)
-            return table.dated(rows.withColumn("file", F.col("_metadata.file_path")))
+            declared = table.sequenced().columns
+            others = {n: t for n, t in self.added_columns.items() if n.lower() not in declared}
+            added = gather_added(table, ((name, F.col(f"`{name}`")) for name in others))
+            file = F.col("_metadata.file_path").alias("file")
+            rows = self._read(table.name, {**declared, **others})
+            return table.dated(rows.select(*declared, *added, file))
 
         return union_tables({table: arriving(table) for table in tables})
 

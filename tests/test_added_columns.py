@@ -9,8 +9,10 @@ from tallyhouse.jobs.runs import load_transaction_exports
 from tallyhouse.sources.added import spread_added
 from tallyhouse.sources.csv_tables import CsvTables
 from tallyhouse.sources.extracts import EXTRACT_NAMES, extract_columns
-from tallyhouse.tables import DEPOSIT, FACT_DEPOSIT, WITHDRAWAL
-from tests.support import completed, day, values, write_parquet
+from tallyhouse.streaming.curated import stream_tables
+from tallyhouse.streaming.feed import Feed, await_all
+from tallyhouse.tables import DATED_SOURCES, DEPOSIT, FACT_DEPOSIT, WITHDRAWAL
+from tests.support import Given, completed, day, values, write_parquet
 
 
 @pytest.fixture
@@ -58,3 +60,21 @@ def test_a_column_added_to_the_extracts_can_be_asked_for_in_sql(spark, lake, tmp
     apply_batch(lake, Extracts(spark, str(tmp_path)), day(1))
     register_views(spark, lake.curated)
     assert values(spark.sql("SELECT id, fee FROM withdrawal")) == [(1, "3")]
+
+
+def test_a_stream_keeps_a_column_that_is_named_at_a_restart(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.arrivals.MAX_SMALL_FILES", 1)
+    inbox, records = tmp_path / "inbox", completed([{}, {}, {"id": 2, "fee": 7}, {"fee": 9}])
+    for number, (added, rows) in enumerate([({}, records[:2]), ({"fee": "int"}, records[2:])]):
+        for table in DATED_SOURCES:
+            columns = extract_columns(table) | (added if table == DEPOSIT else {})
+            write_parquet(inbox / table.name / f"{number}.parquet", columns, rows)
+        feed = Feed(spark, str(inbox), added_columns=added)
+        await_all([stream_tables(lake, feed, users=Given(spark).trusted)])
+    fees = values(lake.curated.read(FACT_DEPOSIT), "id", "added.fee")
+    assert fees == [(1, None), (2, "7"), (4, "9")]
+
+
+def test_a_stream_refuses_a_column_named_like_a_folder_of_its_log(spark):
+    with pytest.raises(ValueError, match="Month"):
+        Feed(spark, "inbox", added_columns={"Month": "int"})
