@@ -8,8 +8,8 @@ After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (SIGIR
    path which reaches it adds its own maximum-sum subtree, if that continues the article. A box of
    links inside the article that stays under it is left out.
 
-Density cannot tell a long notice or comment from prose, so what a page itself declares to be
-furniture counts for nothing, and an element that it declares to be the article bounds the search.
+Density cannot tell a long notice or comment from prose, so what names, captions or bylines show to
+be furniture counts for nothing, and an element declared to be the article bounds the search.
 Pages are independent, and nothing is shuffled.
 """
 
@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import batch_function
 from tallyhouse.llm.frames import text_of
+from tallyhouse.llm.furniture import children, mark_furniture
 from tallyhouse.llm.page_tree import CONTAINERS, TEXT, Node, parse_page
 
 # A branch unlike the core continues the article if its density sum is this share of the core's.
 _CONTINUATION_SHARE = 0.3
-# A wrapper of the page holds this many times the paragraph text outside it.
-_WRAPPER_RATIO = 3
 
 
 def extract_main_text(
@@ -73,7 +72,7 @@ class _ScoredPage:
         self.nodes = nodes
         page_chars = sum(node.chars for node in nodes)
         link_share = sum(node.link_chars for node in nodes) / max(page_chars, 1)
-        self._mark_furniture()
+        mark_furniture(nodes)
         self.density, self.sums = [0.0] * len(nodes), [0.0] * len(nodes)
         self.best: list[int | None] = [None] * len(nodes)
         for at in reversed(range(len(nodes))):
@@ -90,25 +89,6 @@ class _ScoredPage:
                 self.sums[node.parent] += self.density[at]
                 self._offer(node.parent, self.best[at])
 
-    def _mark_furniture(self) -> None:
-        """Extend furniture to all that is inside it, but for wrappers of the whole page.
-
-        A form or a box like "sidebar-layout" that holds the headline and nearly all of the page's
-        paragraphs is no furniture, despite its name.
-        """
-        nodes = self.nodes
-        prose = [node.chars * (nodes[node.parent].tag == "p") for node in nodes]
-        leads = [node.tag in ("h1", "main") for node in nodes]
-        for at in reversed(range(1, len(nodes))):
-            if not nodes[at].furniture:
-                prose[nodes[at].parent] += prose[at]
-                leads[nodes[at].parent] |= leads[at]
-        for at, node in enumerate(nodes[1:], 1):
-            wraps_page = node.tag in ("div", "form") and leads[at] and not leads[0]
-            if wraps_page and prose[at] > _WRAPPER_RATIO * prose[0]:
-                node.furniture = False
-            node.furniture |= nodes[node.parent].furniture
-
     def _offer(self, at: int, subtree: int | None) -> None:
         held = self.best[at]
         if subtree is not None and (held is None or self.sums[subtree] >= self.sums[held]):
@@ -167,7 +147,7 @@ class _ScoredPage:
         core = path[-1]
         marked = [n for n, at in enumerate(path) if self.nodes[at].tag in ("article", "main")]
         for parent, onward in pairwise(path[max(marked, default=0) :]):
-            for at in self._children(parent):
+            for at in children(self.nodes, parent):
                 node, best = self.nodes[at], self.best[at]
                 if at == onward or 2 * node.link_chars > node.chars:
                     continue
@@ -180,15 +160,8 @@ class _ScoredPage:
                     if weighty and self._paragraphs(best) > 1:
                         yield best
 
-    def _children(self, parent: int) -> Iterator[int]:
-        at = parent + 1
-        while at < self.nodes[parent].stop:
-            if not self.nodes[at].furniture:
-                yield at
-            at = self.nodes[at].stop
-
     def _child_tags(self, parent: int) -> list[str]:
-        return [self.nodes[at].tag for at in self._children(parent)]
+        return [self.nodes[at].tag for at in children(self.nodes, parent)]
 
     def _paragraphs(self, parent: int) -> int:
         return self._child_tags(parent).count("p")

@@ -34,12 +34,15 @@ _IMPLIED_ENDS = {
 
 # Tags, roles and words in a class or id by which a page declares its furniture.
 _FURNITURE_TAGS = {"aside", "footer", "form", "nav"}
-_FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
-    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
-    "cookies dialog footer gdpr masthead menu menubar modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar".split()
+_PROMOTION_WORDS = set(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo share sharing sponsor "
+    "sponsored".split()
+)
+_FURNITURE_WORDS = _PROMOTION_WORDS | set(
+    "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary "
+    "consent contentinfo cookie cookies dialog footer gdpr masthead menu menubar modal nav navbar "
+    "navigation newsletter notice pager pagination popup related replies reply search sidebar "
+    "signup social subscribe toolbar".split()
 )
 # Class names such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|-with-\S*")
@@ -104,11 +107,12 @@ class _TreeBuilder(HTMLParser):
 
         values = {name: value or "" for name, value in attrs}
         _, block, unseen = self._open[-1]
-        unseen = unseen or tag in _UNSEEN or _is_hidden(values)
+        unseen = unseen or tag in _UNSEEN or _is_hidden(values) or _is_inline_advert(tag, values)
         if is_block and not unseen:
             self.end_run()
             furniture = self._is_furniture(tag, values)
-            self.nodes.append(Node(tag, block, 0, values.get("class", ""), furniture))
+            role = values["role"] if values.get("role") in ("article", "main") else tag
+            self.nodes.append(Node(role, block, 0, values.get("class", ""), furniture))
             block = len(self.nodes) - 1
         if tag == "a" and "href" not in values:
             return
@@ -163,13 +167,22 @@ class _TreeBuilder(HTMLParser):
     def _is_furniture(self, tag: str, values: dict[str, str]) -> bool:
         # The id of a heading is made from its words, and says nothing about its purpose.
         naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-        names = " ".join(values[name] for name in naming if name in values)
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
+        words = _name_words(" ".join(values[name] for name in naming if name in values))
         heads_page = (tag == "header" or "header" in words) and not (
             self._innermost(("article", "main")) or words & {"article", "entry", "post", "story"}
         )
         return tag in _FURNITURE_TAGS or heads_page or not words.isdisjoint(_FURNITURE_WORDS)
 
 
+def _name_words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
+
+
+def _is_inline_advert(tag: str, values: dict[str, str]) -> bool:
+    """Other words of furniture do not count here: a span named "comment" is highlighted code."""
+    is_named = tag in ("a", "ins", "small", "span") and "class" in values
+    return is_named and not _PROMOTION_WORDS.isdisjoint(_name_words(values["class"]))
+
+
 def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -38,6 +38,13 @@ def blocks(page):
         '<main>{story}<div id="comments"><p>{noise}<p>{noise}{noise}{noise}<p>{noise}</div></main>',
         '<article>{story}<div>{links}</div><p class="ad">{noise}<form>{noise}</form></article>',
         '<div hidden>{noise}</div><div style="display: none">{noise}</div>{story}',
+        '<article class="post comments-open">{story}</article><div>{noise}</div>',
+        '<main class="sidebar-right">{story}</main><div><p>{noise}</div>',
+        '<article>{story}<span class="ad">{noise}</span><div>Advertisement</div></article>',
+        "<article>{story}<h3>Related articles</h3>{links}</article>",
+        "<article>{story}<section><h2>2 Comments</h2><p>{noise}<p>{noise}</section></article>",
+        "<article>{story}<article><p>{noise}</article><article><p>{noise}</article></article>",
+        "<div><div>{story}</div><div><h2>Kommentare (3)</h2><p>{noise}<p>{noise}<p>{noise}</div>",
     ],
 )
 def test_the_story_is_found_in_any_layout(layout):
@@ -51,6 +58,35 @@ def test_unmarked_comments_are_left_out():
         assert blocks(page) == STORY_BLOCKS
 
 
+def test_signed_comments_are_left_out_though_they_outweigh_the_story():
+    comment = f"<div><b>someone</b> <span>2 days ago</span><p>{NOISE * 6}</p></div>"
+    assert blocks(f"<div><div>{STORY}</div><div>{comment * 12}</div></div>") == STORY_BLOCKS
+
+
+@pytest.mark.parametrize("tag", ["section", "b"])
+def test_a_story_about_comments_and_adverts_is_whole(tag):
+    code = '<pre>x <span class="comment"># why</span></pre><ul><li>Advertisement</ul>'
+    parts = f"<{tag}><h2>Names</h2><p>{A}</p></{tag}><{tag}><h2>Comments</h2><p>{B}{code}</{tag}>"
+    expected = ["Title", "Names", A, "Comments", B, "x # why", "Advertisement"]
+    assert blocks(f"<article><h1>Title</h1>{parts}</article>") == expected
+
+
+def test_labelled_columns_under_a_site_name_are_no_comments():
+    columns = f"<div><div>News</div><p>{A}<p>{B}<p>{C}</div><div><div>About</div><p>Us.</div>"
+    assert {A, B, C} <= set(blocks(f"<div><h1>Site</h1><p>Tagline</div><div>{columns}</div>"))
+
+
+def test_labelled_entries_inside_an_article_are_no_comments():
+    entries = f"<div><div>Monday<p>{A}</div><div>Tuesday<p>{B}</div></div>"
+    page = f"<article><div><h1>Title</h1><p>Lead.</div>{entries}</article>"
+    assert blocks(page) == ["Title", "Lead.", "Monday", A, "Tuesday", B]
+
+
+def test_a_header_beside_the_paragraphs_and_a_main_role():
+    assert blocks(f"{LINKS}<div><header><h1>Title</h1></header><p>{A}</div>") == ["Title", A]
+    assert blocks(f'<div><p>{NOISE}<p>{NOISE}</div><div role="main"><p>Hi.</div>') == ["Hi."]
+
+
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_a_very_short_story_is_not_outweighed_by_unmarked_notices(tag):
     page = f"<div>{LINKS}</div><div>{NOISE}</div><{tag}><h1>Title</h1><p>Hi.</{tag}><div>{NOISE}"
