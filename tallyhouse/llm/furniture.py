@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import dropwhile, takewhile
+from typing import NamedTuple
 
 from tallyhouse.llm.page_tree import CONTAINERS, HEADINGS, TEXT, Node
 
@@ -27,11 +28,23 @@ _MAX_LEAD_CHARS = 400
 _BYLINE_CHARS = range(4, 81)
 
 
+class _Story(NamedTuple):
+    """The smallest box with the headline and paragraphs, and the article around it, or the body."""
+
+    box: int
+    article: int
+    is_more_than_a_lead: bool
+
+
 def mark_furniture(nodes: list[Node]) -> None:
     """Settle which nodes are furniture, given those that their tags and names declare to be."""
-    _acquit_holders_of_the_story(nodes)
+    if any(node.tag in ("h1", "main") for node in nodes):
+        _acquit_holders_of_the_story(nodes)
+    else:
+        _acquit_sole_holder(nodes)
     _extend_inwards(nodes)
-    for at in [*_captioned(nodes), *_posts(nodes)]:
+    story = _story(nodes)
+    for at in [*_captioned(nodes), *_posts(nodes, story), *_side_boxes(nodes, story)]:
         nodes[at].furniture = True
     _extend_inwards(nodes)
 
@@ -83,6 +96,48 @@ def _acquit_holders_of_the_story(nodes: list[Node]) -> None:
             node.furniture = False
 
 
+def _acquit_sole_holder(nodes: list[Node]) -> None:
+    """Without a headline, an element with an `h2` is misnamed if no other prose is left.
+
+    It must be the page's only article, or a form or box around the whole page.
+    """
+    if _totals(nodes, [node.chars - node.link_chars for node in nodes])[0]:
+        return
+    titled = _totals(nodes, [node.tag == "h2" for node in nodes])
+    texts = [at for at, node in enumerate(nodes) if node.text]
+    articles = [at for at, node in enumerate(nodes) if node.tag == "article"]
+    for at, node in enumerate(nodes):
+        spans_page = bool(texts) and at < texts[0] and texts[-1] < node.stop
+        if titled[at] and (articles == [at] or (spans_page and node.tag in ("div", "form"))):
+            node.furniture = False
+
+
+def _story(nodes: list[Node]) -> _Story:
+    prose = _prose(nodes)
+    box = next((at for at, n in enumerate(nodes) if n.tag == "h1" and not n.furniture), 0)
+    while box and not prose[box]:
+        box = nodes[box].parent
+    article = box
+    while article and nodes[article].tag != "article":
+        article = nodes[article].parent
+    return _Story(box, article, prose[box] > _MAX_LEAD_CHARS)
+
+
+def _side_boxes(nodes: list[Node], story: _Story) -> Iterator[int]:
+    """Boxes beside a whole story that open with a minor heading. Its own parts would use `h2`."""
+    own = nodes[story.box]
+    if not story.box or story.article or not story.is_more_than_a_lead:
+        return
+    for at in children(nodes, own.parent):
+        box, first = nodes[at], next(children(nodes, at), at)
+        if at > story.box and "h2" in (box.tag, nodes[first].tag):
+            return
+        in_series = bool(own.style) and box.style == own.style
+        is_column = box.tag in ("div", "td") and at != story.box and not in_series
+        if is_column and nodes[first].tag in HEADINGS - {"h1", "h2"}:
+            yield at
+
+
 def _captioned(nodes: list[Node]) -> Iterator[int]:
     """Labels of adverts, and headings like "12 Comments" with all up to the next of their rank.
 
@@ -108,26 +163,19 @@ def _captioned(nodes: list[Node]) -> Iterator[int]:
                 yield from (node.parent, *under)
 
 
-def _posts(nodes: list[Node]) -> Iterator[int]:
+def _posts(nodes: list[Node], story: _Story) -> Iterator[int]:
     """Reader comments that nothing names. They hold no heading.
 
     They are articles inside the story's own, after its first paragraph, or a series of boxes after
     the story. After a mere lead or tagline, two such boxes may still be the columns of the page.
     """
-    prose = _prose(nodes)
     headed = _totals(nodes, [node.tag in HEADINGS for node in nodes])
-    story = next((at for at, n in enumerate(nodes) if n.tag == "h1" and not n.furniture), 0)
-    while story and not prose[story]:
-        story = nodes[story].parent
-    article = story
-    while article and nodes[article].tag != "article":
-        article = nodes[article].parent
-    if article:
+    if article := story.article:
         body = dropwhile(lambda at: nodes[at].tag != "p", range(article, nodes[article].stop))
         yield from (at for at in body if nodes[at].tag == "article" and not headed[at])
 
-    after = (at for at in range(nodes[article or story].stop, len(nodes)) if not headed[at])
-    fewest = 2 if article or prose[story] > _MAX_LEAD_CHARS else 3
+    after = (at for at in range(nodes[article or story.box].stop, len(nodes)) if not headed[at])
+    fewest = 2 if article or story.is_more_than_a_lead else 3
     for boxes in _signed_series(nodes, after):
         if len(boxes) >= fewest:
             yield from boxes

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import batch_function
 from tallyhouse.llm.frames import text_of
 from tallyhouse.llm.furniture import children, mark_furniture
-from tallyhouse.llm.page_tree import CONTAINERS, TEXT, Node, parse_page
+from tallyhouse.llm.page_tree import CONTAINERS, HEADINGS, TEXT, Node, parse_page
 
 # A branch unlike the core continues the article if its density sum is this share of the core's.
 _CONTINUATION_SHARE = 0.3
@@ -65,6 +65,10 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(node.chars / link_chars * tags / max(node.links, 1), base)
 
 
+def _is_mostly_links(node: Node) -> bool:
+    return 2 * node.link_chars > node.chars
+
+
 class _ScoredPage:
     """The nodes of a page with their densities, density sums and maximum-sum subtrees."""
 
@@ -103,7 +107,7 @@ class _ScoredPage:
             while at < self.nodes[root].stop:
                 node = self.nodes[at]
                 is_box = node.tag in CONTAINERS or node.tag in ("ul", "ol")
-                of_links = is_box and 2 * node.link_chars > node.chars
+                of_links = is_box and _is_mostly_links(node)
                 if node.furniture or (of_links and self.density[at] <= threshold):
                     at = node.stop
                     continue
@@ -146,20 +150,51 @@ class _ScoredPage:
         """The subtrees beside the path that belong to the article."""
         core = path[-1]
         marked = [n for n, at in enumerate(path) if self.nodes[at].tag in ("article", "main")]
+        opening = self._opening(core).tag
         for parent, onward in pairwise(path[max(marked, default=0) :]):
+            holds_core = parent > 0 and self.nodes[onward].chars == self.nodes[core].chars
+            needs_title = holds_core and opening not in HEADINGS
+            parts = self._under_one_title(parent, onward) if needs_title else set()
             for at in children(self.nodes, parent):
                 node, best = self.nodes[at], self.best[at]
-                if at == onward or 2 * node.link_chars > node.chars:
+                if at == onward or _is_mostly_links(node):
                     continue
-                leads_in = at < core and "h1" in self._child_tags(at)
+                may_head = at < core and opening != "h1"
+                leads_in = may_head and "h1" in self._child_tags(at)
                 adjoins = parent > 0 and onward == core and (leads_in or self._is_prose(at))
-                if adjoins or self._alike(at, onward) or (at < core and self._is_headline(at)):
+                heads = may_head and self._is_headline(at)
+                if at in parts or adjoins or heads or self._alike(at, onward):
                     yield at
                 elif best is not None and self.density[at] >= threshold:
                     weighty = self.sums[best] >= _CONTINUATION_SHARE * self.sums[core]
                     if weighty and self._paragraphs(best) > 1:
                         yield best
 
+    def _under_one_title(self, box: int, body: int) -> set[int]:
+        """The other parts of a story, if its box opens with a title and no menu follows that.
+
+        They are the title, all between it and the body, and later boxes of the body's own kind.
+        """
+        nodes = self.nodes
+        filled = [at for at in children(nodes, box) if nodes[at].chars]
+        before = [at for at in filled if at < body]
+        if not before or any(_is_mostly_links(nodes[at]) for at in before):
+            return set()
+        title = self._opening(before[0])
+        if title.tag not in HEADINGS or title.chars < nodes[before[0]].chars:
+            return set()
+        kind = nodes[body].tag, nodes[body].style
+        later = (at for at in filled if at > body and (nodes[at].tag, nodes[at].style) == kind)
+        return {*before, *(at for at in later if self._opening(at).tag in ("h2", "p"))}
+
+    def _opening(self, at: int) -> Node:
+        """The innermost element that holds the first text of a branch."""
+        while True:
+            first = next((n for n in children(self.nodes, at) if self.nodes[n].chars), None)
+            if first is None or self.nodes[first].tag == TEXT:
+                return self.nodes[at]
+            at = first
+
     def _child_tags(self, parent: int) -> list[str]:
         return [self.nodes[at].tag for at in children(self.nodes, parent)]
 

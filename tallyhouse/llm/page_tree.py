@@ -35,14 +35,18 @@ _IMPLIED_ENDS = {
 # Tags, roles and words in a class or id by which a page declares its furniture.
 _FURNITURE_TAGS = {"aside", "footer", "form", "nav"}
 _PROMOTION_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts promo share sharing sponsor "
-    "sponsored".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts consent cookie cookies gdpr "
+    "newsletter promo share sharing signup sponsor sponsored subscribe".split()
 )
 _FURNITURE_WORDS = _PROMOTION_WORDS | set(
     "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary "
-    "consent contentinfo cookie cookies dialog footer gdpr masthead menu menubar modal nav navbar "
-    "navigation newsletter notice pager pagination popup related replies reply search sidebar "
-    "signup social subscribe toolbar".split()
+    "contentinfo dialog disqus footer masthead menu menubar modal nav navbar navigation notice "
+    "pager pagination popup related replies reply search sidebar social submenu subnav "
+    "toolbar".split()
+)
+# Names like "topnav" or "adbox" join a word to a place or a shape.
+_JOINED_NAME = re.compile(
+    "(?:bottom|left|main|right|side|site|top)?(.+?)(?:area|bar|box|container|slot|unit|wrapper)?"
 )
 # Class names such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|-with-\S*")
@@ -98,7 +102,7 @@ class _TreeBuilder(HTMLParser):
             self._after_break = True
         if tag in _VOID or tag in _OUTER:
             return
-        is_block = tag in CONTAINERS or tag in PASSAGES
+        is_block = _is_block(tag)
         if is_block:
             self._end_implied(("p",), ("template", "noscript", "button", "object"))
             self._end_implied(*_IMPLIED_ENDS.get(tag, ((), ())))
@@ -111,7 +115,8 @@ class _TreeBuilder(HTMLParser):
         if is_block and not unseen:
             self.end_run()
             furniture = self._is_furniture(tag, values)
-            role = values["role"] if values.get("role") in ("article", "main") else tag
+            plain = "div" if "-" in tag else tag
+            role = values["role"] if values.get("role") in ("article", "main") else plain
             self.nodes.append(Node(role, block, 0, values.get("class", ""), furniture))
             block = len(self.nodes) - 1
         if tag == "a" and "href" not in values:
@@ -125,7 +130,7 @@ class _TreeBuilder(HTMLParser):
         if not depth:
             return
         # The end of an inline element does not end blocks that were opened inside it.
-        if tag in CONTAINERS or tag in PASSAGES or self._open[depth][1] == self._open[-1][1]:
+        if _is_block(tag) or self._open[depth][1] == self._open[-1][1]:
             self.close_to(depth)
         else:
             self._depths[tag].pop()
@@ -168,14 +173,25 @@ class _TreeBuilder(HTMLParser):
         # The id of a heading is made from its words, and says nothing about its purpose.
         naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
         words = _name_words(" ".join(values[name] for name in naming if name in values))
+        words |= {*(tag.split("-") if "-" in tag else ()), values.get("aria-label", "").lower()}
         heads_page = (tag == "header" or "header" in words) and not (
-            self._innermost(("article", "main")) or words & {"article", "entry", "post", "story"}
+            self._innermost(("article", "main"))
+            or words & {"article", "entry", "post", "section", "story"}
+            or (tag in HEADINGS and "site" not in words)
         )
         return tag in _FURNITURE_TAGS or heads_page or not words.isdisjoint(_FURNITURE_WORDS)
 
 
+def _is_block(tag: str) -> bool:
+    """A custom element is inline, unless it is named like furniture, as "cookie-banner" is."""
+    if "-" in tag:
+        return any(word == "header" or word in _FURNITURE_WORDS for word in tag.split("-"))
+    return tag in CONTAINERS or tag in PASSAGES
+
+
 def _name_words(names: str) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
+    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
+    return words | {_JOINED_NAME.fullmatch(word)[1] for word in words}
 
 
 def _is_inline_advert(tag: str, values: dict[str, str]) -> bool:

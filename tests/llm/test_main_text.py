@@ -45,12 +45,46 @@ def blocks(page):
         "<article>{story}<section><h2>2 Comments</h2><p>{noise}<p>{noise}</section></article>",
         "<article>{story}<article><p>{noise}</article><article><p>{noise}</article></article>",
         "<div><div>{story}</div><div><h2>Kommentare (3)</h2><p>{noise}<p>{noise}<p>{noise}</div>",
+        "<div><h1>Site</h1></div><div>{links}</div><div>{story}</div><div>{noise}</div>",
+        "{links}<div><div>{story}</div><div><h3>About</h3><p>{noise}{noise}<p>{noise}</div></div>",
+        "<site-header>{noise}</site-header><my-story>{story}</my-story><cookie-bar>{noise}",
+        '<div>{story}<div class="adbox">{noise}</div><div id="bottomnav">{noise}</div></div>',
+        '<div>{story}<span class="cookie-notice">{noise}</span></div>',
+        '<article>{story}<div aria-label="Advertisement">{noise}</div></article>',
     ],
 )
 def test_the_story_is_found_in_any_layout(layout):
     assert blocks(layout.format(story=STORY, links=LINKS, noise=NOISE)) == STORY_BLOCKS
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>Title</h1><div><p>{A}<p>{B}<p>{C}</div><div><p>{D}</div></div><div>{links}</div>",
+        "<main><h1>Title</h1><div><p>{A}<p>{B}<p>{C}</div>{links}<div><p>{D}</div></main>",
+        '<div><h1>Title</h1><div class="lead">{A}</div><div><p>{B}<p>{C}<p>{D}</div></div>',
+        "{links}<div><div><h2>Title</h2></div><div><p>{A}<p>{B}<p>{C}<p>{D}</div></div>",
+        "{links}<table><tr><td><h1>Title</h1><tr><td>{A}<tr><td>{B}<tr><td>{C}<tr><td><p>{D}",
+        "<form>{links}<div><h2>Title</h2><p>{A}<p>{B}<p>{C}<p>{D}</div></form>",
+        '<div class="sidebar-left">{links}<div><h2>Title</h2><p>{A}<p>{B}<p>{C}<p>{D}</div></div>',
+        '{links}<article class="comments-open"><h2>Title</h2><p>{A}<p>{B}<p>{C}<p>{D}</article>',
+        '<div><h2 class="header">Title</h2><p>{A}<p>{B}<p>{C}<p><my-note>{D}</my-note></div>',
+    ],
+)
+def test_no_part_of_the_story_is_lost(layout):
+    assert blocks(layout.format(A=A, B=B, C=C, D=D, links=LINKS)) == ["Title", A, B, C, D]
+
+
+def test_a_signed_comment_under_the_story_s_title_is_left_out():
+    comment = f"<div><div>someone</div><p>{NOISE}</div>"
+    page = f"{LINKS}<div><h1>Title</h1><div><p>{A}<p>{B}<p>{C}</div>{comment}</div>"
+    assert blocks(page) == ["Title", A, B, C]
+
+
+def test_titled_furniture_is_no_story():
+    assert main_text(f'<nav>{LINKS}</nav><div class="sidebar"><h2>About</h2><p>{NOISE}</div>') == ""
+
+
 def test_unmarked_comments_are_left_out():
     comment = f'<div><div><a href="/u">someone</a></div><p>{NOISE}</p><a href="/r">Reply</a></div>'
     for count in (1, 3, 30):
