@@ -29,10 +29,10 @@ def _index(spark: SparkSession, args: Namespace) -> None:
 
 def _restore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read the pages of an archive, or only those that a condition on its index selects."""
-    records = warc.read_warc(spark, args.input, args.where)
+    pages = warc.decode_pages(warc.read_warc(spark, args.input, args.where))
     # A crawler's records carry no id, so they get one from their address and content.
     page_id = F.coalesce("page_id", F.xxhash64("url", "payload_digest")).alias("page_id")
-    return records.select(page_id, "url", F.col("payload").cast("string").alias("html"))
+    return pages.select(page_id, "url", "html")
 
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:

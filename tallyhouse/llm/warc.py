@@ -27,12 +27,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import PART_BYTES, runs
 from tallyhouse.llm.frames import column, stored_lookup, text_of
+from tallyhouse.llm.page_decoding import decode_page
 from tallyhouse.llm.warc_records import (
     ArchiveWriter,
     Extent,
     coalesce_extents,
     contradicts_digest,
     format_record,
+    head_of,
     http_head,
     http_payload,
     parse_record,
@@ -60,7 +62,8 @@ _RECORD_FIELDS = {
     "refers_to": pa.int64(),
     "payload_digest": pa.string(),
 }
-_RECORDS = pa.schema(_RECORD_FIELDS | {"payload": pa.binary()})
+_RECORDS = pa.schema(_RECORD_FIELDS | {"payload": pa.binary(), "http_head": pa.binary()})
+_PAGES = pa.schema(_RECORD_FIELDS | {"html": pa.string()})
 _INDEX = pa.schema(
     _RECORD_FIELDS
     | {
@@ -156,10 +159,10 @@ def read_warc(
 ) -> DataFrame:
     """The records whose index rows meet a condition, with their full payloads.
 
-    Returns `page_id`, `url`, `record_type`, `refers_to`, `payload_digest` and `payload`. A revisit
-    gets the payload of its response, selected or not, and null if that is in none of the files. A
-    payload that does not match its declared SHA-1 fails the job. Ranges at most `max_gap` bytes
-    apart are fetched by one read.
+    Returns `page_id`, `url`, `record_type`, `refers_to`, `payload_digest`, `payload` and the
+    `http_head` that came with it. A revisit gets the last three from its response, selected or not,
+    and nulls if that is in none of the files. A payload that does not match its declared SHA-1
+    fails the job. Ranges at most `max_gap` bytes apart are fetched by one read.
 
     Work is divided by each record's own place, so the revisits of one page never meet in a task.
     """
@@ -192,6 +195,27 @@ def read_warc(
     return requests.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def decode_pages(records: DataFrame) -> DataFrame:
+    """The records of `read_warc` with their `html` in place of the payload and its HTTP head.
+
+    Every row stays. The html is null without a payload, and where `decode_page` cannot read it.
+    """
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages, chars = [], 0
+        for record in _pages_in(batches):
+            head, payload = record.pop("http_head"), record.pop("payload")
+            pages.append(record | {"html": None if head is None else decode_page(head, payload)})
+            chars += len(pages[-1]["html"] or "")
+            if chars >= PART_BYTES or len(pages) == ARCHIVE_RECORDS:
+                yield pa.RecordBatch.from_pylist(pages, _PAGES)
+                pages, chars = [], 0
+        yield pa.RecordBatch.from_pylist(pages, _PAGES)
+
+    present = records.withColumn("payload", F.coalesce("payload", F.lit(b"")))
+    return present.mapInArrow(decode, from_arrow_schema(_PAGES))
+
+
 def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add to each revisit the `original` page. Equality goes by SHA-256, as SHA-1 can be forged."""
     page = F.struct(F.col("page_id").isNull().alias("nameless"), "page_id", "url")
@@ -309,7 +333,8 @@ def _fetch(requests: list[dict], archives: str, max_gap: int) -> Iterator[dict]:
         if request["source"]:
             block = block if source == own else parse_record(members[source])[1]
             payload = http_payload(block)
-            record |= {"payload_digest": sha1_base32(payload), "payload": payload}
-            if contradicts_digest(fields, block, record["payload_digest"]):
+            digest = sha1_base32(payload)
+            record |= {"payload_digest": digest, "payload": payload, "http_head": head_of(block)}
+            if contradicts_digest(fields, block, digest):
                 raise ValueError(f"The payload of {own} does not match its digest")
         yield record

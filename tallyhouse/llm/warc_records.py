@@ -69,6 +69,11 @@ def http_head(payload_bytes: int) -> bytes:
     return f"{head}Content-Length: {payload_bytes}".encode() + _BLANK_LINE
 
 
+def head_of(block: bytes) -> bytes:
+    """The HTTP status line and header fields with which a block begins."""
+    return block.partition(_BLANK_LINE)[0]
+
+
 def http_payload(block: bytes) -> bytes:
     """What follows the HTTP head of a block. A body that was sent in chunks is put together."""
     head, _, body = block.partition(_BLANK_LINE)

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.warc import index_warc, read_warc, write_warc
+from tallyhouse.llm.warc import decode_pages, index_warc, read_warc, write_warc
 from tallyhouse.llm.warc_records import ArchiveWriter, Extent, coalesce_extents, scan_archive
 from tests.llm.support import prose
 from tests.support import values
@@ -155,6 +155,23 @@ def test_a_crawl_is_indexed_where_it_lies(spark, tmp_path):
     ]
 
 
+def test_crawled_pages_are_decoded_as_they_were_sent(spark, tmp_path):
+    body = gzip.compress("<p>привет".encode("koi8-r"))
+    http = "HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nContent-Type: text/html; charset=KOI8-R"
+    records = [
+        crawled("response", "a", body, digest_of=body, http=http),
+        crawled("revisit", "b", digest_of=body),
+        crawled("revisit", "c", digest_of=b"never crawled"),
+        crawled("response", "d"),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    index_warc(spark, str(tmp_path), str(tmp_path / "indexed"))
+    read = read_warc(spark, str(tmp_path / "indexed"))
+    expected = [("a", "<p>привет"), ("b", "<p>привет"), ("c", None), ("d", "")]
+    assert values(decode_pages(read), "url", "html") == expected
+    assert decode_pages(read.limit(0)).count() == 0
+
+
 def test_a_scan_finds_the_index_that_was_written(spark, tmp_path):
     rows = [(n, f"http://example.org/{n}", prose(n % 7, 900)) for n in range(40)]
     written = write_warc(pages(spark, rows), str(tmp_path / "first")).drop("payload_record")
