@@ -138,7 +138,18 @@ class _ScoredPage:
             headed = [at for at in above_headline if self.nodes[at].tag == tag]
             if headed or (len(shown[tag]) == 1 and not is_story):
                 return (headed or shown[tag])[0]
-        return box if is_story and self.best[0] == 0 else 0
+        return box if is_story and self._frames(self.best[0], box) else 0
+
+    def _frames(self, outer: int, story: int) -> bool:
+        """Whether a node is the body or a wrapper of the page.
+
+        A wrapper has a menu above the story, and no box of paragraphs below that could continue it.
+        """
+        nodes = self.nodes
+        above = (node for node in nodes[outer:story] if node.stop <= story)
+        has_menu = any(n.tag == "nav" or (n.links > 2 and _is_mostly_links(n)) for n in above)
+        goes_on = any(self._paragraphs(at) for at in children(nodes, outer) if at > story)
+        return outer == 0 or (story < nodes[outer].stop and has_menu and not goes_on)
 
     def _ancestry(self, at: int) -> list[int]:
         path = [at]

@@ -124,7 +124,7 @@ def test_a_header_beside_the_paragraphs_and_a_main_role():
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_a_very_short_story_is_not_outweighed_by_unmarked_notices(tag):
     page = f"<div>{LINKS}</div><div>{NOISE}</div><{tag}><h1>Title</h1><p>Hi.</{tag}><div>{NOISE}"
-    assert blocks(page) == ["Title", "Hi."]
+    assert blocks(page) == blocks(f"<div>{page}</div>") == ["Title", "Hi."]
 
 
 def test_a_story_without_paragraph_tags_and_one_with_a_separate_lead():
@@ -134,6 +134,11 @@ def test_a_story_without_paragraph_tags_and_one_with_a_separate_lead():
     assert blocks(page) == ["Title", "Lead.", A, B]
 
 
+def test_a_lead_under_a_menu_keeps_its_short_body():
+    page = f"<div><nav>{LINKS}</nav><div><h1>Title</h1><p>{B}</div><div><p>{A}</div></div>"
+    assert blocks(page) == ["Title", B, A]
+
+
 def test_a_site_name_in_a_banner_is_not_the_headline():
     banner = f'<div class="banner"><h1>Site</h1><p>{NOISE}</div>'
     assert blocks(f"{banner}<div><h1>Title</h1><p>Hi.</div>") == ["Title", "Hi."]
