@@ -13,10 +13,11 @@ from tallyhouse.jobs import load, progress
 from tallyhouse.jobs.clean import clean_table
 from tallyhouse.operators.cleaning import clean, has_key
 from tallyhouse.operators.facts import transaction_fact
-from tallyhouse.operators.frames import union_tables
-from tallyhouse.operators.joins import IdLookup, UserLookup
+from tallyhouse.operators.frames import union_all, union_tables
+from tallyhouse.operators.joins import IdLookup, UserLookup, lookup_side
 from tallyhouse.operators.levels import days_within_spans, spans_under_new_levels
 from tallyhouse.operators.merges import changed_rows, replace_keys
+from tallyhouse.operators.sieve import sifted_latest
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.lake import Lake
@@ -36,7 +37,13 @@ from tallyhouse.tables import (
     Table,
     TableSource,
 )
-from tallyhouse.views import CuratedView, TrustedView, read_tables, source_transactions
+from tallyhouse.views import (
+    CuratedView,
+    TrustedView,
+    cleaned_once,
+    read_tables,
+    source_transactions,
+)
 
 
 class Delivery:
@@ -97,19 +104,25 @@ def refresh_transactions(
 
     Unlike reloading their days, this always leaves an id on its latest trusted day: it can move to
     a later day, or fall back to an earlier one. Only days on which the ids occur are rewritten.
+    Days that are new to the fact are taken whole, so only ids of other days are joined to rows.
     """
     days = delivery.days(source)
     if not days:
         return
     fact = lake.curated.daily(TRANSACTION_FACTS[source])
-    ids = delivery.rows(source).select("id").distinct().persist()
-    try:
-        lookup = IdLookup(ids)
-        days |= Days.found_in(lookup.rows_in(trusted.read(source, ~days)), "event_date")
-        rows = transaction_fact(lookup.rows_in(trusted.read(source, days)))
-        fact.rewrite(days, lambda stored: replace_keys(stored, ids, rows))
-    finally:
-        ids.unpersist()
+    fact.settle()
+    new_days = days - fact.days()
+    with cleaned_once(trusted, [source], new_days) as new, temporary_tables(lake.spark) as store:
+        fresh = new.read(source, new_days)
+        late = delivery.rows(source).where(~new_days.covers("event_date")).select(*source.key)
+        ids = store(fresh.select("id").union(late.select("id")).distinct(), "delivered-ids")
+        found = IdLookup(ids).rows_in(trusted.read(source, ~new_days)).select(*source.key)
+        known = store(late.union(found), "known-ids")
+        old_days = Days.found_in(known, "event_date")
+        redone = lookup_side(known.select("id").distinct())
+        older = store(trusted.read(source, old_days).join(redone, "id", "left_semi"), "older-rows")
+        rows = transaction_fact(union_all([fresh, older]), sifted_latest)
+        fact.rewrite(new_days | old_days, lambda stored: replace_keys(stored, redone, rows))
 
 
 def restate_daily_stats(lake: Lake, extracts: Extracts, batch_date: date) -> DataFrame:
@@ -139,9 +152,14 @@ def affected_days(raw: TableSource, delivery: Delivery, all_else_applied: bool =
     own_days = delivery.days(DEPOSIT, WITHDRAWAL)
     if not delivery.days(USER_LEVEL):
         return own_days
-    delivered = delivery.rows(USER_LEVEL)
-    recent = Days.since(delivery.days(USER_LEVEL).first).from_month_starts()
-    records = delivery.level_users.rows_in(raw.read(USER_LEVEL, recent))
+    onwards = Days.since(delivery.days(USER_LEVEL).first)
+    other_days = Days.found_in(source_transactions(raw, onwards - own_days), "date")
+    if not other_days:
+        return own_days
+    # Later records bear only on days that are restated anyway.
+    recent = onwards.from_month_starts() & Days.through(other_days.last)
+    delivered = USER_LEVEL.on_days(delivery.rows(USER_LEVEL), recent)
+    records = UserLookup(delivered).rows_in(raw.read(USER_LEVEL, recent))
     others = records.join(delivered.select("seq"), "seq", "left_anti")
     before = clean(others, USER_LEVEL) if all_else_applied else None
     spans = spans_under_new_levels(clean(records, USER_LEVEL), delivered, before)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_as
 from tallyhouse.functions.times import cut_to_seconds
-from tallyhouse.operators.frames import evaluate_once, latest
+from tallyhouse.operators.frames import Pick, evaluate_once, latest
 from tallyhouse.tables import TEXT, TIME, Table
 
 
-def clean(raw: DataFrame, table: Table) -> DataFrame:
+def clean(raw: DataFrame, table: Table, pick: Pick = latest) -> DataFrame:
     """The trusted rows of a source table, from text or typed raw rows.
 
     Of the copies of a key, the one with the highest `seq` stands. It is validated only then, so a
@@ -19,7 +19,7 @@ def clean(raw: DataFrame, table: Table) -> DataFrame:
     seconds last of all. Text is compared exactly and never changed; undeclared columns pass.
     """
     keyed = typed_rows(raw, table).where(has_key(table))
-    valid = _last_copies(keyed, table).where("bad_field IS NULL").drop("bad_field")
+    valid = _last_copies(keyed, table, pick).where("bad_field IS NULL").drop("bad_field")
     times = [name for name, kind in table.columns.items() if kind == TIME]
     return valid.withColumns({name: cut_to_seconds(F.col(name)) for name in times})
 
@@ -46,6 +46,11 @@ def typed_rows(raw: DataFrame, table: Table) -> DataFrame:
     return judged.drop(*had_text) if had_text else judged
 
 
+def is_typed(raw: DataFrame, table: Table) -> bool:
+    """Whether raw rows have their declared types, so that reading them again parses nothing."""
+    return table.columns.items() <= dict(raw.dtypes).items()
+
+
 def has_key(table: Table) -> Column:
     """Whether no key column of a typed row is null or empty."""
     return F.expr(" AND ".join(has_value(name, table.stored_columns[name]) for name in table.key))
@@ -56,10 +61,10 @@ def has_value(name: str, kind: str) -> str:
     return f"{name} IS NOT NULL AND {name} <> ''" if kind == TEXT else f"{name} IS NOT NULL"
 
 
-def _last_copies(rows: DataFrame, table: Table) -> DataFrame:
+def _last_copies(rows: DataFrame, table: Table, pick: Pick) -> DataFrame:
     """The last delivered copy of each key."""
     if "seq" in rows.columns:
-        return latest(rows, table.key, "seq")
+        return pick(rows, table.key, "seq")
     if set(table.columns) != set(table.key):
         table.sequenced().require_columns(rows.columns)
     # Copies that consist of nothing but their key are all alike, and need no order.

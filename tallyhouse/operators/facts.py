@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.days import Days
 from tallyhouse.functions.measures import LOGIN_EVENTS, is_event, is_kind, total_of
 from tallyhouse.functions.times import day_literal
-from tallyhouse.operators.frames import latest, union_tagged
+from tallyhouse.operators.frames import Pick, latest, union_tagged
 from tallyhouse.operators.levels import with_levels_by_day
 from tallyhouse.tables import DAILY_STATS
 
@@ -22,9 +22,9 @@ SNAPSHOT_COUNTS = {
 }
 
 
-def transaction_fact(trusted: DataFrame) -> DataFrame:
+def transaction_fact(trusted: DataFrame, pick: Pick = latest) -> DataFrame:
     """One row per id: that of its latest day, as if the days were loaded in ascending order."""
-    return latest(trusted, ["id"], "event_date").drop("seq")
+    return pick(trusted, ["id"], "event_date").drop("seq")
 
 
 def activity(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.tables import Table
 
+# `latest`, or a function with the same arguments and result.
+Pick = Callable[..., DataFrame]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by column name. A column that a frame lacks is null."""

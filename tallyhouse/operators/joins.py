@@ -74,10 +74,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def with_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose id occurs in `others`. Those ids are measured, and broadcast if they fit."""
-    return rows.join(_lookup_side(others.select("id").distinct()), "id", "left_semi")
+    return rows.join(lookup_side(others.select("id").distinct()), "id", "left_semi")
 
 
-def _lookup_side(keys: DataFrame) -> DataFrame:
+def lookup_side(keys: DataFrame) -> DataFrame:
     """Keys that do not fit a broadcast are dealt anew, which lets Spark split a skewed join."""
     return F.broadcast(keys) if fits_broadcast(keys) else keys.hint("rebalance")
 
@@ -94,7 +94,7 @@ class UserLookup:
         self._users = rows.select("user_id").dropna().distinct()
         self._some = [user for (user,) in self._users.take(MAX_LISTED_USERS + 1)]
         if len(self._some) > MAX_LISTED_USERS:
-            self._users = _lookup_side(self._users)
+            self._users = lookup_side(self._users)
 
     def __bool__(self) -> bool:
         return bool(self._some)

@@ -24,6 +24,8 @@ from tallyhouse.sources.files import Location, StagingFolder
 from tallyhouse.tables import TEXT, Table, ddl
 
 MAX_UPDATES = 16
+# Ids are most of a table's bytes, and Spark's default codec hardly shortens them.
+CODEC = "zstd"
 
 _DAYS_CLEARED_AT_ONCE = 32
 _STREAM_LOG = "_spark_metadata"
@@ -93,7 +95,7 @@ class DailyTable:
             return
         staging = StagingFolder(self.folder)
         staged = self._as_stored(self._within(changed, days))
-        staging.writer(staged).parquet((staging / "rows").path)
+        staging.writer(staged).parquet((staging / "rows").path, compression=CODEC)
         self._pending.write_text(f"{staging.name} {days}")
         self.settle()
         staging.remove()
@@ -173,9 +175,10 @@ class DailyTable:
         if self._order:
             balanced = balanced.sortWithinPartitions(self.table.day_column, *self._order)
         writer = self.folder.writer(balanced).option("partitionOverwriteMode", "dynamic")
+        writer = writer.mode("overwrite").partitionBy(self.table.day_column)
         # Many small days cost time per file, not per byte, so they should not share one task.
         with default_setting(self._spark, _SMALLEST_TASK, "1k"):
-            writer.mode("overwrite").partitionBy(self.table.day_column).parquet(self.folder.path)
+            writer.parquet(self.folder.path, compression=CODEC)
 
     def _day_folder(self, day: date) -> Location:
         return self.folder / f"{self.table.day_column}={day}"
@@ -220,7 +223,8 @@ class WholeTable:
         """Write `rows` as the next version."""
         version = self._version() + 1
         slot = self._slot(version)
-        slot.writer(self.table.conform(rows)).mode("overwrite").parquet(slot.path)
+        writer = slot.writer(self.table.conform(rows))
+        writer.mode("overwrite").parquet(slot.path, compression=CODEC)
         (slot / "_version").write_text(str(version))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -235,7 +239,7 @@ class WholeTable:
         gone = old.select(*self.table.key, F.lit(False).alias("present"))
         rows = union_all([self.table.conform(new).withColumn("present", F.lit(True)), gone])
         numbered = rows.withColumn("update_number", F.lit(number)).hint("rebalance")
-        target.writer(numbered).mode("overwrite").parquet(target.path)
+        target.writer(numbered).mode("overwrite").parquet(target.path, compression=CODEC)
         (target / "_complete").write_text("")
         if number + 1 >= MAX_UPDATES:
             self.replace(self.read().hint("rebalance").sortWithinPartitions(*self.table.key))

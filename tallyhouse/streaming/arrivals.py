@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.functions.times import month_of
 from tallyhouse.sources.added import ADDED, added_names, spread_added
-from tallyhouse.sources.lake import DailyTable, Lake
+from tallyhouse.sources.lake import CODEC, DailyTable, Lake
 from tallyhouse.streaming.feed import LOG_FOLDERS, stream_folder
 from tallyhouse.tables import Table, TableSource
 
@@ -56,7 +56,7 @@ class ArrivalLog:
         dated = rows.where("event_date IS NOT NULL").withColumn("month", month_of("event_date"))
         in_order = dated.sortWithinPartitions(*LOG_FOLDERS, "event_date")
         writer = spread_added(in_order.drop("event_date", "file")).write.partitionBy(*LOG_FOLDERS)
-        writer.parquet(self._folder.path, mode="append")
+        writer.parquet(self._folder.path, mode="append", compression=CODEC)
 
     def compact(self, table: Table, days: Days) -> None:
         """Rewrite as few files those months of `days` that have gathered many."""

@@ -26,6 +26,7 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import UserLookup, with_ids_of
 from tallyhouse.operators.levels import current_levels, level_intervals
 from tallyhouse.operators.merges import replace_keys
+from tallyhouse.operators.sieve import sifted_latest
 from tallyhouse.session import run_together
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.scratch import temporary_tables
@@ -85,7 +86,7 @@ class _Updater:
         self._lake = lake
         self._log = log
         self._levels = levels
-        self._trusted = TrustedView(log)
+        self._trusted = TrustedView(log, sifted_latest)
         self._users = users
         self._roster_is_in = False
         self._logged = {source for t in targets if t != tables.DIM_USER for source in SOURCES_OF[t]}
@@ -147,7 +148,8 @@ class _Updater:
             dimension.update(users.rows_in(dimension.read()), levels)
 
     def _update_transactions(self, source: Table, delivery: Delivery) -> None:
-        refresh_transactions(self._lake, self._trusted, delivery, source)
+        # A lookup of some ids has to reach the scan, and sifting would read the keys of all rows.
+        refresh_transactions(self._lake, TrustedView(self._log), delivery, source)
 
     def _update_level_history(self, delivery: Delivery) -> None:
         load.load_level_history(self._lake, self._trusted, delivery.days(USER_LEVEL))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -12,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import tables
 from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.operators import dimensions, facts, levels
-from tallyhouse.operators.cleaning import clean
+from tallyhouse.operators.cleaning import clean, is_typed
+from tallyhouse.operators.frames import Pick, latest
+from tallyhouse.operators.sieve import sifted_latest
 from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import temporary_tables
 from tallyhouse.tables import DEPOSIT, EVENT, ROSTER, USER_LEVEL, WITHDRAWAL, Table, TableSource
 
 
@@ -34,9 +38,10 @@ class Frames:
 
 @dataclass(frozen=True)
 class TrustedView:
-    """Serves the five source tables, cleaned from `raw`."""
+    """Serves the five source tables, cleaned from `raw`. `pick` finds a key's last copy."""
 
     raw: TableSource
+    pick: Pick = latest
 
     @property
     def spark(self) -> SparkSession:
@@ -45,7 +50,7 @@ class TrustedView:
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The trusted rows of `days`. All copies of a key share a day, so no other is read."""
-        return clean(self.raw.read(table, days), table)
+        return clean(self.raw.read(table, days), table, self.pick)
 
 
 @dataclass(frozen=True)
@@ -102,6 +107,29 @@ def read_tables(
     return dict(zip(reads, run_together(source.spark, reads.values())))
 
 
+@contextmanager
+def cleaned_once(
+    trusted: TableSource, wanted: Sequence[Table], days: Days = ALL_DAYS
+) -> Iterator[TableSource]:
+    """`trusted`, with the `wanted` tables cut to `days` and cheap to read again inside the block.
+
+    A view would otherwise shuffle its raw rows anew for every reader.
+    """
+    if not (days and isinstance(trusted, TrustedView)):
+        yield trusted
+        return
+    with temporary_tables(trusted.spark) as store:
+
+        def cleaned(table: Table) -> DataFrame:
+            raw = trusted.raw.read(table, days)
+            if is_typed(raw, table):
+                return clean(raw, table, partial(sifted_latest, store=store))
+            return store(clean(raw, table), f"trusted-{table.name}")
+
+        frames = run_together(trusted.spark, (partial(cleaned, table) for table in wanted))
+        yield Frames(trusted.spark, dict(zip(wanted, frames)), trusted)
+
+
 def source_transactions(source: TableSource, days: Days = ALL_DAYS) -> DataFrame:
     """Raw or trusted deposits and withdrawals as `activity`. An id on two days counts twice."""
     return facts.activity(*read_tables(source, (DEPOSIT, WITHDRAWAL), days).values())
