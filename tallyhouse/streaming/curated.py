@@ -20,10 +20,9 @@ from tallyhouse.functions.times import cut_to_seconds
 from tallyhouse.jobs import load
 from tallyhouse.jobs.restate import Delivery, affected_days, refresh_transactions
 from tallyhouse.operators import facts
-from tallyhouse.operators.cleaning import clean
 from tallyhouse.operators.dimensions import dim_user
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import UserLookup, with_ids_of
+from tallyhouse.operators.joins import UserLookup, lookup_side, with_ids_of
 from tallyhouse.operators.levels import current_levels, level_intervals
 from tallyhouse.operators.merges import replace_keys
 from tallyhouse.operators.sieve import sifted_latest
@@ -161,23 +160,22 @@ class _Updater:
         """
         spark, snapshot = self._lake.spark, self._lake.curated.daily(tables.USER_DAILY_SNAPSHOT)
         sources = (tables.DEPOSIT, tables.WITHDRAWAL, tables.EVENT)
-        days, roster = delivery.days(*sources), self._users.read(ROSTER)
-        if not snapshot.days() & days:
-            load.load_snapshot(self._lake, Frames(spark, {ROSTER: roster}, self._trusted), days)
+        delivered, roster = delivery.days(*sources), self._users.read(ROSTER)
+        days = snapshot.days() & delivered
+        if (new_days := delivered - days) or not days:
+            load.load_snapshot(self._lake, Frames(spark, {ROSTER: roster}, self._trusted), new_days)
+        if not days:
             return
-        logged = read_tables(self._log, sources, days)
-        copies = (with_ids_of(logged[t], delivery.rows(t)) for t in sources if delivery.days(t))
+        late = {t: t.on_days(delivery.rows(t), days) for t in sources if delivery.days(t) & days}
+        logged = read_tables(self._log, late, days)
+        copies = run_together(spark, (partial(with_ids_of, logged[t], late[t]) for t in late))
         with temporary_tables(spark) as store:
             named = store(union_all(copies).select("user_id").distinct(), "recounted-users")
             users = UserLookup(named)
-
-            # Another user's copy can supersede theirs, so all copies of their ids are cleaned.
-            def trusted(source: Table) -> DataFrame:
-                return clean(with_ids_of(logged[source], users.rows_in(logged[source])), source)
-
-            actions = run_together(spark, (partial(trusted, source) for source in sources))
-            counted = facts.user_daily_snapshot(users.rows_in(roster), facts.activity(*actions))
-            snapshot.rewrite(days, lambda stored: replace_keys(stored, named, counted))
+            # Another user's copy can supersede theirs, so users are picked only after cleaning.
+            actions = facts.activity(*read_tables(self._trusted, sources, days).values())
+            counted = facts.user_daily_snapshot(users.rows_in(roster), users.rows_in(actions))
+            snapshot.rewrite(days, lambda stored: replace_keys(stored, lookup_side(named), counted))
 
     def _update_daily_stats(self, delivery: Delivery) -> None:
         """Restate the days of the delivered transactions, and those that a late level changes."""

@@ -50,3 +50,20 @@ def test_a_stream_ranks_only_the_ids_that_repeat(spark, lake, tmp_path, ranked):
     stored = stream_deposits(lake, tmp_path, fact, [records])
     assert sum(ranked) == 4
     assert stored == values(Given(spark, deposit=records).curated.read(fact), *fact.columns)
+
+
+def test_a_late_row_does_not_make_a_stream_look_up_the_ids_of_new_days(
+    spark, lake, tmp_path, monkeypatch
+):
+    looked_up, with_ids_of = [], curated.with_ids_of
+
+    def spy(rows, others):
+        looked_up.append(others.count())
+        return with_ids_of(rows, others)
+
+    monkeypatch.setattr(curated, "with_ids_of", spy)
+    records = completed([{}, {}, {"id": 1, "user_id": "bob"}] + [{"event_timestamp": at(2)}] * 20)
+    table = tables.USER_DAILY_SNAPSHOT
+    stored = stream_deposits(lake, tmp_path, table, [records[:2], records[2:]])
+    assert looked_up == [1]
+    assert stored == values(Given(spark, deposit=records).curated.read(table), *table.columns)
