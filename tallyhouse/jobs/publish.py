@@ -23,7 +23,7 @@ from tallyhouse.sources.extracts import Extracts, extract_columns
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import STAR_SCHEMA, USER_DAILY_SNAPSHOT, Table, TableSource
-from tallyhouse.views import fact_transactions, read_tables, segment_inputs
+from tallyhouse.views import fact_transactions, read_tables, segment_inputs, with_shared_cleaning
 
 SNAPSHOT_ALIAS = "user_daily_snapshots"
 
@@ -44,8 +44,9 @@ def export_csv(curated: TableSource, target: CsvTables) -> None:
 
     All tables are opened first, so a missing dimension fails the export before any file gives way.
     """
-    opened = read_tables(curated, STAR_SCHEMA).items()
-    run_together(target.spark, (partial(target.write, table, rows) for table, rows in opened))
+    with with_shared_cleaning(curated) as source:
+        opened = read_tables(source, STAR_SCHEMA).items()
+        run_together(target.spark, (partial(target.write, table, rows) for table, rows in opened))
 
 
 def publish_change_feed(lake: Lake, extracts: Extracts, batches: Days = ALL_DAYS) -> None:

@@ -55,9 +55,13 @@ class TrustedView:
 
 @dataclass(frozen=True)
 class CuratedView:
-    """Serves the star schema as it would stand after loading every day of `trusted`."""
+    """Serves the star schema as it would stand after loading every day of `trusted`.
+
+    `pick` finds a transaction's latest day.
+    """
 
     trusted: TableSource
+    pick: Pick = latest
 
     @property
     def spark(self) -> SparkSession:
@@ -76,7 +80,7 @@ class CuratedView:
                 source = DEPOSIT if table == tables.FACT_DEPOSIT else WITHDRAWAL
                 # A later day can take an id away from the wanted days, but an earlier day cannot.
                 onwards = trusted.read(source, Days.since(days.first))
-                return table.on_days(facts.transaction_fact(onwards), days)
+                return table.on_days(facts.transaction_fact(onwards, self.pick), days)
             case tables.FACT_USER_LEVEL:
                 return levels.level_history(trusted.read(USER_LEVEL, days))
             case tables.USER_DAILY_SNAPSHOT:
@@ -130,6 +134,16 @@ def cleaned_once(
         yield Frames(trusted.spark, dict(zip(wanted, frames)), trusted)
 
 
+@contextmanager
+def with_shared_cleaning(curated: TableSource) -> Iterator[TableSource]:
+    """`curated` for reading many tables inside the block. A view cleans each source only once."""
+    if not isinstance(curated, CuratedView):
+        yield curated
+        return
+    with cleaned_once(curated.trusted, tables.DATED_SOURCES) as trusted:
+        yield CuratedView(trusted, sifted_latest)
+
+
 def source_transactions(source: TableSource, days: Days = ALL_DAYS) -> DataFrame:
     """Raw or trusted deposits and withdrawals as `activity`. An id on two days counts twice."""
     return facts.activity(*read_tables(source, (DEPOSIT, WITHDRAWAL), days).values())

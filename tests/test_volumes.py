@@ -3,11 +3,13 @@
 import pytest
 
 from tallyhouse import tables
+from tallyhouse.jobs import publish
 from tallyhouse.operators import frames, sieve
+from tallyhouse.sources.csv_tables import CsvTables
 from tallyhouse.sources.extracts import extract_columns
 from tallyhouse.streaming import curated
 from tallyhouse.streaming.feed import Feed, await_all
-from tests.support import Given, at, completed, day, values, write_parquet
+from tests.support import Given, at, completed, contents, day, values, write_parquet
 
 # Twenty ids that come once, a correction of the first, and the second again on a later day.
 MOSTLY_SINGLE = [{}] * 20 + [{"id": 1, "user_id": "bob"}, {"id": 2, "event_timestamp": at(2)}]
@@ -67,3 +69,10 @@ def test_a_late_row_does_not_make_a_stream_look_up_the_ids_of_new_days(
     stored = stream_deposits(lake, tmp_path, table, [records[:2], records[2:]])
     assert looked_up == [1]
     assert stored == values(Given(spark, deposit=records).curated.read(table), *table.columns)
+
+
+def test_an_export_cleans_each_source_once(spark, tmp_path, ranked):
+    given, files = Given(spark, deposit=MOSTLY_SINGLE, user_level=[{}]), CsvTables(spark, tmp_path)
+    publish.export_csv(given.curated, files)
+    assert sum(ranked) == 4
+    assert contents(files) == contents(given.curated)
