@@ -16,11 +16,13 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import IdLookup
 from tallyhouse.operators.levels import continued_history, current_levels, level_history
 from tallyhouse.operators.merges import merge_last_logins
+from tallyhouse.operators.sieve import sifted_latest
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.lake import DailyTable, Lake
 from tallyhouse.tables import (
     DAILY_STATS,
+    DATED_SOURCES,
     DEPOSIT,
     DIM_USER,
     DIM_USER_JURISDICTION,
@@ -36,7 +38,7 @@ from tallyhouse.tables import (
     Table,
     TableSource,
 )
-from tallyhouse.views import Frames, build_daily_stats, build_snapshot, read_tables
+from tallyhouse.views import Frames, build_daily_stats, build_snapshot, cleaned_once, read_tables
 
 # Another warehouse need not have the current levels, which follow from its level history.
 IMPORTED_TABLES = tuple(table for table in STAR_SCHEMA if table != DIM_USER_JURISDICTION)
@@ -46,7 +48,8 @@ def load_star_schema(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) ->
     """Load `days` into all seven tables. Without a roster, this fails before it writes anything."""
     trusted.read(ROSTER)
     independent = (load_dim_user, load_deposits, load_withdrawals, load_snapshot, load_segments)
-    run_together(lake.spark, (partial(load, lake, trusted, days) for load in independent))
+    with cleaned_once(trusted, DATED_SOURCES, days) as cleaned:
+        run_together(lake.spark, (partial(load, lake, cleaned, days) for load in independent))
 
 
 def import_star_schema(lake: Lake, curated: TableSource, last: date | None = None) -> None:
@@ -87,12 +90,12 @@ def load_dim_user_increment(lake: Lake, trusted: TableSource, day: date) -> None
 
 def load_deposits(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
     """Replace `days` of the deposit fact. A loaded id leaves any other day, even a later one."""
-    _load_transactions(lake.curated.daily(FACT_DEPOSIT), trusted.read(DEPOSIT, days), days)
+    _load_transactions(lake.curated.daily(FACT_DEPOSIT), trusted, DEPOSIT, days)
 
 
 def load_withdrawals(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
     """Replace `days` of the withdrawal fact. A loaded id leaves any other day, even a later one."""
-    _load_transactions(lake.curated.daily(FACT_WITHDRAWAL), trusted.read(WITHDRAWAL, days), days)
+    _load_transactions(lake.curated.daily(FACT_WITHDRAWAL), trusted, WITHDRAWAL, days)
 
 
 def load_snapshot(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) -> None:
@@ -149,9 +152,13 @@ def _levels_in_step(lake: Lake) -> Location:
     return lake.curated.folder / "_levels_in_step"
 
 
-def _load_transactions(fact: DailyTable, trusted_rows: DataFrame, days: Days) -> None:
+def _load_transactions(fact: DailyTable, trusted: TableSource, source: Table, days: Days) -> None:
     # Cleaning has left one row per id and day, so a single day needs no shuffle by id.
-    fact.replace(trusted_rows if days.is_single else transaction_fact(trusted_rows), days)
+    if days.is_single:
+        fact.replace(trusted.read(source, days), days)
+    else:
+        with cleaned_once(trusted, [source], days) as cleaned:
+            fact.replace(transaction_fact(cleaned.read(source, days), sifted_latest), days)
     _evict_moved_ids(fact, days)
 
 

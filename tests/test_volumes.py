@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse import tables
-from tallyhouse.jobs import publish
+from tallyhouse.jobs import load, publish
 from tallyhouse.operators import frames, sieve
 from tallyhouse.sources.csv_tables import CsvTables
 from tallyhouse.sources.extracts import extract_columns
@@ -76,3 +76,10 @@ def test_an_export_cleans_each_source_once(spark, tmp_path, ranked):
     publish.export_csv(given.curated, files)
     assert sum(ranked) == 4
     assert contents(files) == contents(given.curated)
+
+
+def test_a_load_from_raw_rows_cleans_each_source_once(spark, lake, ranked):
+    given = Given(spark, deposit=MOSTLY_SINGLE, user_level=[{}])
+    load.load_star_schema(lake, given.trusted)
+    assert sum(ranked) == 4
+    assert contents(lake.curated) == contents(given.curated)
