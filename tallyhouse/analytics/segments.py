@@ -79,28 +79,52 @@ def monthly_stats_rollup(transactions: DataFrame, intervals: DataFrame) -> DataF
     A transaction belongs to each of its user's jurisdictions, so daily stats cannot be added up.
     The currency grain takes it from the user's oldest jurisdiction alone: levels never expire, so
     that one is in force whenever any is.
+
+    A user counts on their first day in a group, which their previous day with that currency in the
+    month reveals. So no task keeps its users, except those who regain a level within a month.
     """
     oldest_first = Window.partitionBy("user_id").orderBy("valid_from", "jurisdiction")
-    marked = intervals.withColumn(
-        "is_oldest", F.col("jurisdiction") == F.first("jurisdiction").over(oldest_first)
+    same_level = Window.partitionBy(*HOLDER, "level").orderBy("valid_from")
+    marked = (
+        intervals.withColumn("level_since", F.col("valid_from"))
+        .withColumn("last_left", F.lag("valid_to").over(same_level))
+        .withColumn("next_return", F.lead("valid_from").over(same_level))
+        .withColumn("held_since", F.min("valid_from").over(Window.partitionBy(*HOLDER)))
+        .withColumn("oldest", F.first("jurisdiction").over(oldest_first))
+    )
+    month = month_of("date")
+    same_month = Window.partitionBy("user_id", "currency", month).orderBy("date")
+    totals = user_day_totals(transactions).withColumn("previous", F.lag("date").over(same_month))
+    returns = (F.col("last_left") > month) | (F.col("next_return") <= F.last_day("date"))
+    amounts = [total(name).alias(name) for name in ("deposit_amount", "withdrawal_amount")]
+    per_level = (
+        with_levels_by_day(totals, marked)
+        .groupBy(
+            month.alias("month"),
+            "currency",
+            "jurisdiction",
+            "level",
+            F.expr("jurisdiction = oldest AS is_oldest"),
+            F.when(returns, F.col("user_id")).alias("returning_user"),
+        )
+        .agg(
+            F.expr("count_if(previous IS NULL OR previous < level_since) AS stays"),
+            F.expr("count_if(previous IS NULL OR previous < held_since) AS holders"),
+            *amounts,
+        )
     )
     grain = F.col("grain")
     grains = F.array(F.lit("level"), F.lit("jurisdiction"), F.lit("currency"))
-    amounts = [total(name).alias(name) for name in ("deposit_amount", "withdrawal_amount")]
-    per_user = (
-        with_levels_by_day(user_day_totals(transactions), marked)
-        .withColumn("grain", F.explode(grains))
+    users = F.expr("IF(grain = 'level', IF(returning_user IS NULL, stays, 1), holders)")
+    return (
+        per_level.withColumn("grain", F.explode(grains))
         .where((grain != "currency") | F.col("is_oldest"))
         .groupBy(
             "grain",
-            month_of("date").alias("month"),
+            "month",
             "currency",
             F.when(grain != "currency", F.col("jurisdiction")).alias("jurisdiction"),
             F.when(grain == "level", F.col("level")).alias("level"),
-            "user_id",
         )
-        .agg(*amounts)
-    )
-    return per_user.groupBy("grain", "month", "currency", "jurisdiction", "level").agg(
-        F.count("*").alias("user_count"), *amounts
+        .agg(total(users).alias("user_count"), *amounts)
     )

@@ -3,13 +3,15 @@
 import pytest
 
 from tallyhouse import tables
+from tallyhouse.analytics import segments
 from tallyhouse.jobs import load, publish
 from tallyhouse.operators import frames, sieve
 from tallyhouse.sources.csv_tables import CsvTables
 from tallyhouse.sources.extracts import extract_columns
 from tallyhouse.streaming import curated
 from tallyhouse.streaming.feed import Feed, await_all
-from tests.support import Given, at, completed, contents, day, values, write_parquet
+from tallyhouse.views import segment_inputs
+from tests.support import Given, at, completed, contents, day, plan_of, values, write_parquet
 
 # Twenty ids that come once, a correction of the first, and the second again on a later day.
 MOSTLY_SINGLE = [{}] * 20 + [{"id": 1, "user_id": "bob"}, {"id": 2, "event_timestamp": at(2)}]
@@ -83,3 +85,21 @@ def test_a_load_from_raw_rows_cleans_each_source_once(spark, lake, ranked):
     load.load_star_schema(lake, given.trusted)
     assert sum(ranked) == 4
     assert contents(lake.curated) == contents(given.curated)
+
+
+def test_the_monthly_rollup_counts_users_once_without_grouping_grains_by_user(spark):
+    changes = [(1, "north", 1), (3, "north", 2), (5, "north", 1), (4, "south", 7)]
+    levels = [{"event_timestamp": at(n), "jurisdiction": j, "level": k} for n, j, k in changes]
+    deposits = [{"event_timestamp": at(n), "user_id": u} for n in (1, 3, 6) for u in ("ann", "bob")]
+    given = Given(spark, deposit=deposits, user_level=[*levels, {**levels[1], "user_id": "bob"}])
+    rollup = segments.monthly_stats_rollup(*segment_inputs(given.trusted, given.curated))
+    by_grain = [line for line in plan_of(rollup).splitlines() if "keys=[grain" in line]
+    assert by_grain and not any("user_id" in line for line in by_grain)
+    assert values(rollup, "jurisdiction", "level", "user_count", "deposit_amount") == [
+        ("north", 1, 1, 20),
+        ("north", 2, 2, 30),
+        ("north", None, 2, 50),
+        ("south", 7, 1, 10),
+        ("south", None, 1, 10),
+        (None, None, 2, 50),
+    ]
