@@ -10,18 +10,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import tables
 from tallyhouse.analytics.audits import count_changes
-from tallyhouse.functions.measures import LAST_LOGIN_EVENTS, is_event, is_kind
+from tallyhouse.functions.measures import LAST_LOGIN_EVENTS, LOGIN_EVENTS, is_event, is_kind
 from tallyhouse.functions.times import cut_to_seconds
 from tallyhouse.operators.cleaning import has_key, typed_rows
 from tallyhouse.operators.facts import SNAPSHOT_COUNTS, activity, daily_stats
-from tallyhouse.operators.frames import latest
 from tallyhouse.operators.levels import HOLDER, level_history, level_intervals
 from tallyhouse.operators.merges import changed_rows, kind_of_change
+from tallyhouse.operators.sieve import sifted_by
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import ON_TIME, Extracts
 from tallyhouse.sources.scratch import materialize
@@ -35,7 +35,10 @@ def late_row_drift(extracts: Extracts) -> DataFrame:
     """Per curated table and day, the inserts, updates and deletes that the late rows cause."""
 
     def store(table: Table) -> DataFrame:
-        return materialize(marked_rows(extracts.read(table), table), f"marked-{table.name}")
+        rows = marked_rows(extracts.read(table), table)
+        if table == tables.EVENT:
+            rows = rows.where(is_event(LOGIN_EVENTS + LAST_LOGIN_EVENTS)).drop("id", "seq")
+        return materialize(rows, f"marked-{table.name}")
 
     steps = (partial(store, table) for table in tables.DATED_SOURCES)
     events, deposits, withdrawals, levels = run_together(extracts.spark, steps)
@@ -73,11 +76,20 @@ def late_row_drift(extracts: Extracts) -> DataFrame:
 
 def marked_rows(raw: DataFrame, table: Table) -> DataFrame:
     """The rows that are trusted without the late rows (`old`), with them (`new`), or both."""
-    keyed = typed_rows(raw, table).where(has_key(table)).withColumn("old", F.expr(ON_TIME))
-    is_last = F.col("seq") == F.max("seq").over(Window.partitionBy(*table.key))
+    keyed = typed_rows(raw, table).where(has_key(table))
+    others = [name for name in table.stored_columns if name not in table.key]
+    copy, on_time = F.struct("seq", "bad_field", *others), F.expr(f"({ON_TIME}) IS TRUE")
+    last_copies = keyed.groupBy(*table.key).agg(
+        F.max(F.when(on_time, copy)).alias("on_time"), F.max(F.when(~on_time, copy)).alias("late")
+    )
     return (
-        latest(keyed, [*table.key, "old"], "seq")
-        .withColumn("new", is_last)
+        last_copies.selectExpr("*", "posexplode(array(on_time, late)) AS (place, copy)")
+        .selectExpr(
+            *table.key,
+            "copy.*",
+            "place = 0 AND copy IS NOT NULL AS old",
+            "copy.seq = greatest(on_time.seq, late.seq) AS new",
+        )
         .where("bad_field IS NULL AND (old OR new)")
         .withColumn("event_timestamp", cut_to_seconds(F.col("event_timestamp")))
         .select(*table.sequenced().stored_columns, *_SIDES)
@@ -85,9 +97,13 @@ def marked_rows(raw: DataFrame, table: Table) -> DataFrame:
 
 
 def _differing(rows: DataFrame, key: Sequence[str], value: Callable[[Column], Column]) -> DataFrame:
-    """The keys whose aggregate `value` differs between the sides, with the `change`."""
+    """The keys whose aggregate `value` differs between the sides, with the `change`.
+
+    A key whose rows all stand on both sides cannot differ, so most keys need no shuffle.
+    """
     old, new = map(F.col, _SIDES)
-    both = rows.groupBy(*key).agg(*(value(F.col(side)).alias(side) for side in _SIDES))
+    affected = sifted_by(rows, rows.where(~old.eqNullSafe(new)), key)
+    both = affected.groupBy(*key).agg(*(value(F.col(side)).alias(side) for side in _SIDES))
     return both.where(~old.eqNullSafe(new)).withColumn("change", kind_of_change(old, new))
 
 

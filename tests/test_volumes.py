@@ -2,8 +2,8 @@
 
 import pytest
 
-from tallyhouse import tables
-from tallyhouse.analytics import segments
+from tallyhouse import Extracts, tables
+from tallyhouse.analytics import drift, segments
 from tallyhouse.jobs import load, publish
 from tallyhouse.operators import frames, sieve
 from tallyhouse.sources.csv_tables import CsvTables
@@ -103,3 +103,9 @@ def test_the_monthly_rollup_counts_users_once_without_grouping_grains_by_user(sp
         ("south", None, 1, 10),
         (None, None, 2, 50),
     ]
+
+
+def test_drift_marks_both_sides_in_one_thinned_shuffle(spark, awkward_dir):
+    raw = Extracts(spark, awkward_dir).read(tables.DEPOSIT)
+    _, before_shuffle = plan_of(drift.marked_rows(raw, tables.DEPOSIT)).split("Exchange")
+    assert "partial_max" in before_shuffle
