@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.days import ALL_DAYS, Days
-from tallyhouse.operators.cleaning import clean
-from tallyhouse.operators.frames import union_all, union_tables
+from tallyhouse.operators.cleaning import clean, is_typed
+from tallyhouse.operators.frames import latest, union_all, union_tables
 from tallyhouse.operators.rejects import rejected_lines, rejected_rows
+from tallyhouse.operators.sieve import sifted_latest
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.lake import Lake
@@ -44,7 +45,8 @@ def clean_table(lake: Lake, raw: TableSource, table: Table, days: Days = ALL_DAY
     trusted = lake.trusted.daily(table)
     if trusted.days() & days:
         days = Days.found_in(rows, table.day_column)
-    trusted.replace(clean(rows, table), days)
+    # Sifting reads its rows three times, which would parse text three times too.
+    trusted.replace(clean(rows, table, sifted_latest if is_typed(rows, table) else latest), days)
 
 
 def quarantine_rows(lake: Lake, extracts: Extracts) -> None:

@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse import Extracts, tables
 from tallyhouse.analytics import drift, segments
-from tallyhouse.jobs import load, publish
+from tallyhouse.jobs import load, publish, runs
 from tallyhouse.operators import frames, sieve
 from tallyhouse.sources.csv_tables import CsvTables
 from tallyhouse.sources.extracts import extract_columns
@@ -109,3 +109,10 @@ def test_drift_marks_both_sides_in_one_thinned_shuffle(spark, awkward_dir):
     raw = Extracts(spark, awkward_dir).read(tables.DEPOSIT)
     _, before_shuffle = plan_of(drift.marked_rows(raw, tables.DEPOSIT)).split("Exchange")
     assert "partial_max" in before_shuffle
+
+
+def test_a_backfill_ranks_only_the_ids_that_repeat(spark, lake, ranked):
+    given = Given(spark, deposit=MOSTLY_SINGLE, user_level=[{}])
+    runs.backfill(lake, given, day(1), day(2))
+    assert sum(ranked) == 4
+    assert contents(lake.curated) == contents(given.curated)
