@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,13 @@ from tallyhouse.functions.times import day_literal
 from tallyhouse.operators.cleaning import has_key
 from tallyhouse.operators.frames import union_all, union_tables
 from tallyhouse.operators.merges import changed_rows
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.tables import TEXT, TOTAL, USER_LEVEL, Table
 
+VALUES_PER_TASK = 500_000
+FREQUENT_SHARE = 0.002
+
 # What each row of a curated table adds to its control total. Two sums of 38 digits are narrowed
 # before they are added, because Spark would otherwise give up a decimal place.
 _CONTROL_VALUES = {
@@ -169,7 +175,9 @@ def unusual_volumes(
 
 def profile_columns(raw: Mapping[Table, DataFrame]) -> DataFrame:
     """Missing values, exact distinct values and the longest text of every declared column."""
-    return union_tables({table: _profile(rows, table) for table, rows in raw.items()})
+    spark = next(iter(raw.values())).sparkSession
+    profiles = run_together(spark, (partial(_profile, rows, table) for table, rows in raw.items()))
+    return union_tables(dict(zip(raw, profiles)))
 
 
 def _profile(rows: DataFrame, table: Table) -> DataFrame:
@@ -182,11 +190,38 @@ def _profile(rows: DataFrame, table: Table) -> DataFrame:
                 F.count("*").alias("row_count"),
                 F.count_if(F.col(name).isNull()).alias("null_count"),
                 F.count_if(length == 0).alias("empty_count"),
-                F.count_distinct(name).alias("distinct_count"),
                 F.max(length).alias("max_length"),
             )
         )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    counts = rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    values = _distinct_values(rows.select(*table.columns)).withColumn("distinct_count", F.lit(1))
+    sums = ("row_count", "null_count", "empty_count", "distinct_count")
+    return (
+        union_all([counts, values])
+        .groupBy("column_name")
+        .agg(*(total(name).alias(name) for name in sums), F.max("max_length").alias("max_length"))
+    )
+
+
+def _distinct_values(rows: DataFrame) -> DataFrame:
+    """A row with the `column_name` for each distinct value of each column. Runs two jobs.
+
+    Spark sizes tasks by compressed bytes, which can be millions of short values. So each column is
+    dealt to tasks of about `VALUES_PER_TASK` rows. A frequent value would flood its task, and is
+    sent only once. Which values are taken for frequent has no bearing on the result.
+    """
+    # Spark would run the branches of a union as a single task if each had just one.
+    tasks = max(rows.count() // VALUES_PER_TASK + 1, 2)
+    found = rows.freqItems(rows.columns, FREQUENT_SHARE).toDF(*rows.columns)
+    found = materialize(found, "frequent-values")
+
+    def distinct(name: str) -> DataFrame:
+        frequent = found.select(F.explode(name).alias(name))
+        others = rows.select(name).join(F.broadcast(frequent), name, "left_anti")
+        values = others.union(frequent).where(F.col(name).isNotNull())
+        return values.repartition(tasks, name).distinct().select(F.lit(name).alias("column_name"))
+
+    return union_all(map(distinct, rows.columns))
 
 
 def conflicting_level_records(raw_levels: DataFrame) -> DataFrame:

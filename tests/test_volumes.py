@@ -3,15 +3,26 @@
 import pytest
 
 from tallyhouse import Extracts, tables
-from tallyhouse.analytics import drift, segments
+from tallyhouse.analytics import audits, drift, segments
 from tallyhouse.jobs import load, publish, runs
 from tallyhouse.operators import frames, sieve
+from tallyhouse.plans.audits_sql import PROFILE_RAW_COLUMNS
 from tallyhouse.sources.csv_tables import CsvTables
 from tallyhouse.sources.extracts import extract_columns
 from tallyhouse.streaming import curated
 from tallyhouse.streaming.feed import Feed, await_all
-from tallyhouse.views import segment_inputs
-from tests.support import Given, at, completed, contents, day, plan_of, values, write_parquet
+from tallyhouse.views import read_tables, segment_inputs
+from tests.support import (
+    Given,
+    assert_matches_sql,
+    at,
+    completed,
+    contents,
+    day,
+    plan_of,
+    values,
+    write_parquet,
+)
 
 # Twenty ids that come once, a correction of the first, and the second again on a later day.
 MOSTLY_SINGLE = [{}] * 20 + [{"id": 1, "user_id": "bob"}, {"id": 2, "event_timestamp": at(2)}]
@@ -116,3 +127,13 @@ def test_a_backfill_ranks_only_the_ids_that_repeat(spark, lake, ranked):
     runs.backfill(lake, given, day(1), day(2))
     assert sum(ranked) == 4
     assert contents(lake.curated) == contents(given.curated)
+
+
+def test_a_profile_deals_each_column_to_tasks_of_a_bounded_size(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(audits, "VALUES_PER_TASK", 70)
+    monkeypatch.setattr(audits, "FREQUENT_SHARE", 0.3)
+    raw = read_tables(Extracts(spark, awkward_dir), tables.SOURCE_TABLES)
+    profile, tasks = audits.profile_columns(raw), raw[tables.EVENT].count() // 70 + 1
+    plan = plan_of(profile)
+    assert "Expand" not in plan and f", {tasks}), REPARTITION_BY_NUM" in plan
+    assert_matches_sql(profile, awkward_dir, PROFILE_RAW_COLUMNS)
