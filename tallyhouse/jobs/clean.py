resume_daily_loads: read raw input once per run

Symptom: A catch-up searched the whole history of every extract four times per day, five times for a reloaded day, and cleaned the same roster again each day.
Evidence: At sf0.01 (41,687 raw rows) the run read 944,490 rows, with 95 scans of the extracts. They have no folder per day, so a filter on one day skips little.
Fix: Up to two weeks of loads share one scratch copy of their days, and only a run's first load cleans the roster. Days are still cleaned, loaded and marked as finished one by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 972 s, shuffle 2.67 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 15.95 -> 6.91 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 146 -> 146 MB; at 6 GB of input CPU 3304 -> 2505 s, shuffle 16.74 -> 16.22 GB, spill 0.00 -> 0.00 GB, read 95.51 -> 41.39 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 1133 -> 912 s, shuffle 2.46 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 15.64 -> 6.72 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 146 -> 146 MB.

@@ -27,9 +27,11 @@ from tallyhouse.tables import (
 )
 
 
-def clean_tables(lake: Lake, raw: TableSource, days: Days = ALL_DAYS) -> None:
-    """Clean `days` of all five source tables, each by its own key and schema."""
-    run_together(lake.spark, (partial(clean_table, lake, raw, t, days) for t in SOURCE_TABLES))
+def clean_tables(
+    lake: Lake, raw: TableSource, days: Days = ALL_DAYS, sources: Sequence[Table] = SOURCE_TABLES
+) -> None:
+    """Clean `days` of the source tables, by default all five, each by its own key and schema."""
+    run_together(lake.spark, (partial(clean_table, lake, raw, t, days) for t in sources))
 
 
 def clean_table(lake: Lake, raw: TableSource, table: Table, days: Days = ALL_DAYS) -> None:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 from tallyhouse.days import NO_DAYS, Days
 from tallyhouse.jobs.clean import clean_table, clean_tables
@@ -13,10 +15,14 @@ from tallyhouse.jobs.ingest import ingest_export, ingest_exports
 from tallyhouse.jobs.load import load_deposits, load_star_schema, load_withdrawals
 from tallyhouse.jobs.progress import loaded_days, note_deliveries, set_loaded_days
 from tallyhouse.session import run_together
+from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.landing import Exports
-from tallyhouse.tables import DEPOSIT, SOURCE_TABLES, WITHDRAWAL, Table, TableSource
-from tallyhouse.views import Frames, read_tables
+from tallyhouse.tables import DATED_SOURCES, DEPOSIT, SOURCE_TABLES, WITHDRAWAL, Table, TableSource
+from tallyhouse.views import Frames, read_once, read_tables
+
+# Every load searches the whole copy that it shares, so a longer one soon costs more than it saves.
+MAX_DAYS_PER_COPY = 14
 
 log = logging.getLogger(__name__)
 
@@ -66,20 +72,33 @@ def run_daily_loads(
     After a stop, call it again with the same range. Days after the unfinished one are loaded too,
     finished or not, because an id that occurs on several days stays with the one loaded last.
     With more `days_per_load`, this is a backfill in pieces that need not start over if it fails.
+
+    Extracts have no folder per day, so each look at a day searches their whole history. Short loads
+    therefore share a scratch copy of their days. The roster is cleaned by the first load only.
     """
     unfinished = Days.between(first, last) - loaded_days(lake)
     remaining = Days.between(unfinished.first, last) if unfinished else NO_DAYS
-    for piece in batched(remaining, days_per_load):
-        load_days(lake, raw, Days.of(piece))
+    pieces, sources = batched(remaining, days_per_load), SOURCE_TABLES
+    copied = isinstance(raw, Extracts) and days_per_load <= MAX_DAYS_PER_COPY
+    for stretch in batched(pieces, MAX_DAYS_PER_COPY // days_per_load if copied else 1):
+        with read_once(raw, Days.of(chain(*stretch))) if copied else nullcontext(raw) as rows:
+            for piece in stretch:
+                load_days(lake, rows, Days.of(piece), sources)
+                sources = DATED_SOURCES
     return remaining
 
 
-def load_days(lake: Lake, raw: TableSource, days: Days) -> None:
-    """Clean and load `days`. They count as unfinished until all seven tables are written."""
-    opened = read_tables(raw, SOURCE_TABLES, days)
+def load_days(
+    lake: Lake, raw: TableSource, days: Days, sources: Sequence[Table] = SOURCE_TABLES
+) -> None:
+    """Clean and load `days`. They count as unfinished until all seven tables are written.
+
+    A table that is not among the `sources` is loaded as the trusted layer already has it.
+    """
+    opened = read_tables(raw, sources, days)
     set_loaded_days(lake, loaded_days(lake) - days)
     log.info("Cleaning %s", days)
-    cleaning = partial(clean_tables, lake, Frames(lake.spark, opened), days)
+    cleaning = partial(clean_tables, lake, Frames(lake.spark, opened), days, sources)
     run_together(lake.spark, [cleaning, partial(note_deliveries, lake, opened.values())])
     log.info("Loading %s", days)
     load_star_schema(lake, lake.trusted, days)

@@ -111,6 +111,15 @@ def read_tables(
     return dict(zip(reads, run_together(source.spark, reads.values())))
 
 
+@contextmanager
+def read_once(raw: TableSource, days: Days) -> Iterator[TableSource]:
+    """`raw`, with its dated tables cut to `days` and read from a scratch copy inside the block."""
+    opened = read_tables(raw, tables.DATED_SOURCES, days)
+    with temporary_tables(raw.spark) as store:
+        copies = (partial(store, rows, f"raw-{table.name}") for table, rows in opened.items())
+        yield Frames(raw.spark, dict(zip(opened, run_together(raw.spark, copies))), raw)
+
+
 @contextmanager
 def cleaned_once(
     trusted: TableSource, wanted: Sequence[Table], days: Days = ALL_DAYS
