@@ -48,7 +48,7 @@ def load_star_schema(lake: Lake, trusted: TableSource, days: Days = ALL_DAYS) ->
     """Load `days` into all seven tables. Without a roster, this fails before it writes anything."""
     trusted.read(ROSTER)
     independent = (load_dim_user, load_deposits, load_withdrawals, load_snapshot, load_segments)
-    with cleaned_once(trusted, DATED_SOURCES, days) as cleaned:
+    with cleaned_once(trusted, DATED_SOURCES, days, for_facts=not days.is_single) as cleaned:
         run_together(lake.spark, (partial(load, lake, cleaned, days) for load in independent))
 
 

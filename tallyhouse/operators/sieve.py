@@ -23,16 +23,30 @@ _BITS = " | ".join(f"shiftleft(1L, INT(shiftright(_fingerprint, {n}) & 63))" for
 
 
 def sifted_latest(
-    rows: DataFrame, keys: Sequence[str], *order: str, store: Store | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    *order: str,
+    store: Store | None = None,
+    marking: bool = False,
 ) -> DataFrame:
     """`latest`, shuffling a fingerprint of every key but only the rows of keys that may repeat.
 
     The rows are read three times, so they should come from files. With a `store`, what takes a
     shuffle is worked out at once and kept, and the result can be read again without any.
+
+    With `marking`, the same passes also mark the rows that may share all keys but the last, which
+    must not be null. A second call by those other keys then needs no passes of its own. Rows may be
+    dropped between the two calls, but none may be added.
     """
     keep = store or (lambda frame, _purpose: frame)
-    repeated = rows.groupBy(_fingerprint(keys)).count().where("count > 1")
-    caught, single = _split(rows, keys, keep(_sieve(repeated), "repeated-keys"))
+    if marking:
+        marked, single = _marked_repeats(rows, keys, keep)
+        return single.unionByName(keep(sifted_latest(marked, keys, *order), "latest-rows"))
+    if (mark := _mark(keys)) in rows.columns:
+        caught, single = rows.where(mark).drop(mark), rows.where(f"NOT {mark}").drop(mark)
+    else:
+        repeated = rows.groupBy(_fingerprint(keys)).count().where("count > 1")
+        caught, single = _split(rows, keys, keep(_sieve(repeated), "repeated-keys"))
     return single.unionByName(keep(latest(caught, keys, *order), "latest-rows"))
 
 
@@ -42,6 +56,26 @@ def sifted_by(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return caught
 
 
+def _marked_repeats(
+    rows: DataFrame, keys: Sequence[str], keep: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share all keys but the last, marked for both rankings, and all others."""
+    *shared, last = keys
+    copied, varied = _mark(keys), _mark(shared)
+    varies = F.min(last) != F.max(last)
+    # Two rows that differ in the last key are no copies. Among any more, some may be.
+    groups = rows.groupBy(_fingerprint(shared)).agg(
+        (F.count("*") > F.when(varies, 2).otherwise(1)).alias(copied), varies.alias(varied)
+    )
+    sieve = _sieve(groups.where(f"{copied} OR {varied}"), copied, varied)
+    caught, single = _split(rows, shared, keep(sieve, "repeated-keys"), copied, varied)
+    return keep(caught, "repeated-rows"), single.drop(copied).withColumn(varied, F.lit(False))
+
+
+def _mark(keys: Sequence[str]) -> str:
+    return "_".join(["_may_repeat", *keys])
+
+
 def _fingerprint(keys: Sequence[str]) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 64 - _FINGERPRINT_BITS).alias("_fingerprint")
 
@@ -50,16 +84,25 @@ def _word() -> Column:
     return F.shiftright("_fingerprint", 18) % MAX_WORDS
 
 
-def _sieve(fingerprints: DataFrame) -> DataFrame:
-    return fingerprints.groupBy(_word().alias("_word")).agg(F.expr(f"bit_or({_BITS}) AS _bits"))
+def _is_in(bits: str) -> Column:
+    return F.expr(f"(({_BITS}) & ~coalesce({bits}, 0L)) = 0")
+
+
+def _sieve(fingerprints: DataFrame, *marks: str) -> DataFrame:
+    """The bits of all fingerprints, and for each of the `marks` the bits of those that have it."""
+    words = fingerprints.groupBy(_word().alias("_word"))
+    by_mark = (F.expr(f"bit_or({_BITS}) FILTER (WHERE {mark}) AS {mark}") for mark in marks)
+    return words.agg(F.expr(f"bit_or({_BITS}) AS _bits"), *by_mark)
 
 
-def _split(rows: DataFrame, keys: Sequence[str], sieve: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that a sieve catches, and all others."""
+def _split(
+    rows: DataFrame, keys: Sequence[str], sieve: DataFrame, *marks: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that a sieve catches, and all others, with whether they have each of its `marks`."""
     marked = rows.select("*", _fingerprint(keys))
     tested = (
         marked.join(F.broadcast(sieve), _word() == F.col("_word"), "left")
-        .withColumn("_caught", F.expr(f"(({_BITS}) & ~coalesce(_bits, 0L)) = 0"))
+        .withColumns({"_caught": _is_in("_bits"), **{mark: _is_in(mark) for mark in marks}})
         .drop("_fingerprint", "_word", "_bits")
     )
     return tested.where("_caught").drop("_caught"), tested.where("NOT _caught").drop("_caught")

@@ -122,11 +122,12 @@ def read_once(raw: TableSource, days: Days) -> Iterator[TableSource]:
 
 @contextmanager
 def cleaned_once(
-    trusted: TableSource, wanted: Sequence[Table], days: Days = ALL_DAYS
+    trusted: TableSource, wanted: Sequence[Table], days: Days = ALL_DAYS, for_facts: bool = False
 ) -> Iterator[TableSource]:
     """`trusted`, with the `wanted` tables cut to `days` and cheap to read again inside the block.
 
-    A view would otherwise shuffle its raw rows anew for every reader.
+    A view would otherwise shuffle its raw rows anew for every reader. With `for_facts`,
+    transactions mark the ids that may repeat, so that `sifted_latest` need not find them again.
     """
     if not (days and isinstance(trusted, TrustedView)):
         yield trusted
@@ -136,7 +137,8 @@ def cleaned_once(
         def cleaned(table: Table) -> DataFrame:
             raw = trusted.raw.read(table, days)
             if is_typed(raw, table):
-                return clean(raw, table, partial(sifted_latest, store=store))
+                marking = for_facts and table in tables.TRANSACTION_FACTS
+                return clean(raw, table, partial(sifted_latest, store=store, marking=marking))
             return store(clean(raw, table), f"trusted-{table.name}")
 
         frames = run_together(trusted.spark, (partial(cleaned, table) for table in wanted))

@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import Days, Extracts, Lake, tables
-from tallyhouse.jobs import progress, runs
+from tallyhouse.jobs import load, progress, runs
+from tallyhouse.operators import sieve
 from tallyhouse.sources.extracts import EXTRACT_NAMES, extract_columns
 from tallyhouse.sources.files import Location
-from tests.support import at, completed, day, plan_of, values, write_parquet
+from tallyhouse.views import CuratedView, TrustedView
+from tests.support import at, completed, contents, day, plan_of, values, write_parquet
 
 # Made up for the tests: copies, ids on several days, missing keys and values, and a late row.
 ODD_RECORDS = [
@@ -83,3 +85,22 @@ def test_a_stopped_run_leaves_no_copy_and_nothing_of_later_days(lake, raw, monke
     assert lake.trusted.daily(tables.DEPOSIT).days() == Days.on(day(1))
     assert progress.received_batches(lake).last == day(1)
     assert set(scratch.iterdir()) == before
+
+
+def test_a_load_looks_for_repeated_ids_once(lake, raw, scans):
+    load.load_star_schema(lake, TrustedView(raw))
+    # Two scans find the repeats. The fact, the snapshot and the stats take one each.
+    assert scans("raw_deposits.parquet") == scans("raw_withdrawals.parquet") == 5
+    assert contents(lake.curated) == contents(CuratedView(TrustedView(raw)))
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_shared_sieve_loses_nothing_however_full(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", words)
+    rows = spark.range(500).selectExpr("nullif(id % 400, 0) AS key", "id < 50 AS late", "id AS seq")
+    per_day = sieve.sifted_latest(rows, ["key", "late"], "seq", marking=True)
+    per_key = sieve.sifted_latest(per_day.where("seq <> 7"), ["key"], "late")
+    assert per_key.columns == rows.columns
+    assert values(per_key, "seq") == [
+        (n,) for n in (*range(7), *range(8, 50), *range(100, 400), 407, *range(450, 500))
+    ]
