@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.days import Days
+from tallyhouse.days import ALL_DAYS, Days
 from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.lake import Lake
 
@@ -37,8 +37,18 @@ def note_batch(lake: Lake, batch_date: date) -> None:
         (lake.curated.folder / _RECEIVED_BATCHES).write_text(str(Days.through(batch_date)))
 
 
-def note_deliveries(lake: Lake, raw: Iterable[DataFrame]) -> None:
-    """Note the latest batch among raw rows, as far as they say which batch delivered them."""
+def note_deliveries(lake: Lake, raw: Iterable[DataFrame], days: Days = ALL_DAYS) -> None:
+    """Note the latest batch among the raw rows of `days`, as far as they say which delivered them.
+
+    That batch seldom comes before the last of the days. Earlier batches are searched only if there
+    is no such row, so the scan usually skips their files.
+    """
     dated = [rows.select("batch_date") for rows in raw if "batch_date" in rows.columns]
-    if dated and (latest := union_all(dated).agg(F.max("batch_date")).first()[0]):
-        note_batch(lake, latest)
+    if not dated:
+        return
+    likely = Days.since(days.last) if days.last < date.max else ALL_DAYS
+    for batches in filter(None, (likely, ~likely)):
+        delivered = union_all(dated).where(batches.covers("batch_date"))
+        if latest := delivered.agg(F.max("batch_date")).first()[0]:
+            note_batch(lake, latest)
+            return

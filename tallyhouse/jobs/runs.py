@@ -99,7 +99,7 @@ def load_days(
     set_loaded_days(lake, loaded_days(lake) - days)
     log.info("Cleaning %s", days)
     cleaning = partial(clean_tables, lake, Frames(lake.spark, opened), days, sources)
-    run_together(lake.spark, [cleaning, partial(note_deliveries, lake, opened.values())])
+    run_together(lake.spark, [cleaning, partial(note_deliveries, lake, opened.values(), days)])
     log.info("Loading %s", days)
     load_star_schema(lake, lake.trusted, days)
     set_loaded_days(lake, loaded_days(lake) | days)

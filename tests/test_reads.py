@@ -4,13 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse import Days, Extracts, Lake, tables
+from tallyhouse import ALL_DAYS, Days, Extracts, Lake, tables
 from tallyhouse.jobs import load, progress, runs
 from tallyhouse.operators import sieve
 from tallyhouse.sources.extracts import EXTRACT_NAMES, extract_columns
 from tallyhouse.sources.files import Location
 from tallyhouse.views import CuratedView, TrustedView
-from tests.support import at, completed, contents, day, plan_of, values, write_parquet
+from tests.support import at, completed, contents, day, frame, plan_of, values, write_parquet
 
 # Made up for the tests: copies, ids on several days, missing keys and values, and a late row.
 ODD_RECORDS = [
@@ -104,3 +104,27 @@ def test_a_shared_sieve_loses_nothing_however_full(spark, monkeypatch, words):
     assert values(per_key, "seq") == [
         (n,) for n in (*range(7), *range(8, 50), *range(100, 400), 407, *range(450, 500))
     ]
+
+
+def test_the_latest_batch_is_found_without_reading_earlier_deliveries(spark, lake, tmp_path):
+    folder = tmp_path / "raw_deposits.parquet"
+    for number in (1, 2):
+        records = completed([{"event_timestamp": at(number), "batch_date": day(number)}])
+        write_parquet(folder / f"{number}.parquet", extract_columns(tables.DEPOSIT), records)
+    # The first delivery's pages are corrupted for the test. Its footer stays readable.
+    content = (folder / "1.parquet").read_bytes()
+    footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+    (folder / "1.parquet").write_bytes(footer.rjust(len(content), b"\0"))
+    days = Days.through(day(2))
+    rows = Extracts(spark, str(tmp_path)).read(tables.DEPOSIT, days)
+    progress.note_deliveries(lake, [rows], days)
+    assert progress.received_batches(lake) == days
+
+
+@pytest.mark.parametrize("days", [Days.on(day(3)), ALL_DAYS], ids=["day", "all"])
+@pytest.mark.parametrize("numbers", [(), (1, 2), (2, 3), (1, 3, 9)], ids=str)
+def test_the_latest_batch_is_noted_however_early_or_late(spark, lake, days, numbers):
+    rows = frame(spark, {"batch_date": "date"}, [(None,), *((day(n),) for n in numbers)])
+    progress.note_deliveries(lake, [rows], days)
+    expected = Days.through(day(max(numbers))) if numbers else Days()
+    assert progress.received_batches(lake) == expected
